@@ -1,0 +1,23 @@
+"""Small helpers on top of Spark's array functions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def int_array(values: Iterable[int]) -> Column:
+    """A constant array of integers."""
+    return F.expr(f"array({', '.join(map(str, values))})")
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of one-line texts."""
+    return F.split(F.lit("\n".join(values)), "\n")

@@ -1,0 +1,69 @@
+"""The few file operations that Spark's writers lack, on any Hadoop file system. No data passes through here."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The file system that holds ``folder``. All paths are given relative to that folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
+        root = self._new_path(folder)
+        self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.folder: str = self._fs.makeQualified(root).toString().rstrip("/")
+
+    def url(self, path: str) -> str:
+        return f"{self.folder}/{path}"
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match, in order."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return sorted(status.getPath().toString()[len(self.folder) + 1 :] for status in found)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is still free."""
+        if self.exists(target):
+            raise FileExistsError(self.url(target))
+        self._rename(source, target)
+
+    def put(self, source: str, target: str) -> None:
+        """Make a finished file the new content of ``target``, in one step where the file system can."""
+        # A plain rename already replaces a local file, and only a plain one takes its checksum along.
+        if self.folder.startswith("file:") or not self.exists(target):
+            self._rename(source, target)
+            return
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileUtil.rename(self._fs, self._path(source), self._path(target), options)
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A new folder for unfinished output, which is removed afterwards."""
+        path = f"_staging/{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+
+    def _rename(self, source: str, target: str) -> None:
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
+            raise OSError(f"Could not move {self.url(source)} to {self.url(target)}.")
+
+    def _path(self, path: str):
+        return self._new_path(self.url(path))
