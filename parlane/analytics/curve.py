@@ -22,6 +22,9 @@ SEGMENTS = {"short": KEY_RATES[:6], "mid": KEY_RATES[6:13], "long": KEY_RATES[13
 MAX_FITTED_CHANGE = 0.05
 MIN_OBSERVATIONS = 10
 
+# A price that is multiplied or divided by more than this overnight has most likely lost its decimal point.
+MAX_PRICE_RATIO = 5
+
 _CURVE_FACTORS = {f"{segment}_bps": f"{segment}_effect" for segment in SEGMENTS}
 _DAY_BEFORE = ["previous_dt", "cusip_id"]
 
@@ -92,13 +95,18 @@ def return_attribution(bonds: DataFrame, prices: DataFrame, calendar: DataFrame)
     - ``curve_bps``: its key rate durations times the day's curve move, fitted net of spread effects;
     - ``residual_bps``: the rest, which includes all of the price change of securities without analytics.
 
-    The opening long lots are held through the day, so trades have no effect.
+    The opening long lots are held through the day, so trades have no effect. Positions whose price jumps
+    beyond belief would drown all others; they get no weight and are counted as ``suspect_positions``.
+    Likewise a spread change that would take more than the whole price explains nothing.
     """
     analytics = day_analytics(bonds, (*KEY_RATES, "spread_duration", "coupon_pct", "oas_bps"))
     history = Window.partitionBy("cusip_id").orderBy("pricing_dt")
     spread = F.nullif("oas_bps", F.lit(0)).cast("double")
     outlook = _with_curve_effects(analytics.join(F.broadcast(trading_days(calendar)), "pricing_dt", "left_semi")).withColumns(
-        {"next_listed_dt": F.lead("pricing_dt").over(history), "widening": F.lead(spread).over(history) - spread}
+        {
+            "next_listed_dt": F.lead("pricing_dt").over(history),
+            "spread_effect": F.col("spread_duration") * (spread - F.lead(spread).over(history)),
+        }
     )
     securities = checkpoint(
         price_moves(prices, calendar)
@@ -110,7 +118,7 @@ def return_attribution(bonds: DataFrame, prices: DataFrame, calendar: DataFrame)
             "change_bps",
             *_CURVE_FACTORS.values(),
             "coalesce(coupon_pct * datediff(pricing_dt, previous_dt) / 365 / previous_price * 10000, 0) as carry_bps",
-            "coalesce(if(next_listed_dt = pricing_dt, -spread_duration * widening, null), 0) as spread_bps",
+            "if(next_listed_dt = pricing_dt and abs(spread_effect) < 10000, spread_effect, 0) as spread_bps",
         )
     )
     moves = _fit_daily(securities.withColumn("net_bps", F.expr("change_bps - spread_bps")), "net_bps", _CURVE_FACTORS)
@@ -121,14 +129,16 @@ def return_attribution(bonds: DataFrame, prices: DataFrame, calendar: DataFrame)
         .withColumn("residual_bps", F.expr("change_bps - curve_bps - spread_bps"))
         .withColumn("total_bps", F.expr("change_bps + carry_bps"))
     )
+    is_believable = (1 + F.col("change_bps") / 10000).between(1 / MAX_PRICE_RATIO, MAX_PRICE_RATIO)
     opening = lot_totals(prices, F.sum(positive("holdings_qty")).alias("quantity"), by=["currency_typ"])
     return (
         join_by_security(_as_of_day_before(opening.where("quantity is not null")), explained, _DAY_BEFORE, widely_held(prices))
-        .withColumn("value", F.expr("quantity * previous_price / 100"))
+        .withColumn("value", F.when(is_believable, F.expr("quantity * previous_price / 100")))
         .groupBy("pricing_dt", "portfolio_id", "currency_typ", "previous_dt")
         .agg(
             F.sum("value").alias("opening_value"),
             *(F.expr(f"try_divide(sum(value * {name}), sum(value)) as {name}") for name in effects),
+            F.count_if(~is_believable).alias("suspect_positions"),
         )
     )
 

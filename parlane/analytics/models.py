@@ -43,7 +43,8 @@ def peer_groups(bonds: DataFrame, groups: int = 8) -> DataFrame:
         .agg(F.max("pricing_dt").alias("pricing_dt"), *(F.expr(f"max_by({name}, pricing_dt) as {name}") for name in KEY_RATES))
         .selectExpr("cusip_id", "pricing_dt", f"array({', '.join(KEY_RATES)}) as profile")
     )
-    if profiles.isEmpty():
+    groups = profiles.select("profile").distinct().limit(groups).count()
+    if groups < 2:
         return profiles.selectExpr("cusip_id", "pricing_dt", "0 as cluster_id", "0d as distance")
     k_means = KMeans(predictionCol="cluster_id", k=groups, initSteps=4, maxIter=50, seed=SEED)
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))

@@ -37,6 +37,7 @@ NULL_WORDS = (
 BLANKED_WORDS = ("NULL", "N/A")
 
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_OUTER_WHITE_SPACE = rf"\A{_WHITE_SPACE}++|{_WHITE_SPACE}(?<!{_WHITE_SPACE}{{2}}){_WHITE_SPACE}*+\z"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf' *+({_QUOTED}|(?!")[^,]*+)'
 _EVEN_QUOTES = r'(?=[^"]*+(?:"[^"]*+"[^"]*+)*+\z)'
@@ -89,7 +90,7 @@ def raw_text(cell: Column) -> Column:
 
 def clean_text(cell: Column) -> Column:
     """A cell without outer white space and in upper case; null if it is missing."""
-    tidy = F.upper(F.regexp_replace(cell, rf"\A{_WHITE_SPACE}++|{_WHITE_SPACE}++\z", ""))
+    tidy = F.upper(F.regexp_replace(cell, _OUTER_WHITE_SPACE, ""))
     return F.when(~is_missing(cell), bind(tidy, lambda text: F.when(text.isin(*BLANKED_WORDS), "").otherwise(text)))
 
 

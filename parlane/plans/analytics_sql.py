@@ -81,13 +81,17 @@ FROM factors GROUP BY ALL
 """
 
 ISSUER_CONCENTRATION = f"""
-SELECT pricing_dt, portfolio_id, currency_typ,
-       (row_number() OVER (book ORDER BY round(market_value * pi(), 4) DESC, issuer))::INT AS issuer_rank,
-       issuer, market_value, market_value / sum(market_value) OVER book AS share
-FROM (
+WITH issuers AS (
     SELECT pricing_dt, portfolio_id, currency_typ, cusip_id[1:6] AS issuer, sum(value) AS market_value
     FROM ({LONG_LOTS}) WHERE cusip_id <> '' GROUP BY ALL
+),
+compared AS (
+    SELECT this.*, other.market_value AS other_value,
+           if(abs(other_value / this.market_value - 1) < 1e-9, other.issuer < this.issuer, other_value > this.market_value)
+               AS is_ahead
+    FROM issuers this JOIN issuers other USING (pricing_dt, portfolio_id, currency_typ)
 )
-WINDOW book AS (PARTITION BY pricing_dt, portfolio_id, currency_typ)
-QUALIFY issuer_rank <= 5
+SELECT pricing_dt, portfolio_id, currency_typ, (1 + count(*) FILTER (is_ahead))::INT AS issuer_rank,
+       issuer, market_value, market_value / sum(other_value) AS share
+FROM compared GROUP BY pricing_dt, portfolio_id, currency_typ, issuer, market_value HAVING issuer_rank <= 5
 """

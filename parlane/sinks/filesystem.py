@@ -42,13 +42,13 @@ class FileSystem:
 
     def put(self, source: str, target: str) -> None:
         """Make a finished file the new content of ``target``, in one step where the file system can."""
-        # A plain rename already replaces a local file, and only a plain one takes its checksum along.
-        if self.folder.startswith("file:") or not self.exists(target):
+        if not self.exists(target):
             self._rename(source, target)
             return
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
-        self._hadoop.FileUtil.rename(self._fs, self._path(source), self._path(target), options)
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path(source), self._path(target), options)
 
     @contextmanager
     def staging(self) -> Iterator[str]:
