@@ -12,7 +12,7 @@ from parlane.functions.amounts import finite_sql, positive
 from parlane.layouts import KEY_RATES, SECURITY_DAY
 from parlane.operators.calendar import trading_days
 from parlane.operators.latest import day_analytics, day_prices, identified, latest_load_totals, lot_totals
-from parlane.operators.skew import join_by_security, widely_held
+from parlane.operators.skew import by_shuffle, join_by_security, widely_held
 from parlane.session import checkpoint
 
 # The three parts of the curve: up to 3 years, 4 to 10 years, and 15 years and more.
@@ -45,7 +45,7 @@ def price_moves(prices: DataFrame, calendar: DataFrame) -> DataFrame:
 def implied_curve_moves(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """The short, mid and long move of the curve, in basis points, that best explains each day's price changes."""
     exposures = _as_of_day_before(_with_curve_effects(day_analytics(bonds, KEY_RATES)))
-    observed = price_moves(prices, calendar).join(exposures, _DAY_BEFORE)
+    observed = price_moves(prices, calendar).join(by_shuffle(exposures), _DAY_BEFORE)
     return _fit_daily(observed, "change_bps", _CURVE_FACTORS).withColumnRenamed("observations", "bond_count")
 
 
@@ -68,7 +68,7 @@ def estimate_prices(bonds: DataFrame, prices: DataFrame, calendar: DataFrame, he
         .join(F.broadcast(trading_days(calendar).select("pricing_dt", "next_dt")), "pricing_dt")
         .withColumn("actual_price", next_price)
         .where("next_dt is not null")
-        .join(exposures, list(SECURITY_DAY))
+        .join(by_shuffle(exposures), list(SECURITY_DAY))
         .selectExpr(
             "next_dt as pricing_dt",
             "cusip_id",
@@ -110,7 +110,7 @@ def return_attribution(bonds: DataFrame, prices: DataFrame, calendar: DataFrame)
     )
     securities = checkpoint(
         price_moves(prices, calendar)
-        .join(_as_of_day_before(outlook), _DAY_BEFORE, "left")
+        .join(by_shuffle(_as_of_day_before(outlook)), _DAY_BEFORE, "left")
         .selectExpr(
             *SECURITY_DAY,
             "previous_dt",

@@ -46,7 +46,7 @@ def peer_groups(bonds: DataFrame, groups: int = 8) -> DataFrame:
     groups = profiles.select("profile").distinct().limit(groups).count()
     if groups < 2:
         return profiles.selectExpr("cusip_id", "pricing_dt", "0 as cluster_id", "0d as distance")
-    k_means = KMeans(predictionCol="cluster_id", k=groups, initSteps=4, maxIter=50, seed=SEED)
+    k_means = KMeans(predictionCol="cluster_id", k=groups, initSteps=groups, maxIter=50, seed=SEED)
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     assigned = k_means.fit(vectors).transform(vectors)
     mean_profile = f"array({', '.join(f'avg(profile[{at}])' for at in range(len(KEY_RATES)))}) as centre"

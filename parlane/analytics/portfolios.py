@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from parlane.functions.amounts import finite, positive
 from parlane.layouts import KEY_RATES, SECURITY_DAY
 from parlane.operators.latest import dated, day_analytics, day_prices, lot_totals
-from parlane.operators.skew import join_by_security, widely_held
+from parlane.operators.skew import by_shuffle, join_by_security, widely_held
 
 PORTFOLIO_DAY = ("pricing_dt", "portfolio_id", "currency_typ")
 RISK_MEASURES = ("effective_duration", "convexity", "spread_duration", "oas_bps")
 ISSUER_LENGTH = 6
 
+_ISSUER_LANES = 64
+_TIE_TOLERANCE = 1e-9
+
 
 def valuation(prices: DataFrame) -> DataFrame:
     """Market values per date and currency at four levels: portfolio and type, portfolio, type, and total."""
@@ -86,7 +89,7 @@ def position_changes(prices: DataFrame, tolerance: float = 0.005) -> DataFrame:
                 "held_after": F.lead("day").over(history),
             }
         )
-        .join(_portfolio_dates(prices).withColumnRenamed("pricing_dt", "day"), ["portfolio_id", "day"])
+        .join(by_shuffle(_portfolio_dates(prices).withColumnRenamed("pricing_dt", "day")), ["portfolio_id", "day"])
     )
     was_held, is_kept = F.expr("held_before <=> date_before"), F.expr("held_after <=> date_after")
     growth = F.col("quantity") - F.col("quantity_before")
@@ -114,7 +117,7 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
     opening = (
         lot_totals(prices, F.sum(positive("holdings_qty")).alias("quantity"), by=["currency_typ"])
         .where("quantity is not null")
-        .join(_portfolio_dates(prices), ["portfolio_id", "pricing_dt"])
+        .join(by_shuffle(_portfolio_dates(prices)), ["portfolio_id", "pricing_dt"])
     )
     at_close = join_by_security(opening, quotes, SECURITY_DAY, hot).selectExpr(
         "date_after as pricing_dt", "portfolio_id", "currency_typ", "cusip_id", "quantity", "price as opening_price"
@@ -131,28 +134,45 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
 def issuer_concentration(prices: DataFrame, top: int = 5) -> DataFrame:
     """Each portfolio's ``top`` issuers of each day by long market value, and their share of the whole.
 
-    Ranks are cut on the map side and totals come from an aggregate, so no task holds a whole portfolio.
+    Sums depend on the order of adding, so values within a billionth of each other tie, and the lesser
+    issuer goes first. Issuers are shortlisted in lanes, so that no task holds a whole portfolio.
     """
-    issuers = (
+    lane = [*PORTFOLIO_DAY, "lane"]
+    value, whole = F.col("market_value"), (Window.unboundedPreceding, Window.unboundedFollowing)
+    in_lane, in_portfolio = (Window.partitionBy(*keys).orderBy(value.desc()) for keys in (lane, PORTFOLIO_DAY))
+
+    def is_below(other: Column) -> Column:
+        return F.coalesce(value < other * (1 - _TIE_TOLERANCE), F.lit(False))
+
+    shortlist = (
         _long_positions(prices.where("cusip_id != ''"))
-        .groupBy(*PORTFOLIO_DAY, F.substring("cusip_id", 1, ISSUER_LENGTH).alias("issuer"))
+        .withColumn("issuer", F.substring("cusip_id", 1, ISSUER_LENGTH))
+        .withColumn("lane", F.pmod(F.xxhash64("issuer"), F.lit(_ISSUER_LANES)))
+        .repartition(*lane)
+        .groupBy(*lane, "issuer")
         .agg(F.sum("value").alias("market_value"))
+        .withColumns(
+            {
+                "lane_total": F.when(F.row_number().over(in_lane) == 1, F.sum(value).over(in_lane.rowsBetween(*whole))),
+                "is_out": is_below(F.nth_value(value, top).over(in_lane.rowsBetween(*whole))),
+            }
+        )
+        .where("not is_out")
     )
-    totals = issuers.groupBy(*PORTFOLIO_DAY).agg(F.sum("market_value").alias("total"))
-    by_size = Window.partitionBy(*PORTFOLIO_DAY).orderBy(_nine_digits(F.col("market_value")).desc(), "issuer")
     return (
-        issuers.withColumn("issuer_rank", F.row_number().over(by_size))
+        shortlist.withColumns(
+            {
+                "share": F.try_divide(value, F.sum("lane_total").over(in_portfolio.rowsBetween(*whole))),
+                "opens_tier": is_below(F.lag(value).over(in_portfolio)),
+            }
+        )
+        .withColumn("tier", F.count_if("opens_tier").over(in_portfolio))
+        .withColumn("issuer_rank", F.row_number().over(in_portfolio.orderBy("tier", "issuer")))
         .where(F.col("issuer_rank") <= top)
-        .join(totals, list(PORTFOLIO_DAY))
-        .selectExpr(*PORTFOLIO_DAY, "issuer_rank", "issuer", "market_value", "try_divide(market_value, total) as share")
+        .select(*PORTFOLIO_DAY, "issuer_rank", "issuer", "market_value", "share")
     )
 
 
-def _nine_digits(amount: Column) -> Column:
-    """A sort key under which sums tie when they differ only by the order in which they were added."""
-    return F.rint(F.log(amount) * 1e9)
-
-
 def _long_positions(prices: DataFrame) -> DataFrame:
     """The ``value`` and number of ``lots`` with a positive quantity and price, per holding and currency."""
     value = positive("holdings_qty") * positive("price_close_amt") / 100

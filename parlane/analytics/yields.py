@@ -2,54 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlane.functions.amounts import finite
-from parlane.functions.arrays import bind
 from parlane.layouts import SECURITY_DAY
 from parlane.operators.latest import day_prices, identified, latest_load_totals
+from parlane.operators.skew import by_shuffle
 
-LOWEST_YIELD_PCT = -50.0
-HIGHEST_YIELD_PCT = 100.0
+PLAUSIBLE_YIELDS_PCT = (-50, 100)
 
-_HALVINGS = 52
+_NEWTON_STEPS = 12
+_SLOPE_STEP = 1e-8
 
 
 def implied_yields(bonds: DataFrame, prices: DataFrame) -> DataFrame:
     """Each bond's daily yield from its day price, its coupon and the maturity year that ends its name."""
-    year_in_name = F.regexp_extract(F.right("security_nm", F.lit(5)), r"\A ([0-9]{4})\z", 1)
-    maturity_year = F.max(F.nullif(year_in_name, F.lit("")).cast("int")).alias("maturity_year")
+    year_in_name = F.regexp_substr(F.right("security_nm", F.lit(5)), F.lit(" [0-9]{4}")).cast("int")
     coupons = latest_load_totals(identified(bonds), SECURITY_DAY, F.max(finite("coupon_pct")).alias("coupon"))
-    solved = yield_to_maturity(F.col("price"), F.col("coupon"), F.col("periods"))
-    return (
-        day_prices(prices, maturity_year)
+    terms = (
+        day_prices(prices, F.max(year_in_name).alias("maturity_year"))
         .withColumn("periods", 2 * (F.col("maturity_year") - F.year("pricing_dt")))
         .where("periods > 0")
-        .join(coupons.where("coupon >= 0"), list(SECURITY_DAY))
-        .select(*SECURITY_DAY, "price", "periods", solved.alias("yield_pct"))
+        .join(by_shuffle(coupons.where("coupon >= 0")), list(SECURITY_DAY))
     )
+    return with_yield(terms).select(*SECURITY_DAY, "price", "periods", "yield_pct")
 
 
-def present_value(coupon_pct: Column, periods: Column, yield_pct: Column) -> Column:
-    """What half-yearly coupons and 100 at the end are worth at a half-yearly compounded yield."""
-    rate = yield_pct / 200
-    log_discount = -periods * F.log1p(rate)
-    annuity = F.when(rate == 0, periods).otherwise(-F.expm1(log_discount) / rate)
-    return F.when(coupon_pct > 0, coupon_pct / 2 * annuity).otherwise(0.0) + 100 * F.exp(log_discount)
-
+def with_yield(terms: DataFrame) -> DataFrame:
+    """Add the ``yield_pct`` at which half of ``coupon`` for each of ``periods`` and 100 at the end are worth ``price``.
 
-def yield_to_maturity(price: Column, coupon_pct: Column, periods: Column) -> Column:
-    """The yield in percent at which ``present_value`` is ``price``; null outside the plausible range.
-
-    The value falls as the yield rises, so halving the range finds it to a double's precision.
+    It is compounded half-yearly, and null outside the plausible range. The log of the value is convex in
+    the log of the growth per period, so Newton's method converges from any start: in five steps for
+    ordinary bonds, and in a dozen for terms of thousands of years.
     """
+    solving = terms.withColumn("log_growth", F.lit(0.0))
+    values = {"value": F.expr(_value_at("log_growth")), "nearby": F.expr(_value_at(f"(log_growth + {_SLOPE_STEP})"))}
+    improved = F.expr(f"log_growth + {_SLOPE_STEP} * try_divide(ln(value / price), ln(try_divide(value, nearby)))")
+    for _ in range(_NEWTON_STEPS):
+        solving = solving.withColumns(values).withColumn("log_growth", improved)
+    highest_value, lowest_value = (_value_at(f"{math.log1p(limit / 200)}d") for limit in PLAUSIBLE_YIELDS_PCT)
+    return solving.selectExpr(
+        *terms.columns, f"if(price between {lowest_value} and {highest_value}, 200 * expm1(log_growth), null) as yield_pct"
+    )
 
-    def narrow(low: Column, step: Column) -> Column:
-        return bind(low + step, lambda middle: F.when(present_value(coupon_pct, periods, middle) >= price, middle).otherwise(low))
 
-    lowest, highest = F.lit(LOWEST_YIELD_PCT), F.lit(HIGHEST_YIELD_PCT)
-    width = HIGHEST_YIELD_PCT - LOWEST_YIELD_PCT
-    steps = F.expr(f"array({', '.join(f'{width / 2**n!r}d' for n in range(1, _HALVINGS + 1))})")
-    in_range = price.between(present_value(coupon_pct, periods, highest), present_value(coupon_pct, periods, lowest))
-    return F.when(in_range, F.aggregate(steps, lowest, narrow))
+def _value_at(log_growth: str) -> str:
+    annuity = f"if({log_growth} = 0, periods, -expm1(-periods * {log_growth}) / expm1({log_growth}))"
+    return f"(if(coupon > 0, coupon / 2 * {annuity}, 0) + 100 * exp(-periods * {log_growth}))"

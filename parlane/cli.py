@@ -7,22 +7,23 @@ import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parlane.jobs import combined, export, ingest, publishing
-from parlane.layouts import BOND, FEEDS, PRICE
+from parlane.layouts import FEEDS
 from parlane.plans import analytics, exports, feed_health, landing, loads, views
 from parlane.session import build_session
 from parlane.sinks.deliveries import ROWS_PER_FILE, Deliveries
-from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources import folders
-from parlane.sources.tables import Feeds, Tables
-from parlane.streaming.ingest import ingest_and_export, ingest_arriving_files
+from parlane.sources.tables import Feeds, Tables, stream_table
+from parlane.streaming.ingest import ingest_announced_files, ingest_arriving_files
 
 _RUN_SUMMARY = ("run_dt", "expected_dt", "holiday_dt", "verdict", "row_count")
 _ROWS_SHOWN = 50
+_NOTICE_FILES_PER_BATCH = 100
 
 
 class Commands:
@@ -34,16 +35,17 @@ class Commands:
 
     def import_history(self) -> None:
         """Start the output folder's feed tables from the history among the input tables."""
-        loads.store_history(self.tables, self._warehouse(), *FEEDS)
+        ingest.store_history(self.tables, self._warehouse())
 
     def ingest(self) -> DataFrame:
         """Check and store every file of a landing folder."""
-        manifest = self.spark.read.schema(folders.MANIFEST_SCHEMA).parquet(self.args.manifest) if self.args.manifest else None
-        return ingest.ingest_folder(self.args.input, self.tables.calendar, self._warehouse(), manifest)
+        args = self.args
+        manifest = self.spark.read.schema(folders.MANIFEST_SCHEMA).parquet(args.manifest) if args.manifest else None
+        return ingest.ingest_folder(args.input, self.tables.calendar, self._warehouse(), args.prefix, manifest)
 
     def ingest_lenient(self) -> None:
         """Store the files of a landing folder after testing only their dates."""
-        files, warehouse = folders.read_folder(self.spark, self.args.input), self._warehouse()
+        files, warehouse = folders.read_folder(self.spark, self.args.input, self.args.prefix), self._warehouse()
         for feed in FEEDS:
             ingest.ingest_leniently(files, feed, self.tables.calendar, warehouse)
 
@@ -63,16 +65,20 @@ class Commands:
 
     def combined(self) -> DataFrame:
         """Load a folder of headed extracts, then write one day's delivery base as Parquet."""
-        extracts = folders.read_extract_folder(self.spark, self.args.input)
+        extracts = folders.read_extract_folder(self.spark, self.args.input, self.args.prefix)
         return combined.load_and_export(extracts, self.args.run_date, self._feeds(), self._warehouse())
 
     def watch(self) -> None:
         """Store files as they appear in a landing folder, and export the days that they complete."""
-        files, calendar = folders.stream_folder(self.spark, self.args.input), self.tables.calendar
-        if self.args.no_export:
-            stream = ingest_arriving_files(files, calendar, self._warehouse(), self.args.interval)
+        args, calendar, deliveries = self.args, self.tables.calendar, self._deliveries()
+        options = {"deliveries": None if args.no_export else deliveries, "interval": args.interval}
+        if args.notices:
+            notices = stream_table(self.spark, "arrival_events", args.notices, _NOTICE_FILES_PER_BATCH)
+            fetch = partial(folders.read_paths, args.input)
+            stream = ingest_announced_files(notices, fetch, calendar, deliveries.warehouse, **options)
         else:
-            stream = ingest_and_export(files, calendar, self._deliveries(), self.args.interval)
+            files = folders.stream_folder(self.spark, args.input, args.prefix)
+            stream = ingest_arriving_files(files, calendar, deliveries.warehouse, **options)
         stream.awaitTermination()
 
     def sql(self) -> DataFrame:
@@ -88,8 +94,7 @@ class Commands:
         return Warehouse(self.spark, self.args.output, self.args.database)
 
     def _feeds(self) -> Feeds:
-        warehouse = self._warehouse()
-        return Feeds(FeedTable(warehouse, BOND).read(), FeedTable(warehouse, PRICE).read(), self.tables.calendar)
+        return ingest.stored_feeds(self._warehouse(), self.tables.calendar)
 
     def _deliveries(self) -> Deliveries:
         return Deliveries(self._warehouse(), self.args.rows_per_file)
@@ -116,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
         if reads_folder:
             sub.add_argument("--input", required=True, help="folder of files to read, at any depth")
+            sub.add_argument("--prefix", default="", help="read only this subfolder; paths still start at --input")
         if has_output:
             sub.add_argument("--output", required=True, help="folder of the stored tables, deliveries and logs")
             sub.add_argument("--database", help="catalog database in which to publish the tables")
@@ -135,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.combined, reads_folder=True).add_argument("--run-date", **day)
     watch = command(Commands.watch, reads_folder=True)
     watch.add_argument("--interval", help="such as '1 minute'; without it, stop when all files are done")
+    watch.add_argument("--notices", help="follow the arrival notices in this Parquet folder instead of listing files")
     watch.add_argument("--no-export", action="store_true", help="only store the files")
     sql = command(Commands.sql)
     sql.add_argument("statement")

@@ -1,13 +1,29 @@
-"""Small helpers on top of Spark's array functions."""
+"""Helpers for putting large column expressions together."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once[**P, T](build: Callable[P, T]) -> Callable[P, T]:
+    """Reuse the columns that ``build`` makes for as long as the Spark context lives.
+
+    Building the parser's expressions takes thousands of calls into the JVM, which a stream would
+    otherwise repeat for every batch.
+    """
+
+    @lru_cache
+    def in_context(_: SparkContext, *args: P.args, **kwargs: P.kwargs) -> T:
+        return build(*args, **kwargs)
+
+    return wraps(build)(lambda *args, **kwargs: in_context(SparkContext.getOrCreate(), *args, **kwargs))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)

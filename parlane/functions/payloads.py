@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parlane.functions.arrays import bind
+from parlane.functions.expressions import bind
 
 _END_MARK = "end of payload"
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def parse_payload(payload: Column) -> Column:

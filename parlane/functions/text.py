@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parlane.functions.arrays import bind
+from parlane.functions.expressions import bind
 
 # Spellings of "no value" in vendor files.
 NULL_WORDS = (
@@ -36,8 +36,7 @@ NULL_WORDS = (
 # Words that are stored as empty text when cleaning a cell produces them.
 BLANKED_WORDS = ("NULL", "N/A")
 
-_WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-_OUTER_WHITE_SPACE = rf"\A{_WHITE_SPACE}++|{_WHITE_SPACE}(?<!{_WHITE_SPACE}{{2}}){_WHITE_SPACE}*+\z"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf' *+({_QUOTED}|(?!")[^,]*+)'
 _EVEN_QUOTES = r'(?=[^"]*+(?:"[^"]*+"[^"]*+)*+\z)'
@@ -90,21 +89,30 @@ def raw_text(cell: Column) -> Column:
 
 def clean_text(cell: Column) -> Column:
     """A cell without outer white space and in upper case; null if it is missing."""
-    tidy = F.upper(F.regexp_replace(cell, _OUTER_WHITE_SPACE, ""))
+    tidy = F.upper(F.btrim(cell, F.lit(_WHITE_SPACE)))
     return F.when(~is_missing(cell), bind(tidy, lambda text: F.when(text.isin(*BLANKED_WORDS), "").otherwise(text)))
 
 
 def to_number(cell: Column, groups_digits: bool = False) -> Column:
     """A cell as a double; null unless it is a plain decimal number below 1e18 in size."""
     digits = _without_commas(cell) if groups_digits else cell
-    value = F.when(digits.rlike(_NUMBER), digits.cast("double"))
-    return bind(value, lambda number: F.when(F.abs(number) < _NUMBER_LIMIT, number))
+    value = digits.try_cast("double")
+    return F.when(digits.rlike(_NUMBER) & (F.abs(value) < _NUMBER_LIMIT), value)
+
+
+def checked_number(cell: Column) -> Column:
+    """``to_number`` for a cell that is already known to be missing or a number, at a third of the cost."""
+    return F.when(~is_missing(cell), _without_commas(cell).try_cast("double"))
 
 
 def to_whole_number(cell: Column, groups_digits: bool = False) -> Column:
     """``to_number`` cut toward zero. Integers keep all their digits, also beyond a double's precision."""
-    exact = (_without_commas(cell) if groups_digits else cell).try_cast("bigint")
-    return bind(to_number(cell, groups_digits), lambda n: F.when(n.isNotNull(), F.coalesce(exact, n.cast("bigint"))))
+
+    def cut(number: Column) -> Column:
+        exact = F.when(F.abs(number) >= 2**53, _without_commas(cell).try_cast("bigint"))
+        return F.coalesce(exact, number.cast("bigint"))
+
+    return bind(to_number(cell, groups_digits), cut)
 
 
 def _without_commas(cell: Column) -> Column:

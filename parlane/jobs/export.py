@@ -5,7 +5,6 @@ A run's steps end with its audit row and its entry in ``export_runs``, so a run
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 
 from parlane.functions.dates import business_now, wall_time
 from parlane.jobs.ingest import log_alerts
-from parlane.operators import delivery
 from parlane.operators.alerts import run_alerts
 from parlane.operators.calendar import runs_between, with_run_window
-from parlane.session import checkpoint, control_table, side_by_side
-from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries
+from parlane.operators.runs import as_of_last_load, delivery_rows, judge_runs, on_all_loads
+from parlane.session import side_by_side
+from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries, deliveries_of
 from parlane.sources.messages import decode_requests, requested_runs
 from parlane.sources.tables import Feeds
 
@@ -25,64 +24,14 @@ RUN_LOG = "export_runs"
 UNSERVED_REQUESTS = "unserved_requests"
 
 
-@dataclass(frozen=True)
-class JudgedRuns:
-    """Runs with their ``verdicts``, and what is needed to build the rows of those that pass."""
-
-    verdicts: DataFrame
-    snapshots: DataFrame
-    bonds: DataFrame
-
-    @property
-    def passed(self) -> DataFrame:
-        return delivery.exported(self.verdicts)
-
-    def rows(self) -> DataFrame:
-        return delivery.delivery_rows(self.passed, self.snapshots, self.bonds)
-
-
-def judge_runs(runs: DataFrame, feeds: Feeds) -> JudgedRuns:
-    """Put runs through the gates. The price feed is read once, and only for their dates."""
-    runs = control_table(runs)
-    snapshots = checkpoint(delivery.security_snapshots(runs, feeds.bonds, feeds.prices))
-    return JudgedRuns(control_table(delivery.run_verdicts(runs, snapshots)), snapshots, feeds.bonds)
-
-
-def export_runs(runs: DataFrame, feeds: Feeds, deliveries: Deliveries, run_ts: datetime) -> DataFrame:
-    """Deliver, archive and audit the runs that pass, alert on those that bad data stops, and return all verdicts."""
-    warehouse = deliveries.warehouse
-    judged = judge_runs(with_run_window(runs, feeds.calendar), feeds)
-
-    def deliver() -> None:
-        deliveries.write(judged.passed, judged.rows())
-        deliveries.record_audit(judged.passed, run_ts)
-
-    side_by_side(warehouse.spark, deliver, lambda: log_alerts(run_alerts(judged.verdicts), warehouse))
-    warehouse.append_new(RUN_LOG, judged.verdicts, DELIVERY_KEY)
-    return judged.verdicts
-
-
-def runs_made_at(run_dates: DataFrame, run_ts: datetime) -> DataFrame:
-    """Runs for the given ``run_dt`` values that see all loads and are versioned by the time of the job."""
-    return delivery.on_all_loads(run_dates).withColumns(
-        {"version": _version(wall_time(run_ts)), "request_id": F.lit(None).cast("bigint")}
-    )
-
-
-def export_dates(run_dates: DataFrame, feeds: Feeds, deliveries: Deliveries) -> DataFrame:
-    """Export each ``run_dt`` now, and return the verdicts."""
-    run_ts = business_now()
-    return export_runs(runs_made_at(run_dates, run_ts), feeds, deliveries, run_ts)
-
-
 def export_day(run_dt: date, feeds: Feeds, deliveries: Deliveries) -> DataFrame:
-    """The daily export: deliver the trading day before ``run_dt``."""
+    """The daily export: deliver the trading day before ``run_dt``, and return the run's verdict."""
     one_run = deliveries.warehouse.spark.range(1, numPartitions=1).select(F.lit(run_dt).alias("run_dt"))
     return export_dates(one_run, feeds, deliveries)
 
 
 def backfill(first: date, last: date, feeds: Feeds, deliveries: Deliveries, resume: bool = False) -> DataFrame:
-    """Export every Monday to Friday of a range, all in one plan.
+    """Export every Monday to Friday of a range, all in one plan, and return the verdicts.
 
     With ``resume``, run dates that have an audit row are left untouched, which finishes a backfill that
     was stopped.
@@ -93,32 +42,58 @@ def backfill(first: date, last: date, feeds: Feeds, deliveries: Deliveries, resu
     return export_dates(run_dates, feeds, deliveries)
 
 
-def runs_of_requests(decoded: DataFrame) -> DataFrame:
-    """The runs that requests ask for. Each sees what was loaded when it was asked for, and is versioned by that time."""
-    version = F.format_string("%s_%019d", _version(F.col("requested_ts")), "request_id")
-    return requested_runs(decoded).select(
-        "run_dt", F.col("requested_ts").alias("as_of_ts"), version.alias("version"), "request_id"
+def export_dates(run_dates: DataFrame, feeds: Feeds, deliveries: Deliveries) -> DataFrame:
+    """Export each ``run_dt`` from all that is stored now, and return the verdicts."""
+    run_ts = business_now()
+    return _export(runs_made_at(run_dates, feeds.calendar, run_ts), feeds, deliveries, run_ts)
+
+
+def runs_made_at(run_dates: DataFrame, calendar: DataFrame, run_ts: datetime) -> DataFrame:
+    """Runs that no request asked for: they see all loads and are versioned by the time of the job."""
+    now = wall_time(run_ts)
+    return on_all_loads(with_run_window(run_dates, calendar)).withColumns(
+        {"version": _version(now), "request_id": F.lit(None).cast("bigint"), "requested_ts": now}
     )
 
 
 def serve_requests(requests: DataFrame, feeds: Feeds, deliveries: Deliveries) -> DataFrame:
     """Serve every request once, and return the verdicts of all requested runs, earlier ones too.
 
-    Requests that name no run are set aside in ``unserved_requests``.
+    A run sees what was loaded when it was asked for, and is versioned by that time. Requests that name
+    no run are set aside in ``unserved_requests``.
     """
-    warehouse = deliveries.warehouse
-    decoded = decode_requests(requests)
-    served = warehouse.stored(RUN_LOG, "request_id bigint, run_dt date")
-    pending = runs_of_requests(decoded).join(served, ["run_dt", "request_id"], "left_anti")
-    unusable = decoded.where(F.size("run_dates") == 0).select(requests.columns)
-    side_by_side(
-        warehouse.spark,
-        lambda: export_runs(pending, feeds, deliveries, business_now()),
-        lambda: warehouse.append_new(UNSERVED_REQUESTS, unusable, ["request_id"]),
-    )
+    warehouse, decoded = deliveries.warehouse, decode_requests(requests)
+
+    def serve() -> None:
+        served = warehouse.stored(RUN_LOG, "request_id bigint, run_dt date")
+        pending = requested_runs(decoded).drop("mode").join(served, ["request_id", "run_dt"], "left_anti")
+        requested_ts = F.col("requested_ts")
+        version = F.format_string("%s_%019d", _version(requested_ts), "request_id")
+        runs = with_run_window(pending, feeds.calendar).withColumns({"as_of_ts": requested_ts, "version": version})
+        _export(as_of_last_load(runs, feeds.bonds, feeds.prices), feeds, deliveries, business_now())
+
+    def set_aside() -> None:
+        unusable = decoded.where(F.size("run_dates") == 0).select(requests.columns)
+        warehouse.append_new(UNSERVED_REQUESTS, unusable, ["request_id"])
+
+    side_by_side(warehouse.spark, serve, set_aside)
     return warehouse.table(RUN_LOG).where("request_id is not null")
 
 
+def _export(runs: DataFrame, feeds: Feeds, deliveries: Deliveries, run_ts: datetime) -> DataFrame:
+    """Deliver, archive and audit the runs that pass, alert on those that bad data stops, and log all verdicts."""
+    warehouse, judged = deliveries.warehouse, judge_runs(runs, feeds.bonds, feeds.prices)
+
+    def deliver() -> None:
+        if due := deliveries_of(judged.passed):
+            deliveries.write(due, delivery_rows(judged.passed, judged.snapshots, feeds.bonds))
+            deliveries.record_audit(due, run_ts)
+
+    side_by_side(warehouse.spark, deliver, lambda: log_alerts(run_alerts(judged.verdicts), warehouse))
+    warehouse.append_new(RUN_LOG, judged.verdicts, DELIVERY_KEY)
+    return judged.verdicts
+
+
 def _version(moment: Column) -> Column:
     """A time as text that sorts like it and is safe in a path: 20240102T060323000000."""
     digits = F.regexp_replace(moment.cast("string"), "[-:.]", "")

@@ -8,14 +8,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlane.layouts import BOND, FEEDS, Feed
+from parlane.layouts import BOND, FEEDS, PRICE, Feed
 from parlane.operators.alerts import ALERT_KEY, file_alerts
 from parlane.operators.feed_rows import cleaned_rows, lenient_rows
 from parlane.operators.file_checks import ACCEPTED, judge_files, pricing_date_failure, with_expected_date
-from parlane.session import checkpoint, side_by_side
+from parlane.session import across_all_cores, checkpoint, side_by_side
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse, parquet_writer, schema_of
 from parlane.sources.folders import read_folder
+from parlane.sources.tables import Feeds, Tables
 from parlane.sources.vendor_files import open_files, route
 
 QUARANTINE = "rejected_files"
@@ -50,27 +51,38 @@ def ingest(files: DataFrame, calendar: DataFrame | None, warehouse: Warehouse, f
 
 def file_verdicts(files: DataFrame, calendar: DataFrame | None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One narrow row per file of ``feeds`` with its ``verdict``; only a rejected file keeps its ``content``."""
-    content = F.when(F.col("verdict") != ACCEPTED, F.col("content")).alias("content")
+    content = F.when(F.col("verdict") != ACCEPTED, F.make_valid_utf8("content")).alias("content")
     columns = [*_VERSION, "feed", "file_dt", "data_lines", "verdict", content]
     return reduce(DataFrame.unionByName, (judge_files(files, feed, calendar).select(columns) for feed in feeds))
 
 
+def stored_feeds(warehouse: Warehouse, calendar: DataFrame) -> Feeds:
+    """The warehouse's two feed tables as they are now, ready for an export."""
+    return Feeds(FeedTable(warehouse, BOND).read(), FeedTable(warehouse, PRICE).read(), calendar)
+
+
+def store_history(tables: Tables, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Start the warehouse's feed tables from the history among the input tables."""
+    starts = (partial(FeedTable(warehouse, feed).start_from, tables.read(feed.table)) for feed in feeds)
+    side_by_side(warehouse.spark, *starts)
+
+
 def log_alerts(alerts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the alerts that ``check_results`` doesn't hold yet, and return that table."""
     return warehouse.append_new(CHECK_RESULTS, alerts, ALERT_KEY)
 
 
-def ingest_folder(input_dir: str, calendar: DataFrame, warehouse: Warehouse, manifest: DataFrame | None = None) -> DataFrame:
-    """Load a whole landing folder and account for every file in it.
+def ingest_folder(input_dir: str, calendar: DataFrame, warehouse: Warehouse, prefix: str = "", manifest: DataFrame | None = None) -> DataFrame:
+    """Load a whole landing folder, or its subfolder ``prefix``, and account for every file in it.
 
     A file's ``outcome`` is 'ignored' without a feed, 'rejected' with a ``reason``, 'stored' with its
     ``stored_rows``, or 'replaced' by a later namesake.
     """
-    scan = read_folder(warehouse.spark, input_dir, manifest)
+    scan = read_folder(warehouse.spark, input_dir, prefix, manifest)
     with warehouse.files.staging() as staged:
         # Each file is opened once, so what gets stored is what was checked even if the folder changes.
-        parquet_writer(scan).save(warehouse.files.url(staged))
-        files = warehouse.stored(staged, schema_of(scan))
+        parquet_writer(scan.hint("rebalance")).save(warehouse.files.url(staged))
+        files = across_all_cores(warehouse.stored(staged, schema_of(scan)), "file_id")
         verdicts = ingest(files, calendar, warehouse)
         ignored = checkpoint(route(files).where("feed is null").select(_DROP))
 

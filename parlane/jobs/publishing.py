@@ -66,10 +66,10 @@ def hand_out_as_text(base: DataFrame, warehouse: Warehouse, table: str = "delive
     """Write a delivery base as headed CSV, a folder per pricing date, and return it read back as text."""
     rows = drop_internal_columns(base)
     by_date = rows.withColumn("day", F.col("pricing_date")).hint("rebalance", "day")
-    writer = csv_writer(by_date).partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = csv_writer(as_text(by_date)).partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.save(warehouse.files.url(table))
     schema = ", ".join(f"{name} string" for name in by_date.columns)
-    return warehouse.publish(table, schema, ["day"], file_format="csv", options=PLAIN_READING).drop("day")
+    return warehouse.publish(table, schema, ["day"], csv_options=PLAIN_READING).drop("day")
 
 
 def compact_prices(prices: DataFrame, warehouse: Warehouse, name: str = "compacted_prices") -> tuple[DataFrame, DataFrame]:

@@ -6,26 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlane.functions.dates import compact_date
-from parlane.jobs.export import judge_runs
 from parlane.layouts import ANALYTICS, FILE_PATH, SECURITY_DAY
-from parlane.operators import delivery
+from parlane.operators import runs
 from parlane.operators.calendar import calendar_days, scheduled_runs, with_run_window
+from parlane.operators.delivery import current_prices
 from parlane.operators.latest import identified, latest_load_totals
+from parlane.operators.skew import by_shuffle
 from parlane.session import control_table
-from parlane.sources.tables import Feeds
 
 
-def gate_offenders(feeds: Feeds) -> DataFrame:
+def gate_offenders(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each date and CUSIP of the delivery base with each gate ``rule`` that it breaks, and its source files.
 
     Both feeds are counted per security first, so repeated rows are never paired with repeated prices.
     """
     listed = latest_load_totals(
-        identified(feeds.bonds), SECURITY_DAY, F.count("*").alias("bond_rows"), F.min(FILE_PATH).alias("bond_file")
+        identified(bonds), SECURITY_DAY, F.count("*").alias("bond_rows"), F.min(FILE_PATH).alias("bond_file")
     )
     price = F.col("prices")
     priced = (
-        delivery.current_prices(feeds.prices)
+        current_prices(prices)
         .groupBy(*SECURITY_DAY)
         .agg(
             F.count("*").alias("price_count"),
@@ -42,9 +42,9 @@ def gate_offenders(feeds: Feeds) -> DataFrame:
         F.when(F.col("price_count") > 1, "conflicting_prices"),
         F.when(F.col("bond_rows") > 1, "repeated_analytics"),
     )
-    days = calendar_days(feeds.calendar).select(F.col("calendar_dt").alias("pricing_dt"))
+    days = calendar_days(calendar).select(F.col("calendar_dt").alias("pricing_dt"))
     return (
-        listed.join(priced, list(SECURITY_DAY))
+        listed.join(by_shuffle(priced), list(SECURITY_DAY))
         .join(F.broadcast(days), "pricing_dt", "left_semi")
         .select(
             compact_date("pricing_dt").alias("pricing_date"),
@@ -59,11 +59,11 @@ def gate_offenders(feeds: Feeds) -> DataFrame:
     )
 
 
-def copies_for_all_holidays(feeds: Feeds) -> DataFrame:
+def copies_for_all_holidays(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """The prices that each exported run would send for every holiday in its window, not only the first."""
-    per_holiday = scheduled_runs(feeds.calendar).select("run_dt", "expected_dt", F.explode("holidays").alias("holiday_dt"))
-    judged = judge_runs(delivery.on_all_loads(per_holiday), feeds)
-    return delivery.run_prices(judged.passed, judged.snapshots).selectExpr(
+    per_holiday = scheduled_runs(calendar).selectExpr("run_dt", "expected_dt", "explode(holidays) as holiday_dt")
+    judged = runs.judge_runs(runs.on_all_loads(per_holiday), bonds, prices)
+    return runs.run_prices(judged.passed, judged.snapshots).selectExpr(
         "run_dt",
         "holiday_dt",
         "cusip_id as cusip9",
@@ -73,67 +73,71 @@ def copies_for_all_holidays(feeds: Feeds) -> DataFrame:
     )
 
 
-def day_over_day(feeds: Feeds) -> DataFrame:
+def day_over_day(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """The securities that are 'added' or 'dropped' from one delivered pricing date to the next."""
-    runs = scheduled_runs(feeds.calendar).selectExpr("expected_dt", "cast(null as date) as holiday_dt").distinct()
-    judged = judge_runs(delivery.on_all_loads(runs), feeds)
+    pricing_dates = scheduled_runs(calendar).selectExpr("expected_dt", "date(null) as holiday_dt").distinct()
+    judged = runs.judge_runs(runs.on_all_loads(pricing_dates), bonds, prices)
     by_date = Window.partitionBy("as_of_ts").orderBy("expected_dt")
     one_row_per_date = judged.passed.select(
         F.col("expected_dt").alias("pricing_dt"),
-        F.lag("expected_dt").over(by_date).alias("before"),
-        F.lead("expected_dt").over(by_date).alias("after"),
+        F.lag("expected_dt").over(by_date).alias("date_before"),
+        F.lead("expected_dt").over(by_date).alias("date_after"),
     )
     history = Window.partitionBy("cusip_id").orderBy("pricing_dt")
-    neighbours = """stack(2, 'added', pricing_dt, before, before, seen_before,
-                             'dropped', after, pricing_dt, after, seen_after)
-                    as (change, change_dt, previous_dt, other_dt, seen_dt)"""
+    arriving = F.when(~F.lag("pricing_dt").over(history).eqNullSafe(F.col("date_before")), "added")
+    leaving = F.when(~F.lead("pricing_dt").over(history).eqNullSafe(F.col("date_after")), "dropped")
+    both_ends = "stack(2, arriving, pricing_dt, date_before, leaving, date_after, pricing_dt)"
     changes = (
-        delivery.deliverable(judged.snapshots)
+        runs.deliverable(judged.snapshots)
         .join(F.broadcast(one_row_per_date), "pricing_dt")
-        .withColumns({"seen_before": F.lag("pricing_dt").over(history), "seen_after": F.lead("pricing_dt").over(history)})
-        .selectExpr(*SECURITY_DAY, "load_ts", "base_price", neighbours)
-        .where("other_dt is not null and other_dt is distinct from seen_dt")
+        .withColumns({"arriving": arriving, "leaving": leaving})
+        .selectExpr(*SECURITY_DAY, "load_ts", "base_price", f"{both_ends} as (change, change_dt, previous_dt)")
+        .where("change is not null")
     )
-    return changes.join(feeds.bonds, [*SECURITY_DAY, "load_ts"]).selectExpr(
+    return changes.join(by_shuffle(bonds), [*SECURITY_DAY, "load_ts"]).selectExpr(
         "change_dt as pricing_dt", "previous_dt", "cusip_id as cusip9", "change", "base_price as prices", "par_value"
     )
 
 
-def outdated_deliveries(requested_runs: DataFrame, feeds: Feeds) -> DataFrame:
+def outdated_deliveries(requested: DataFrame, bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """The run dates whose last sent version differs from what a run on today's tables would send.
 
-    ``requested_runs`` has ``run_dt``, ``as_of_ts`` and ``request_id``. Both sides come from one pass
-    over the price feed.
+    ``requested`` has ``request_id``, ``run_dt`` and ``requested_ts``. Rows are only compared for the
+    run dates that have had a load since their last version.
     """
-    asked = requested_runs.select("run_dt", "as_of_ts", "request_id")
-    today = delivery.on_all_loads(asked.select("run_dt").distinct())
-    judged = judge_runs(with_run_window(asked.unionByName(today, allowMissingColumns=True), feeds.calendar), feeds)
-    window = ["run_dt", "expected_dt", "holiday_dt"]
-    last_sent = control_table(
-        judged.passed.where("request_id is not null")
-        .groupBy(window)
-        .agg(F.max(F.struct("as_of_ts", "request_id")).alias("last"))
-        .select(*window, "last.*")
-    )
-    rerun = judged.passed.where("request_id is null").join(last_sent.select("run_dt"), "run_dt", "left_semi")
-    key = ["run_dt", "pricing_date", "cusip9"]
-    sent, now = (
-        delivery.delivery_rows(runs, judged.snapshots, feeds.bonds).selectExpr(
-            *key, f"prices as {side}_price", f"struct({', '.join(ANALYTICS)}) as {side}_analytics"
+    then = requested.selectExpr("run_dt", "requested_ts as as_of_ts", "struct(requested_ts, request_id) as request")
+    today = runs.on_all_loads(requested.select("run_dt").distinct())
+    both = with_run_window(then.unionByName(today, allowMissingColumns=True), calendar)
+    judged = runs.judge_runs(runs.as_of_last_load(both, bonds, prices), bonds, prices)
+
+    is_today, has_passed = F.col("request").isNull(), F.col("verdict") == runs.EXPORTED
+    overtaken = control_table(
+        judged.verdicts.where(is_today | has_passed)
+        .groupBy("run_dt", "expected_dt", "holiday_dt")
+        .agg(
+            F.max("request")["request_id"].alias("request_id"),
+            F.max_by("as_of_ts", "request").alias("sent_ts"),
+            F.max("as_of_ts").alias("today_ts"),
+            F.bool_or(is_today & has_passed).alias("passes_today"),
         )
-        for runs, side in ((last_sent, "sent"), (rerun, "now"))
+        .where("sent_ts < today_ts")
     )
+
+    def rows_of(passed: DataFrame, side: str) -> DataFrame:
+        rows = runs.delivery_rows(passed.withColumn("as_of_ts", F.col(f"{side}_ts")), judged.snapshots, bonds)
+        return rows.selectExpr(*key, f"prices as {side}_price", f"struct({', '.join(ANALYTICS)}) as {side}_analytics")
+
+    key = ["run_dt", "request_id", "pricing_date", "cusip9"]
     counts = {
         "added_rows": "sent_price is null",
-        "removed_rows": "now_price is null",
-        "repriced_rows": "sent_price != now_price",
-        "restated_rows": "sent_analytics != now_analytics",
+        "removed_rows": "today_price is null",
+        "repriced_rows": "sent_price != today_price",
+        "restated_rows": "sent_analytics != today_analytics",
     }
     return (
-        sent.join(now, key, "full")
-        .groupBy("run_dt")
+        rows_of(overtaken, "sent")
+        .join(rows_of(overtaken.where("passes_today"), "today"), key, "full")
+        .groupBy("run_dt", "request_id")
         .agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items()))
         .where(F.greatest(*counts) > 0)
-        .join(last_sent.select("run_dt", "request_id"), "run_dt")
-        .select("run_dt", "request_id", *counts)
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from parlane.functions.amounts import finite, finite_sql
 from parlane.layouts import BOND, KEY_RATES, PRICE, SECURITY_DAY
 from parlane.operators.calendar import trading_days
-from parlane.operators.delivery import absent_feed, with_feed_presence
+from parlane.operators.delivery import absent_feed, feed_flags, with_feed_presence
 from parlane.operators.latest import dated, identified, latest_load_rows, latest_load_totals, lot_totals
+from parlane.operators.skew import by_shuffle
 
 
 def feed_presence(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -37,11 +38,8 @@ def portfolio_gaps(prices: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def coverage_gaps(bonds: DataFrame, prices: DataFrame) -> DataFrame:
     """The securities that only one feed reports on a date that both cover, and when the other last had them."""
-    seen = dated(bonds.selectExpr(*SECURITY_DAY, "true as is_bond").union(prices.selectExpr(*SECURITY_DAY, "false")))
-    flags = seen.groupBy(*SECURITY_DAY).agg(
-        F.bool_or("is_bond").alias("has_bond"), F.bool_or(~F.col("is_bond")).alias("has_price")
-    )
-    covered_dates = seen.groupBy("pricing_dt").agg((F.min("is_bond") != F.max("is_bond")).alias("both")).where("both")
+    flags = dated(feed_flags(bonds, prices, SECURITY_DAY))
+    covered_dates = feed_flags(bonds, prices, ["pricing_dt"]).where("has_bond and has_price")
     so_far = Window.partitionBy("cusip_id").orderBy("pricing_dt")
     last_bond, last_price = (F.max(F.when(F.col(flag), F.col("pricing_dt"))).over(so_far) for flag in ("has_bond", "has_price"))
     return (
@@ -62,7 +60,7 @@ def par_breaks(bonds: DataFrame, prices: DataFrame, tolerance: float = 0.5) -> D
     )
     return (
         latest_load_totals(identified(bonds), SECURITY_DAY, F.max("par_value").alias("par_value"))
-        .join(held, list(SECURITY_DAY))
+        .join(by_shuffle(held), list(SECURITY_DAY))
         .selectExpr(*SECURITY_DAY, "par_value", "held_qty", "par_value - held_qty as difference", "portfolio_count")
         .where(F.abs("difference") > tolerance)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlane.functions.arrays import text_array
+from parlane.functions.expressions import text_array
 from parlane.functions.text import is_broken, is_missing, split_cells, to_number
 from parlane.layouts import BOND, FEEDS, PRICE, Feed
 from parlane.operators.file_checks import ACCEPTED, judge_price_files, line_date

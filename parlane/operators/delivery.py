@@ -1,60 +1,45 @@
-"""The delivery base, the gates that stop a run, and the rows that go out.
-
-Runs are a table, so one day, a backfill and a queue of requests are the same plan. A run has a
-``run_dt``, the ``expected_dt`` that it delivers, perhaps a ``holiday_dt``, and an ``as_of_ts``: it sees
-only the rows loaded by then.
-"""
+"""The delivery base, on which every export rests, and the figures that describe a delivery."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlane.functions.amounts import is_bad_price, scaled_price
-from parlane.functions.dates import compact_date, wall_time
+from parlane.functions.amounts import scaled_price
+from parlane.functions.dates import compact_date
 from parlane.layouts import ANALYTICS, FILE_NAME, FILE_PATH, INTERNAL_COLUMNS, SECURITY_DAY
 from parlane.operators.calendar import calendar_days
 from parlane.operators.latest import dated, identified, latest_load_totals
-
-EXPORTED = "exported"
-
-_SNAPSHOT = ("pricing_dt", "as_of_ts")
-_SNAPSHOT_SECURITY = (*_SNAPSHOT, "cusip_id")
+from parlane.operators.skew import by_shuffle
 
 
-def current_prices(prices: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
-    """The distinct scaled ``prices`` in each key's latest load, with the least ``price_file`` that has each."""
+def current_prices(prices: DataFrame) -> DataFrame:
+    """The distinct scaled ``prices`` in the latest load of each date and CUSIP, each with its least ``price_file``."""
     scaled = scaled_price(F.col("price_close_amt")).alias("prices")
     source = F.min(F.struct(FILE_PATH, FILE_NAME)).alias("price_file")
-    return latest_load_totals(dated(prices), keys, source, by=[scaled]).drop("load_ts")
+    return latest_load_totals(dated(prices), SECURITY_DAY, source, by=[scaled]).drop("load_ts")
 
 
 def delivery_base(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each current bond row with each distinct current price of its date and CUSIP, and their source files.
 
-    Loads and prices are matched on narrow rows, so the wide bond rows are shuffled at most once.
+    Loads and prices are matched on narrow rows, so the wide bond rows are shuffled only once.
     """
-    day_numbers = calendar_days(calendar).select(F.col("calendar_dt").alias("pricing_dt"), "trading_day_num")
+    day_numbers = calendar_days(calendar).selectExpr("calendar_dt as pricing_dt", "trading_day_num")
     priced_loads = (
         identified(bonds)
         .groupBy(*SECURITY_DAY)
         .agg(F.max("load_ts").alias("load_ts"))
-        .join(current_prices(prices), list(SECURITY_DAY))
+        .join(by_shuffle(current_prices(prices)), list(SECURITY_DAY))
     )
     sources = (FILE_NAME, f"price_file.{FILE_NAME}", FILE_PATH, f"price_file.{FILE_PATH}", "trading_day_num")
+    internal = (f"{source} as {name}" for source, name in zip(sources, INTERNAL_COLUMNS, strict=True))
     return (
-        bonds.join(priced_loads, [*SECURITY_DAY, "load_ts"])
-        .join(F.broadcast(day_numbers), "pricing_dt")
-        .select(
-            compact_date("pricing_dt").alias("pricing_date"),
-            F.col("cusip_id").alias("cusip9"),
-            "prices",
-            *ANALYTICS,
-            *(F.col(source).alias(name) for source, name in zip(sources, INTERNAL_COLUMNS, strict=True)),
-        )
+        bonds.join(by_shuffle(priced_loads), [*SECURITY_DAY, "load_ts"])
+        .join(F.broadcast(day_numbers.withColumn("pricing_date", compact_date("pricing_dt"))), "pricing_dt")
+        .selectExpr("pricing_date", "cusip_id as cusip9", "prices", *ANALYTICS, *internal)
     )
 
 
@@ -68,169 +53,21 @@ def drop_internal_columns(base: DataFrame) -> DataFrame:
 
 def with_feed_presence(days: DataFrame, bonds: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``has_bond`` and ``has_price``: whether each feed has any row of the ``pricing_dt``."""
-    seen = bonds.selectExpr("pricing_dt", "true as is_bond").union(prices.selectExpr("pricing_dt", "false"))
-    one_row_per_date = seen.groupBy("pricing_dt").agg(
-        F.bool_or("is_bond").alias("has_bond"), F.bool_or(~F.col("is_bond")).alias("has_price")
-    )
+    one_row_per_date = feed_flags(bonds, prices, ["pricing_dt"])
     return days.join(F.broadcast(one_row_per_date), "pricing_dt", "left").fillna(False, ["has_bond", "has_price"])
 
 
+def feed_flags(bonds: DataFrame, prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key that either feed has, with ``has_bond`` and ``has_price``."""
+    seen = bonds.selectExpr(*keys, "true as is_bond").union(prices.selectExpr(*keys, "false"))
+    return seen.groupBy(*keys).agg(F.expr("bool_or(is_bond) as has_bond"), F.expr("bool_or(not is_bond) as has_price"))
+
+
 def absent_feed() -> Column:
     """'no_bond_data' or 'no_price_data' for the first feed that lacks the date; null if both have it."""
     return F.when(~F.col("has_bond"), "no_bond_data").when(~F.col("has_price"), "no_price_data")
 
 
-def on_all_loads(runs: DataFrame) -> DataFrame:
-    """Let runs see everything that is stored."""
-    return runs.withColumn("as_of_ts", wall_time(datetime(9999, 12, 31)))
-
-
-def on_dates_of(rows: DataFrame, runs: DataFrame, dates: Column) -> DataFrame:
-    """Keep the feed rows of the dates that runs need, given as an array per run.
-
-    The calendar bounds these dates. As constants they prune partitions and row groups at the scan.
-    """
-    return rows.where(_is_among(runs, dates))
-
-
-def _is_among(runs: DataFrame, dates: Column) -> Column:
-    needed = runs.select(F.explode(dates).alias("day")).agg(F.collect_set("day")).first()[0]
-    return F.expr(f"pricing_dt in ({', '.join(f'date {str(day)!r}' for day in sorted(needed))})") if needed else F.lit(False)
-
-
-def security_snapshots(runs: DataFrame, bonds: DataFrame, prices: DataFrame) -> DataFrame:
-    """What runs see of each security: one narrow row per ``pricing_dt``, ``as_of_ts`` and CUSIP.
-
-    The bond feed gives the current ``load_ts`` and its ``bond_rows``. The price feed gives the number of
-    distinct current prices (``price_count``), of missing or zero ones (``bad_prices``), and the two
-    highest. Gates and deliveries both follow from these, without pairing bond rows with prices.
-    """
-    needed = F.array("expected_dt", "holiday_dt")
-    is_needed = _is_among(runs, needed)
-    snapshots = runs.select(F.explode(needed).alias("pricing_dt"), "as_of_ts").distinct()
-
-    def visible(rows: DataFrame) -> DataFrame:
-        return rows.where(is_needed).join(snapshots, "pricing_dt").where("load_ts <= as_of_ts")
-
-    listed = latest_load_totals(visible(bonds), _SNAPSHOT_SECURITY, F.count("*").alias("bond_rows"))
-    price = F.col("prices")
-    priced = (
-        current_prices(visible(prices), _SNAPSHOT_SECURITY)
-        .withColumn("highest", F.max(price).over(Window.partitionBy(*_SNAPSHOT_SECURITY)))
-        .groupBy(*_SNAPSHOT_SECURITY)
-        .agg(
-            F.count("*").alias("price_count"),
-            F.count_if(is_bad_price(price)).alias("bad_prices"),
-            F.max(price).alias("top_price"),
-            F.max(F.when(price < F.col("highest"), price)).alias("second_price"),
-        )
-    )
-    return listed.join(priced, list(_SNAPSHOT_SECURITY), "full")
-
-
-def run_verdicts(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add each run's gate counts, its ``verdict`` and the ``row_count`` that it delivers.
-
-    The verdict is 'exported' or the first reason to stop: 'no_expected_date', 'no_bond_data',
-    'no_price_data', 'bad_price', 'duplicate_key' or 'empty'.
-    """
-    base_rows = F.col("bond_rows") * F.col("price_count")
-    gates = snapshots.groupBy(F.col("pricing_dt").alias("expected_dt"), "as_of_ts").agg(
-        (F.count("bond_rows") > 0).alias("has_bond"),
-        (F.count("price_count") > 0).alias("has_price"),
-        F.sum(base_rows).alias("base_rows"),
-        F.sum(F.col("bond_rows") * F.col("bad_prices")).alias("bad_price_rows"),
-        F.count_if(base_rows > 1).alias("duplicate_cusips"),
-    )
-    verdict = F.coalesce(
-        F.when(F.col("expected_dt").isNull(), "no_expected_date"),
-        absent_feed(),
-        F.when(F.col("bad_price_rows") > 0, "bad_price")
-        .when(F.col("duplicate_cusips") > 0, "duplicate_key")
-        .when(F.col("base_rows") == 0, "empty")
-        .otherwise(EXPORTED),
-    )
-    dates_delivered = F.when(F.col("verdict") != EXPORTED, 0).when(F.col("holiday_dt").isNull(), 1).otherwise(2)
-    return (
-        runs.join(gates, ["expected_dt", "as_of_ts"], "left")
-        .fillna({"has_bond": False, "has_price": False, "base_rows": 0, "bad_price_rows": 0, "duplicate_cusips": 0})
-        .select(*runs.columns, "base_rows", "bad_price_rows", "duplicate_cusips", verdict.alias("verdict"))
-        .withColumn("row_count", F.col("base_rows") * dates_delivered)
-    )
-
-
-def exported(verdicts: DataFrame) -> DataFrame:
-    """The runs that passed every gate."""
-    return verdicts.where(F.col("verdict") == EXPORTED)
-
-
-def deliverable(snapshots: DataFrame) -> DataFrame:
-    """The securities with one current bond row and one current price, their ``base_price``."""
-    unique = snapshots.where("bond_rows = 1 and price_count = 1")
-    return unique.selectExpr(*_SNAPSHOT_SECURITY, "load_ts", "top_price as base_price")
-
-
-def run_prices(passed_runs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """One row per passed run and delivered CUSIP, with its ``base_price`` and its ``holiday_price``.
-
-    The holiday price is the highest current one on the holiday that differs from the base price, else
-    the base price. It passes no gate, so it may be zero.
-    """
-    delivered = deliverable(snapshots).withColumnRenamed("pricing_dt", "expected_dt")
-    on_holidays = snapshots.selectExpr("pricing_dt as holiday_dt", "as_of_ts", "cusip_id", "top_price", "second_price")
-    on_holidays = on_holidays.join(passed_runs, ["holiday_dt", "as_of_ts"], "left_semi")
-    return (
-        delivered.join(passed_runs, ["expected_dt", "as_of_ts"])
-        .join(on_holidays, ["holiday_dt", "as_of_ts", "cusip_id"], "left")
-        .withColumn("holiday_price", F.coalesce(F.nullif("top_price", "base_price"), "second_price", "base_price"))
-        .drop("top_price", "second_price")
-    )
-
-
-def delivery_rows(passed_runs: DataFrame, snapshots: DataFrame, bonds: DataFrame) -> DataFrame:
-    """The columns of passed runs with the rows that they deliver, a holiday's repriced copies included."""
-    priced = run_prices(passed_runs, snapshots).withColumn("pricing_dt", F.col("expected_dt"))
-    day_and_holiday = F.expr("stack(2, expected_dt, base_price, holiday_dt, holiday_price) as (day, prices)")
-    return (
-        on_dates_of(bonds, passed_runs, F.array("expected_dt"))
-        .join(priced, [*SECURITY_DAY, "load_ts"])
-        .select("*", day_and_holiday)
-        .where("day is not null")
-        .select(
-            *passed_runs.columns,
-            compact_date("day").alias("pricing_date"),
-            F.col("cusip_id").alias("cusip9"),
-            "prices",
-            *ANALYTICS,
-        )
-    )
-
-
-def holiday_price_changes(runs: DataFrame, prices: DataFrame) -> DataFrame:
-    """The scaled prices that a run's holiday has and its pricing date hasn't; null equals null.
-
-    ``changed_prices`` counts them per CUSIP, and the highest is ``chosen``.
-    """
-    run = ["run_dt", "expected_dt", "holiday_dt"]
-    runs = runs.where("holiday_dt is not null").select(run)
-    both_dates = F.array("expected_dt", "holiday_dt")
-    of_cusip = Window.partitionBy("run_dt", "cusip9")
-    return (
-        current_prices(on_dates_of(prices, runs, both_dates))
-        .join(runs.withColumn("pricing_dt", F.explode(both_dates)), "pricing_dt")
-        .groupBy(*run, F.col("cusip_id").alias("cusip9"), "prices")
-        .agg(F.bool_and(F.col("pricing_dt") == F.col("holiday_dt")).alias("only_on_holiday"))
-        .where("only_on_holiday")
-        .select(
-            *run,
-            "cusip9",
-            "prices",
-            F.count("*").over(of_cusip).alias("changed_prices"),
-            F.coalesce(F.col("prices") == F.max("prices").over(of_cusip), F.lit(False)).alias("chosen"),
-        )
-    )
-
-
 def control_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The audit's counts per delivery. A null CUSIP counts as a value."""
     per_date = rows.groupBy(*keys, "pricing_date").agg(

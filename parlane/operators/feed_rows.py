@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlane.functions.arrays import int_array
+from parlane.functions import text
 from parlane.functions.dates import ISO_DATE, load_time, parse_date, row_date, wall_time
-from parlane.functions.text import clean_text, is_broken, raw_text, split_cells, to_number, to_whole_number
+from parlane.functions.expressions import built_once, int_array
 from parlane.layouts import ANALYTICS, BOND, FILE_NAME, FILE_PATH, Feed
 from parlane.sources.extracts import cells_by_heading
 from parlane.sources.vendor_files import explode_lines, open_files
@@ -24,98 +24,106 @@ def cleaned_rows(accepted_files: DataFrame, feed: Feed) -> DataFrame:
     Text is trimmed and upper-cased, whole numbers are cut toward zero and 0 if missing. Bond rows take
     the banner date; price rows keep their own.
     """
-    lines = _lines_with_lineage(accepted_files, feed, F.col("inv_source_cd"))
-    return _read_cells(_with_cells(lines), _cleaning_readers(feed)).select(feed.stored_columns)
+    lines = _lines_with_lineage(accepted_files, feed).withColumn("cells", _cells_of_line())
+    return _read_cells(lines, feed, _checked_readers).selectExpr(feed.stored_columns)
 
 
 def lenient_rows(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per data line that isn't broken, with text as it came and null for what is no number.
 
-    All bond analytics are doubles, and price rows take the date in their file's name.
+    All bond analytics are doubles, price rows take the date in their file's name, and no load is manual.
     """
-
-    def number(cell: Column) -> Column:
-        return to_number(cell, feed.groups_digits)
-
-    readers = {
-        field.name: (position, number if field.is_numeric or field.name in ANALYTICS else raw_text)
-        for position, field in enumerate(feed.fields)
-        if field.name != "pricing_dt"
-    }
-    lines = _lines_with_lineage(files, feed, F.lit(feed.source_code)).where(~is_broken(F.col("line_text")))
-    return _read_cells(_with_cells(lines), readers).select(feed.stored_columns)
+    lines = (
+        _lines_with_lineage(files, feed)
+        .where(~text.is_broken(F.col("line_text")))
+        .withColumns({"cells": _cells_of_line(), "inv_source_cd": F.lit(feed.source_code)})
+    )
+    return _read_cells(lines, feed, _lenient_readers).selectExpr(feed.stored_columns)
 
 
 def extract_text_rows(opened_extracts: DataFrame, feed: Feed, run_ts: datetime) -> DataFrame:
     """The lines of headed extracts under the stored names, as uncleaned text; only ISO dates are typed."""
-    readers = {
-        field.name: (position, _iso_date if field.type == "date" else raw_text)
-        for position, field in enumerate(feed.fields)
-    }
-    return _read_cells(cells_by_heading(opened_extracts, feed), readers).select(
-        "extract_id",
-        *feed.field_names,
-        wall_time(run_ts).alias("load_ts"),
-        F.lit(feed.source_code).alias("inv_source_cd"),
+    return (
+        _read_cells(cells_by_heading(opened_extracts, feed), feed, _text_readers)
+        .selectExpr("extract_id", *feed.field_names)
+        .withColumns({"load_ts": wall_time(run_ts), "inv_source_cd": F.lit(feed.source_code)})
     )
 
 
 def conformed_rows(opened_extracts: DataFrame, feed: Feed) -> DataFrame:
     """The lines of headed extracts, cleaned like vendor files. A column that the header lacks is null."""
-    only_if_headed = {
-        field.name: F.when(F.get("places", position) > 0, F.col(field.name))
-        for position, field in enumerate(feed.fields)
-        if field.type == "bigint"
+    rows = _read_cells(cells_by_heading(opened_extracts, feed), feed, _cleaning_readers)
+    if_headed = (f"if(places[{position}] > 0, {name}, null) as {name}" for position, name in enumerate(feed.field_names))
+    return rows.selectExpr("extract_id", "line_no", *if_headed)
+
+
+def _cleaning_readers(feed: Feed) -> dict[str, CellReader]:
+    by_type = {
+        "string": text.clean_text,
+        "date": row_date,
+        "double": lambda cell: text.to_number(cell, feed.groups_digits),
+        "bigint": lambda cell: F.coalesce(text.to_whole_number(cell, feed.groups_digits), F.lit(0)),
     }
-    rows = _read_cells(cells_by_heading(opened_extracts, feed), _cleaning_readers(feed))
-    return rows.withColumns(only_if_headed).select("extract_id", "line_no", *feed.field_names)
+    return {field.name: by_type[field.type] for field in feed.fields}
+
 
+def _checked_readers(feed: Feed) -> dict[str, CellReader]:
+    return _cleaning_readers(feed) | {field.name: text.checked_number for field in feed.fields if field.type == "double"}
+
+
+def _lenient_readers(feed: Feed) -> dict[str, CellReader]:
+    def number(cell: Column) -> Column:
+        return text.to_number(cell, feed.groups_digits)
 
-def _lines_with_lineage(files: DataFrame, feed: Feed, source_code: Column) -> DataFrame:
-    lineage = open_files(files, feed).select(
-        source_code.alias("inv_source_cd"),
+    fields = (field for field in feed.fields if field.type != "date")
+    return {field.name: number if field.is_numeric or field.name in ANALYTICS else text.raw_text for field in fields}
+
+
+def _text_readers(feed: Feed) -> dict[str, CellReader]:
+    def iso_date(cell: Column) -> Column:
+        return parse_date(cell, ISO_DATE)
+
+    return {field.name: iso_date if field.type == "date" else text.raw_text for field in feed.fields}
+
+
+def _lines_with_lineage(files: DataFrame, feed: Feed) -> DataFrame:
+    return explode_lines(open_files(files, feed).select(*_lineage(feed), "body"), "body")
+
+
+@built_once
+def _lineage(feed: Feed) -> list[Column]:
+    return [
+        F.col("inv_source_cd"),
         F.col("file_name").alias(FILE_NAME),
         F.col("banner_dt" if feed is BOND else "file_dt").alias("pricing_dt"),
         F.col("file_path").alias(FILE_PATH),
         load_time("arrived_ts").alias("load_ts"),
-        "body",
-    )
-    return explode_lines(lineage, "body")
-
+    ]
 
-def _with_cells(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("cells", split_cells(F.col("line_text")))
 
+@built_once
+def _cells_of_line() -> Column:
+    return text.split_cells(F.col("line_text"))
 
-def _iso_date(cell: Column) -> Column:
-    return parse_date(cell, ISO_DATE)
 
+def _read_cells(lines: DataFrame, feed: Feed, readers_of: Callable[[Feed], dict[str, CellReader]]) -> DataFrame:
+    """Add each column that has a reader, from its position in ``cells``."""
+    arrays, columns = _cell_columns(feed, readers_of)
+    return lines.withColumns(arrays).withColumns(columns)
 
-def _cleaning_readers(feed: Feed) -> dict[str, tuple[int, CellReader]]:
-    by_type = {
-        "string": clean_text,
-        "date": row_date,
-        "double": lambda cell: to_number(cell, feed.groups_digits),
-        "bigint": lambda cell: F.coalesce(to_whole_number(cell, feed.groups_digits), F.lit(0)),
-    }
-    return {field.name: (position, by_type[field.type]) for position, field in enumerate(feed.fields)}
 
+@built_once
+def _cell_columns(feed: Feed, readers_of: Callable[[Feed], dict[str, CellReader]]) -> list[dict[str, Column]]:
+    """Columns that share a reader go through it as one array, so the plan has one copy of each reader."""
+    names_by_reader: dict[CellReader, list[str]] = {}
+    for name, reader in readers_of(feed).items():
+        names_by_reader.setdefault(reader, []).append(name)
 
-def _read_cells(lines: DataFrame, readers: Mapping[str, tuple[int, CellReader]]) -> DataFrame:
-    """Add one column per entry of ``readers``, read from that position of ``cells``.
+    def read_all(reader: CellReader, names: list[str]) -> Column:
+        return F.transform(int_array(map(feed.field_names.index, names)), lambda at: reader(F.get("cells", at)))
 
-    Columns that share a reader go through it as one array. That keeps the plan at one copy of each
-    reader, where one per column would outgrow what the JVM compiles.
-    """
-    positions: dict[CellReader, list[int]] = {}
-    picks = {}
-    for name, (position, reader) in readers.items():
-        shared = positions.setdefault(reader, [])
-        picks[name] = F.expr(f"values_{list(positions).index(reader)}[{len(shared)}]")
-        shared.append(position)
-
-    def read_all(reader: CellReader) -> Column:
-        return F.transform(F.transform(int_array(positions[reader]), lambda at: F.get("cells", at)), reader)
-
-    arrays = {f"values_{number}": read_all(reader) for number, reader in enumerate(positions)}
-    return lines.withColumns(arrays).withColumns(picks)
+    arrays, columns = {}, {}
+    for number, (reader, names) in enumerate(names_by_reader.items()):
+        arrays[f"values_{number}"] = read_all(reader, names)
+        columns |= {name: F.expr(f"values_{number}[{place}]") for place, name in enumerate(names)}
+    return [arrays, columns]

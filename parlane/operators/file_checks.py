@@ -7,11 +7,12 @@ another from loading.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlane.functions.arrays import bind, int_array, text_array
+from parlane.functions.expressions import bind, built_once, int_array, text_array
 from parlane.functions.dates import row_date
 from parlane.functions.text import NULL_WORDS, cell_at, is_broken, is_missing, split_cells, to_number
 from parlane.layouts import BOND, FEEDS, PRICE, Feed, Field
@@ -35,20 +36,7 @@ def judge_bond_files(files: DataFrame, calendar: DataFrame) -> DataFrame:
     The verdict is the first check that fails: 'unreadable', 'no_expected_date', 'date_mismatch',
     'empty', 'column_count' or 'column_names'. Values are only checked under the agreed header.
     """
-    header = F.col("header")
-    has_fault = F.exists("body", lambda line: line_fault(line, BOND).isNotNull())
-    is_ragged = F.exists("body", lambda line: is_broken(line) | (F.size(split_cells(line)) > F.size(header)))
-    verdict = F.coalesce(
-        F.when(header.isNull() | F.when(has_known_columns(), has_fault).otherwise(is_ragged), UNREADABLE),
-        pricing_date_failure(),
-        F.when(F.size("body") == 0, "empty")
-        .when(F.size(header) != len(BOND.fields), "column_count")
-        .when(~has_known_columns(), "column_names")
-        .otherwise(ACCEPTED),
-    )
-    return with_expected_date(open_files(files, BOND), calendar).withColumns(
-        {"data_lines": F.size("body").cast("bigint"), "pricing_dates": F.array("banner_dt"), "verdict": verdict}
-    )
+    return with_expected_date(open_files(files, BOND), calendar).withColumns(_bond_findings())
 
 
 def judge_price_files(files: DataFrame) -> DataFrame:
@@ -57,22 +45,8 @@ def judge_price_files(files: DataFrame) -> DataFrame:
     The verdict is the first check that fails: 'unreadable', 'empty', 'missing_text' or 'date_mismatch'.
     Only the first data line has to carry the date in the file's name.
     """
-    first_row_dt = bind(F.get("body", 0), lambda line: F.when(~is_broken(line), line_date(line)))
-    date_cells = F.array_distinct(F.transform("body", lambda line: cell_at(line, _ROW_DATE_POSITION)))
-    verdict = (
-        F.when(F.exists("faults", lambda found: found["fault"] != "missing_required"), UNREADABLE)
-        .when(F.size("body") == 0, "empty")
-        .when(F.size("faults") > 0, "missing_text")
-        .when(F.col("first_row_dt") == F.col("file_dt"), ACCEPTED)
-        .otherwise("date_mismatch")
-    )
-    facts = {
-        "first_row_dt": first_row_dt,
-        "data_lines": F.size("body").cast("bigint"),
-        "pricing_dates": F.array_distinct(F.transform(date_cells, row_date)),
-        "faults": F.array_compact(F.transform("body", lambda line: line_fault(line, PRICE))),
-    }
-    return open_files(files, PRICE).withColumns(facts).withColumn("verdict", verdict).drop("faults")
+    findings, verdict = _price_findings()
+    return open_files(files, PRICE).withColumns(findings).withColumn("verdict", verdict).drop("faults")
 
 
 def with_expected_date(bond_files: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -110,7 +84,7 @@ def line_fault(line: Column, feed: Feed) -> Column:
     def fault(name: str, position: Column) -> Column:
         return F.struct(F.lit(name).alias("fault"), F.get(text_array(feed.headings), position).alias("column_name"))
 
-    def first_fault(name: str, positions: list[int], test) -> Column:
+    def first_fault(name: str, positions: list[int], test: Callable[[Column], Column]) -> Column:
         failing = F.filter(int_array(positions), test)
         return F.get(F.transform(failing, lambda position: fault(name, position)), 0)
 
@@ -131,6 +105,43 @@ def line_fault(line: Column, feed: Feed) -> Column:
     return F.when(~line.rlike(_everyday_line(feed)), in_full)
 
 
+@built_once
+def _bond_findings() -> dict[str, Column]:
+    header = F.col("header")
+    has_fault = F.exists("body", lambda line: line_fault(line, BOND).isNotNull())
+    is_ragged = F.exists("body", lambda line: is_broken(line) | (F.size(split_cells(line)) > F.size(header)))
+    has_bad_line = F.when(has_known_columns(), has_fault).otherwise(is_ragged)
+    verdict = F.coalesce(
+        F.when(~F.is_valid_utf8("content") | header.isNull() | has_bad_line, UNREADABLE),
+        pricing_date_failure(),
+        F.when(F.size("body") == 0, "empty")
+        .when(F.size(header) != len(BOND.fields), "column_count")
+        .when(~has_known_columns(), "column_names")
+        .otherwise(ACCEPTED),
+    )
+    return {"data_lines": F.size("body").cast("bigint"), "pricing_dates": F.array("banner_dt"), "verdict": verdict}
+
+
+@built_once
+def _price_findings() -> tuple[dict[str, Column], Column]:
+    date_cells = F.array_distinct(F.transform("body", lambda line: cell_at(line, _ROW_DATE_POSITION)))
+    findings = {
+        "first_row_dt": bind(F.get("body", 0), lambda line: F.when(~is_broken(line), line_date(line))),
+        "data_lines": F.size("body").cast("bigint"),
+        "pricing_dates": F.array_distinct(F.transform(date_cells, row_date)),
+        "faults": F.array_compact(F.transform("body", lambda line: line_fault(line, PRICE))),
+    }
+    has_bad_line = F.exists("faults", lambda found: found["fault"] != "missing_required")
+    verdict = (
+        F.when(~F.is_valid_utf8("content") | has_bad_line, UNREADABLE)
+        .when(F.size("body") == 0, "empty")
+        .when(F.size("faults") > 0, "missing_text")
+        .when(F.col("first_row_dt") == F.col("file_dt"), ACCEPTED)
+        .otherwise("date_mismatch")
+    )
+    return findings, verdict
+
+
 def _everyday_line(feed: Feed) -> str:
     """A pattern that only sound lines match, and nearly all do: they needn't be split into cells."""
     null_word = "|".join(map(re.escape, NULL_WORDS))

@@ -1,4 +1,4 @@
-"""Joins and rankings that stay balanced when one key holds a large share of the rows."""
+"""Scans, joins and rankings that stay balanced, also when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -13,6 +13,32 @@ ROWS_PER_SALT = 1_000_000
 MAX_SALTED_SECURITIES = 10_000
 
 
+def by_shuffle(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides grow with the data, so that neither is broadcast.
+
+    Spark judges sizes by compressed bytes, and the feeds compress so well that it would broadcast millions
+    of rows. A sort-merge join spills instead of running out of memory.
+    """
+    return rows.hint("merge")
+
+
+def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``."""
+    return _match_key(rows, others, key, "left_semi")
+
+
+def with_key_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` doesn't occur in ``others``."""
+    return _match_key(rows, others, key, "left_anti")
+
+
+def _match_key(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    # Repeats in ``others`` combine on the map side. The null-safe comparison then gives both sides a
+    # fresh shuffle, which Spark needs in order to split a hot key of ``rows``.
+    keys = others.select(F.col(key).alias("other_key")).distinct()
+    return rows.join(keys, F.col(key).eqNullSafe(F.col("other_key")), how)
+
+
 def widely_held(prices: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The CUSIPs with too many price rows for one task, and the number of ``salts`` to spread each over.
 
@@ -40,7 +66,7 @@ def join_by_security(holdings: DataFrame, facts: DataFrame, on: Sequence[str], h
     salts = F.coalesce("salts", F.lit(1))
     spread = with_salts(holdings).withColumn("salt", F.pmod(F.hash("portfolio_id"), salts)).drop("salts")
     repeated = with_salts(facts).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
-    return spread.join(repeated, [*on, "salt"], how).drop("salt")
+    return spread.join(by_shuffle(repeated), [*on, "salt"], how).drop("salt")
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -87,8 +87,8 @@ WITH issuers AS (
 ),
 compared AS (
     SELECT this.*, other.market_value AS other_value,
-           if(abs(other_value / this.market_value - 1) < 1e-9, other.issuer < this.issuer, other_value > this.market_value)
-               AS is_ahead
+           least(other_value, this.market_value) >= greatest(other_value, this.market_value) * (1 - 1e-9) AS is_tied,
+           if(is_tied, other.issuer < this.issuer, other_value > this.market_value) AS is_ahead
     FROM issuers this JOIN issuers other USING (pricing_dt, portfolio_id, currency_typ)
 )
 SELECT pricing_dt, portfolio_id, currency_typ, (1 + count(*) FILTER (is_ahead))::INT AS issuer_rank,

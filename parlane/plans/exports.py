@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 
 from parlane.jobs import export
 from parlane.jobs.combined import load_and_export
-from parlane.jobs.ingest import file_verdicts, ingest, log_alerts
+from parlane.jobs.ingest import file_verdicts, ingest, log_alerts, store_history, stored_feeds
 from parlane.jobs.publishing import hand_out_as_text
-from parlane.layouts import BOND, DELIVERY_COLUMNS, FEEDS, PRICE
+from parlane.layouts import DELIVERY_COLUMNS
 from parlane.monitoring import deliveries as reports
-from parlane.operators import delivery
+from parlane.operators import delivery, runs
 from parlane.operators.alerts import file_alerts, run_alerts
 from parlane.operators.calendar import calendar_days, scheduled_runs
-from parlane.plans.loads import store_history
 from parlane.session import control_table
-from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries
-from parlane.sinks.feed_table import FeedTable
+from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries, deliveries_of
 from parlane.sinks.warehouse import Warehouse
-from parlane.sources.messages import decode_requests
+from parlane.sources.messages import decode_requests, requested_runs
 from parlane.sources.tables import Feeds, Tables
 
 
@@ -55,29 +53,25 @@ def export_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None
 def export_requested_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve every request with the data that was loaded when it was made, and return each run's verdict."""
     tables = Tables(spark, data_dir)
-    runs = export.serve_requests(tables.requests, tables.feeds, Deliveries(Warehouse(spark, output_dir)))
-    return runs.selectExpr("request_id", "run_dt", "as_of_ts as requested_ts", "expected_dt", "verdict", "row_count")
+    served = export.serve_requests(tables.requests, tables.feeds, Deliveries(Warehouse(spark, output_dir)))
+    return served.select("request_id", "run_dt", "requested_ts", "expected_dt", "verdict", "row_count")
 
 
 def export_archive_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve every request and return the archive: each version of each delivery as it was sent."""
     tables, deliveries = Tables(spark, data_dir), Deliveries(Warehouse(spark, output_dir))
-    runs = export.serve_requests(tables.requests, tables.feeds, deliveries)
-    return (
-        deliveries.archive()
-        .join(runs, list(DELIVERY_KEY))
-        .selectExpr("request_id", "as_of_ts as requested_ts", "run_dt", *DELIVERY_COLUMNS)
-    )
+    served = export.serve_requests(tables.requests, tables.feeds, deliveries)
+    versions = deliveries.archive().join(served, list(DELIVERY_KEY))
+    return versions.selectExpr("request_id", "requested_ts", "run_dt", *DELIVERY_COLUMNS)
 
 
 def landing_to_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole flow: merge the landed files into both stored feeds, then export every business day from them."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    store_history(tables, warehouse, *FEEDS)
+    store_history(tables, warehouse)
     ingest(tables.landing_files, tables.calendar, warehouse)
-    merged = Feeds(FeedTable(warehouse, BOND).read(), FeedTable(warehouse, PRICE).read(), tables.calendar)
     deliveries = Deliveries(warehouse)
-    return _delivered(_backfill(merged, deliveries), deliveries)
+    return _delivered(_backfill(stored_feeds(warehouse, tables.calendar), deliveries), deliveries)
 
 
 def combined_load_and_export(
@@ -96,8 +90,8 @@ def delivery_text_round_trip(spark: SparkSession, data_dir: str, output_dir: str
 def export_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every business day, whether its export would go out or which gate stops it. Nothing is written."""
     bonds, prices, calendar = Tables(spark, data_dir).feeds
-    runs = control_table(delivery.on_all_loads(scheduled_runs(calendar).select("run_dt", "expected_dt", "holiday_dt")))
-    return delivery.run_verdicts(runs, delivery.security_snapshots(runs, bonds, prices)).drop("as_of_ts", "row_count")
+    schedule = control_table(runs.on_all_loads(scheduled_runs(calendar).select("run_dt", "expected_dt", "holiday_dt")))
+    return runs.run_verdicts(schedule, runs.security_snapshots(schedule, bonds, prices)).drop("as_of_ts", "row_count")
 
 
 def check_results_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,29 +103,29 @@ def check_results_log(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def delivery_gate_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The securities whose prices or duplicates stop an export, and the files that they came from."""
-    return reports.gate_offenders(Tables(spark, data_dir).feeds)
+    return reports.gate_offenders(*Tables(spark, data_dir).feeds)
 
 
 def holiday_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that are new or changed on a run's holiday against its pricing date."""
     tables = Tables(spark, data_dir)
-    return delivery.holiday_price_changes(control_table(scheduled_runs(tables.calendar)), tables.prices)
+    return runs.holiday_price_changes(scheduled_runs(tables.calendar), tables.prices)
 
 
 def holiday_copies_all_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repriced copies for every holiday in a run's window, for closures of several days."""
-    return reports.copies_for_all_holidays(Tables(spark, data_dir).feeds)
+    return reports.copies_for_all_holidays(*Tables(spark, data_dir).feeds)
 
 
 def delivery_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The securities that enter or leave the delivery from one pricing date to the next."""
-    return reports.day_over_day(Tables(spark, data_dir).feeds)
+    return reports.day_over_day(*Tables(spark, data_dir).feeds)
 
 
 def deliveries_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested deliveries that later loads have made out of date."""
     tables = Tables(spark, data_dir)
-    return reports.outdated_deliveries(export.runs_of_requests(decode_requests(tables.requests)), tables.feeds)
+    return reports.outdated_deliveries(requested_runs(decode_requests(tables.requests)), *tables.feeds)
 
 
 def _backfill(feeds: Feeds, deliveries: Deliveries, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -140,4 +134,4 @@ def _backfill(feeds: Feeds, deliveries: Deliveries, first: date | None = None, l
 
 
 def _delivered(verdicts: DataFrame, deliveries: Deliveries) -> DataFrame:
-    return deliveries.archived(delivery.exported(verdicts)).drop("version")
+    return deliveries.archived(deliveries_of(runs.exported(verdicts))).drop("version")

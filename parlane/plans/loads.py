@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parlane.functions.dates import business_now, wall_time
 from parlane.jobs.combined import load_extracts
-from parlane.jobs.ingest import ingest, ingest_leniently
+from parlane.jobs.ingest import ingest, ingest_leniently, store_history
 from parlane.jobs.publishing import compact_prices, published_dates
 from parlane.layouts import BOND, FEEDS, PRICE, Feed
 from parlane.operators.feed_rows import conformed_rows
@@ -34,14 +34,14 @@ def ingest_price_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def merge_bond_redeliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the landed bond files into the stored history; a corrected file wholly replaces its earlier version."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    store_history(tables, warehouse, BOND)
+    store_history(tables, warehouse, [BOND])
     return _ingest_feed(tables, BOND, warehouse)
 
 
 def merge_price_redeliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the landed price files into the stored history; a corrected file wholly replaces its earlier version."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    store_history(tables, warehouse, PRICE)
+    store_history(tables, warehouse, [PRICE])
     return _ingest_feed(tables, PRICE, warehouse)
 
 
@@ -103,12 +103,6 @@ def compact_price_history(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def store_history(tables: Tables, warehouse: Warehouse, *feeds: Feed) -> None:
-    """Start the warehouse's feed tables from the history among the input tables."""
-    starts = (partial(FeedTable(warehouse, feed).start_from, tables.read(feed.table)) for feed in feeds)
-    side_by_side(warehouse.spark, *starts)
-
-
 def _ingest_feed(tables: Tables, feed: Feed, warehouse: Warehouse) -> DataFrame:
     ingest(tables.landing_files, tables.calendar if feed is BOND else None, warehouse, [feed])
     return FeedTable(warehouse, feed).read()

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONTROL_TABLE_MAX_ROWS = 100_000
+_MAX_CONCURRENT_ACTIONS = 8
 
 # Results don't depend on any of these; they are what the jobs run best with.
 SETTINGS = {
@@ -20,6 +21,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -70,8 +72,19 @@ def control_table(df: DataFrame, max_rows: int = CONTROL_TABLE_MAX_ROWS) -> Data
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
+def across_all_cores(texts: DataFrame, key: str) -> DataFrame:
+    """Spread a scan of whole files if it has fewer splits than there are cores; larger ones aren't shuffled."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts if texts.rdd.getNumPartitions() >= cores else texts.repartition(cores, key)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, wait for all of them and return their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -11,7 +11,7 @@ _WRITING = _DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteS
 PLAIN_READING = _DIALECT | {"multiLine": "true"}
 
 # Keeps a quoted empty cell apart from an unquoted one, by making a noncharacter the only null word.
-EXACT_READING = PLAIN_READING | {"nullValue": "￿"}
+EXACT_READING = PLAIN_READING | {"nullValue": "\uffff"}
 
 
 def as_text(rows: DataFrame) -> DataFrame:
@@ -22,5 +22,5 @@ def as_text(rows: DataFrame) -> DataFrame:
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of headed CSV in which quotes are doubled and outer spaces are kept."""
-    return as_text(rows).write.format("csv").options(**_WRITING)
+    """A writer of headed CSV in which quotes are doubled and outer spaces are kept. Give it decimals ``as_text``."""
+    return rows.write.format("csv").options(**_WRITING)

@@ -10,18 +10,26 @@ A file can only be written by one task. So a delivery of more than ``rows_per_fi
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
+from itertools import count, islice
+from posixpath import basename, dirname
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlane.functions.dates import compact_date, wall_time
+from parlane.functions.expressions import text_array
 from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_FILE_SCHEMA, DELIVERY_HEADINGS
 from parlane.operators.delivery import control_totals
-from parlane.sinks.csv_files import EXACT_READING, csv_writer
-from parlane.sinks.warehouse import Warehouse, no_rows
+from parlane.session import no_rows, side_by_side
+from parlane.sinks.csv_files import EXACT_READING, as_text, csv_writer
+from parlane.sinks.warehouse import Warehouse
 
 ROWS_PER_FILE = 5_000_000
 FILE_STEM = "DailyFSAttr"
@@ -35,83 +43,90 @@ _AUDIT_SCHEMA = (
     "max_pricing_dt bigint, row_count bigint, cusip_date_combo_count bigint, output_file_name string, "
     "output_file_path string"
 )
+_AUDIT_COLUMNS = [column.split()[0] for column in _AUDIT_SCHEMA.split(", ")]
 
 
-def file_name(run_dt: date, part_no: int = 1) -> str:
-    """The name of a delivery's file, or of one of its continuations."""
-    return f"{FILE_STEM}_{run_dt:%Y%m%d}{f'.{part_no}' if part_no > 1 else ''}.csv"
+class Delivery(NamedTuple):
+    """One version of a run date's delivery. Versions sort by time."""
+
+    run_dt: date
+    version: str
+    row_count: int
+
+    @property
+    def folder(self) -> str:
+        return f"{ARCHIVE}/run_dt={self.run_dt}/version={self.version}"
+
+    def file_name(self, part: int | str = 1) -> str:
+        """The name of the delivery's file, or of one of its continuations."""
+        return f"{FILE_STEM}_{self.run_dt:%Y%m%d}{'' if part == 1 else f'.{part}'}.csv"
+
+
+def deliveries_of(passed_runs: DataFrame) -> list[Delivery]:
+    """The deliveries that runs make, in order. There is one per run, however many rows it has."""
+    return sorted(Delivery(*run) for run in passed_runs.select(*Delivery._fields).collect())
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The deliveries of a warehouse. A delivery is known by its ``run_dt`` and a ``version`` that sorts by time."""
+    """The outgoing folder, the archive and the audit log of a warehouse."""
 
     warehouse: Warehouse
     rows_per_file: int = ROWS_PER_FILE
 
-    def write(self, runs: DataFrame, rows: DataFrame) -> None:
-        """Archive the ``rows`` of ``runs``, and put each run date's latest version in the outgoing folder.
+    def write(self, deliveries: Sequence[Delivery], rows: DataFrame) -> None:
+        """Archive deliveries, and put those that are their run date's latest in the outgoing folder.
 
         Files are written aside and then renamed, so a recipient never sees half a file.
         """
-        is_latest = F.col("version") == F.max("version").over(Window.partitionBy("run_dt"))
-        layout = runs.select(
-            *DELIVERY_KEY,
-            F.ceil(F.col("row_count") / self.rows_per_file).alias("parts"),
-            F.when(is_latest, F.lit(["archive", "outgoing"])).otherwise(F.lit(["archive"])).alias("copies"),
-        )
-        file_count = layout.agg(F.sum("parts")).first()[0]
-        if not file_count:
+        if not deliveries:
             return
-        placed = (
-            rows.join(layout, list(DELIVERY_KEY))
-            .withColumn("part", F.pmod(F.xxhash64("cusip9"), "parts"))
-            .repartition(file_count, *DELIVERY_KEY, "part")
-            .selectExpr(*DELIVERY_KEY, "explode(copies) as copy", "part", *DELIVERY_COLUMNS)
-            .selectExpr("concat_ws('~', copy, run_dt, version, part) as file", *DELIVERY_COLUMNS)
-            .withColumnsRenamed(DELIVERY_HEADINGS)
-        )
-        files = self.warehouse.files
+        files, numbers = self.warehouse.files, count()
+        parts = {each: list(islice(numbers, math.ceil(each.row_count / self.rows_per_file))) for each in deliveries}
+        latest = self._latest_of(deliveries)
         with files.staging() as staged:
-            csv_writer(placed).partitionBy("file").save(files.url(f"{staged}/parts"))
-            parts = defaultdict(list)
-            for path in files.glob(f"{staged}/parts/file=*/*.csv"):
-                copy, run_dt, version, _ = path.split("/")[-2].removeprefix("file=").split("~")
-                parts[copy, date.fromisoformat(run_dt), version].append(path)
-            for (copy, run_dt, version), paths in sorted(parts.items()):
-                place = self._archive if copy == "archive" else self._send
-                place(run_dt, version, paths, staged)
-
-    def record_audit(self, runs: DataFrame, run_ts: datetime) -> None:
-        """Count what the archived files of ``runs`` really hold, and log each delivery that has no row yet."""
-        unaudited = runs.join(self.audit_log(), list(DELIVERY_KEY), "left_anti")
+            written = self._write_parts(rows, parts, latest, staged)
+
+            def place(delivery: Delivery) -> None:
+                archived, outgoing = (
+                    [written[part, copy] for part in parts[delivery] if (part, copy) in written] for copy in (0, 1)
+                )
+                self._archive(delivery, archived)
+                if outgoing:
+                    self._send(delivery, outgoing, staged)
+
+            side_by_side(self.warehouse.spark, *(partial(place, delivery) for delivery in deliveries))
+
+    def record_audit(self, deliveries: Sequence[Delivery], run_ts: datetime) -> None:
+        """Count what the archived files really hold, and log each delivery that has no row yet."""
+        if not deliveries:
+            return
         name = F.format_string(f"{FILE_STEM}_%s.csv", compact_date("run_dt"))
-        totals = control_totals(self.archived(unaudited), DELIVERY_KEY).withColumns(
+        totals = control_totals(self.archived(deliveries), DELIVERY_KEY).withColumns(
             {
                 "output_process_ts": wall_time(run_ts.replace(microsecond=0)),
                 "output_file_name": name,
                 "output_file_path": F.concat(F.lit(self.warehouse.files.url(f"{OUTGOING}/")), name),
             }
         )
-        columns = [column.split()[0] for column in _AUDIT_SCHEMA.split(", ")]
-        csv_writer(totals.select(columns)).mode("append").save(self.warehouse.files.url(AUDIT))
-        self.audit_log()
+        new_rows = totals.join(self.audit_log(), list(DELIVERY_KEY), "left_anti").selectExpr(_AUDIT_COLUMNS)
+        csv_writer(as_text(new_rows)).mode("append").save(self.warehouse.files.url(AUDIT))
+        self.warehouse.spark.catalog.refreshTable(self.warehouse.name(AUDIT))
 
     def audit_log(self) -> DataFrame:
         """All audit rows, published as ``delivery_audit``."""
-        return self.warehouse.publish(AUDIT, _AUDIT_SCHEMA, file_format="csv", options=EXACT_READING)
+        return self.warehouse.publish(AUDIT, _AUDIT_SCHEMA, csv_options=EXACT_READING)
 
     def archive(self) -> DataFrame:
         """The rows of all archived versions, published as ``delivery_archive``."""
         schema = f"{DELIVERY_FILE_SCHEMA}, run_dt date, version string"
-        table = self.warehouse.publish(ARCHIVE, schema, DELIVERY_KEY, file_format="csv", options=EXACT_READING)
+        table = self.warehouse.publish(ARCHIVE, schema, DELIVERY_KEY, csv_options=EXACT_READING)
         return table.toDF(*DELIVERY_COLUMNS, *DELIVERY_KEY).selectExpr(*DELIVERY_KEY, *DELIVERY_COLUMNS)
 
-    def archived(self, runs: DataFrame) -> DataFrame:
-        """The archived rows of the given deliveries. Only the versions in their span are read."""
-        keys = runs.select(*DELIVERY_KEY)
-        first, last = keys.agg(F.min("version"), F.max("version")).first()
-        return self.archive().where(F.col("version").between(first, last)).join(keys, list(DELIVERY_KEY), "left_semi")
+    def archived(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """The archived rows of the given deliveries. No other files are read."""
+        wanted = text_array(f"{delivery.run_dt} {delivery.version}" for delivery in deliveries)
+        return self.archive().where(F.array_contains(wanted, F.concat_ws(" ", *DELIVERY_KEY)))
 
     def outgoing(self) -> DataFrame:
         """The rows that lie in the outgoing folder, with the ``run_dt`` in their file's name."""
@@ -134,25 +149,54 @@ class Deliveries:
         )
         return self.outgoing_totals().join(audited, "run_dt", "left").fillna(0, ["audit_rows"])
 
-    def _archive(self, run_dt: date, version: str, parts: list[str], staged: str) -> None:
-        files, target = self.warehouse.files, f"{ARCHIVE}/run_dt={run_dt}/version={version}"
-        if files.exists(target):
-            return
-        gathered = f"{staged}/{run_dt}~{version}"
-        for part_no, part in enumerate(parts, 1):
-            files.move(part, f"{gathered}/{file_name(run_dt, part_no)}")
-        files.move(gathered, target)
-
-    def _send(self, run_dt: date, version: str, parts: list[str], staged: str) -> None:
-        files, versions = self.warehouse.files, f"{ARCHIVE}/run_dt={run_dt}/version="
-        if files.glob(f"{versions}*")[-1] != versions + version:
-            return
-        targets = [f"{OUTGOING}/{file_name(run_dt, part_no)}" for part_no in range(1, len(parts) + 1)]
-        continuations = files.glob(f"{OUTGOING}/{file_name(run_dt).removesuffix('csv')}*.csv")
-        for number, surplus in enumerate(sorted(set(continuations) - set(targets))):
-            files.put(self._headings_only(f"{staged}/{run_dt}~surplus{number}"), surplus)
+    def _latest_of(self, deliveries: Sequence[Delivery]) -> set[Delivery]:
+        """The deliveries that no other version of their run date, archived or new, comes after."""
+        run_dates = ",".join({str(delivery.run_dt) for delivery in deliveries})
+        folders = self.warehouse.files.glob(f"{ARCHIVE}/run_dt={{{run_dates}}}/version=*")
+        last = {dirname(folder): folder for folder in sorted([*folders, *(each.folder for each in deliveries)])}
+        return {delivery for delivery in deliveries if last[dirname(delivery.folder)] == delivery.folder}
+
+    def _write_parts(
+        self, rows: DataFrame, parts: dict[Delivery, list[int]], latest: set[Delivery], staged: str
+    ) -> dict[tuple[int, int], str]:
+        """Write each numbered part in a task of its own, as copy 0 to archive and copy 1 to send; give the paths."""
+        layout = pa.Table.from_pylist(
+            [
+                {"run_dt": each.run_dt, "version": each.version, "parts": numbers, "copies": [0, 1] if each in latest else [0]}
+                for each, numbers in parts.items()
+            ]
+        )
+        as_written = (f"try_cast({name} as string) as `{DELIVERY_HEADINGS.get(name, name)}`" for name in DELIVERY_COLUMNS)
+        copies = (
+            rows.join(self.warehouse.spark.createDataFrame(layout), list(DELIVERY_KEY))
+            .selectExpr("int(parts[pmod(hash(cusip9), size(parts))]) as part", "copies", *DELIVERY_COLUMNS)
+            .repartitionById(sum(map(len, parts.values())), "part")
+            .selectExpr("part", "copies", *as_written)
+            .withColumn("copy", F.explode("copies"))
+            .withColumn("file", F.expr("2 * part + copy"))
+            .drop("part", "copies", "copy")
+        )
+        files = self.warehouse.files
+        csv_writer(copies).option("maxRecordsPerFile", 0).partitionBy("file").save(files.url(staged))
+        paths = files.glob(f"{staged}/file=*/*.csv")
+        return {divmod(int(dirname(path).rpartition("=")[2]), 2): path for path in paths}
+
+    def _archive(self, delivery: Delivery, parts: list[str]) -> None:
+        """Gather a version's files in one folder and move that, so that the archive has all of them or none."""
+        files, gathered = self.warehouse.files, dirname(parts[0])
+        if not files.exists(delivery.folder):
+            for number, part in enumerate(parts, 1):
+                files.move(part, f"{gathered}/{delivery.file_name(number)}")
+            files.move(gathered, delivery.folder)
+
+    def _send(self, delivery: Delivery, parts: list[str], staged: str) -> None:
+        files = self.warehouse.files
+        targets = {f"{OUTGOING}/{delivery.file_name(number)}": part for number, part in enumerate(parts, 1)}
+        for continuation in files.glob(f"{OUTGOING}/{delivery.file_name('*')}"):
+            if continuation not in targets:
+                targets[continuation] = self._headings_only(f"{staged}/{basename(continuation)}")
         # The first file comes last: a recipient who waits for it finds the continuations in place.
-        for part, target in reversed(list(zip(parts, targets, strict=True))):
+        for target, part in reversed(targets.items()):
             files.put(part, target)
 
     def _headings_only(self, folder: str) -> str:

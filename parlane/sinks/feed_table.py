@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlane.layouts import FILE_NAME, Feed
-from parlane.session import side_by_side
-from parlane.sinks.warehouse import Warehouse, no_rows, parquet_writer
+from parlane.operators.skew import with_key_in
+from parlane.session import no_rows
+from parlane.sinks.warehouse import Warehouse, parquet_writer
 
 _FILES_SCHEMA = (
     "file_name string, file_id bigint, file_path string, arrived_ts timestamp_ntz, "
@@ -41,15 +42,15 @@ class FeedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if not self.warehouse.spark.catalog.tableExists(self.warehouse.name(self.name)):
-            self.publish()
+        self.publish()
         return self.warehouse.table(self.name)
 
     def versions(self) -> DataFrame:
         """Every version of a file that was ever stored, with the ``pricing_dates`` of its rows."""
         if not self._finished_loads():
             return no_rows(self.warehouse.spark, _FILES_SCHEMA)
-        return self.warehouse.stored(self._files, _FILES_SCHEMA).where(self._is_finished())
+        self.publish()
+        return self.warehouse.table(self._files)
 
     def current_files(self) -> DataFrame:
         """The version of each file name that the table shows."""
@@ -57,12 +58,12 @@ class FeedTable:
 
     def start_from(self, history: DataFrame) -> None:
         """Store existing rows as the first load, unless the table has one. Any file replaces its namesake there."""
-        if not self._finished_loads():
-            load_no = self._next_load()
-            names = history.groupBy(F.col(FILE_NAME).alias("file_name"))
-            self._write_files(names.agg(F.collect_set("pricing_dt").alias("pricing_dates")), load_no)
-            self._write_rows(history, load_no)
-        self.publish()
+        names = history.groupBy(F.col(FILE_NAME).alias("file_name"))
+        self._first_load(names.agg(F.collect_set("pricing_dt").alias("pricing_dates")), history)
+
+    def compact_into(self, target: FeedTable) -> None:
+        """Copy the current rows into a new table as one load: few large files, and nothing replaced to skip."""
+        target._first_load(self.current_files().drop("load_no", "replaced_load_no"), self.read())
 
     def store(self, candidates: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
         """Store the latest candidate of each file name, if it is later than the version in the table.
@@ -70,7 +71,7 @@ class FeedTable:
         ``candidates`` has ``file_name``, ``file_id``, ``file_path``, ``arrived_ts`` and ``pricing_dates``.
         Later means by arrival, then by id. ``rows_of`` gets the chosen ones and gives their rows.
         """
-        stored = _best_per_name(self.versions().join(candidates, "file_name", "left_semi"), "load_no").selectExpr(
+        stored = _best_per_name(with_key_in(self.versions(), candidates, "file_name"), "load_no").selectExpr(
             "file_name", "arrived_ts as stored_ts", "file_id as stored_id", "load_no as replaced_load_no"
         )
         later = (
@@ -79,59 +80,68 @@ class FeedTable:
             .where("stored_ts is null or (arrived_ts, file_id) > (stored_ts, stored_id)")
             .drop("stored_ts", "stored_id")
         )
-        files, load_no = self.warehouse.files, self._next_load()
+        files, load = self.warehouse.files, self._next_load()
         with files.staging() as staged:
             parquet_writer(later).save(files.url(staged))
             if not self.warehouse.stored(staged, _FILES_SCHEMA).isEmpty():
-                files.move(staged, f"{self._files}/load_no={load_no}")
-                chosen = self.warehouse.stored(f"{self._files}/load_no={load_no}", _FILES_SCHEMA)
-                self._write_rows(rows_of(chosen), load_no)
+                files.move(staged, f"{self._files}/{load}")
+                self._write_rows(rows_of(self.warehouse.stored(f"{self._files}/{load}", _FILES_SCHEMA)), load)
         self.publish()
 
     def publish(self) -> None:
-        """Point the view at the finished loads; SQL users see all of a load or none of it."""
-        warehouse = self.warehouse
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.publish(self._rows, f"{self._schema}, load_no int", ["load_no", "pricing_dt"]),
-            lambda: warehouse.publish(self._files, _FILES_SCHEMA, ["load_no"]),
-        )
-        is_finished = self._is_finished()
-        warehouse.spark.sql(f"""
-            CREATE OR REPLACE VIEW {warehouse.name(self.name)} AS
+        """Register the finished loads that the catalog lacks. SQL users see all of a load or none of it."""
+        warehouse, spark = self.warehouse, self.warehouse.spark
+        view, rows, files = map(warehouse.name, (self.name, self._rows, self._files))
+        finished = self._finished_loads()
+        last = max(finished, default=0)
+        shown = self._last_load_shown()
+        if shown == last:
+            return
+        warehouse.declare(self._rows, f"{self._schema}, load_no int", ["load_no", "pricing_dt"])
+        warehouse.declare(self._files, _FILES_SCHEMA, ["load_no"])
+        new_loads = f"load_no={{{','.join(str(number) for number in finished if number > shown)}}}"
+        warehouse.add_partitions(self._rows, f"{new_loads}/pricing_dt=*")
+        warehouse.add_partitions(self._files, new_loads)
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {view} TBLPROPERTIES (last_load = {last}) AS
             SELECT {", ".join(self.feed.stored_columns)}
-            FROM {warehouse.name(self._rows)}
+            FROM {rows}
             LEFT ANTI JOIN (
-                SELECT file_name, replaced_load_no
-                FROM {warehouse.name(self._files)}
-                WHERE {is_finished} AND replaced_load_no IS NOT NULL
+                SELECT file_name, replaced_load_no FROM {files}
+                WHERE load_no BETWEEN 2 AND {last} AND replaced_load_no IS NOT NULL
             ) ON {FILE_NAME} = file_name AND load_no = replaced_load_no
-            WHERE {is_finished}
+            WHERE load_no <= {last}
         """)
 
-    def _write_files(self, files: DataFrame, load_no: int) -> None:
-        parquet_writer(files).save(self.warehouse.files.url(f"{self._files}/load_no={load_no}"))
+    def _first_load(self, files: DataFrame, rows: DataFrame) -> None:
+        if not self._finished_loads():
+            load = self._next_load()
+            parquet_writer(files).save(self.warehouse.files.url(f"{self._files}/{load}"))
+            self._write_rows(rows, load)
+        self.publish()
 
-    def _write_rows(self, rows: DataFrame, load_no: int) -> None:
+    def _write_rows(self, rows: DataFrame, load: str) -> None:
         writer = parquet_writer(rows, ["pricing_dt"]).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(self.warehouse.files.url(f"{self._rows}/load_no={load_no}"))
+        writer.save(self.warehouse.files.url(f"{self._rows}/{load}"))
 
-    def _finished_loads(self) -> set[int]:
+    def _finished_loads(self) -> list[int]:
         return self._load_numbers(f"{self._rows}/load_no=*/_SUCCESS")
 
-    def _next_load(self) -> int:
-        return max(self._load_numbers(f"{self._files}/load_no=*"), default=0) + 1
+    def _next_load(self) -> str:
+        return f"load_no={max(self._load_numbers(f'{self._files}/load_no=*'), default=0) + 1}"
 
-    def _load_numbers(self, pattern: str) -> set[int]:
-        return {int(re.search(r"load_no=(\d+)", path)[1]) for path in self.warehouse.files.glob(pattern)}
+    def _load_numbers(self, pattern: str) -> list[int]:
+        return [int(re.search(r"load_no=(\d+)", path)[1]) for path in self.warehouse.files.glob(pattern)]
 
-    def _is_finished(self) -> str:
-        finished = self._finished_loads()
-        last = max(finished, default=0)
-        abandoned = [f"load_no != {number}" for number in range(1, last) if number not in finished]
-        return " AND ".join([f"load_no <= {last}", *abandoned])
+    def _last_load_shown(self) -> int:
+        """The last load that the view covers; -1 if there is no view."""
+        spark, view = self.warehouse.spark, self.warehouse.name(self.name)
+        if not spark.catalog.tableExists(view):
+            return -1
+        return int(spark.sql(f"SHOW TBLPROPERTIES {view} (last_load)").first().value)
 
 
 def _best_per_name(files: DataFrame, *order: str) -> DataFrame:
     others = F.struct(*(name for name in files.columns if name != "file_name"))
-    return files.groupBy("file_name").agg(F.max_by(others, F.struct(*order)).alias("best")).select("file_name", "best.*")
+    best = F.max_by(others, F.struct(*order)).alias("best")
+    return files.groupBy("file_name").agg(best).select("file_name", "best.*")

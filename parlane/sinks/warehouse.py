@@ -8,8 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from parlane.session import new_work_folder
-from parlane.sinks.filesystem import FileSystem
+from parlane.session import new_work_folder, no_rows
+from parlane.filesystem import FileSystem
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -36,28 +38,50 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def publish(
+    def declare(
         self,
         table: str,
         schema: str,
         partition_by: Sequence[str] = (),
         path: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ) -> DataFrame:
-        """Register a dataset under a name, make all that was written to it visible, and return the table."""
-        name = self.name(table)
-        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {file_format}"]
-        if options:
-            clauses.append(f"OPTIONS ({', '.join(f'{key} {_quoted(value)}' for key, value in options.items())})")
+        csv_options: Mapping[str, str] | None = None,
+    ) -> None:
+        """Give a dataset a name, unless it has it already. It is Parquet, or CSV if ``csv_options`` are given."""
+        clauses = [f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema})"]
+        if csv_options:
+            options = ", ".join(f"{key} {_quoted(value)}" for key, value in csv_options.items())
+            clauses.append(f"USING csv OPTIONS ({options})")
+        else:
+            clauses.append("USING parquet")
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
         self.files.make_folder(path or table)
         self.spark.sql(f"{' '.join(clauses)} LOCATION {_quoted(self.files.url(path or table))}")
+
+    def add_partitions(self, table: str, pattern: str) -> None:
+        """Register the partition folders that match a glob pattern, without listing the rest of the table."""
+
+        def spec(folder: str) -> str:
+            pairs = (level.split("=") for level in folder.split("/")[1:])
+            return ", ".join(f"{key} = {'null' if value == _NULL_PARTITION else _quoted(value)}" for key, value in pairs)
+
+        if partitions := [f"PARTITION ({spec(folder)})" for folder in self.files.glob(f"{table}/{pattern}")]:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+    def publish(
+        self,
+        table: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        path: str | None = None,
+        csv_options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """``declare`` a table, make all that was written to it visible, and return it."""
+        self.declare(table, schema, partition_by, path, csv_options)
         if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(self.name(table))
         else:
-            self.spark.catalog.refreshTable(name)
+            self.spark.catalog.refreshTable(self.name(table))
         return self.table(table)
 
     def point(self, table: str, schema: str, path: str) -> None:
@@ -65,16 +89,12 @@ class Warehouse:
         self.publish(table, schema, path=path)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(self.files.url(path))}")
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table."""
-        return self._save(table, rows, partition_by, parquet_writer(rows, partition_by).mode("append"))
-
     def append_new(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key a log doesn't hold yet, so that a rerun or replay adds nothing."""
         if self.files.exists(table):
             logged = self.stored(table, schema_of(rows.select(*keys))).toDF(*(f"logged_{key}" for key in keys))
             rows = rows.join(logged, F.expr(" and ".join(f"{key} <=> logged_{key}" for key in keys)), "left_anti")
-        return self.append(table, rows.hint("rebalance"))
+        return self._save(table, rows, (), parquet_writer(rows.hint("rebalance")).mode("append"))
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of an unpartitioned table."""
@@ -113,10 +133,5 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

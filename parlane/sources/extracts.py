@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlane.functions.arrays import bind, text_array
+from parlane.functions.expressions import bind, text_array
 from parlane.functions.paths import vendor_of
 from parlane.functions.text import is_blank, is_broken, split_cells, split_lines
 from parlane.layouts import Feed

@@ -1,59 +1,79 @@
-"""Real files in nested folders, as one row per file.
+"""Real files in nested folders, as one row per file: ``file_id``, ``file_path``, ``arrived_ts`` and ``content``.
 
-A file is read whole, because its header and footer give its lines their meaning. It must therefore be
-under 2 GB. Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark.
+The path is relative to the landing folder, the arrival is the time of the last change, and the id is a
+hash of both. A file is read whole, because its header and footer give its lines their meaning, so it must
+be under 2 GB. Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark.
 """
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlane.sinks.filesystem import FileSystem
+from parlane.filesystem import FileSystem
+from parlane.session import no_rows
 
 MANIFEST_SCHEMA = "location string, file_id bigint, file_path string, arrived_ts timestamp_ntz, size_bytes bigint"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_folder(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
-    """Every file below ``folder`` with ``file_id``, ``file_path``, ``arrived_ts`` and UTF-8 ``content``.
+def read_folder(spark: SparkSession, folder: str, prefix: str = "", manifest: DataFrame | None = None) -> DataFrame:
+    """Every file below ``folder``, or only below its subfolder ``prefix``.
 
-    The path is relative to the folder, the arrival is the time of the last change, and the id is a hash
-    of both. A store that keeps several drops of one path lists them in a ``manifest`` instead, which
-    gives the id, path and arrival of the file at each ``location`` (see ``MANIFEST_SCHEMA``).
+    A store that keeps several drops of one path lists them in a ``manifest``, which gives the id, path
+    and arrival of the file at each ``location`` (see ``MANIFEST_SCHEMA``).
     """
     files = FileSystem(spark, folder)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.folder)
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.url(prefix))
     drops = _as_drops(scan, files.folder)
     # Spark's scans pass over files of no bytes, but an empty vendor file has to be reported too.
     if manifest is None:
         return drops.unionByName(_as_drops(_empty_files(scan), files.folder))
     facts = ("file_id", "file_path", "arrived_ts")
+    is_scanned = F.col("location").startswith(f"{prefix.strip('/')}/".lstrip("/"))
+    empty = manifest.where(is_scanned & (F.col("size_bytes") == 0)).select(*facts, F.lit("").alias("content"))
     listed = manifest.select("location", F.struct(*facts).alias("listed"))
     return (
         drops.join(listed, F.col("file_path") == F.col("location"), "left")
         .select(*(F.coalesce(f"listed.{name}", name).alias(name) for name in facts), "content")
-        .unionByName(manifest.where("size_bytes = 0").select(*facts, F.lit("").alias("content")))
+        .unionByName(empty)
     )
 
 
-def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` as a headed extract."""
-    return read_folder(spark, folder).select(F.col("file_id").alias("extract_id"), "file_path", "content")
+def read_paths(folder: str, paths: DataFrame) -> DataFrame:
+    """The files that one batch of notices names by ``file_path``, without listing the rest of the folder.
+
+    Paths that name no file, or that lead out of the folder, give no row.
+    """
+    spark = paths.sparkSession
+    files = FileSystem(spark, folder)
+    inside = paths.select("file_path").where(~F.col("file_path").rlike(r"(\A|/)\.{0,2}(/|\z)")).distinct()
+    found = [files.url(path) for (path,) in inside.toLocalIterator() if files.is_file(path)]
+    if not found:
+        return _as_drops(no_rows(spark, _FILE_SCHEMA), files.folder)
+    scan = spark.read.format("binaryFile").load([re.sub(r"[][{}*?\\]", r"\\\g<0>", url) for url in found])
+    return _as_drops(scan, files.folder).unionByName(_as_drops(_empty_files(scan), files.folder))
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear below ``folder``, as a stream with the columns of ``read_folder``.
+def read_extract_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """The files of ``read_folder`` as headed extracts."""
+    return read_folder(spark, folder, prefix).selectExpr("file_id as extract_id", "file_path", "content")
 
-    Spark reads each path once, so a correction must come in another folder or be announced by a notice.
+
+def stream_folder(spark: SparkSession, folder: str, prefix: str = "", files_per_batch: int = 100_000) -> DataFrame:
+    """The files that appear below ``folder``, as a stream.
+
+    Spark reads each path once and passes over empty files. Where vendors overwrite files, follow the
+    arrival notices instead.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    root = FileSystem(spark, folder).folder
-    return _as_drops(reader.load(root), root)
+    files = FileSystem(spark, folder)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    scan = reader.load(files.url(prefix), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _as_drops(scan, files.folder)
 
 
 def _as_drops(scan: DataFrame, root: str) -> DataFrame:
@@ -62,7 +82,7 @@ def _as_drops(scan: DataFrame, root: str) -> DataFrame:
         F.xxhash64(path, "modificationTime").alias("file_id"),
         path.alias("file_path"),
         _in_utc(F.col("modificationTime")).alias("arrived_ts"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        F.col("content").cast("string"),
     )
 
 

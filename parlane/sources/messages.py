@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlane.functions.arrays import bind
+from parlane.functions.expressions import bind
 from parlane.functions.dates import ISO_DATE, business_days, parse_date
 from parlane.functions.payloads import form_decode, integer_at, parse_payload, text_at
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from parlane.layouts import BOND, PRICE
+from parlane.session import across_all_cores
 
 SCHEMAS = {
     "landing_files": "file_id bigint, file_path string, arrived_ts timestamp_ntz, content string",
@@ -41,11 +42,11 @@ class Tables:
 
     @property
     def landing_files(self) -> DataFrame:
-        return _across_all_cores(self.read("landing_files"), "file_id")
+        return across_all_cores(self.read("landing_files"), "file_id")
 
     @property
     def extracts(self) -> DataFrame:
-        return _across_all_cores(self.read("headed_extracts"), "extract_id")
+        return across_all_cores(self.read("headed_extracts"), "extract_id")
 
     @property
     def notices(self) -> DataFrame:
@@ -82,9 +83,3 @@ def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def _across_all_cores(texts: DataFrame, key: str) -> DataFrame:
-    """Text compresses so well that a scan with much to parse may have too few splits to busy all cores."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts if texts.rdd.getNumPartitions() >= cores else texts.repartition(cores, key)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlane.functions import paths
-from parlane.functions.arrays import bind, text_array
+from parlane.functions.expressions import bind, built_once, text_array
 from parlane.functions.dates import US_DATE, parse_date
 from parlane.functions.text import is_blank, is_broken, split_cells, split_lines
 from parlane.layouts import BOND, Feed
@@ -18,10 +18,8 @@ from parlane.layouts import BOND, Feed
 
 def route(files: DataFrame) -> DataFrame:
     """Add what the path tells: ``feed``, ``file_name``, ``file_dt`` and ``inv_source_cd``."""
-    path, feed = F.col("file_path"), F.col("feed")
-    return files.withColumns({"feed": paths.feed_of(path), "file_name": paths.file_name(path)}).withColumns(
-        {"file_dt": paths.file_date(feed, F.col("file_name")), "inv_source_cd": paths.source_code(feed, path)}
-    )
+    feed_and_name, date_and_code = _routing_columns()
+    return files.withColumns(feed_and_name).withColumns(date_and_code)
 
 
 def open_files(files: DataFrame, *feeds: Feed) -> DataFrame:
@@ -33,17 +31,10 @@ def open_files(files: DataFrame, *feeds: Feed) -> DataFrame:
     - ``body``: the data lines, which are the non-blank lines between header and footer.
     - ``banner_dt``: the pricing date in a bond file's banner.
     """
-    lines, header_no = F.col("lines"), F.col("header_no")
-    header = bind(F.get(lines, header_no - 1), lambda line: F.when(~is_broken(line), split_cells(line)))
-    after_header = F.slice(lines, header_no + 1, F.size(lines) - header_no - 1)
-    body = F.coalesce(F.filter(after_header, lambda line: ~is_blank(line)), F.array())
-    return (
-        route(files)
-        .where(F.col("feed").isin([feed.name for feed in feeds]))
-        .withColumn("lines", split_lines(F.col("content")))
-        .withColumn("header_no", _header_number(lines))
-        .withColumns({"header": header, "body": body, "banner_dt": F.when(_is_bond(), _banner_date(lines))})
-    )
+    opened = route(files).where(F.col("feed").isin([feed.name for feed in feeds]))
+    for columns in _section_columns():
+        opened = opened.withColumns(columns)
+    return opened
 
 
 def has_known_columns() -> Column:
@@ -76,6 +67,28 @@ def explode_lines(files: DataFrame, lines: Column | str) -> DataFrame:
     return exploded.where(F.col("position").isNotNull())
 
 
+@built_once
+def _routing_columns() -> list[dict[str, Column]]:
+    path, feed = F.col("file_path"), F.col("feed")
+    return [
+        {"feed": paths.feed_of(path), "file_name": paths.file_name(path)},
+        {"file_dt": paths.file_date(feed, F.col("file_name")), "inv_source_cd": paths.source_code(feed, path)},
+    ]
+
+
+@built_once
+def _section_columns() -> list[dict[str, Column]]:
+    lines, header_no = F.col("lines"), F.col("header_no")
+    header = bind(F.get(lines, header_no - 1), lambda line: F.when(~is_broken(line), split_cells(line)))
+    after_header = F.slice(lines, header_no + 1, F.size(lines) - header_no - 1)
+    body = F.coalesce(F.filter(after_header, lambda line: ~is_blank(line)), F.array())
+    return [
+        {"lines": split_lines(F.col("content"))},
+        {"header_no": _header_number(lines)},
+        {"header": header, "body": body, "banner_dt": F.when(_is_bond(), _banner_date(lines))},
+    ]
+
+
 def _is_bond() -> Column:
     return F.col("feed") == BOND.name
 

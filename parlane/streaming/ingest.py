@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parlane.jobs.export import RUN_LOG, Feeds, export_dates
-from parlane.jobs.ingest import ingest
+from parlane.jobs.export import RUN_LOG, export_dates
+from parlane.jobs.ingest import ingest, stored_feeds
 from parlane.layouts import BOND, FEEDS, FILE_NAME, PRICE, Feed
 from parlane.operators.calendar import with_run_window
-from parlane.operators.delivery import EXPORTED
 from parlane.operators.file_checks import ACCEPTED
-from parlane.session import checkpoint, control_table, side_by_side
+from parlane.operators.runs import EXPORTED
+from parlane.operators.skew import with_key_in, with_key_not_in
+from parlane.session import across_all_cores, checkpoint, control_table, side_by_side
 from parlane.sinks.deliveries import Deliveries
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
@@ -27,44 +28,69 @@ from parlane.sources.messages import decode_notices
 from parlane.streaming.batches import start_stream
 
 FILE_STREAM = "ingest_files"
+NOTICE_STREAM = "ingest_notices"
 UNUSED_NOTICES = "unused_notices"
 RUN_TRIGGERS = "run_triggers"
 
 
 def ingest_arriving_files(
-    files: DataFrame, calendar: DataFrame, warehouse: Warehouse, interval: str | None = None
+    files: DataFrame,
+    calendar: DataFrame,
+    warehouse: Warehouse,
+    deliveries: Deliveries | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Check and store a stream of landed files."""
-    return start_stream(files, lambda batch, _: ingest(batch, calendar, warehouse), warehouse, FILE_STREAM, interval)
+    """Put a stream of landed files through ``ingest_batch``."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        ingest_batch(batch, calendar, warehouse, deliveries)
+
+    return start_stream(files, handle, warehouse, FILE_STREAM, interval)
 
 
 def ingest_announced_files(
     notices: DataFrame,
-    landed: Callable[[], DataFrame],
+    fetch: Callable[[DataFrame], DataFrame],
     calendar: DataFrame,
     warehouse: Warehouse,
+    deliveries: Deliveries | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Check and store every drop of each path that a stream of arrival notices names.
+    """Put every drop of each path that a stream of arrival notices names through ``ingest_batch``.
 
-    ``landed`` gives the files that have landed by now. Notices that are damaged or name no file are set
-    aside in ``unused_notices``.
+    ``fetch`` gives the drops for a batch's ``file_path`` values: ``folders.read_paths`` for real files,
+    or ``skew.with_key_in`` on a table of drops. Notices that are damaged or name no file are set aside in
+    ``unused_notices``.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        files, decoded = landed(), checkpoint(decode_notices(batch.distinct()))
+        decoded = checkpoint(decode_notices(batch.distinct()))
         usable = decoded.where("status = 'ok'")
-        unused = decoded.where("status != 'ok'").unionByName(
-            usable.join(files.select("file_path").distinct(), "file_path", "left_anti").withColumn("status", F.lit("no_file"))
-        )
-        announced = files.join(usable.select("file_path").distinct(), "file_path", "left_semi")
+        announced = checkpoint(fetch(usable))
+        fruitless = with_key_not_in(usable, announced, "file_path").withColumn("status", F.lit("no_file"))
+        unused = decoded.where("status != 'ok'").union(fruitless)
         side_by_side(
             warehouse.spark,
-            lambda: ingest(checkpoint(announced), calendar, warehouse),
+            lambda: ingest_batch(announced, calendar, warehouse, deliveries),
             lambda: warehouse.append_new(UNUSED_NOTICES, unused, ["event_id"]),
         )
 
-    return start_stream(notices, handle, warehouse, "ingest_notices", interval)
+    return start_stream(notices, handle, warehouse, NOTICE_STREAM, interval)
+
+
+def ingest_batch(
+    files: DataFrame, calendar: DataFrame, warehouse: Warehouse, deliveries: Deliveries | None = None
+) -> None:
+    """Check and store files, and bring the ``deliveries`` that they call for up to date.
+
+    Each accepted bond file sets off the run of its file date. A run is redone whenever a later batch
+    brings or replaces rows of its pricing date or its holiday.
+    """
+    verdicts = ingest(across_all_cores(files, "file_id"), calendar, warehouse)
+    if deliveries:
+        affected = _affected_runs(verdicts.where(F.col("verdict") == ACCEPTED), calendar, warehouse)
+        if not affected.isEmpty():
+            export_dates(affected, stored_feeds(warehouse, calendar), deliveries)
 
 
 def stored_files(warehouse: Warehouse) -> DataFrame:
@@ -81,44 +107,6 @@ def stored_files(warehouse: Warehouse) -> DataFrame:
     return of_feed(BOND).union(of_feed(PRICE))
 
 
-def ingest_and_export(
-    files: DataFrame, calendar: DataFrame, deliveries: Deliveries, interval: str | None = None
-) -> StreamingQuery:
-    """Store a stream of landed files, and keep the deliveries that they call for up to date.
-
-    Each accepted bond file sets off the run of its file date. A run is redone whenever a batch brings
-    or replaces rows of its pricing date or its holiday.
-    """
-    warehouse = deliveries.warehouse
-    bonds, prices = (FeedTable(warehouse, feed) for feed in FEEDS)
-
-    def handle(batch: DataFrame, _: int) -> None:
-        accepted = ingest(batch, calendar, warehouse).where(F.col("verdict") == ACCEPTED)
-        bond_files = accepted.where(F.col("feed") == BOND.name).selectExpr("file_id", "file_path", "file_dt as run_dt")
-        run_dates = warehouse.append_new(RUN_TRIGGERS, bond_files, ["file_id", "file_path"]).select("run_dt").distinct()
-        affected = control_table(
-            with_run_window(run_dates, calendar)
-            .select("run_dt", F.explode(F.array("expected_dt", "holiday_dt")).alias("pricing_dt"))
-            .join(_touched_dates(accepted, bonds, prices), "pricing_dt", "left_semi")
-            .select("run_dt")
-            .distinct()
-        )
-        if not affected.isEmpty():
-            export_dates(affected, Feeds(bonds.read(), prices.read(), calendar), deliveries)
-
-    return start_stream(files, handle, warehouse, "ingest_and_export", interval)
-
-
-def _touched_dates(accepted: DataFrame, *tables: FeedTable) -> DataFrame:
-    """The pricing dates of accepted files and of all stored versions of them. A replay finds the same ones."""
-    namesakes = (
-        table.versions().join(accepted.where(F.col("feed") == table.feed.name), "file_name", "left_semi")
-        for table in tables
-    )
-    dates = (files.select(F.explode("pricing_dates").alias("pricing_dt")) for files in (*namesakes, accepted))
-    return reduce(DataFrame.union, dates).distinct()
-
-
 def triggered_runs(deliveries: Deliveries) -> DataFrame:
     """Each run that bond files have set off, with its latest verdict and the totals of its outgoing delivery."""
     warehouse = deliveries.warehouse
@@ -129,5 +117,22 @@ def triggered_runs(deliveries: Deliveries) -> DataFrame:
     return (
         triggers.join(verdicts, "run_dt")
         .join(totals, ["run_dt", "verdict"], "left")
-        .select("run_dt", "bond_files", "verdict", F.coalesce("file_rows", F.lit(0)).alias("row_count"), "price_sum")
+        .selectExpr("run_dt", "bond_files", "verdict", "coalesce(file_rows, 0) as row_count", "price_sum")
+    )
+
+
+def _affected_runs(accepted: DataFrame, calendar: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Record the runs that accepted files set off, and give those set off so far whose inputs they touch.
+
+    Files touch their own pricing dates and those of all stored versions of them, so a replay finds the
+    same runs.
+    """
+    bond_files = accepted.where(F.col("feed") == BOND.name).selectExpr("file_id", "file_path", "file_dt as run_dt")
+    run_dates = warehouse.append_new(RUN_TRIGGERS, bond_files, ["file_id", "file_path"]).select("run_dt").distinct()
+    namesakes = (
+        with_key_in(FeedTable(warehouse, feed).versions(), accepted.where(F.col("feed") == feed.name), "file_name")
+        for feed in FEEDS
     )
+    dates = (files.selectExpr("explode(pricing_dates) as pricing_dt") for files in (*namesakes, accepted))
+    inputs = with_run_window(run_dates, calendar).selectExpr("*", "explode(array(expected_dt, holiday_dt)) pricing_dt")
+    return control_table(with_key_in(inputs, reduce(DataFrame.union, dates), "pricing_dt").select("run_dt").distinct())

@@ -13,7 +13,7 @@ from parlane.functions.amounts import is_bad_price, positive, scaled_price
 from parlane.functions.dates import hour_start
 from parlane.functions.paths import feed_of
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
-from parlane.operators.delivery import on_dates_of
+from parlane.operators.runs import is_date_of
 from parlane.operators.latest import dated
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.messages import decode_notices
@@ -101,7 +101,8 @@ def raise_price_alerts(prices: DataFrame, warehouse: Warehouse, interval: str |
         tally = batch.groupBy(*load, "prices").agg(F.count("*").alias("rows")).withColumn("batch_id", F.lit(batch_id))
         tally = warehouse.overwrite_partition("price_tallies", tally, "batch_id", batch_id)
         alerts = (
-            on_dates_of(warehouse.table("price_tallies"), tally, F.array("pricing_dt"))
+            warehouse.table("price_tallies")
+            .where(is_date_of(tally, "pricing_dt"))
             .groupBy(load)
             .agg(
                 F.sum("rows").alias("row_count"),

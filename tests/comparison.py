@@ -1,8 +1,10 @@
-"""Comparing a Spark result with the same result from DuckDB."""
+"""Looking at a Spark result, and comparing it with the same result from DuckDB."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,12 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Same columns, types and rows, in any order; doubles may differ by the order of summation."""
     with connect(data_dir) as connection:

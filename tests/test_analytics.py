@@ -267,7 +267,11 @@ def test_attributed_effects_add_up(spark, data_dir):
     rows = analytics.portfolio_return_attribution(spark, data_dir).collect()
     assert len({row[:3] for row in rows}) == len(rows) > 0
     for row in rows:
-        assert row.carry_bps + row.curve_bps + row.spread_bps + row.residual_bps == pytest.approx(row.total_bps, abs=1e-6)
+        effects = [row.carry_bps, row.curve_bps, row.spread_bps, row.residual_bps]
+        if row.opening_value is None:
+            assert row.suspect_positions > 0 and effects == [None] * 4
+        else:
+            assert sum(effects) == pytest.approx(row.total_bps, abs=1e-6)
 
 
 def test_planted_errors_are_anomalies_but_market_moves_and_jumpy_bonds_are_not(spark, calendar):

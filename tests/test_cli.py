@@ -44,6 +44,12 @@ def test_from_landed_files_to_deliveries(spark, tmp_path, capsys):
     assert "20240110,AAA111111,0.98000000," in delivered(11)
     assert "BBG-X" in run("sql", "SELECT inv_source_cd FROM current_price_rows", "--text")
 
+    write_text(landing / PRICE_PATH, price_text([price_line(price_close_amt="97")]))
+    notice = builders.notice(1, builders.notice_payload(PRICE_PATH))
+    builders.write_rows(tmp_path / "notices/1.parquet", "arrival_events", [notice])
+    run("watch", "--input", landing, "--notices", tmp_path / "notices")
+    assert "20240110,AAA111111,0.97000000," in delivered(11)
+
     run("ingest-lenient", "--input", landing)
     run("combined", "--input", tmp_path / "extracts", "--run-date", "2024-01-11")
     counts = {"bond_analytics_lenient": 1, "processed_bond": 1, "processed_price": 0, "final_output": 1}

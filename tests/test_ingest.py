@@ -16,6 +16,7 @@ from parlane.layouts import BOND, PRICE
 from parlane.operators.feed_rows import cleaned_rows
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
+from parlane.sources.folders import read_paths
 from tests.builders import (
     BOND_HEADER,
     BOND_PATH,
@@ -144,6 +145,34 @@ def test_a_folder_is_fully_accounted_for_and_a_second_run_changes_nothing(wareho
     assert sorted(rows.collect()) == [(cusip, "BBG-X", manual_path, datetime(2024, 1, 11, 7, 0, 1)) for cusip in "É森"]
 
 
+def test_a_compacted_table_keeps_its_rows_and_versions(spark, warehouse, tmp_path):
+    load_prices(warehouse, price_file(1, "AB"))
+    load_prices(warehouse, price_file(3, "C"))
+    compacted = Warehouse(spark, str(tmp_path / "compacted"))
+    FeedTable(warehouse, PRICE).compact_into(FeedTable(compacted, PRICE))
+    load_prices(compacted, price_file(2, "D"))
+    assert stored_cusips(compacted) == "C" and compacted.table("security_prices_rows").count() == 1
+
+
+def test_a_prefix_narrows_the_scan_and_other_encodings_are_rejected(warehouse, calendar, tmp_path):
+    write_text(tmp_path / "landing" / BOND_PATH, "")
+    write_text(tmp_path / "landing" / PRICE_PATH, "")
+    (tmp_path / "landing" / PRICE_PATH).write_bytes(price_text([price_line("é")]).encode("latin-1"))
+    outcomes = ingest_folder(str(tmp_path / "landing"), calendar, warehouse, prefix="in/bloomberg")
+    assert outcomes.select("file_path", "reason").collect() == [(PRICE_PATH, "unreadable")]
+    assert "\ufffd" in warehouse.table(QUARANTINE).first().content
+
+
+def test_named_paths_are_read_literally_and_only_inside_the_folder(spark, tmp_path):
+    landed = {"a/[x]*{1,2}.csv": "odd name", "a/é +%41.csv": "accents", "a/empty.csv": ""}
+    for path, content in (landed | {"a/x1.csv": "not named", "../outside.csv": "not ours"}).items():
+        write_text(tmp_path / "landing" / path, content)
+    named = spark.createDataFrame([*landed, *landed, "../outside.csv", "a", "a/*.csv", "a/gone:.csv"], "string")
+    files = read_paths(str(tmp_path / "landing"), named.toDF("file_path"))
+    assert sorted(files.select("file_path", "content").collect()) == sorted(landed.items())
+    assert read_paths(str(tmp_path / "landing"), named.toDF("file_path").limit(0)).isEmpty()
+
+
 def test_an_empty_file_empties_its_namesake_in_the_lenient_load(spark, warehouse):
     def load(*drops):
         return ingest_leniently(frame(spark, "landing_files", drops), PRICE, None, warehouse).count()

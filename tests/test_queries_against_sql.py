@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from parlane.cli import named_queries
 from parlane.plans import analytics_sql, exports_sql, feed_health_sql, landing_sql, loads_sql, views_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -30,3 +32,4 @@ UNREPEATABLE = {
 def test_query_matches_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir).drop(*UNREPEATABLE.get(name, []))
     assert_matches_sql(result, data_dir, STATEMENTS[name])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", physical_plan(result))

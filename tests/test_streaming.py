@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from parlane.jobs.ingest import QUARANTINE
 from parlane.layouts import BOND, PRICE
+from parlane.operators.skew import with_key_in
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.tables import stream_table
 from parlane.streaming import ingest, watchers
@@ -59,10 +61,11 @@ def test_a_replayed_batch_of_files_is_stored_once(arrive, calendar, warehouse, m
 def test_only_announced_files_are_loaded(spark, arrive, calendar, warehouse):
     drops = [drop(size, PRICE_PATH, price_text([price_line()] * size)) for size in (1, 2)]
     landed = builders.frame(spark, "landing_files", [*drops, drop(3, BOND_PATH, builders.bond_text([builders.bond_line()]))])
+    fetch = partial(with_key_in, landed, key="file_path")
     events = [notice(1, notice_payload(PRICE_PATH)), notice(2, notice_payload("nothing.csv")), notice(3, None)]
     for _ in range(2):
         notices = arrive("arrival_events", *events, *events)
-        ingest.ingest_announced_files(notices, lambda: landed, calendar, warehouse).awaitTermination()
+        ingest.ingest_announced_files(notices, fetch, calendar, warehouse).awaitTermination()
     assert ingest.stored_files(warehouse).select("feed", "file_id", "stored_rows").collect() == [("price", 2, 2)]
     unused = warehouse.table(ingest.UNUSED_NOTICES).select("event_id", "status")
     assert sorted(unused.collect()) == [(2, "no_file"), (3, "unusable")]
@@ -71,7 +74,7 @@ def test_only_announced_files_are_loaded(spark, arrive, calendar, warehouse):
 def test_a_run_is_redone_when_later_files_change_its_inputs(arrive, calendar, deliveries):
     def land(file_id, path, content):
         files = arrive("landing_files", drop(file_id, path, content))
-        ingest.ingest_and_export(files, calendar, deliveries).awaitTermination()
+        ingest.ingest_arriving_files(files, calendar, deliveries.warehouse, deliveries).awaitTermination()
         return ingest.triggered_runs(deliveries).collect()
 
     def prices(*dated_amounts):
