@@ -71,9 +71,15 @@ def scheduled_runs(calendar: DataFrame) -> DataFrame:
     return run_windows(calendar).where(is_business_day("run_dt"))
 
 
-def runs_between(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """Every Monday to Friday from ``first`` to ``last`` as ``run_dt``."""
-    return spark.range(1, numPartitions=1).select(F.explode(business_days(F.lit(first), F.lit(last))).alias("run_dt"))
+def calendar_span(calendar: DataFrame) -> tuple[date | None, date | None]:
+    """The first and the last day."""
+    return tuple(calendar_days(calendar).agg(F.min("calendar_dt"), F.max("calendar_dt")).first())
+
+
+def runs_between(spark: SparkSession, first: date | None, last: date | None) -> DataFrame:
+    """Every Monday to Friday from ``first`` to ``last`` as ``run_dt``; none for an open or reversed range."""
+    days = business_days(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias("run_dt"))
 
 
 def with_trading_days_elapsed(rows: DataFrame, calendar: DataFrame, after: str, through: str, name: str) -> DataFrame:

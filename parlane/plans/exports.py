@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parlane.jobs import export
 from parlane.jobs.combined import load_and_export
@@ -15,7 +14,7 @@ from parlane.layouts import DELIVERY_COLUMNS
 from parlane.monitoring import deliveries as reports
 from parlane.operators import delivery, runs
 from parlane.operators.alerts import file_alerts, run_alerts
-from parlane.operators.calendar import calendar_days, scheduled_runs
+from parlane.operators.calendar import calendar_span, scheduled_runs
 from parlane.session import control_table
 from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries, deliveries_of
 from parlane.sinks.warehouse import Warehouse
@@ -129,7 +128,7 @@ def deliveries_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(feeds: Feeds, deliveries: Deliveries, first: date | None = None, last: date | None = None) -> DataFrame:
-    start, end = calendar_days(feeds.calendar).agg(F.min("calendar_dt"), F.max("calendar_dt")).first()
+    start, end = calendar_span(feeds.calendar)
     return export.backfill(first or start, last or end, feeds, deliveries)
 
 
