@@ -82,8 +82,10 @@ def estimate_prices(bonds: DataFrame, prices: DataFrame, calendar: DataFrame, he
     moves = _fit_daily(cases.where(~held_out), "change_bps", factors)
     change = F.coalesce(_explained_bps(factors) / 10000, F.lit(0.0))
     plausible = F.greatest(F.least(change, F.lit(MAX_FITTED_CHANGE)), F.lit(-MAX_FITTED_CHANGE))
-    return cases.join(F.broadcast(moves), "pricing_dt", "left").select(
-        *SECURITY_DAY, "previous_price", "actual_price", (F.col("previous_price") * (1 + plausible)).alias("predicted_price")
+    return (
+        cases.join(F.broadcast(moves), "pricing_dt", "left")
+        .withColumn("predicted_price", F.col("previous_price") * (1 + plausible))
+        .select(*SECURITY_DAY, "previous_price", "actual_price", "predicted_price")
     )
 
 
@@ -99,18 +101,35 @@ def return_attribution(bonds: DataFrame, prices: DataFrame, calendar: DataFrame)
     beyond belief would drown all others; they get no weight and are counted as ``suspect_positions``.
     Likewise a spread change that would take more than the whole price explains nothing.
     """
-    analytics = day_analytics(bonds, (*KEY_RATES, "spread_duration", "coupon_pct", "oas_bps"))
+    lots = lot_totals(prices, F.sum(positive("holdings_qty")).alias("quantity"), by=["currency_typ"])
+    opening = _as_of_day_before(lots.where("quantity is not null"))
+    is_believable = (1 + F.col("change_bps") / 10000).between(1 / MAX_PRICE_RATIO, MAX_PRICE_RATIO)
+    effects = ("total_bps", "carry_bps", "curve_bps", "spread_bps", "residual_bps")
+    return (
+        join_by_security(opening, _security_returns(bonds, prices, calendar), _DAY_BEFORE, widely_held(prices))
+        .withColumn("value", F.when(is_believable, F.expr("quantity * previous_price / 100")))
+        .groupBy("pricing_dt", "portfolio_id", "currency_typ", "previous_dt")
+        .agg(
+            F.sum("value").alias("opening_value"),
+            *(F.expr(f"try_divide(sum(value * {name}), sum(value)) as {name}") for name in effects),
+            F.count_if(~is_believable).alias("suspect_positions"),
+        )
+    )
+
+
+def _security_returns(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The ``price_moves`` with the effects of ``return_attribution`` for each single security."""
     history = Window.partitionBy("cusip_id").orderBy("pricing_dt")
     spread = F.nullif("oas_bps", F.lit(0)).cast("double")
-    outlook = _with_curve_effects(analytics.join(F.broadcast(trading_days(calendar)), "pricing_dt", "left_semi")).withColumns(
-        {
-            "next_listed_dt": F.lead("pricing_dt").over(history),
-            "spread_effect": F.col("spread_duration") * (spread - F.lead(spread).over(history)),
-        }
+    next_spread = F.when(F.lead("pricing_dt").over(history) == F.col("next_dt"), F.lead(spread).over(history))
+    exposures = (
+        _with_curve_effects(day_analytics(bonds, (*KEY_RATES, "spread_duration", "coupon_pct", "oas_bps")))
+        .join(F.broadcast(trading_days(calendar).select("pricing_dt", "next_dt")), "pricing_dt")
+        .withColumn("spread_effect", F.col("spread_duration") * (spread - next_spread))
     )
     securities = checkpoint(
         price_moves(prices, calendar)
-        .join(by_shuffle(_as_of_day_before(outlook)), _DAY_BEFORE, "left")
+        .join(by_shuffle(_as_of_day_before(exposures)), _DAY_BEFORE, "left")
         .selectExpr(
             *SECURITY_DAY,
             "previous_dt",
@@ -118,29 +137,16 @@ def return_attribution(bonds: DataFrame, prices: DataFrame, calendar: DataFrame)
             "change_bps",
             *_CURVE_FACTORS.values(),
             "coalesce(coupon_pct * datediff(pricing_dt, previous_dt) / 365 / previous_price * 10000, 0) as carry_bps",
-            "if(next_listed_dt = pricing_dt and abs(spread_effect) < 10000, spread_effect, 0) as spread_bps",
+            "if(abs(spread_effect) < 10000, spread_effect, 0) as spread_bps",
         )
     )
     moves = _fit_daily(securities.withColumn("net_bps", F.expr("change_bps - spread_bps")), "net_bps", _CURVE_FACTORS)
-    effects = ("total_bps", "carry_bps", "curve_bps", "spread_bps", "residual_bps")
-    explained = (
+    return (
         securities.join(F.broadcast(moves), "pricing_dt", "left")
         .withColumn("curve_bps", F.coalesce(_explained_bps(_CURVE_FACTORS), F.lit(0.0)))
         .withColumn("residual_bps", F.expr("change_bps - curve_bps - spread_bps"))
         .withColumn("total_bps", F.expr("change_bps + carry_bps"))
     )
-    is_believable = (1 + F.col("change_bps") / 10000).between(1 / MAX_PRICE_RATIO, MAX_PRICE_RATIO)
-    opening = lot_totals(prices, F.sum(positive("holdings_qty")).alias("quantity"), by=["currency_typ"])
-    return (
-        join_by_security(_as_of_day_before(opening.where("quantity is not null")), explained, _DAY_BEFORE, widely_held(prices))
-        .withColumn("value", F.when(is_believable, F.expr("quantity * previous_price / 100")))
-        .groupBy("pricing_dt", "portfolio_id", "currency_typ", "previous_dt")
-        .agg(
-            F.sum("value").alias("opening_value"),
-            *(F.expr(f"try_divide(sum(value * {name}), sum(value)) as {name}") for name in effects),
-            F.count_if(~is_believable).alias("suspect_positions"),
-        )
-    )
 
 
 def _with_curve_effects(analytics: DataFrame) -> DataFrame:

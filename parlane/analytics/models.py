@@ -36,16 +36,18 @@ def held_out() -> Column:
 
 def peer_groups(bonds: DataFrame, groups: int = 8) -> DataFrame:
     """Cluster bonds by their latest complete key rate profile, with each one's distance to its group's mean."""
+    latest = (F.expr(f"max_by({name}, pricing_dt) as {name}") for name in ("pricing_dt", *KEY_RATES))
     profiles = checkpoint(
         day_analytics(bonds, KEY_RATES)
         .dropna(subset=list(KEY_RATES))
         .groupBy("cusip_id")
-        .agg(F.max("pricing_dt").alias("pricing_dt"), *(F.expr(f"max_by({name}, pricing_dt) as {name}") for name in KEY_RATES))
+        .agg(*latest)
         .selectExpr("cusip_id", "pricing_dt", f"array({', '.join(KEY_RATES)}) as profile")
     )
     groups = profiles.select("profile").distinct().limit(groups).count()
     if groups < 2:
         return profiles.selectExpr("cusip_id", "pricing_dt", "0 as cluster_id", "0d as distance")
+    # MLlib fails if it finds fewer starting points than groups; one sampling step per group rules that out.
     k_means = KMeans(predictionCol="cluster_id", k=groups, initSteps=groups, maxIter=50, seed=SEED)
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     assigned = k_means.fit(vectors).transform(vectors)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlane.layouts import SECURITY_DAY
 from parlane.operators.calendar import trading_days
 from parlane.operators.latest import day_analytics, day_prices
-from parlane.session import checkpoint
+from parlane.session import broadcast_if_small, checkpoint
 
 # Daily changes of up to this size are noise however quiet the history: a tenth of a percent of the price,
 # a basis point of spread, and a hundredth of a year of duration.
@@ -40,7 +40,7 @@ def clipped_spreads(bonds: DataFrame, deviations: float = 3.0) -> DataFrame:
             histogram = checkpoint(histogram)
             if histogram.where(F.col("round_no") == pass_no).isEmpty():
                 break
-    removed = histogram.where("round_no is not null")
+    removed = broadcast_if_small(histogram.where("round_no is not null"))
     return spreads.join(removed, ["pricing_dt", "oas_bps"]).select(*SECURITY_DAY, "oas_bps", "round_no", "z_score")
 
 
@@ -75,31 +75,33 @@ def anomaly_scores(
     high. ``score`` is the highest of the three and ``measure`` names it.
     """
     changes = checkpoint(_daily_changes(bonds, prices, calendar))
-    summaries = [
-        F.expr(f"if(count({name}) >= {_MIN_PEERS}, percentile_approx({name}, array(0.25, 0.5, 0.75), 1000), null) as {name}_quartiles")
-        for name in NOISE_FLOORS
-    ]
-    few_rows_per_date = changes.groupBy("pricing_dt", "peer_group").agg(*summaries)
-    past = f"over (partition by cusip_id order by pricing_dt rows between {lookback} preceding and 1 preceding)"
-
-    def score(name: str) -> str:
-        peers = f"({name}_quartiles[2] - {name}_quartiles[0]) / {_IQR_PER_DEVIATION}d"
-        own = f"if(count({name}_excess) {past} >= {_MIN_HISTORY}, avg({name}_excess) {past} / {_MEAN_SIZE_PER_DEVIATION}d, null)"
-        yardstick = f"greatest({peers}, {own})"
-        return f"{name}_excess / if({yardstick} < {NOISE_FLOORS[name]}d, {NOISE_FLOORS[name]}d, {yardstick}) as {name}_score"
-
-    scores = [f"{name}_score" for name in NOISE_FLOORS]
+    few_rows_per_date = changes.groupBy("pricing_dt", "peer_group").agg(*map(_peer_quartiles, NOISE_FLOORS))
+    scores = {name: F.col(f"{name}_score") for name in NOISE_FLOORS}
+    worst_measure = F.coalesce(*(F.when(score == F.col("score"), name) for name, score in scores.items()))
     return (
         changes.join(F.broadcast(few_rows_per_date), ["pricing_dt", "peer_group"])
-        .selectExpr("*", *(f"abs({name} - coalesce({name}_quartiles[1], 0)) as {name}_excess" for name in NOISE_FLOORS))
-        .selectExpr(*SECURITY_DAY, *map(score, NOISE_FLOORS))
-        .withColumn("score", F.greatest(*scores))
+        .select(*SECURITY_DAY, *(_score(name, lookback) for name in NOISE_FLOORS))
+        .withColumn("score", F.greatest(*scores.values()))
         .where("score is not null")
-        .withColumn("measure", F.coalesce(*(F.when(F.col(f"{name}_score") == F.col("score"), name) for name in NOISE_FLOORS)))
-        .withColumn("is_anomaly", F.col("score") > threshold)
+        .withColumns({"measure": worst_measure, "is_anomaly": F.col("score") > threshold})
     )
 
 
+def _peer_quartiles(measure: str) -> Column:
+    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000)
+    return F.when(F.count(measure) >= _MIN_PEERS, quartiles).alias(f"{measure}_quartiles")
+
+
+def _score(measure: str, lookback: int) -> Column:
+    lower, median, upper = (F.col(f"{measure}_quartiles")[place] for place in range(3))
+    excess = F.abs(F.col(measure) - F.coalesce(median, F.lit(0.0)))
+    past = Window.partitionBy("cusip_id").orderBy("pricing_dt").rowsBetween(-lookback, -1)
+    own = F.when(F.count(excess).over(past) >= _MIN_HISTORY, F.avg(excess).over(past) / _MEAN_SIZE_PER_DEVIATION)
+    deviation = F.greatest((upper - lower) / _IQR_PER_DEVIATION, own)
+    floor = NOISE_FLOORS[measure]
+    return (excess / F.when(deviation < floor, floor).otherwise(deviation)).alias(f"{measure}_score")
+
+
 def _daily_changes(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per trading day and CUSIP: the change of log price, spread and duration since the trading day before."""
     levels = (

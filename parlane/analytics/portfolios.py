@@ -47,7 +47,7 @@ def valuation(prices: DataFrame) -> DataFrame:
 def risk(bonds: DataFrame, prices: DataFrame) -> DataFrame:
     """Value-weighted duration, convexity and spread of each portfolio's long lots, and the value that has analytics."""
     analytics = day_analytics(bonds, RISK_MEASURES).withColumn("covered", F.lit(True))
-    means = (f"try_divide(sum(value * {name}), sum(if({name} is null, null, value))) as {name}" for name in RISK_MEASURES)
+    means = (f"try_divide(sum(value * {name}), sum(nvl2({name}, value, null))) as {name}" for name in RISK_MEASURES)
     return (
         join_by_security(_long_positions(prices), analytics, SECURITY_DAY, widely_held(prices), "left")
         .groupBy(*PORTFOLIO_DAY)
@@ -187,5 +187,6 @@ def _portfolio_dates(prices: DataFrame) -> DataFrame:
         dated(prices)
         .select("portfolio_id", "pricing_dt")
         .distinct()
-        .withColumns({"date_before": F.lag("pricing_dt").over(in_order), "date_after": F.lead("pricing_dt").over(in_order)})
+        .withColumn("date_before", F.lag("pricing_dt").over(in_order))
+        .withColumn("date_after", F.lead("pricing_dt").over(in_order))
     )

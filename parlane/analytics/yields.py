@@ -44,9 +44,8 @@ def with_yield(terms: DataFrame) -> DataFrame:
     for _ in range(_NEWTON_STEPS):
         solving = solving.withColumns(values).withColumn("log_growth", improved)
     highest_value, lowest_value = (_value_at(f"{math.log1p(limit / 200)}d") for limit in PLAUSIBLE_YIELDS_PCT)
-    return solving.selectExpr(
-        *terms.columns, f"if(price between {lowest_value} and {highest_value}, 200 * expm1(log_growth), null) as yield_pct"
-    )
+    is_plausible = F.expr(f"price between {lowest_value} and {highest_value}")
+    return solving.select(*terms.columns, F.when(is_plausible, 200 * F.expm1("log_growth")).alias("yield_pct"))
 
 
 def _value_at(log_growth: str) -> str:

@@ -55,8 +55,8 @@ class Commands:
 
     def backfill(self) -> DataFrame:
         """Run the export for every Monday to Friday of a range."""
-        args = self.args
-        return export.backfill(args.start, args.end, self._feeds(), self._deliveries(), args.resume).select(*_RUN_SUMMARY)
+        runs = export.backfill(self.args.start, self.args.end, self._feeds(), self._deliveries(), self.args.resume)
+        return runs.select(*_RUN_SUMMARY)
 
     def serve(self) -> DataFrame:
         """Serve the export requests that haven't been served yet."""

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +20,7 @@ class FileSystem:
         root = self._new_path(folder)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.folder: str = self._fs.makeQualified(root).toString().rstrip("/")
+        self._claimed: set[str] = set()
 
     def url(self, path: str) -> str:
         return f"{self.folder}/{path}"
@@ -53,14 +55,26 @@ class FileSystem:
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path(source), self._path(target), options)
 
+    def claim(self, path: str) -> str:
+        """Take a path that is still free for output that may be removed again."""
+        if self.exists(path):
+            raise FileExistsError(self.url(path))
+        self._claimed.add(path)
+        return path
+
+    def release(self, path: str) -> None:
+        """Remove what was written to a path that this object has claimed. Nothing else can be removed."""
+        self._claimed.remove(path)
+        self._fs.delete(self._path(path), True)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """A new folder for unfinished output, which is removed afterwards."""
-        path = f"_staging/{uuid.uuid4().hex}"
+        path = self.claim(f"_staging/{uuid.uuid4().hex}")
         try:
             yield path
         finally:
-            self._fs.delete(self._path(path), True)
+            self.release(path)
 
     def _rename(self, source: str, target: str) -> None:
         destination = self._path(target)
@@ -68,5 +82,5 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not move {self.url(source)} to {self.url(target)}.")
 
-    def _path(self, path: str):
+    def _path(self, path: str) -> JavaObject:
         return self._new_path(self.url(path))

@@ -20,13 +20,16 @@ from parlane.sources.tables import Feeds, Tables
 from parlane.sources.vendor_files import open_files, route
 
 QUARANTINE = "rejected_files"
+SKIPPED = "skipped_files"
 CHECK_RESULTS = "check_results"
 
 _DROP = ["file_id", "file_path"]
 _VERSION = ["file_name", *_DROP, "arrived_ts", "pricing_dates"]
 
 
-def ingest(files: DataFrame, calendar: DataFrame | None, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def ingest(
+    files: DataFrame, calendar: DataFrame | None, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
     """Load the files of ``feeds`` and return the verdict of each.
 
     An accepted file replaces an earlier namesake in its feed's table. A rejected one replaces nothing:
@@ -72,7 +75,9 @@ def log_alerts(alerts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.append_new(CHECK_RESULTS, alerts, ALERT_KEY)
 
 
-def ingest_folder(input_dir: str, calendar: DataFrame, warehouse: Warehouse, prefix: str = "", manifest: DataFrame | None = None) -> DataFrame:
+def ingest_folder(
+    input_dir: str, calendar: DataFrame, warehouse: Warehouse, prefix: str = "", manifest: DataFrame | None = None
+) -> DataFrame:
     """Load a whole landing folder, or its subfolder ``prefix``, and account for every file in it.
 
     A file's ``outcome`` is 'ignored' without a feed, 'rejected' with a ``reason``, 'stored' with its
@@ -113,7 +118,8 @@ def ingest_leniently(files: DataFrame, feed: Feed, calendar: DataFrame | None, w
         opened, pricing_dt, failure = with_expected_date(opened, calendar), "banner_dt", pricing_date_failure()
     else:
         pricing_dt, failure = "file_dt", F.when(F.col("file_dt").isNull(), "no_file_date")
-    tested = checkpoint(opened.withColumn("pricing_dates", F.array(pricing_dt)).select(*_VERSION, failure.alias("reason")))
+    findings = {"pricing_dates": F.array(pricing_dt), "reason": failure}
+    tested = checkpoint(opened.withColumns(findings).select(*_VERSION, "reason"))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
         return lenient_rows(_only(files, chosen), feed)
@@ -122,7 +128,7 @@ def ingest_leniently(files: DataFrame, feed: Feed, calendar: DataFrame | None, w
     side_by_side(
         warehouse.spark,
         lambda: table.store(tested.where("reason is null").select(_VERSION), rows_of),
-        lambda: warehouse.append_new("skipped_files", tested.where("reason is not null").select(*_DROP, "reason"), _DROP),
+        lambda: warehouse.append_new(SKIPPED, tested.where("reason is not null").select(*_DROP, "reason"), _DROP),
     )
     return table.read()
 

@@ -62,17 +62,18 @@ def published_dates(warehouse: Warehouse, tables: dict[str, str]) -> DataFrame:
     return warehouse.spark.sql(" UNION ALL ".join(per_feed))
 
 
-def hand_out_as_text(base: DataFrame, warehouse: Warehouse, table: str = "delivery_text") -> DataFrame:
+def hand_out_as_text(base: DataFrame, warehouse: Warehouse, folder: str = "delivery_text") -> DataFrame:
     """Write a delivery base as headed CSV, a folder per pricing date, and return it read back as text."""
     rows = drop_internal_columns(base)
-    by_date = rows.withColumn("day", F.col("pricing_date")).hint("rebalance", "day")
-    writer = csv_writer(as_text(by_date)).partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.save(warehouse.files.url(table))
-    schema = ", ".join(f"{name} string" for name in by_date.columns)
-    return warehouse.publish(table, schema, ["day"], csv_options=PLAIN_READING).drop("day")
+    by_date = as_text(rows.hint("rebalance", "pricing_date")).withColumn("day", F.col("pricing_date"))
+    written = warehouse.write_snapshot(folder, csv_writer(by_date).partitionBy("day"))
+    reader = warehouse.spark.read.schema(schema_of(by_date)).options(**PLAIN_READING)
+    return reader.csv(warehouse.files.url(written)).drop("day")
 
 
-def compact_prices(prices: DataFrame, warehouse: Warehouse, name: str = "compacted_prices") -> tuple[DataFrame, DataFrame]:
+def compact_prices(
+    prices: DataFrame, warehouse: Warehouse, name: str = "compacted_prices"
+) -> tuple[DataFrame, DataFrame]:
     """Rewrite the price history in few, large files as ``<name>_live`` and ``<name>_archive``, and return both.
 
     A row is archived if a later load holds its date, portfolio and CUSIP. The tables must be new, and
@@ -88,8 +89,9 @@ def compact_prices(prices: DataFrame, warehouse: Warehouse, name: str = "compact
         if written != read:
             raise RuntimeError(f"Compaction wrote {written} rows for {read} in the price history.")
         warehouse.files.move(staged, name)
-    live, archive = (
-        warehouse.publish(f"{name}_{state}", schema_of(prices), ["pricing_dt"], f"{name}/state={state}").select(prices.columns)
-        for state in ("live", "archive")
-    )
-    return live, archive
+
+    def publish(state: str) -> DataFrame:
+        table = warehouse.publish(f"{name}_{state}", schema_of(prices), ["pricing_dt"], f"{name}/state={state}")
+        return table.select(prices.columns)
+
+    return publish("live"), publish("archive")

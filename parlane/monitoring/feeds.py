@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlane.functions.amounts import finite, finite_sql
+from parlane.functions.text import to_number
 from parlane.layouts import BOND, KEY_RATES, PRICE, SECURITY_DAY
 from parlane.operators.calendar import trading_days
 from parlane.operators.delivery import absent_feed, feed_flags, with_feed_presence
@@ -41,13 +42,31 @@ def coverage_gaps(bonds: DataFrame, prices: DataFrame) -> DataFrame:
     flags = dated(feed_flags(bonds, prices, SECURITY_DAY))
     covered_dates = feed_flags(bonds, prices, ["pricing_dt"]).where("has_bond and has_price")
     so_far = Window.partitionBy("cusip_id").orderBy("pricing_dt")
-    last_bond, last_price = (F.max(F.when(F.col(flag), F.col("pricing_dt"))).over(so_far) for flag in ("has_bond", "has_price"))
+    day, has_bond = F.col("pricing_dt"), F.col("has_bond")
+    last_bond, last_price = (F.max(F.when(flag, day)).over(so_far) for flag in (has_bond, F.col("has_price")))
     return (
         identified(flags)
-        .withColumn("last_seen_dt", F.when(F.col("has_bond"), last_price).otherwise(last_bond))
+        .withColumn("missing_feed", F.when(has_bond, PRICE.name).otherwise(BOND.name))
+        .withColumn("last_seen_dt", F.when(has_bond, last_price).otherwise(last_bond))
         .where("has_bond != has_price")
         .join(F.broadcast(covered_dates), "pricing_dt", "left_semi")
-        .select(*SECURITY_DAY, F.when(F.col("has_bond"), PRICE.name).otherwise(BOND.name).alias("missing_feed"), "last_seen_dt")
+        .select(*SECURITY_DAY, "missing_feed", "last_seen_dt")
+    )
+
+
+def accrual_breaks(bonds: DataFrame) -> DataFrame:
+    """The current bond rows whose accrued interest is 'not_a_number' or 'above_annual_coupon'.
+
+    The accrual is stored and delivered as text, so no file check ever looks at it.
+    """
+    accrued = to_number(F.col("accrual_amt"), groups_digits=True)
+    annual_coupon = F.abs(F.col("par_value") * finite("coupon_pct") / 100)
+    finding = F.when(accrued.isNull(), "not_a_number").when(F.abs(accrued) > annual_coupon, "above_annual_coupon")
+    return (
+        latest_load_rows(identified(bonds))
+        .where("accrual_amt != ''")
+        .select(*SECURITY_DAY, "accrual_amt", annual_coupon.alias("annual_coupon"), finding.alias("finding"))
+        .where("finding is not null")
     )
 
 

@@ -9,7 +9,7 @@ from parlane.functions.expressions import text_array
 from parlane.functions.text import is_broken, is_missing, split_cells, to_number
 from parlane.layouts import BOND, FEEDS, PRICE, Feed
 from parlane.operators.file_checks import ACCEPTED, judge_price_files, line_date
-from parlane.operators.skew import with_row_number
+from parlane.operators.skew import by_shuffle, with_row_number
 from parlane.session import checkpoint
 from parlane.sources.vendor_files import explode_lines, has_known_columns, open_files, route
 
@@ -60,9 +60,10 @@ def cell_profile(files: DataFrame) -> DataFrame:
     """Per feed, file date and column: how many raw cells are missing or no number, and the numbers' range."""
 
     def of_feed(feed: Feed) -> DataFrame:
-        bodies = open_files(files, feed).where("file_dt is not null")
-        lines = explode_lines(bodies.select("file_dt", F.when(has_known_columns(), F.col("body")).alias("body")), "body")
-        padded = F.slice(F.concat(split_cells(F.col("line_text")), F.array_repeat(F.lit(""), len(feed.fields))), 1, len(feed.fields))
+        readable = F.when(has_known_columns(), F.col("body"))
+        lines = explode_lines(open_files(files, feed).where("file_dt is not null"), readable)
+        width = len(feed.fields)
+        padded = F.slice(F.concat(split_cells(F.col("line_text")), F.array_repeat(F.lit(""), width)), 1, width)
         is_numeric = F.col("place").isin([place for place, field in enumerate(feed.fields) if field.is_numeric])
         return (
             lines.where(~is_broken(F.col("line_text")))
@@ -124,7 +125,8 @@ def redelivery_changes(files: DataFrame) -> DataFrame:
 
     def bodies(key: str, prefix: str) -> DataFrame:
         paired = files.join(pairs.select(F.col(key).alias("file_id")), "file_id", "left_semi")
-        return open_files(paired, *FEEDS).selectExpr(f"file_id as {key}", f"content as {prefix}_content", f"body as {prefix}_body")
+        opened = open_files(paired, *FEEDS).select("file_id", "content", "body")
+        return by_shuffle(opened.toDF(key, f"{prefix}_content", f"{prefix}_body"))
 
     identical = F.col("old_content") == F.col("new_content")
     compared = (
@@ -151,6 +153,24 @@ def redelivery_changes(files: DataFrame) -> DataFrame:
     )
 
 
+def open_rejections(verdicts: DataFrame) -> DataFrame:
+    """The file names whose last drop was rejected, so that the vendor still owes a good one.
+
+    ``stored_file_id`` is the earlier accepted drop that stands in meanwhile, if there is one.
+    """
+    drop, is_accepted = F.struct("arrived_ts", "file_id", "verdict"), F.col("verdict") == ACCEPTED
+    return (
+        verdicts.groupBy("feed", "file_name")
+        .agg(
+            F.max(drop).alias("last"),
+            F.count_if(~is_accepted).alias("rejected_drops"),
+            F.max(F.when(is_accepted, drop))["file_id"].alias("stored_file_id"),
+        )
+        .select("feed", "file_name", "last.*", "rejected_drops", "stored_file_id")
+        .where(~is_accepted)
+    )
+
+
 def timeliness(verdicts: DataFrame) -> DataFrame:
     """Per feed and file date: when its file names first had an accepted drop, and how many never did."""
     day = ["feed", "file_dt"]

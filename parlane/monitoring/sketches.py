@@ -1,4 +1,4 @@
-"""Control figures over the whole history from mergeable sketches: one scan, and only sketches are shuffled."""
+"""Control figures over the whole history from mergeable sketches, which combine on the map side."""
 
 from __future__ import annotations
 
@@ -20,9 +20,8 @@ def distinct_counts(bonds: DataFrame, prices: DataFrame, log_registers: int = 14
 
     The default HyperLogLog size has a standard error of 0.8%. Totals merge the monthly sketches.
     """
-    rows = dated(
-        bonds.select(F.lit(BOND.name).alias("feed"), *SECURITY_DAY).union(prices.select(F.lit(PRICE.name), *SECURITY_DAY))
-    )
+    bond_keys = bonds.select(F.lit(BOND.name).alias("feed"), *SECURITY_DAY)
+    rows = dated(bond_keys.union(prices.select(F.lit(PRICE.name), *SECURITY_DAY)))
     # Sketches skip nulls and empty text, which count as values here; their hashes are ordinary numbers.
     cusip = F.xxhash64("cusip_id", F.col("cusip_id").isNull())
     return (
@@ -59,7 +58,8 @@ def spread_quantiles(bonds: DataFrame, accuracy: int = 1000) -> DataFrame:
         .agg(F.array(*summaries).alias("summaries"))
         .select("pricing_dt", F.inline("summaries"))
         .where("value_count > 0")
-        .selectExpr("pricing_dt", "measure", "value_count", *(f"quantiles[{at}] as {name}" for at, name in enumerate(QUANTILES)))
+        .withColumns({name: F.get("quantiles", place) for place, name in enumerate(QUANTILES)})
+        .drop("quantiles")
     )
 
 

@@ -53,7 +53,7 @@ def extract_text_rows(opened_extracts: DataFrame, feed: Feed, run_ts: datetime)
 def conformed_rows(opened_extracts: DataFrame, feed: Feed) -> DataFrame:
     """The lines of headed extracts, cleaned like vendor files. A column that the header lacks is null."""
     rows = _read_cells(cells_by_heading(opened_extracts, feed), feed, _cleaning_readers)
-    if_headed = (f"if(places[{position}] > 0, {name}, null) as {name}" for position, name in enumerate(feed.field_names))
+    if_headed = (f"if(places[{at}] > 0, {name}, null) as {name}" for at, name in enumerate(feed.field_names))
     return rows.selectExpr("extract_id", "line_no", *if_headed)
 
 
@@ -68,7 +68,8 @@ def _cleaning_readers(feed: Feed) -> dict[str, CellReader]:
 
 
 def _checked_readers(feed: Feed) -> dict[str, CellReader]:
-    return _cleaning_readers(feed) | {field.name: text.checked_number for field in feed.fields if field.type == "double"}
+    doubles = (field.name for field in feed.fields if field.type == "double")
+    return _cleaning_readers(feed) | dict.fromkeys(doubles, text.checked_number)
 
 
 def _lenient_readers(feed: Feed) -> dict[str, CellReader]:

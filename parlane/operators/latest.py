@@ -57,7 +57,9 @@ def newest_load_of_date(rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(one_row_per_date), ["pricing_dt", "load_ts"], "left_semi").select(rows.columns)
 
 
-def latest_load_totals(rows: DataFrame, keys: Sequence[str], *totals: Column, by: Sequence[Column | str] = ()) -> DataFrame:
+def latest_load_totals(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, by: Sequence[Column | str] = ()
+) -> DataFrame:
     """Aggregate each key's latest load: one row per key and value of ``by``, with its ``load_ts``."""
     return (
         rows.groupBy(*keys, "load_ts", *by)

@@ -18,7 +18,7 @@ from parlane.functions.dates import compact_date, wall_time
 from parlane.layouts import ANALYTICS, SECURITY_DAY
 from parlane.operators.delivery import absent_feed, current_prices
 from parlane.operators.skew import by_shuffle
-from parlane.session import checkpoint, control_table
+from parlane.session import broadcast_if_small, checkpoint, control_table
 
 EXPORTED = "exported"
 
@@ -98,7 +98,7 @@ def security_snapshots(runs: DataFrame, bonds: DataFrame, prices: DataFrame) ->
     of_security = f"over (partition by {', '.join(_SNAPSHOT_SECURITY)})"
     return (
         both_feeds.where(is_date_of(runs, "expected_dt", "holiday_dt"))
-        .join(runs.selectExpr(_BOTH_DATES, "as_of_ts").distinct(), "pricing_dt")
+        .join(broadcast_if_small(runs).selectExpr(_BOTH_DATES, "as_of_ts").distinct(), "pricing_dt")
         .where("load_ts <= as_of_ts")
         .groupBy(*_SNAPSHOT_SECURITY, "is_bond", "load_ts", "prices")
         .agg(F.count("*").alias("repeats"))
@@ -167,6 +167,7 @@ def run_prices(passed_runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     The holiday price is the highest current one on the holiday that differs from the base price, else
     the base price. It passes no gate, so it may be zero.
     """
+    passed_runs = broadcast_if_small(passed_runs)
     on_holidays = (
         snapshots.withColumnRenamed("pricing_dt", "holiday_dt")
         .join(passed_runs, ["holiday_dt", "as_of_ts"], "left_semi")
@@ -205,7 +206,7 @@ def holiday_price_changes(runs: DataFrame, prices: DataFrame) -> DataFrame:
     of_cusip = Window.partitionBy("run_dt", "cusip9")
     return (
         current_prices(prices.where(is_date_of(runs, "expected_dt", "holiday_dt")))
-        .join(runs.selectExpr("*", _BOTH_DATES), "pricing_dt")
+        .join(broadcast_if_small(runs).selectExpr("*", _BOTH_DATES), "pricing_dt")
         .groupBy(*run, F.col("cusip_id").alias("cusip9"), "prices")
         .agg(F.bool_and(F.col("pricing_dt") == F.col("holiday_dt")).alias("only_on_holiday"))
         .where("only_on_holiday")

@@ -54,7 +54,9 @@ def widely_held(prices: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFr
     )
 
 
-def join_by_security(holdings: DataFrame, facts: DataFrame, on: Sequence[str], hot: DataFrame, how: str = "inner") -> DataFrame:
+def join_by_security(
+    holdings: DataFrame, facts: DataFrame, on: Sequence[str], hot: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Join portfolio holdings to facts about their securities (``how`` is inner or left).
 
     The holders of each ``hot`` CUSIP are spread over its salts, and its facts are repeated for each salt.

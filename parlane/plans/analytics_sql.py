@@ -60,7 +60,8 @@ compared AS (
 )
 SELECT portfolio_id, closing_dt AS pricing_dt, cusip_id, opening_dt AS previous_dt,
        CASE WHEN NOT held_before THEN 'opened' WHEN NOT held_now THEN 'closed'
-            WHEN new_qty - old_qty > 0.005 THEN 'increased' WHEN old_qty - new_qty > 0.005 THEN 'decreased' END AS change,
+            WHEN new_qty - old_qty > 0.005 THEN 'increased'
+            WHEN old_qty - new_qty > 0.005 THEN 'decreased' END AS change,
        old_qty, new_qty
 FROM compared WHERE change IS NOT NULL
 """
@@ -68,7 +69,8 @@ FROM compared WHERE change IS NOT NULL
 PORTFOLIO_MONTHLY_RETURNS = f"""
 WITH quotes AS ({DAY_PRICES}),
 factors AS (
-    SELECT lots.portfolio_id, currency_typ, closing_dt, sum(quantity * closing.price) / sum(quantity * opening.price) AS factor
+    SELECT lots.portfolio_id, currency_typ, closing_dt,
+           sum(quantity * closing.price) / sum(quantity * opening.price) AS factor
     FROM ({PORTFOLIO_PERIODS}) periods
     JOIN ({LOTS}) lots ON lots.portfolio_id = periods.portfolio_id AND lots.pricing_dt = opening_dt
     JOIN quotes opening ON opening.cusip_id = lots.cusip_id AND opening.pricing_dt = opening_dt

@@ -15,7 +15,7 @@ from parlane.monitoring import deliveries as reports
 from parlane.operators import delivery, runs
 from parlane.operators.alerts import file_alerts, run_alerts
 from parlane.operators.calendar import calendar_span, scheduled_runs
-from parlane.session import control_table
+from parlane.session import broadcast_if_small, control_table
 from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries, deliveries_of
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.messages import decode_requests, requested_runs
@@ -60,7 +60,7 @@ def export_archive_versions(spark: SparkSession, data_dir: str, output_dir: str
     """Serve every request and return the archive: each version of each delivery as it was sent."""
     tables, deliveries = Tables(spark, data_dir), Deliveries(Warehouse(spark, output_dir))
     served = export.serve_requests(tables.requests, tables.feeds, deliveries)
-    versions = deliveries.archive().join(served, list(DELIVERY_KEY))
+    versions = deliveries.archive().join(broadcast_if_small(served), list(DELIVERY_KEY))
     return versions.selectExpr("request_id", "requested_ts", "run_dt", *DELIVERY_COLUMNS)
 
 

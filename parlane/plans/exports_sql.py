@@ -27,7 +27,9 @@ def unrequested(run_dates: str) -> str:
 def exports_of(runs: str, bonds: str = "bond_analytics", prices: str = "security_prices") -> str:
     """Named subqueries that end in the ``verdicts`` and the ``delivered`` rows of the runs."""
     return f"""
-    runs AS MATERIALIZED (SELECT row_number() OVER () AS run_no, * FROM ({runs}) LEFT JOIN ({RUN_WINDOWS}) USING (run_dt)),
+    runs AS MATERIALIZED (
+        SELECT row_number() OVER () AS run_no, * FROM ({runs}) LEFT JOIN ({RUN_WINDOWS}) USING (run_dt)
+    ),
     seen_bonds AS (
         SELECT run_no, b.* FROM runs JOIN {bonds} b ON pricing_dt = expected_dt AND load_ts <= requested_ts
         QUALIFY load_ts = max(load_ts) OVER (PARTITION BY run_no, cusip_id)
@@ -82,7 +84,9 @@ def exports_of(runs: str, bonds: str = "bond_analytics", prices: str = "security
 BUSINESS_DAYS = f"SELECT calendar_dt AS run_dt FROM ({FIXED_INCOME_DAYS}) WHERE isodow(calendar_dt) <= 5"
 SCHEDULED_EXPORTS = exports_of(unrequested(BUSINESS_DAYS))
 MERGED_FEEDS = f"merged_bonds AS ({MERGE_BOND_REDELIVERIES}), merged_prices AS ({MERGE_PRICE_REDELIVERIES})"
-SCALED_PRICES = f"SELECT DISTINCT pricing_dt, cusip_id, {scaled('price_close_amt')} AS prices FROM ({CURRENT_PRICE_ROWS})"
+SCALED_PRICES = f"""
+SELECT DISTINCT pricing_dt, cusip_id, {scaled("price_close_amt")} AS prices FROM ({CURRENT_PRICE_ROWS})
+"""
 
 _DELIVERED_ROWS = "SELECT * EXCLUDE (run_no, request_id, requested_ts) FROM delivered"
 _FIRST_RUN_OF_2024 = "SELECT DATE '2024-01-02' AS run_dt"
@@ -155,9 +159,11 @@ WHERE rule IS NOT NULL
 HOLIDAY_PRICE_CHANGES = f"""
 WITH runs AS (FROM ({RUN_WINDOWS}) WHERE isodow(run_dt) <= 5), quotes AS ({SCALED_PRICES})
 SELECT *, count(*) OVER of_cusip AS changed_prices, coalesce(prices = max(prices) OVER of_cusip, false) AS chosen
-FROM (SELECT run_dt, expected_dt, holiday_dt, cusip_id AS cusip9, prices FROM runs JOIN quotes ON pricing_dt = holiday_dt
+FROM (SELECT run_dt, expected_dt, holiday_dt, cusip_id AS cusip9, prices
+      FROM runs JOIN quotes ON pricing_dt = holiday_dt
       EXCEPT
-      SELECT run_dt, expected_dt, holiday_dt, cusip_id, prices FROM runs JOIN quotes ON pricing_dt = expected_dt)
+      SELECT run_dt, expected_dt, holiday_dt, cusip_id, prices
+      FROM runs JOIN quotes ON pricing_dt = expected_dt)
 WINDOW of_cusip AS (PARTITION BY run_dt, cusip9)
 """
 
@@ -179,7 +185,8 @@ steps AS (
     SELECT day AS pricing_dt, lag(day) OVER (ORDER BY day) AS previous_dt FROM (SELECT DISTINCT day FROM listed)
     QUALIFY previous_dt IS NOT NULL
 )
-SELECT pricing_dt, previous_dt, cusip_id AS cusip9, if(day = pricing_dt, 'added', 'dropped') AS change, prices, par_value
+SELECT pricing_dt, previous_dt, cusip_id AS cusip9,
+       if(day = pricing_dt, 'added', 'dropped') AS change, prices, par_value
 FROM (SELECT *, unnest([pricing_dt, previous_dt]) AS day FROM steps) JOIN listed USING (day)
 QUALIFY count(*) OVER (PARTITION BY pricing_dt, cusip_id) = 1
 """

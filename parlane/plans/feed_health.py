@@ -36,6 +36,11 @@ def key_rate_sum_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.key_rate_breaks(Tables(spark, data_dir).bonds)
 
 
+def accrual_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bonds whose accrued interest is no number, or more than a whole year's coupon."""
+    return feeds.accrual_breaks(Tables(spark, data_dir).bonds)
+
+
 def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reloads and manual loads changed prices that were already stored."""
     return prices.restatements(Tables(spark, data_dir).prices)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from parlane.layouts import KEY_RATES
+from parlane.plans.landing_sql import number
 from parlane.plans.loads_sql import BOTH_FEEDS
 from parlane.plans.views_sql import CURRENT_BOND_ANALYTICS, CURRENT_PRICE_ROWS, TRADING_DAYS
 
@@ -34,7 +35,8 @@ FROM (
 MISSING_PORTFOLIO_DAYS = f"""
 WITH days AS ({TRADING_DAYS}),
 present AS (
-    SELECT portfolio_id, pricing_dt AS since, lead(pricing_dt) OVER (PARTITION BY portfolio_id ORDER BY pricing_dt) AS back
+    SELECT portfolio_id, pricing_dt AS since,
+           lead(pricing_dt) OVER (PARTITION BY portfolio_id ORDER BY pricing_dt) AS back
     FROM (SELECT DISTINCT portfolio_id, pricing_dt FROM security_prices JOIN days USING (pricing_dt))
 )
 SELECT portfolio_id, min(pricing_dt) AS first_dt, max(pricing_dt) AS last_dt, count(*) AS missing_days
@@ -74,6 +76,13 @@ FROM (
 WHERE missing_values > 0 OR abs(gap) > 0.1
 """
 
+ACCRUAL_BREAKS = f"""
+SELECT pricing_dt, cusip_id, accrual_amt, abs(par_value * {finite("coupon_pct")} / 100) AS annual_coupon,
+       if(accrued IS NULL, 'not_a_number', 'above_annual_coupon') AS finding
+FROM (SELECT *, replace(accrual_amt, ',', '') AS digits, {number("digits")} AS accrued FROM ({CURRENT_BOND_ANALYTICS}))
+WHERE cusip_id IS NOT NULL AND accrual_amt <> '' AND (accrued IS NULL OR abs(accrued) > annual_coupon)
+"""
+
 PRICE_RESTATEMENTS = f"""
 SELECT pricing_dt, cusip_id, load_ts, lag(load_ts) OVER loads AS previous_load_ts,
        lag(new_price) OVER loads AS old_price, new_price, is_manual
@@ -96,7 +105,8 @@ WITH daily AS (
 marked AS (
     SELECT *, lead(pricing_dt) OVER history AS next_dt,
            row_number() OVER history
-           - row_number() OVER (PARTITION BY cusip_id, security_nm, security_typ, currency_typ ORDER BY pricing_dt) AS island
+           - row_number() OVER (PARTITION BY cusip_id, security_nm, security_typ, currency_typ ORDER BY pricing_dt)
+           AS island
     FROM daily WINDOW history AS (PARTITION BY cusip_id ORDER BY pricing_dt)
 )
 SELECT cusip_id, min(pricing_dt) AS valid_from, last(next_dt ORDER BY pricing_dt) AS valid_to,

@@ -71,6 +71,12 @@ def feed_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.timeliness(file_verdicts(tables.landing_files, tables.calendar))
 
 
+def open_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected files that no accepted namesake has followed, and that vendors still have to repair."""
+    tables = Tables(spark, data_dir)
+    return landing.open_rejections(file_verdicts(tables.landing_files, tables.calendar))
+
+
 def arrival_event_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, path and size that each distinct arrival notice names, if it is usable."""
     return decode_notices(Tables(spark, data_dir).notices.distinct()).drop("payload")

@@ -36,7 +36,8 @@ def number(cell: str) -> str:
 
 
 def row_date(cell: str) -> str:
-    return f"coalesce({', '.join(strict_date(f'trim({cell}, chr(32))', form) for form in ('%Y%m%d', '%m/%d/%Y', '%Y-%m-%d'))})"
+    readings = (strict_date(f"trim({cell}, ' ')", form) for form in ("%Y%m%d", "%m/%d/%Y", "%Y-%m-%d"))
+    return f"coalesce({', '.join(readings)})"
 
 
 BOND_HEADINGS = text_list(BOND.headings)
@@ -104,7 +105,8 @@ faults AS (
                 WHEN len(cells) > if(feed = 'bond', 26, 9) THEN 'too_many_cells'
                 WHEN bad_column IS NOT NULL THEN 'not_a_number'
                 WHEN lacking_column IS NOT NULL THEN 'missing_required' END AS fault,
-           CASE fault WHEN 'not_a_number' THEN bad_column WHEN 'missing_required' THEN lacking_column END AS column_name,
+           CASE fault WHEN 'not_a_number' THEN bad_column
+                      WHEN 'missing_required' THEN lacking_column END AS column_name,
            line_text
     FROM data_lines LEFT JOIN (
         SELECT file_id, line_no,
@@ -115,7 +117,8 @@ faults AS (
     WHERE known_columns AND fault IS NOT NULL
 ),
 banners AS (
-    SELECT file_id, replace(split_part(line_text, ',', 2), ' ', '') AS field, {strict_date("field", "%m/%d/%Y")} AS banner_dt
+    SELECT file_id, replace(split_part(line_text, ',', 2), ' ', '') AS field,
+           {strict_date("field", "%m/%d/%Y")} AS banner_dt
     FROM lines WHERE line_no = 3
 ),
 bond_verdicts AS (
@@ -169,7 +172,8 @@ names AS (
     FROM headers JOIN files USING (file_id) WHERE feed = 'bond' AND header IS NOT NULL
 ),
 places AS (
-    SELECT *, list_position({BOND_HEADINGS}, column_name) AS expected_pos, list_position(header, column_name) AS found_pos
+    SELECT *, list_position({BOND_HEADINGS}, column_name) AS expected_pos,
+           list_position(header, column_name) AS found_pos
     FROM names
 )
 SELECT file_id, column_name,
@@ -229,6 +233,15 @@ SELECT feed, file_dt, sum(drops)::BIGINT AS drop_count, count(*) AS name_count,
 FROM names GROUP BY ALL
 """
 
+OPEN_REJECTIONS = f"""
+WITH {PARSED}
+SELECT feed, file_name, arrived_ts, file_id, verdict,
+       count(*) FILTER (verdict <> 'accepted') OVER drops AS rejected_drops,
+       last_value(if(verdict = 'accepted', file_id, NULL) IGNORE NULLS) OVER drops AS stored_file_id
+FROM judged WINDOW drops AS (PARTITION BY feed, file_name ORDER BY arrived_ts, file_id)
+QUALIFY verdict <> 'accepted' AND lead(file_id) OVER drops IS NULL
+"""
+
 ARRIVAL_EVENT_DECODING = """
 WITH records AS (
     SELECT event_id, event_ts, if(json_valid(payload), payload, NULL)::JSON -> '$.Records[0].s3' AS record
@@ -238,8 +251,10 @@ fields AS (
     SELECT *,
            if(json_type(record, '$.bucket.name') = 'VARCHAR', record ->> '$.bucket.name', NULL) AS name,
            if(json_type(record, '$.object.key') = 'VARCHAR', record ->> '$.object.key', NULL) AS encoded,
-           if(regexp_full_match(encoded, '([^%]|%[0-9a-fA-F]{2})*'), try(url_decode(replace(encoded, '+', ' '))), NULL) AS path,
-           if(json_type(record, '$.object.size') LIKE '%BIGINT', try_cast(record ->> '$.object.size' AS BIGINT), NULL) AS size,
+           if(regexp_full_match(encoded, '([^%]|%[0-9a-fA-F]{2})*'),
+              try(url_decode(replace(encoded, '+', ' '))), NULL) AS path,
+           if(json_type(record, '$.object.size') LIKE '%BIGINT',
+              try_cast(record ->> '$.object.size' AS BIGINT), NULL) AS size,
            coalesce(name <> '' AND path <> '', false) AS usable
     FROM records
 )

@@ -84,9 +84,8 @@ def publish_feed_tables(
 
     def publish(feed: Feed) -> None:
         rows = tables.read(feed.table)
-        for release, loads in (("history", is_history), ("recent", ~is_history)):
-            released = rows.where(loads).withColumn("release", F.lit(release))
-            warehouse.overwrite_partitions(names[feed.name], released, ["release", "pricing_dt"])
+        warehouse.append_once(names[feed.name], rows.where(is_history), "history", ["pricing_dt"])
+        warehouse.append_once(names[feed.name], rows.where(~is_history), "recent", ["pricing_dt"])
 
     side_by_side(spark, *(partial(publish, feed) for feed in FEEDS))
     return published_dates(warehouse, names)

@@ -53,7 +53,8 @@ def _stored_rows(feed: Feed, passes: str, source_code: str, read: Callable[[Feed
 def _merged(feed: Feed, new_rows: str) -> str:
     return f"""
         WITH new_rows AS ({new_rows})
-        FROM new_rows UNION ALL FROM {feed.table} WHERE inv_source_file_nm NOT IN (SELECT inv_source_file_nm FROM new_rows)
+        FROM new_rows UNION ALL
+        FROM {feed.table} WHERE inv_source_file_nm NOT IN (SELECT inv_source_file_nm FROM new_rows)
     """
 
 
@@ -68,7 +69,8 @@ def _extract_text(field: Field) -> str:
 
 
 def _conformed(field: Field) -> str:
-    return f"if(list_contains(header, '{field.heading}'), {_cleaned(BOND, field, _under_heading(field))}, NULL) AS {field.name}"
+    value = _cleaned(BOND, field, _under_heading(field))
+    return f"if(list_contains(header, '{field.heading}'), {value}, NULL) AS {field.name}"
 
 
 INGEST_BOND_FILES = _stored_rows(BOND, "verdict = 'accepted'", "inv_source_cd", _cleaned)
@@ -110,7 +112,9 @@ CONFORM_DRIFTED_EXTRACTS = f"""
 SELECT extract_id, line_no, {", ".join(map(_conformed, BOND.fields))} FROM ({EXTRACT_LINES}) WHERE feed = 'bond'
 """
 
-BOTH_FEEDS = "SELECT 'bond' AS feed, * FROM bond_analytics UNION ALL BY NAME SELECT 'price' AS feed, * FROM security_prices"
+BOTH_FEEDS = """
+SELECT 'bond' AS feed, * FROM bond_analytics UNION ALL BY NAME SELECT 'price' AS feed, * FROM security_prices
+"""
 
 PUBLISH_FEED_TABLES = f"""
 SELECT feed, pricing_dt, count(*) AS row_count, count(*) FILTER (inv_source_cd LIKE '%-X') AS manual_rows,
@@ -123,7 +127,8 @@ COMPACT_PRICE_HISTORY = """
 SELECT pricing_dt, count(*) FILTER (live) AS live_rows, count(*) FILTER (NOT live) AS archived_rows,
        count(DISTINCT load_ts) FILTER (live) AS live_loads
 FROM (
-    SELECT *, pricing_dt IS NULL OR load_ts = max(load_ts) OVER (PARTITION BY pricing_dt, portfolio_id, cusip_id) AS live
+    SELECT *,
+           pricing_dt IS NULL OR load_ts = max(load_ts) OVER (PARTITION BY pricing_dt, portfolio_id, cusip_id) AS live
     FROM security_prices
 )
 GROUP BY ALL

@@ -41,6 +41,11 @@ def requested_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_runs(decode_requests(Tables(spark, data_dir).requests))
 
 
+def newest_bond_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the last bond load of each pricing date."""
+    return latest.newest_load_of_date(Tables(spark, data_dir).bonds)
+
+
 def newest_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the last price load of each pricing date."""
     return latest.newest_load_of_date(Tables(spark, data_dir).prices)

@@ -74,8 +74,11 @@ FROM (SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DA
 WHERE one_day IS NULL AND isodow(run_dt) <= 5
 """
 
+NEWEST_BOND_LOAD = "SELECT * FROM bond_analytics QUALIFY load_ts = max(load_ts) OVER (PARTITION BY pricing_dt)"
+
 NEWEST_PRICE_LOAD = """
-SELECT * FROM security_prices WHERE pricing_dt IS NOT NULL QUALIFY load_ts = max(load_ts) OVER (PARTITION BY pricing_dt)
+SELECT * FROM security_prices WHERE pricing_dt IS NOT NULL
+QUALIFY load_ts = max(load_ts) OVER (PARTITION BY pricing_dt)
 """
 
 CURRENT_PRICE_ROWS = """

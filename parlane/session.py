@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CONTROL_TABLE_MAX_ROWS = 100_000
 _MAX_CONCURRENT_ACTIONS = 8
@@ -63,8 +64,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def control_table(df: DataFrame, max_rows: int = CONTROL_TABLE_MAX_ROWS) -> DataFrame:
     """Compute a table that steers a job, such as its runs or their verdicts, once.
 
-    Up to ``max_rows`` it becomes a local table, whose known size lets Spark broadcast it.
-    A larger one is checkpointed and joined by shuffle.
+    Up to ``max_rows`` it becomes a local table, which later plans use without a job. A larger one is
+    checkpointed.
     """
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
@@ -72,6 +73,11 @@ def control_table(df: DataFrame, max_rows: int = CONTROL_TABLE_MAX_ROWS) -> Data
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = CONTROL_TABLE_MAX_ROWS) -> DataFrame:
+    """Mark a narrow, already computed table for broadcast if it has at most ``max_rows``; else it is shuffled."""
+    return F.broadcast(df) if len(df.select(F.lit(0)).take(max_rows + 1)) <= max_rows else df
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")

@@ -15,10 +15,15 @@ EXACT_READING = PLAIN_READING | {"nullValue": "\uffff"}
 
 
 def as_text(rows: DataFrame) -> DataFrame:
-    """Every column as text; nulls stay null, and decimals keep all their places and have no exponent."""
-    # Unlike cast, try_cast spells decimals that way whether or not ANSI mode is on.
+    """Every column as text, under its own name."""
     places = [f"c{place}" for place in range(len(rows.columns))]
-    return rows.toDF(*places).selectExpr(*(f"try_cast({place} as string)" for place in places)).toDF(*rows.columns)
+    return rows.toDF(*places).selectExpr(*map(text_sql, places)).toDF(*rows.columns)
+
+
+def text_sql(name: str) -> str:
+    """SQL for a column as text; null stays null, and a decimal keeps all its places and has no exponent."""
+    # Unlike cast, try_cast spells decimals that way whether or not ANSI mode is on.
+    return f"try_cast({name} as string)"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -27,8 +27,8 @@ from parlane.functions.dates import compact_date, wall_time
 from parlane.functions.expressions import text_array
 from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_FILE_SCHEMA, DELIVERY_HEADINGS
 from parlane.operators.delivery import control_totals
-from parlane.session import no_rows, side_by_side
-from parlane.sinks.csv_files import EXACT_READING, as_text, csv_writer
+from parlane.session import broadcast_if_small, no_rows, side_by_side
+from parlane.sinks.csv_files import EXACT_READING, as_text, csv_writer, text_sql
 from parlane.sinks.warehouse import Warehouse
 
 ROWS_PER_FILE = 5_000_000
@@ -161,14 +161,11 @@ class Deliveries:
     ) -> dict[tuple[int, int], str]:
         """Write each numbered part in a task of its own, as copy 0 to archive and copy 1 to send; give the paths."""
         layout = pa.Table.from_pylist(
-            [
-                {"run_dt": each.run_dt, "version": each.version, "parts": numbers, "copies": [0, 1] if each in latest else [0]}
-                for each, numbers in parts.items()
-            ]
+            [each._asdict() | {"parts": parts[each], "copies": [0, 1] if each in latest else [0]} for each in parts]
         )
-        as_written = (f"try_cast({name} as string) as `{DELIVERY_HEADINGS.get(name, name)}`" for name in DELIVERY_COLUMNS)
+        as_written = (f"{text_sql(name)} as `{DELIVERY_HEADINGS.get(name, name)}`" for name in DELIVERY_COLUMNS)
         copies = (
-            rows.join(self.warehouse.spark.createDataFrame(layout), list(DELIVERY_KEY))
+            rows.join(broadcast_if_small(self.warehouse.spark.createDataFrame(layout)), list(DELIVERY_KEY))
             .selectExpr("int(parts[pmod(hash(cusip9), size(parts))]) as part", "copies", *DELIVERY_COLUMNS)
             .repartitionById(sum(map(len, parts.values())), "part")
             .selectExpr("part", "copies", *as_written)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from parlane.layouts import FILE_NAME, Feed
 from parlane.operators.skew import with_key_in
 from parlane.session import no_rows
-from parlane.sinks.warehouse import Warehouse, parquet_writer
+from parlane.sinks.warehouse import FINISHED, MARK_FINISHED, Warehouse, parquet_writer
 
 _FILES_SCHEMA = (
     "file_name string, file_id bigint, file_path string, arrived_ts timestamp_ntz, "
@@ -121,11 +121,11 @@ class FeedTable:
         self.publish()
 
     def _write_rows(self, rows: DataFrame, load: str) -> None:
-        writer = parquet_writer(rows, ["pricing_dt"]).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = parquet_writer(rows, ["pricing_dt"]).options(**MARK_FINISHED)
         writer.save(self.warehouse.files.url(f"{self._rows}/{load}"))
 
     def _finished_loads(self) -> list[int]:
-        return self._load_numbers(f"{self._rows}/load_no=*/_SUCCESS")
+        return self._load_numbers(f"{self._rows}/load_no=*/{FINISHED}")
 
     def _next_load(self) -> str:
         return f"load_no={max(self._load_numbers(f'{self._files}/load_no=*'), default=0) + 1}"

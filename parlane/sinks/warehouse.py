@@ -1,21 +1,32 @@
-"""An output folder whose datasets are tables of one catalog database."""
+"""An output folder whose datasets are tables of one catalog database.
+
+Nothing that an earlier job wrote is ever deleted. To overwrite a table, its new content goes to a new
+``snapshot-N`` folder and the name is then pointed there. Readers never meet a half-written table, and a
+job that stops leaves the old one intact.
+"""
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from parlane.session import new_work_folder, no_rows
 from parlane.filesystem import FileSystem
+from parlane.session import new_work_folder, no_rows
+
+# Spark puts this file in a folder when it has written all of it, if this option is on.
+FINISHED = "_SUCCESS"
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
-    """Writes each table to ``<folder>/<table>`` and makes it queryable as ``<database>.<table>``.
+    """Writes each table below ``<folder>/<table>`` and makes it queryable as ``<database>.<table>``.
 
     Without a folder a new one in the cluster's shared storage is used. Without a database one is named
     after the folder. The files are the truth: any session can publish them again.
@@ -25,6 +36,7 @@ class Warehouse:
         self.spark = spark
         self.files = FileSystem(spark, folder or new_work_folder(spark))
         self.database = database or f"parlane_{hashlib.sha256(self.files.folder.encode()).hexdigest()[:12]}"
+        self._own_snapshots: dict[str, list[str]] = defaultdict(list)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.files.folder)}")
         if database:
             home = FileSystem(spark, spark.catalog.getDatabase(f"`{database}`").locationUri).folder
@@ -36,8 +48,67 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def table(self, table: str) -> DataFrame:
+        """A published table."""
         return self.spark.table(self.name(table))
 
+    def stored(self, path: str | None, schema: str) -> DataFrame:
+        """What a Parquet dataset holds now; no rows if there is none."""
+        if not (path and self.files.exists(path)):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.files.url(path))
+
+    def append_new(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the rows whose key a log doesn't hold yet, so that a rerun adds nothing, and return the log."""
+        logged = self.stored(table, schema_of(rows.select(*keys))).toDF(*(f"logged_{key}" for key in keys))
+        new = rows.join(logged, F.expr(" and ".join(f"{key} <=> logged_{key}" for key in keys)), "left_anti")
+        parquet_writer(new.hint("rebalance")).mode("append").save(self.files.url(table))
+        return self.publish(table, schema_of(rows))
+
+    def append_once(self, table: str, rows: DataFrame, batch: str | int, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows as the table's partition ``batch``, unless that is there already, and return the table."""
+        folder = f"{table}/batch={batch}"
+        if not self.files.exists(folder):
+            with self.files.staging() as staged:
+                parquet_writer(rows, partition_by).save(self.files.url(staged))
+                self.files.move(staged, folder)
+        return self.publish(table, f"{schema_of(rows)}, batch string", ["batch", *partition_by])
+
+    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return it."""
+        snapshot = self.write_snapshot(table, parquet_writer(rows))
+        self.declare(table, schema_of(rows), path=snapshot)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET {self._location(snapshot)}")
+        return self.table(table)
+
+    def overwrite_partition(self, table: str, rows: DataFrame, column: str, value: str) -> DataFrame:
+        """Make ``rows``, even none, the content of the partition whose ``column`` is ``value``, and return it."""
+        snapshot = self.write_snapshot(f"{table}/{column}={value}", parquet_writer(rows.drop(column)))
+        self.declare(table, schema_of(rows), [column])
+        self._add_partitions(table, self._current_snapshots(f"{table}/{column}=*"))
+        self.spark.sql(f"ALTER TABLE {self.name(table)} {_partition_at(snapshot)} SET {self._location(snapshot)}")
+        return self.table(table).where(F.col(column) == value).selectExpr(rows.columns)
+
+    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace the rows of a table that share a key with ``changes``, add the others, and return the table."""
+        old = self.stored(max(self._current_snapshots(table), default=None), schema_of(changes))
+        both = old.selectExpr("*", "false as is_new").union(changes.selectExpr("*", "true"))
+        newest = (F.expr(f"max_by({name}, is_new) as {name}") for name in changes.columns if name not in keys)
+        return self.overwrite(table, both.groupBy(*keys).agg(*newest).select(changes.columns))
+
+    def write_snapshot(self, folder: str, writer: DataFrameWriter) -> str:
+        """Write the next snapshot below ``folder`` and give its path.
+
+        A stream writes one per batch, so of those that this very object wrote only the last two are kept.
+        """
+        taken = [int(path.rpartition("-")[2]) for path in self.files.glob(f"{folder}/snapshot-*")]
+        snapshot = self.files.claim(f"{folder}/snapshot-{max(taken, default=0) + 1:09d}")
+        writer.options(**MARK_FINISHED).save(self.files.url(snapshot))
+        own = self._own_snapshots[folder]
+        own.append(snapshot)
+        if len(own) > 2:
+            self.files.release(own.pop(0))
+        return snapshot
+
     def declare(
         self,
         table: str,
@@ -56,17 +127,11 @@ class Warehouse:
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
         self.files.make_folder(path or table)
-        self.spark.sql(f"{' '.join(clauses)} LOCATION {_quoted(self.files.url(path or table))}")
+        self.spark.sql(" ".join([*clauses, self._location(path or table)]))
 
     def add_partitions(self, table: str, pattern: str) -> None:
         """Register the partition folders that match a glob pattern, without listing the rest of the table."""
-
-        def spec(folder: str) -> str:
-            pairs = (level.split("=") for level in folder.split("/")[1:])
-            return ", ".join(f"{key} = {'null' if value == _NULL_PARTITION else _quoted(value)}" for key, value in pairs)
-
-        if partitions := [f"PARTITION ({spec(folder)})" for folder in self.files.glob(f"{table}/{pattern}")]:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(partitions)}")
+        self._add_partitions(table, self.files.glob(f"{table}/{pattern}"))
 
     def publish(
         self,
@@ -84,41 +149,18 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name(table))
         return self.table(table)
 
-    def point(self, table: str, schema: str, path: str) -> None:
-        """Let the name of an unpartitioned Parquet table stand for the dataset at ``path`` from now on."""
-        self.publish(table, schema, path=path)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(self.files.url(path))}")
+    def _current_snapshots(self, folders: str) -> list[str]:
+        """The last finished snapshot of each folder that matches a glob pattern."""
+        finished = map(dirname, self.files.glob(f"{folders}/snapshot-*/{FINISHED}"))
+        return list({dirname(snapshot): snapshot for snapshot in finished}.values())
 
-    def append_new(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose key a log doesn't hold yet, so that a rerun or replay adds nothing."""
-        if self.files.exists(table):
-            logged = self.stored(table, schema_of(rows.select(*keys))).toDF(*(f"logged_{key}" for key in keys))
-            rows = rows.join(logged, F.expr(" and ".join(f"{key} <=> logged_{key}" for key in keys)), "left_anti")
-        return self._save(table, rows, (), parquet_writer(rows.hint("rebalance")).mode("append"))
+    def _add_partitions(self, table: str, folders: Sequence[str]) -> None:
+        if folders:
+            partitions = " ".join(f"{_partition_at(folder)} {self._location(folder)}" for folder in folders)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partitions}")
 
-    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of an unpartitioned table."""
-        return self._save(table, rows, (), parquet_writer(rows).mode("overwrite"))
-
-    def overwrite_partition(self, table: str, rows: DataFrame, column: str, value: str | int) -> DataFrame:
-        """Make ``rows``, even none, the content of the partition whose ``column`` is ``value``, and return it."""
-        parquet_writer(rows.drop(column)).mode("overwrite").save(self.files.url(f"{table}/{column}={value}"))
-        return self.publish(table, schema_of(rows), [column]).where(F.col(column) == value).selectExpr(rows.columns)
-
-    def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Make ``rows`` the content of the partitions that they fall in, and leave the others alone."""
-        writer = parquet_writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        return self._save(table, rows, partition_by, writer)
-
-    def stored(self, path: str, schema: str) -> DataFrame:
-        """What a Parquet dataset holds now; no rows if it was never written."""
-        if not self.files.exists(path):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.files.url(path))
-
-    def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str], writer: DataFrameWriter) -> DataFrame:
-        writer.save(self.files.url(table))
-        return self.publish(table, schema_of(rows), partition_by).selectExpr(rows.columns)
+    def _location(self, path: str) -> str:
+        return f"LOCATION {_quoted(self.files.url(path))}"
 
 
 def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -133,5 +175,11 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
 
 
+def _partition_at(folder: str) -> str:
+    pairs = (level.split("=") for level in folder.split("/") if "=" in level)
+    values = (f"{key} = {'null' if value == _NULL_PARTITION else _quoted(value)}" for key, value in pairs)
+    return f"PARTITION ({', '.join(values)})"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

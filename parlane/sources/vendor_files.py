@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlane.functions import paths
-from parlane.functions.expressions import bind, built_once, text_array
 from parlane.functions.dates import US_DATE, parse_date
+from parlane.functions.expressions import bind, built_once, text_array
 from parlane.functions.text import is_blank, is_broken, split_cells, split_lines
 from parlane.layouts import BOND, Feed
 
@@ -53,11 +53,8 @@ def numbered_lines(opened: DataFrame, only_if: Column | None = None) -> DataFram
         .when(is_blank(F.col("line_text")), "blank")
         .otherwise("data")
     )
-    return (
-        opened.select("file_id", "file_path", "feed", "header_no", F.size("lines").alias("line_count"), lines.alias("lines"))
-        .transform(explode_lines, "lines")
-        .select("file_id", "file_path", line_no.alias("line_no"), role.alias("role"), "line_text")
-    )
+    exploded = explode_lines(opened.withColumn("line_count", F.size("lines")), lines)
+    return exploded.select("file_id", "file_path", line_no.alias("line_no"), role.alias("role"), "line_text")
 
 
 def explode_lines(files: DataFrame, lines: Column | str) -> DataFrame:

@@ -1,14 +1,13 @@
-"""Running a stream batch by batch, and keeping a table up to date from it."""
+"""Running a stream batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parlane.sinks.warehouse import Warehouse, parquet_writer, schema_of
+from parlane.sinks.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -34,19 +33,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def upsert(warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Replace the rows of a table that share a key with ``changes`` and add the others.
-
-    Plain Parquet can't be changed in place, so batches take turns between two copies: each reads the one
-    that its predecessor finished and writes the other, and then the name is pointed there. A stop never
-    damages the copy that the replay starts from.
-    """
-    schema = schema_of(changes)
-    previous, target = (f"{table}/copy_{number % 2}" for number in (batch_id - 1, batch_id))
-    both = warehouse.stored(previous, schema).withColumn("is_new", F.lit(False)).union(changes.selectExpr("*", "true"))
-    newest = (F.expr(f"max_by({name}, is_new) as {name}") for name in changes.columns if name not in keys)
-    merged = both.groupBy(*keys).agg(*newest).select(changes.columns)
-    parquet_writer(merged).mode("overwrite").save(warehouse.files.url(target))
-    warehouse.point(table, schema, target)

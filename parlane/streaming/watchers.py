@@ -13,11 +13,11 @@ from parlane.functions.amounts import is_bad_price, positive, scaled_price
 from parlane.functions.dates import hour_start
 from parlane.functions.paths import feed_of
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
-from parlane.operators.runs import is_date_of
 from parlane.operators.latest import dated
+from parlane.operators.runs import is_date_of
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.messages import decode_notices
-from parlane.streaming.batches import start_stream, upsert
+from parlane.streaming.batches import start_stream
 
 LAST_KNOWN_PRICES = "last_known_prices"
 FEED_READINESS = "feed_readiness"
@@ -40,13 +40,14 @@ def track_last_known_prices(prices: DataFrame, warehouse: Warehouse, interval: s
 
 def count_arrivals(notices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the notices and bytes per hour and feed in ``arrival_counts``; a repeated notice counts once."""
-    feed = F.when(F.col("status") != "ok", "unusable").otherwise(F.coalesce(feed_of(F.col("file_path")), F.lit("other")))
+    feed = F.coalesce(F.when(F.col("status") != "ok", "unusable"), feed_of(F.col("file_path")), F.lit("other"))
     # Dropping repeats doesn't combine on the map side. Doing it per lane first keeps a notice that is
     # repeated without end from flooding one task.
     lane = F.pmod(F.spark_partition_id(), F.lit(_NOTICE_LANES))
     counts = (
         decode_notices(notices)
-        .select("event_id", hour_start(F.col("event_ts")).alias("hour_start"), feed.alias("feed"), "size_bytes", lane.alias("lane"))
+        .withColumns({"hour_start": hour_start(F.col("event_ts")), "feed": feed, "lane": lane})
+        .select("event_id", "lane", "hour_start", "feed", "size_bytes")
         .dropDuplicates(["event_id", "lane"])
         .dropDuplicates(["event_id"])
         .groupBy("hour_start", "feed")
@@ -63,9 +64,9 @@ def track_feed_readiness(
     def loads_of(rows: DataFrame, feed_name: str) -> DataFrame:
         return dated(rows).select(F.lit(feed_name).alias("feed"), "pricing_dt", "load_ts")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         loads = warehouse.append_new("feed_loads", batch.distinct(), batch.columns)
-        upsert(warehouse, FEED_READINESS, readiness(loads), ["pricing_dt"], batch_id)
+        warehouse.overwrite(FEED_READINESS, readiness(loads))
 
     both = loads_of(bonds, BOND.name).union(loads_of(prices, PRICE.name))
     return start_stream(both, handle, warehouse, FEED_READINESS, interval)
@@ -98,11 +99,10 @@ def raise_price_alerts(prices: DataFrame, warehouse: Warehouse, interval: str |
     load = [*SECURITY_DAY, "load_ts"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tally = batch.groupBy(*load, "prices").agg(F.count("*").alias("rows")).withColumn("batch_id", F.lit(batch_id))
-        tally = warehouse.overwrite_partition("price_tallies", tally, "batch_id", batch_id)
+        tally = batch.groupBy(*load, "prices").agg(F.count("*").alias("rows"))
+        tallies = warehouse.append_once("price_tallies", tally, batch_id)
         alerts = (
-            warehouse.table("price_tallies")
-            .where(is_date_of(tally, "pricing_dt"))
+            tallies.where(is_date_of(tallies.where(F.col("batch") == str(batch_id)), "pricing_dt"))
             .groupBy(load)
             .agg(
                 F.sum("rows").alias("row_count"),
@@ -111,7 +111,7 @@ def raise_price_alerts(prices: DataFrame, warehouse: Warehouse, interval: str |
             )
             .where("bad_rows > 0 or distinct_prices > 1")
         )
-        upsert(warehouse, PRICE_ALERTS, alerts, load, batch_id)
+        warehouse.upsert(PRICE_ALERTS, alerts, load)
 
     scaled = dated(prices).select(*load, scaled_price(F.col("price_close_amt")).alias("prices"))
     return start_stream(scaled, handle, warehouse, PRICE_ALERTS, interval)
@@ -120,7 +120,7 @@ def raise_price_alerts(prices: DataFrame, warehouse: Warehouse, interval: str |
 def _keep_table(
     aggregate: DataFrame, warehouse: Warehouse, table: str, keys: list[str], interval: str | None
 ) -> StreamingQuery:
-    def handle(changes: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, table, changes, keys, batch_id)
+    def handle(changes: DataFrame, _: int) -> None:
+        warehouse.upsert(table, changes, keys)
 
     return start_stream(aggregate, handle, warehouse, table, interval, output_mode="update")

@@ -28,11 +28,14 @@ ODD_DOUBLES = [None, nan, inf, -inf, 0.0, -0.0, -3.5]
 ODD_PRICES = [*ODD_DOUBLES, 1e7, 9999999.5, 4e-7, 5e-7, 99.12345678, 99.123456495, -99.1234565, 100.0, 101.0]
 ODD_STORED_TEXT = [None, "", "NULL", "N/A", " 1,0 ", 'say "5"', "a\\b\\", "\\N", "two\nlines", "cr\r\nlf", "#1", '""']
 
-SOUND_NUMBERS = ["", " ", "N/A", "nan", '"NULL"', "-1.#IND", "-12.7", ".002", "5.", "+1.5E-4", " 7 ", '"8"', '" 9 "', "9e17"]
+SOUND_NUMBERS = ["", " ", "N/A", "nan", '"NULL"', "-1.#IND"]
+SOUND_NUMBERS += ["-12.7", ".002", "5.", "+1.5E-4", " 7 ", '"8"', '" 9 "', "9e17"]
 BAD_NUMBERS = ["1.5d", "Infinity", "1e18", "0x1p3", "--1", "NA ", "\t1", "1 2", "１２", ".", '","', "1e", '"1,5"']
-SOUND_TEXT = ["x", " é ", '"a, b"', '"a ""b"""', 'a"b"', 'a""b', '""""', "\tnull\xa0", "null ", "Null", "n/A", '" "', "a\rb"]
+SOUND_TEXT = ["x", " é ", '"a, b"', '"a ""b"""', 'a"b"', 'a""b', '""""']
+SOUND_TEXT += ["\tnull\xa0", "null ", "Null", "n/A", '" "', "a\rb"]
 BAD_TEXT = ["", "NA", '"None"', '""', '"open', 'odd"', '"a" ', '"a"b"c"', "one,too many"]
-ROW_DATES = ["2024-01-10", "01/10/2024", ' "20240110"', "20240110 ", "2024-01-09", "1/10/2024", "20240230", "", "00000101"]
+ROW_DATES = ["2024-01-10", "01/10/2024", ' "20240110"', "20240110 "]
+ROW_DATES += ["2024-01-09", "1/10/2024", "20240230", "", "00000101"]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
@@ -63,7 +66,8 @@ def _bonds(random: Random) -> list[dict]:
     for day in DAYS:
         for cusip in [None, None, *CUSIPS[:-2]] if day != date(2023, 12, 1) else []:
             for load_ts in _loads(random, day):
-                row = builders.bond(day, cusip, load_ts=load_ts, **{name: round(random.random() / 2, 2) for name in KEY_RATES})
+                key_rates = {name: round(random.random() / 2, 2) for name in KEY_RATES}
+                row = builders.bond(day, cusip, load_ts=load_ts, **key_rates)
                 row["oas_bps"] = random.choices([0, 80 + random.randrange(9), 140, 900, -(10**17)], [2, 40, 1, 1, 1])[0]
                 row["accrual_amt"] = random.choice(ODD_STORED_TEXT)
                 row["coupon_pct"] = random.choice([0.0, 2.5, 5.0, 5.0, -1.0])
@@ -84,7 +88,8 @@ def _prices(random: Random) -> list[dict]:
                 for portfolio in random.choices(["P1", "P2", "", "Pé"], k=random.randint(1, 3)):
                     is_odd = day in DAYS_WITH_BAD_PRICES and random.random() < 0.4
                     row = builders.price(day, cusip, random.choice(ODD_PRICES) if is_odd else usual, load_ts=load_ts)
-                    rows.append(row | {"portfolio_id": portfolio, "security_typ": "AB"[len(cusip) % 2]} | _quirk(random))
+                    row |= {"portfolio_id": portfolio, "security_typ": "AB"[len(cusip) % 2]}
+                    rows.append(row | _quirk(random))
     return rows
 
 
@@ -107,7 +112,8 @@ def _odd_line(random: Random, feed_name: str, fault_rate: float, **cells: str) -
     sound, bad = (SOUND_NUMBERS, BAD_NUMBERS) if field.is_numeric else (SOUND_TEXT, BAD_TEXT)
     choices = ROW_DATES if field.type == "date" else bad if random.random() < fault_rate else sound
     line = line_of(random.choice(CUSIPS[6:]).lower(), **cells | {field.name: random.choice(choices)})
-    return random.choices([line, "", "  ", line.replace(",", ", "), line.rpartition(",")[0]], [20, 1, 1, 3, fault_rate * 5])[0]
+    variants = [line, "", "  ", line.replace(",", ", "), line.rpartition(",")[0]]
+    return random.choices(variants, [20, 1, 1, 3, fault_rate * 5])[0]
 
 
 def _landing_files(random: Random) -> list[dict]:
@@ -136,15 +142,19 @@ def _landing_files(random: Random) -> list[dict]:
         content = random.choice([content] * 4 + [content.replace("\n", "\r\n"), content[:-1], content + "\n"])
         drops.append((f"{folder}/{path}", content))
 
-    names = ["bondedge/DailyFSAttr20240111.csv", "bondedge/x.r20240111.csv.bak", "bloomberg/240110.txt.1", "bloomberg/a.txt"]
+    names = ["bondedge/DailyFSAttr20240111.csv", "bondedge/x.r20240111.csv.bak"]
+    names += ["bloomberg/240110.txt.1", "bloomberg/a.txt"]
     drops += [(name, content) for name in names for content in ("", "\n", "\r\n\r\n", "a\nb\nc,01/10/2024", "\n" * 9)]
-    drops += [(path, "x\ny\n") for path in ("BONDEDGE/a.csv", "bloomberg/a.TXT", "bloomberg/bondedge.txt", "bondedge.csv/", "")]
+    near_misses = ["BONDEDGE/a.csv", "bloomberg/a.TXT", "bloomberg/bondedge.txt", "bondedge.csv/", ""]
+    drops += [(path, "x\ny\n") for path in near_misses]
+    friday_lines = [price_line(cusip, pricing_dt="20240112") for cusip in CUSIPS[6:9]]
+    holiday_lines = [price_line(CUSIPS[6], pricing_dt="20240115", price_close_amt="7")]
     drops += [
         ("in/bondedge/DailyFSAttr20240109_H.csv", bond_text([bond_line(CUSIPS[6])], "01/08/2024")),
         ("in/bloomberg/holdings_H.240103.1.txt", price_text([price_line(CUSIPS[6], pricing_dt="20240103")])),
         ("in/bondedge/DailyFSAttr20240116.csv", bond_text([bond_line(cusip) for cusip in CUSIPS[6:9]], "01/12/2024")),
-        ("in/bloomberg/h.240112.1.txt", price_text([price_line(cusip, pricing_dt="20240112") for cusip in CUSIPS[6:9]])),
-        ("in/bloomberg/h.240115.1.txt", price_text([price_line(CUSIPS[6], pricing_dt="20240115", price_close_amt="7")])),
+        ("in/bloomberg/h.240112.1.txt", price_text(friday_lines)),
+        ("in/bloomberg/h.240115.1.txt", price_text(holiday_lines)),
     ]
     arrivals = [
         datetime(2024, 1, 11, 10, 0, 0, 999_999),
@@ -163,12 +173,13 @@ def _notices(random: Random, files: list[dict]) -> list[dict]:
     payloads = [notice_payload(file["file_path"]) for file in random.choices(files, k=150)]
     payloads += [notice_payload("no/such bondedge.csv", size) for size in (None, "12", 1.5, 12.0, True, -3, 2**70)]
     payloads += [notice_payload("x", bucket=bucket) for bucket in ("", None, 7, ["b"])]
-    payloads += [sound.replace("KEY", key) for key in ("a%2", "a%zz", "a%+1", "%FF", "%C3", "%EF%BF%BD", "%252B", "é+%2b")]
+    odd_keys = ["a%2", "a%zz", "a%+1", "%FF", "%C3", "%EF%BF%BD", "%252B", "é+%2b"]
+    payloads += [sound.replace("KEY", key) for key in odd_keys]
     payloads += [None, "", "null", "[]", "{}", '{"Records": []}', '{"Records": {"0": 1}}', f"[{sound}]", f" {sound}\n"]
     payloads += [sound[:-1], f"{sound} x", f"{sound},{sound}", f"{sound}]", sound.lower(), sound.replace('"', "'")]
     payloads += [sound.replace('"KEY"', "12"), sound.replace("[", "[null, ")]
     start = datetime(2024, 10, 6)
-    rows = [builders.notice(number, payload, start + timedelta(minutes=number)) for number, payload in enumerate(payloads)]
+    rows = [builders.notice(number, text, start + timedelta(minutes=number)) for number, text in enumerate(payloads)]
     return rows + random.choices(rows, k=40)
 
 
@@ -178,7 +189,8 @@ def _extracts(random: Random) -> list[dict]:
         feed, fault_rate = random.choice([BOND, PRICE]), 0.3
         header = list(feed.headings)
         if random.random() < 0.6:
-            header = random.choices([*header, "other", '"open'], [*[9] * len(header), 9, 1], k=len(header) + random.randint(-3, 2))
+            weights = [*[9] * len(header), 9, 1]
+            header = random.choices([*header, "other", '"open'], weights, k=len(header) + random.randint(-3, 2))
         lines = [",".join(header), *(_odd_line(random, feed.name, fault_rate) for _ in range(random.randrange(8)))]
         folder = random.choice([feed.path_word, feed.path_word.upper(), "Bloomberg/BondEdge", "elsewhere"])
         content = random.choice(["\n", "\r\n"]).join(lines) + random.choice(["", "\n", "\n\n"])
@@ -188,7 +200,7 @@ def _extracts(random: Random) -> list[dict]:
 
 
 def _closures() -> list[dict]:
-    days = [None, date(2024, 1, 3), date(2024, 1, 22), date(2024, 7, 4), date(2024, 7, 4), date(2024, 7, 6), date(2026, 1, 2)]
+    days = [None, date(2024, 1, 3), date(2024, 1, 22), *[date(2024, 7, 4)] * 2, date(2024, 7, 6), date(2026, 1, 2)]
     classes = [None, "fixed income", "Equity", "unknown"]
     return [{"closure_dt": day, "asset_class_desc": asset_class} for day in days for asset_class in classes]
 
@@ -206,6 +218,7 @@ def _requests() -> list[dict]:
         *((late, {"current_date": value}) for value in ("2024-02-30", " 2024-01-03", "2024-01-03\n", 20240103, None)),
     ]
     rows = [builders.request(number, moment, **payload) for number, (moment, payload) in enumerate(asked)]
-    damaged = [None, '{"current_date": "2024-01-03"', '[{"current_date": "2024-01-03"}]', '{"current_date": "2024-01-03"}}']
+    sound = '{"current_date": "2024-01-03"}'
+    damaged = [None, sound[:-1], f"[{sound}]", sound + "}"]
     rows += [{"request_id": -number, "requested_ts": late, "payload": text} for number, text in enumerate(damaged, 1)]
     return rows + rows[:5]

@@ -58,9 +58,8 @@ def calendar_rows(first: date = date(2023, 11, 19), last: date = date(2024, 1, 2
             day = first + timedelta(offset)
             kind = "weekend" if day.weekday() > 4 else "holiday" if day in holidays else "trading"
             number += kind == "trading"
-            rows.append(
-                {"calendar_dt": day, "asset_class_desc": asset_class, "trading_day_num": number, "trading_date_typ": kind}
-            )
+            key = {"calendar_dt": day, "asset_class_desc": asset_class}
+            rows.append(key | {"trading_day_num": number, "trading_date_typ": kind})
     return rows
 
 

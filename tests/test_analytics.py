@@ -54,7 +54,8 @@ def test_yields_discount_the_payments_to_the_price(spark, data_dir):
     inputs = rf"""
         SELECT pricing_dt, cusip_id, price, 2 * (maturity - year(pricing_dt)) AS periods, coupon
         FROM ({DAY_PRICES})
-        JOIN (SELECT pricing_dt, cusip_id, max(try_cast(regexp_extract(security_nm, ' (\d\d\d\d)\z', 1) AS INT)) AS maturity
+        JOIN (SELECT pricing_dt, cusip_id,
+                     max(try_cast(regexp_extract(security_nm, ' (\d\d\d\d)\z', 1) AS INT)) AS maturity
               FROM ({CURRENT_PRICE_ROWS}) GROUP BY ALL) USING (pricing_dt, cusip_id)
         JOIN (SELECT pricing_dt, cusip_id, max({finite("coupon_pct")}) AS coupon
               FROM ({CURRENT_BOND_ANALYTICS}) GROUP BY ALL) USING (pricing_dt, cusip_id)
@@ -65,14 +66,16 @@ def test_yields_discount_the_payments_to_the_price(spark, data_dir):
     assert_same_rows((row[:4] for row in solved), coupons)
     for row in solved:
         low, high = (-50, 100) if row.yield_pct is None else (row.yield_pct - 1e-10, row.yield_pct + 1e-10)
-        is_between = worth(coupons[row[:4]], row.periods, high) <= row.price <= worth(coupons[row[:4]], row.periods, low)
+        coupon = coupons[row[:4]]
+        is_between = worth(coupon, row.periods, high) <= row.price <= worth(coupon, row.periods, low)
         assert is_between == (row.yield_pct is not None), row
 
 
 def test_curve_moves_are_the_least_squares_fit(spark, data_dir):
     observations = f"""
         SELECT pairs.pricing_dt, price / previous_price - 1 AS change, {PROFILE}
-        FROM ({PRICE_PAIRS}) pairs JOIN ({DAY_ANALYTICS}) b ON b.pricing_dt = previous_dt AND b.cusip_id = pairs.cusip_id
+        FROM ({PRICE_PAIRS}) pairs
+        JOIN ({DAY_ANALYTICS}) b ON b.pricing_dt = previous_dt AND b.cusip_id = pairs.cusip_id
         WHERE abs(change) <= 0.05 AND {HAS_PROFILE}
     """
     expected = []
@@ -107,7 +110,8 @@ def clipped_by_hand(spreads):
 
 def test_clipping_equals_exact_arithmetic(spark, data_dir):
     spreads = f"SELECT pricing_dt, cusip_id, oas_bps FROM ({DAY_ANALYTICS}) WHERE cusip_id IS NOT NULL AND oas_bps <> 0"
-    assert_same_rows(analytics.spread_outlier_clipping(spark, data_dir).collect(), clipped_by_hand(sql_rows(data_dir, spreads)))
+    removed = analytics.spread_outlier_clipping(spark, data_dir).collect()
+    assert_same_rows(removed, clipped_by_hand(sql_rows(data_dir, spreads)))
 
 
 def test_clipping_has_no_limit_on_passes_and_keeps_values_on_the_limit(spark):
@@ -176,7 +180,8 @@ def test_peer_groups_are_tight_and_settled(spark, sample_dir):
         SELECT cusip_id, pricing_dt, {PROFILE} FROM ({DAY_ANALYTICS}) WHERE cusip_id IS NOT NULL AND {HAS_PROFILE}
         QUALIFY pricing_dt = max(pricing_dt) OVER (PARTITION BY cusip_id)
     """
-    expected, rows = sorted(sql_rows(sample_dir, latest)), sorted(analytics.risk_profile_clusters(spark, sample_dir).collect())
+    expected = sorted(sql_rows(sample_dir, latest))
+    rows = sorted(analytics.risk_profile_clusters(spark, sample_dir).collect())
     assert [row[:2] for row in rows] == [row[:2] for row in expected]
     profiles, clusters = np.array([row[2:] for row in expected]), np.array([row.cluster_id for row in rows])
     assert set(clusters) == set(range(8))
@@ -254,7 +259,8 @@ def test_attribution_recovers_known_effects(spark, calendar):
         bonds += [bond(DAY, cusip, coupon_pct=3.65, **key_rates), bond(NEXT_DAY, cusip, oas_bps=80 + widening)]
         prices += [price(DAY, cusip, portfolio_id=cusip), price(NEXT_DAY, cusip, 100 + (curve_bps + spread_bps) / 100)]
         expected[cusip] = (1000.0, 1 + curve_bps + spread_bps, 1.0, curve_bps, spread_bps, 0.0, 0)
-    prices += [price(DAY, "SHARE", portfolio_id="MIXED"), price(NEXT_DAY, "SHARE", 102.0), price(DAY, "C0", portfolio_id="MIXED")]
+    prices += [price(DAY, "SHARE", portfolio_id="MIXED"), price(NEXT_DAY, "SHARE", 102.0)]
+    prices += [price(DAY, "C0", portfolio_id="MIXED")]
     prices += [price(DAY, "C1", portfolio_id="MIXED", holdings_qty=quantity) for quantity in (-5.0, math.nan, None)]
     prices += [price(DAY, "SLIP", portfolio_id="MIXED"), price(NEXT_DAY, "SLIP", 1000.0)]
     expected["MIXED"] = (2000.0, *((np.array(expected["C0"][1:-1]) + [200, 0, 0, 0, 200]) / 2).tolist(), 1)
@@ -277,6 +283,7 @@ def test_attributed_effects_add_up(spark, data_dir):
 def test_planted_errors_are_anomalies_but_market_moves_and_jumpy_bonds_are_not(spark, calendar):
     is_trading = {"asset_class_desc": "fixed income", "trading_date_typ": "trading"}.items()
     days = [row["calendar_dt"] for row in calendar_rows() if is_trading <= row.items()][:12]
+    errors = {"WIDE": {"oas_bps": 800}, "LONG": {"effective_duration": 45.0}}
     random, bonds, prices = Random(5), [], []
     for place, day in enumerate(days):
         market = 90.0 if day == days[-1] else 100.0
@@ -284,7 +291,7 @@ def test_planted_errors_are_anomalies_but_market_moves_and_jumpy_bonds_are_not(s
             planted = cusip if day == days[-1] else None
             amount = market * (1 + random.gauss(0, 0.0005) + (0.03 * (place % 2) if cusip == "JUMPY" else 0))
             prices.append(price(day, cusip, amount * (1.03 if planted == "SLIP" else 1)))
-            bonds.append(bond(day, cusip) | {"WIDE": {"oas_bps": 800}, "LONG": {"effective_duration": 45.0}}.get(planted, {}))
+            bonds.append(bond(day, cusip) | errors.get(planted, {}))
     scores = outliers.anomaly_scores(frame(spark, BOND.table, bonds), frame(spark, PRICE.table, prices), calendar)
     flagged = scores.where(F.col("is_anomaly") & (F.col("pricing_dt") == days[-1])).select("cusip_id", "measure")
     assert dict(flagged.collect()) == {"SLIP": "price", "WIDE": "spread", "LONG": "duration"}

@@ -131,7 +131,8 @@ def test_requests_see_their_own_time_and_are_served_once(spark, feeds_of, delive
 
     for queue in ([latest, latest, no_run], [latest, no_run, overtaken, too_early]):
         runs = export.serve_requests(frame(spark, "export_requests", queue), feeds, deliveries)
-    assert sorted(runs.select("request_id", "verdict").collect()) == [(1, "exported"), (3, "exported"), (4, "no_bond_data")]
+    assert dict(runs.select("request_id", "verdict").collect()) == {1: "exported", 3: "exported", 4: "no_bond_data"}
+    assert runs.count() == 3
     archived = deliveries.archive().join(runs, ["run_dt", "version"]).select("request_id", "prices")
     assert sorted(archived.collect()) == [(1, Decimal("0.5")), (3, Decimal(1))]
     assert read_files(output / OUTGOING)["DailyFSAttr_20240103.csv"][1][2] == "0.50000000"
@@ -159,12 +160,14 @@ def test_control_totals_count_a_null_cusip_as_a_value(spark):
 
 
 def test_business_days_include_holidays_and_both_ends(spark):
-    assert [row.run_dt.day for row in runs_between(spark, NEW_YEAR, date(2024, 1, 10)).collect()] == [1, 2, 3, 4, 5, 8, 9, 10]
+    runs = runs_between(spark, NEW_YEAR, date(2024, 1, 10))
+    assert [row.run_dt.day for row in runs.collect()] == [1, 2, 3, 4, 5, 8, 9, 10]
     assert runs_between(spark, TUESDAY, NEW_YEAR).isEmpty()
 
 
 def test_a_calendar_can_be_built_from_closures_alone(spark, calendar):
-    closures = frame(spark, "market_closures", [{"closure_dt": day, "asset_class_desc": "fixed income"} for day in HOLIDAYS])
+    announced = [{"closure_dt": day, "asset_class_desc": "fixed income"} for day in HOLIDAYS]
+    closures = frame(spark, "market_closures", announced)
     built = build_calendar(closures, ["fixed income"], date(2023, 11, 19), date(2024, 1, 21))
     renumbered = built.withColumn("trading_day_num", F.col("trading_day_num") + 100)
     assert sorted(renumbered.collect()) == sorted(calendar.where("asset_class_desc = 'fixed income'").collect())

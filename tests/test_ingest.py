@@ -71,7 +71,8 @@ def stored_cusips(warehouse):
 
 
 def test_each_file_gets_its_first_failure(spark, calendar):
-    files = frame(spark, "landing_files", [drop(n, path, content) for n, (path, content, _) in enumerate(VERDICT_CASES)])
+    drops = [drop(number, path, content) for number, (path, content, _) in enumerate(VERDICT_CASES)]
+    files = frame(spark, "landing_files", drops)
     verdicts = sorted(file_verdicts(files, calendar).select("file_id", "verdict").collect())
     assert [row.verdict for row in verdicts] == [verdict for _, _, verdict in VERDICT_CASES]
 
@@ -88,8 +89,8 @@ def test_only_a_later_accepted_namesake_replaces_a_file(warehouse):
 
 
 def test_a_merge_that_stops_midway_is_unseen_and_can_be_rerun(spark, warehouse, tmp_path):
-    name = Path(PRICE_PATH).name
-    history = [price(day, "H", inv_source_file_nm=name, load_ts=datetime(2030, 1, 1)) for day in (None, date(2024, 1, 2))]
+    namesake = {"inv_source_file_nm": Path(PRICE_PATH).name, "load_ts": datetime(2030, 1, 1)}
+    history = [price(day, "H", **namesake) for day in (None, date(2024, 1, 2))]
     table = FeedTable(warehouse, PRICE)
     table.start_from(frame(spark, PRICE.table, [*history, price(date(2024, 1, 2), "K")]))
     files = frame(spark, "landing_files", [price_file(1, "AB")])

@@ -62,6 +62,23 @@ def test_compaction_keeps_every_row_once_and_is_stable(spark, awkward_dir, wareh
     assert compact_prices(live, warehouse, "again")[1].isEmpty()
 
 
+def test_overwriting_removes_only_what_the_same_job_wrote(spark, warehouse):
+    Warehouse(spark, warehouse.files.folder).overwrite("numbers", spark.range(1))
+    for size in range(2, 6):
+        assert warehouse.overwrite("numbers", spark.range(size)).count() == size
+    assert [int(path[-1]) for path in warehouse.files.glob("numbers/*")] == [1, 4, 5]
+    with pytest.raises(KeyError):
+        warehouse.files.release("numbers")
+
+
+def test_a_failed_upsert_leaves_the_table_as_it_was(spark, warehouse):
+    warehouse.upsert("pairs", spark.sql("VALUES (1, 'a'), (2, 'b') t(key, value)"), ["key"])
+    with pytest.raises(Exception, match="executor lost"):
+        warehouse.upsert("pairs", spark.sql("SELECT 1 AS key, string(raise_error('executor lost')) AS value"), ["key"])
+    merged = warehouse.upsert("pairs", spark.sql("VALUES (2, null), (3, 'c') t(key, value)"), ["key"])
+    assert sorted(merged.collect()) == [(1, "a"), (2, None), (3, "c")]
+
+
 def test_a_database_cannot_be_shared_by_two_folders(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="belongs to"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)

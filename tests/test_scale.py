@@ -15,7 +15,7 @@ from parlane.operators import runs, skew
 from parlane.operators.calendar import with_run_window
 from parlane.operators.latest import latest_load_rows
 from parlane.plans import landing
-from parlane.session import control_table, shared_folder
+from parlane.session import broadcast_if_small, control_table, shared_folder
 from parlane.sinks.feed_table import FeedTable
 from parlane.sources.tables import Tables
 from tests.builders import bond, frame, price
@@ -110,6 +110,12 @@ def test_a_control_table_is_only_local_while_it_is_small(spark):
     assert not large.isLocal() and large.count() == 11
 
 
+def test_only_a_table_of_checked_size_is_broadcast(spark, configure):
+    configure(AS_IF_HUGE)
+    for size, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
+        assert join in physical_plan(spark.range(99).join(broadcast_if_small(spark.range(size), max_rows=10), "id"))
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -16,8 +16,22 @@ from parlane.operators.skew import with_key_in
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.tables import stream_table
 from parlane.streaming import ingest, watchers
-from tests import builders
-from tests.builders import BOND_PATH, NOON, PRICE_PATH, bond, drop, notice, notice_payload, price, price_line, price_text
+from tests.builders import (
+    BOND_PATH,
+    NOON,
+    PRICE_PATH,
+    bond,
+    bond_line,
+    bond_text,
+    drop,
+    frame,
+    notice,
+    notice_payload,
+    price,
+    price_line,
+    price_text,
+    write_rows,
+)
 
 DAY, NEXT_DAY = date(2024, 1, 9), date(2024, 1, 10)
 HOUR = timedelta(hours=1)
@@ -29,7 +43,7 @@ def arrive(spark, tmp_path):
     numbers = count()
 
     def add(name, *rows):
-        builders.write_rows(tmp_path / name / f"{next(numbers)}.parquet", name, rows)
+        write_rows(tmp_path / name / f"{next(numbers)}.parquet", name, rows)
         return stream_table(spark, name, str(tmp_path / name))
 
     return add
@@ -50,7 +64,8 @@ def run_until_it_fails_after(monkeypatch, owner, step, start):
 
 def test_a_replayed_batch_of_files_is_stored_once(arrive, calendar, warehouse, monkeypatch):
     files = arrive("landing_files", drop(2, PRICE_PATH, price_text([price_line("new")] * 2)), drop(3, BOND_PATH, ""))
-    run_until_it_fails_after(monkeypatch, ingest, "ingest", lambda: ingest.ingest_arriving_files(files, calendar, warehouse))
+    start = partial(ingest.ingest_arriving_files, files, calendar, warehouse)
+    run_until_it_fails_after(monkeypatch, ingest, "ingest", start)
 
     files = arrive("landing_files", drop(9, PRICE_PATH, price_text([price_line("old")]), NOON - HOUR))
     ingest.ingest_arriving_files(files, calendar, warehouse).awaitTermination()
@@ -60,7 +75,7 @@ def test_a_replayed_batch_of_files_is_stored_once(arrive, calendar, warehouse, m
 
 def test_only_announced_files_are_loaded(spark, arrive, calendar, warehouse):
     drops = [drop(size, PRICE_PATH, price_text([price_line()] * size)) for size in (1, 2)]
-    landed = builders.frame(spark, "landing_files", [*drops, drop(3, BOND_PATH, builders.bond_text([builders.bond_line()]))])
+    landed = frame(spark, "landing_files", [*drops, drop(3, BOND_PATH, bond_text([bond_line()]))])
     fetch = partial(with_key_in, landed, key="file_path")
     events = [notice(1, notice_payload(PRICE_PATH)), notice(2, notice_payload("nothing.csv")), notice(3, None)]
     for _ in range(2):
@@ -81,7 +96,7 @@ def test_a_run_is_redone_when_later_files_change_its_inputs(arrive, calendar, de
         return price_text([price_line(pricing_dt=day, price_close_amt=amount) for day, amount in dated_amounts])
 
     run_dt, other_day = date(2024, 1, 16), "bloomberg/h.240103.1.txt"
-    bond_file = builders.bond_text([builders.bond_line()], "01/12/2024")
+    bond_file = bond_text([bond_line()], "01/12/2024")
     assert land(1, "bondedge/DailyFSAttr20240116.csv", bond_file) == [(run_dt, 1, "no_price_data", 0, None)]
     assert land(2, "bloomberg/h.240112.1.txt", prices(("20240112", "100"))) == [(run_dt, 1, "exported", 2, 2)]
     with_stray_holiday_price = prices(("20240103", "100"), ("20240115", "50"))
@@ -97,7 +112,7 @@ def test_a_late_load_never_overwrites_a_newer_price(arrive, warehouse, monkeypat
 
     track(price(NEXT_DAY, "A", 1.0), price(DAY, "B", 2.0), price(DAY, "C", 3.0), price(DAY, "")).awaitTermination()
     late = [price(DAY, "A", 4.0, load_ts=datetime(2025, 1, 1)), price(NEXT_DAY, "B", 5.0), price(NEXT_DAY, "B", 6.0)]
-    run_until_it_fails_after(monkeypatch, Warehouse, "point", lambda: track(*late))
+    run_until_it_fails_after(monkeypatch, Warehouse, "upsert", lambda: track(*late))
     track(price(NEXT_DAY, "C", float("nan")), price(NEXT_DAY, "C", 0.0), price(None, "D")).awaitTermination()
     rows = warehouse.table(watchers.LAST_KNOWN_PRICES).drop("load_ts").collect()
     assert sorted(rows) == [("A", NEXT_DAY, 1.0), ("B", NEXT_DAY, 6.0), ("C", DAY, 3.0)]
@@ -120,7 +135,7 @@ def test_a_load_that_spans_batches_raises_one_alert(arrive, warehouse, monkeypat
         return watchers.raise_price_alerts(arrive(PRICE.table, *rows), warehouse)
 
     watch(price(DAY, "A"), price(DAY, "B"), price(NEXT_DAY, "C", 1e7), price(None, "D", 0.0)).awaitTermination()
-    run_until_it_fails_after(monkeypatch, Warehouse, "point", lambda: watch(price(DAY, "A", 99.0), price(DAY, "B")))
+    run_until_it_fails_after(monkeypatch, Warehouse, "append_once", lambda: watch(price(DAY, "A", 99.0), price(DAY, "B")))
     watch(price(DAY, "A", 0.0), price(DAY, "B", 99.0, load_ts=NOON)).awaitTermination()
     alerts = warehouse.table(watchers.PRICE_ALERTS).drop("load_ts").collect()
     assert sorted(alerts) == [(DAY, "A", 3, 1, 3), (NEXT_DAY, "C", 1, 1, 0)]

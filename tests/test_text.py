@@ -59,7 +59,8 @@ def fault_by_hand(line, feed):
         return "open_quote", None
     if len(cells) > len(feed.fields):
         return "too_many_cells", None
-    present = {field: cell for field, cell in zip(feed.fields, cells, strict=False) if cell not in ("", *text.NULL_WORDS)}
+    pairs = zip(feed.fields, cells, strict=False)
+    present = {field: cell for field, cell in pairs if cell not in ("", *text.NULL_WORDS)}
     for field, cell in present.items():
         if field.is_numeric and number_by_hand(cell.replace(",", "") if feed is BOND else cell) is None:
             return "not_a_number", field.heading
@@ -73,7 +74,8 @@ def garbled(alphabet, count, longest):
 
 
 def test_one_final_line_end_opens_no_line(spark):
-    expected = {"": [], "\n": [""], "a": ["a"], "a\r\nb\n": ["a", "b"], "a\n\n": ["a", ""], "a\r\r\nb\r": ["a\r", "b\r"]}
+    expected = {"": [], "\n": [""], "a": ["a"], "a\r\nb\n": ["a", "b"]}
+    expected |= {"a\n\n": ["a", ""], "a\r\r\nb\r": ["a\r", "b\r"]}
     assert evaluate(spark, text.split_lines, expected) == list(expected.values())
 
 
@@ -101,7 +103,7 @@ def test_numbers_among_garbled_cells(spark):
 
 
 def test_whole_numbers_are_cut_toward_zero_and_keep_their_digits(spark):
-    expected = {"12.7": 12, "-12.7": -12, "1,000": 1000, "1.5e3": 1500, "123456789012345679": 123456789012345679, "x": None}
+    expected = {"12.7": 12, "-12.7": -12, "1,000": 1000, "1.5e3": 1500, "x": None, str(10**17 + 1): 10**17 + 1}
     assert evaluate(spark, lambda cell: text.to_whole_number(cell, True), expected) == list(expected.values())
 
 
@@ -117,7 +119,8 @@ def test_faults_of_lines_with_odd_cells(spark, feed):
     cells += ["9" * 17, "9" * 18, "9" * 19, f'"{"999," * 6}9"', '"1,234.5"', *(f'"{word}"' for word in text.NULL_WORDS)]
     line_of = bond_line if feed is BOND else price_line
     lines = [line_of(**{name: cell}) for name in feed.field_names for cell in cells]
-    lines += [line_of(**{name: random.choice(cells) for name in random.sample(feed.field_names, 3)}) for _ in range(3000)]
+    for _ in range(3000):
+        lines.append(line_of(**{name: random.choice(cells) for name in random.sample(feed.field_names, 3)}))
     lines += [line[: random.randrange(len(line))] for line in lines[:2000]]
     assert evaluate(spark, lambda line: line_fault(line, feed), lines) == [fault_by_hand(line, feed) for line in lines]
 
@@ -141,7 +144,8 @@ def test_prices_are_rounded_twice_in_decimal(spark):
 
     random = Random(3)
     amounts = [99.12345678, 0.0, 9999999.99999999]
-    amounts += [float(f"{random.uniform(-200, 200):.6f}{tail}") for tail in ("", "5", "495", "4949") for _ in range(2000)]
+    for tail in ("", "5", "495", "4949"):
+        amounts += [float(f"{random.uniform(-200, 200):.6f}{tail}") for _ in range(2000)]
     assert evaluate(spark, scaled_price, amounts, "double") == [by_hand(amount) for amount in amounts]
     assert evaluate(spark, scaled_price, [None, float("nan"), float("inf"), 1e7, -1e7], "double") == [None] * 5
 
