@@ -135,7 +135,8 @@ def test_a_load_that_spans_batches_raises_one_alert(arrive, warehouse, monkeypat
         return watchers.raise_price_alerts(arrive(PRICE.table, *rows), warehouse)
 
     watch(price(DAY, "A"), price(DAY, "B"), price(NEXT_DAY, "C", 1e7), price(None, "D", 0.0)).awaitTermination()
-    run_until_it_fails_after(monkeypatch, Warehouse, "append_once", lambda: watch(price(DAY, "A", 99.0), price(DAY, "B")))
+    replayed = [price(DAY, "A", 99.0), price(DAY, "B")]
+    run_until_it_fails_after(monkeypatch, Warehouse, "append_once", lambda: watch(*replayed))
     watch(price(DAY, "A", 0.0), price(DAY, "B", 99.0, load_ts=NOON)).awaitTermination()
     alerts = warehouse.table(watchers.PRICE_ALERTS).drop("load_ts").collect()
     assert sorted(alerts) == [(DAY, "A", 3, 1, 3), (NEXT_DAY, "C", 1, 1, 0)]
