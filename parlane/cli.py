@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -82,7 +81,8 @@ class Commands:
         stream.awaitTermination()
 
     def sql(self) -> DataFrame:
-        """Run a statement over the stored feeds and their views."""
+        """Run a statement over the stored feeds and their views; logs and archive are in the database."""
+        publishing.publish_logs(self._warehouse())
         publishing.register_views(self._feeds())
         return publishing.run_sql(self.spark, self.args.statement, self.args.text)
 
@@ -97,7 +97,7 @@ class Commands:
         return ingest.stored_feeds(self._warehouse(), self.tables.calendar)
 
     def _deliveries(self) -> Deliveries:
-        return Deliveries(self._warehouse(), self.args.rows_per_file)
+        return Deliveries(self._warehouse(), self.args.rows_per_file, self.args.all_holidays)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -110,43 +110,45 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="parlane", description="Daily fixed-income data on Spark.")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="parlane", description="Daily fixed-income data on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable, reads_folder: bool = False, has_output: bool = True) -> argparse.ArgumentParser:
+    def command(action: Callable, scans: bool = False, stores: bool = True, delivers: bool = False) -> ArgumentParser:
         sub = subcommands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         sub.add_argument("--tables", required=True, help="folder of input tables; most jobs need only the calendar")
         sub.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
-        if reads_folder:
+        if scans:
             sub.add_argument("--input", required=True, help="folder of files to read, at any depth")
             sub.add_argument("--prefix", default="", help="read only this subfolder; paths still start at --input")
-        if has_output:
+        if stores:
             sub.add_argument("--output", required=True, help="folder of the stored tables, deliveries and logs")
             sub.add_argument("--database", help="catalog database in which to publish the tables")
+        if delivers:
             sub.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="split longer deliveries")
+            sub.add_argument("--all-holidays", action="store_true", help="deliver a copy for each day of a closure")
         return sub
 
     day = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
     command(Commands.import_history)
-    command(Commands.ingest, reads_folder=True).add_argument("--manifest", help="Parquet list of the drops")
-    command(Commands.ingest_lenient, reads_folder=True)
-    command(Commands.export).add_argument("--run-date", **day)
-    backfill = command(Commands.backfill)
+    command(Commands.ingest, scans=True).add_argument("--manifest", help="Parquet list of the drops")
+    command(Commands.ingest_lenient, scans=True)
+    command(Commands.export, delivers=True).add_argument("--run-date", **day)
+    backfill = command(Commands.backfill, delivers=True)
     backfill.add_argument("--start", **day)
     backfill.add_argument("--end", **day)
     backfill.add_argument("--resume", action="store_true", help="leave audited run dates untouched")
-    command(Commands.serve)
-    command(Commands.combined, reads_folder=True).add_argument("--run-date", **day)
-    watch = command(Commands.watch, reads_folder=True)
+    command(Commands.serve, delivers=True)
+    command(Commands.combined, scans=True).add_argument("--run-date", **day)
+    watch = command(Commands.watch, scans=True, delivers=True)
     watch.add_argument("--interval", help="such as '1 minute'; without it, stop when all files are done")
     watch.add_argument("--notices", help="follow the arrival notices in this Parquet folder instead of listing files")
     watch.add_argument("--no-export", action="store_true", help="only store the files")
     sql = command(Commands.sql)
     sql.add_argument("statement")
     sql.add_argument("--text", action="store_true", help="give every column as text")
-    command(Commands.query, has_output=False).add_argument("name", choices=sorted(named_queries()), metavar="name")
+    command(Commands.query, stores=False).add_argument("name", choices=sorted(named_queries()), metavar="name")
     return parser
 
 

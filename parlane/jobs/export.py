@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parlane.functions.dates import business_now, wall_time
 from parlane.jobs.ingest import log_alerts
 from parlane.operators.alerts import run_alerts
-from parlane.operators.calendar import runs_between, with_run_window
+from parlane.operators.calendar import runs_between, with_run_schedule
 from parlane.operators.runs import as_of_last_load, delivery_rows, judge_runs, on_all_loads
 from parlane.session import side_by_side
 from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries, deliveries_of
@@ -44,14 +44,14 @@ def backfill(first: date, last: date, feeds: Feeds, deliveries: Deliveries, resu
 
 def export_dates(run_dates: DataFrame, feeds: Feeds, deliveries: Deliveries) -> DataFrame:
     """Export each ``run_dt`` from all that is stored now, and return the verdicts."""
-    run_ts = business_now()
-    return _export(runs_made_at(run_dates, feeds.calendar, run_ts), feeds, deliveries, run_ts)
+    runs, run_ts = with_run_schedule(run_dates, feeds.calendar, deliveries.all_holidays), business_now()
+    return _export(made_at(runs, run_ts), feeds, deliveries, run_ts)
 
 
-def runs_made_at(run_dates: DataFrame, calendar: DataFrame, run_ts: datetime) -> DataFrame:
+def made_at(runs: DataFrame, run_ts: datetime) -> DataFrame:
     """Runs that no request asked for: they see all loads and are versioned by the time of the job."""
     now = wall_time(run_ts)
-    return on_all_loads(with_run_window(run_dates, calendar)).withColumns(
+    return on_all_loads(runs).withColumns(
         {"version": _version(now), "request_id": F.lit(None).cast("bigint"), "requested_ts": now}
     )
 
@@ -69,7 +69,9 @@ def serve_requests(requests: DataFrame, feeds: Feeds, deliveries: Deliveries) ->
         pending = requested_runs(decoded).drop("mode").join(served, ["request_id", "run_dt"], "left_anti")
         requested_ts = F.col("requested_ts")
         version = F.format_string("%s_%019d", _version(requested_ts), "request_id")
-        runs = with_run_window(pending, feeds.calendar).withColumns({"as_of_ts": requested_ts, "version": version})
+        runs = with_run_schedule(pending, feeds.calendar, deliveries.all_holidays).withColumns(
+            {"as_of_ts": requested_ts, "version": version}
+        )
         _export(as_of_last_load(runs, feeds.bonds, feeds.prices), feeds, deliveries, business_now())
 
     def set_aside() -> None:

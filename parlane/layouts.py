@@ -26,7 +26,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Feed:
-    """How one vendor's files are recognised, laid out and stored."""
+    """How one vendor's files are recognised, laid out and stored.
+
+    ``path_word`` marks the vendor's paths, and ``groups_digits`` says whether numbers may hold commas.
+    ``stored_order`` lists the feed's own columns, which are stored between its key and its lineage.
+    """
 
     name: str
     table: str
@@ -55,10 +59,6 @@ class Feed:
         return ", ".join(f"{name} {types.get(name, 'string')}" for name in self.stored_columns)
 
 
-# The 18 points of the yield curve that carry a key rate duration, in months and years.
-_TENORS = [(months, "M") for months in (1, 3, 6)] + [(years, "Y") for years in (*range(1, 11), 15, 20, 25, 30, 50)]
-_KEY_RATE_FIELDS = [Field(f"{n}{unit} KRD", f"krd_{n:02d}{unit.lower()}", "double") for n, unit in _TENORS]
-
 # The columns of a bond analytics file, in file order.
 _BOND_FIELDS = (
     Field("CUSIP9", "cusip_id", "string"),
@@ -69,27 +69,42 @@ _BOND_FIELDS = (
     Field("Coupon", "coupon_pct", "double"),
     Field("Accrual", "accrual_amt", "string"),
     Field("Par Value", "par_value", "bigint", required=True),
-    *_KEY_RATE_FIELDS,
+    Field("1M KRD", "krd_01m", "double"),
+    Field("3M KRD", "krd_03m", "double"),
+    Field("6M KRD", "krd_06m", "double"),
+    Field("1Y KRD", "krd_01y", "double"),
+    Field("2Y KRD", "krd_02y", "double"),
+    Field("3Y KRD", "krd_03y", "double"),
+    Field("4Y KRD", "krd_04y", "double"),
+    Field("5Y KRD", "krd_05y", "double"),
+    Field("6Y KRD", "krd_06y", "double"),
+    Field("7Y KRD", "krd_07y", "double"),
+    Field("8Y KRD", "krd_08y", "double"),
+    Field("9Y KRD", "krd_09y", "double"),
+    Field("10Y KRD", "krd_10y", "double"),
+    Field("15Y KRD", "krd_15y", "double"),
+    Field("20Y KRD", "krd_20y", "double"),
+    Field("25Y KRD", "krd_25y", "double"),
+    Field("30Y KRD", "krd_30y", "double"),
+    Field("50Y KRD", "krd_50y", "double"),
 )
 
 # The columns of a price file, in file order.
-_PRICE_FIELDS = tuple(
-    Field(name, name, sql_type, required=sql_type == "string")
-    for name, sql_type in (
-        ("portfolio_id", "string"),
-        ("portfolio_desc", "string"),
-        ("pricing_dt", "date"),
-        ("cusip_id", "string"),
-        ("security_nm", "string"),
-        ("security_typ", "string"),
-        ("holdings_qty", "double"),
-        ("price_close_amt", "double"),
-        ("currency_typ", "string"),
-    )
+_PRICE_FIELDS = (
+    Field("portfolio_id", "portfolio_id", "string", required=True),
+    Field("portfolio_desc", "portfolio_desc", "string", required=True),
+    Field("pricing_dt", "pricing_dt", "date"),
+    Field("cusip_id", "cusip_id", "string", required=True),
+    Field("security_nm", "security_nm", "string", required=True),
+    Field("security_typ", "security_typ", "string", required=True),
+    Field("holdings_qty", "holdings_qty", "double"),
+    Field("price_close_amt", "price_close_amt", "double"),
+    Field("currency_typ", "currency_typ", "string", required=True),
 )
 
-KEY_RATES = tuple(field.name for field in _KEY_RATE_FIELDS)
+# All that the bond feed says about a security, and among that the durations at 18 points of the yield curve.
 ANALYTICS = tuple(field.name for field in _BOND_FIELDS[1:])
+KEY_RATES = tuple(name for name in ANALYTICS if name.startswith("krd_"))
 
 BOND = Feed(
     name="bond",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parlane.functions.dates import compact_date
 from parlane.layouts import ANALYTICS, FILE_PATH, SECURITY_DAY
 from parlane.operators import runs
-from parlane.operators.calendar import calendar_days, scheduled_runs, with_run_window
+from parlane.operators.calendar import business_day_runs, calendar_days, with_run_schedule
 from parlane.operators.delivery import current_prices
 from parlane.operators.latest import identified, latest_load_totals
 from parlane.operators.skew import by_shuffle
@@ -61,21 +61,17 @@ def gate_offenders(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) ->
 
 def copies_for_all_holidays(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """The prices that each exported run would send for every holiday in its window, not only the first."""
-    per_holiday = scheduled_runs(calendar).selectExpr("run_dt", "expected_dt", "explode(holidays) as holiday_dt")
-    judged = runs.judge_runs(runs.on_all_loads(per_holiday), bonds, prices)
-    return runs.run_prices(judged.passed, judged.snapshots).selectExpr(
-        "run_dt",
-        "holiday_dt",
-        "cusip_id as cusip9",
-        "base_price",
-        "holiday_price as prices",
-        "holiday_price != base_price as swapped",
+    with_holidays = business_day_runs(calendar, all_holidays=True).where("holiday_dt is not null")
+    judged = runs.judge_runs(runs.on_all_loads(with_holidays), bonds, prices)
+    copies = runs.run_prices(judged.passed, judged.snapshots).where("day != expected_dt")
+    return copies.selectExpr(
+        "run_dt", "day as holiday_dt", "cusip_id as cusip9", "base_price", "prices", "prices != base_price as swapped"
     )
 
 
 def day_over_day(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """The securities that are 'added' or 'dropped' from one delivered pricing date to the next."""
-    pricing_dates = scheduled_runs(calendar).selectExpr("expected_dt", "date(null) as holiday_dt").distinct()
+    pricing_dates = business_day_runs(calendar).selectExpr("expected_dt", "array(expected_dt) as days").distinct()
     judged = runs.judge_runs(runs.on_all_loads(pricing_dates), bonds, prices)
     by_date = Window.partitionBy("as_of_ts").orderBy("expected_dt")
     one_row_per_date = judged.passed.select(
@@ -107,13 +103,13 @@ def outdated_deliveries(requested: DataFrame, bonds: DataFrame, prices: DataFram
     """
     then = requested.selectExpr("run_dt", "requested_ts as as_of_ts", "struct(requested_ts, request_id) as request")
     today = runs.on_all_loads(requested.select("run_dt").distinct())
-    both = with_run_window(then.unionByName(today, allowMissingColumns=True), calendar)
+    both = with_run_schedule(then.unionByName(today, allowMissingColumns=True), calendar)
     judged = runs.judge_runs(runs.as_of_last_load(both, bonds, prices), bonds, prices)
 
     is_today, has_passed = F.col("request").isNull(), F.col("verdict") == runs.EXPORTED
     overtaken = control_table(
         judged.verdicts.where(is_today | has_passed)
-        .groupBy("run_dt", "expected_dt", "holiday_dt")
+        .groupBy("run_dt", "expected_dt", "days")
         .agg(
             F.max("request")["request_id"].alias("request_id"),
             F.max_by("as_of_ts", "request").alias("sent_ts"),

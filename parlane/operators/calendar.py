@@ -60,15 +60,24 @@ def run_windows(calendar: DataFrame) -> DataFrame:
     )
 
 
-def with_run_window(runs: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``expected_dt`` and ``holiday_dt`` to runs; both are null for a ``run_dt`` outside the calendar."""
-    windows = run_windows(calendar).select("run_dt", "expected_dt", "holiday_dt")
-    return runs.join(F.broadcast(windows), "run_dt", "left")
+def run_schedule(calendar: DataFrame, all_holidays: bool = False) -> DataFrame:
+    """Each ``run_dt`` with its ``expected_dt`` and ``holiday_dt``, and the ``days`` that it delivers.
+
+    These are the expected date and the first holiday since, or ``all_holidays`` since.
+    """
+    copied = F.col("holidays") if all_holidays else F.array("holiday_dt")
+    days = F.array_compact(F.concat(F.array("expected_dt"), copied))
+    return run_windows(calendar).select("run_dt", "expected_dt", "holiday_dt", days.alias("days"))
+
+
+def with_run_schedule(runs: DataFrame, calendar: DataFrame, all_holidays: bool = False) -> DataFrame:
+    """Add the columns of ``run_schedule`` to runs; they are null for a ``run_dt`` outside the calendar."""
+    return runs.join(F.broadcast(run_schedule(calendar, all_holidays)), "run_dt", "left")
 
 
-def scheduled_runs(calendar: DataFrame) -> DataFrame:
-    """The ``run_windows`` of every Monday to Friday, holidays included."""
-    return run_windows(calendar).where(is_business_day("run_dt"))
+def business_day_runs(calendar: DataFrame, all_holidays: bool = False) -> DataFrame:
+    """The ``run_schedule`` of every Monday to Friday, holidays included."""
+    return run_schedule(calendar, all_holidays).where(is_business_day("run_dt"))
 
 
 def calendar_span(calendar: DataFrame) -> tuple[date | None, date | None]:

@@ -1,8 +1,8 @@
 """Export runs: what they see, the gates that stop them, and the rows that they deliver.
 
 Runs are a table, so one day, a backfill and a queue of requests are the same plan. A run has a
-``run_dt``, the ``expected_dt`` that it delivers, perhaps a ``holiday_dt``, and an ``as_of_ts``: it sees
-only the rows loaded by then.
+``run_dt``, the ``expected_dt`` whose rows it sends, the ``days`` under which it sends them (that date and
+perhaps holidays), and an ``as_of_ts``: it sees only the rows loaded by then.
 """
 
 from __future__ import annotations
@@ -10,20 +10,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlane.functions.amounts import is_bad_price, scaled_price
 from parlane.functions.dates import compact_date, wall_time
 from parlane.layouts import ANALYTICS, SECURITY_DAY
 from parlane.operators.delivery import absent_feed, current_prices
+from parlane.operators.latest import on_dates
 from parlane.operators.skew import by_shuffle
 from parlane.session import broadcast_if_small, checkpoint, control_table
 
 EXPORTED = "exported"
 
 _SNAPSHOT_SECURITY = ("pricing_dt", "as_of_ts", "cusip_id")
-_BOTH_DATES = "explode(array(expected_dt, holiday_dt)) as pricing_dt"
+_EACH_DAY = "explode(days) as pricing_dt"
 
 
 @dataclass(frozen=True)
@@ -56,34 +57,23 @@ def as_of_last_load(runs: DataFrame, bonds: DataFrame, prices: DataFrame) -> Dat
     Runs that see the same rows then have the same time, and share their work however many they are.
     """
     runs = control_table(runs)
-    window = ["expected_dt", "holiday_dt", "as_of_ts"]
+    asked = F.struct("days", "as_of_ts")
     loads = bonds.select("pricing_dt", "load_ts").union(prices.select("pricing_dt", "load_ts"))
-    loads = loads.where(is_date_of(runs, "expected_dt", "holiday_dt")).distinct()
     so_far = Window.partitionBy("pricing_dt").orderBy(F.coalesce("load_ts", "asked.as_of_ts"))
     last_loads = (
-        runs.select(F.struct(*window).alias("asked"), F.expr(_BOTH_DATES))
-        .unionByName(loads, allowMissingColumns=True)
+        runs.select(asked.alias("asked"), F.expr(_EACH_DAY))
+        .unionByName(on_dates(loads, runs.selectExpr(_EACH_DAY)).distinct(), allowMissingColumns=True)
         .withColumn("load_ts", F.max("load_ts").over(so_far))
         .groupBy("asked")
         .agg(F.max("load_ts").alias("last_load_ts"))
     )
     return (
-        runs.join(last_loads, F.struct(*window) == F.col("asked"))
+        runs.join(last_loads, asked == F.col("asked"), "left")
         .withColumn("as_of_ts", F.col("last_load_ts"))
         .select(runs.columns)
     )
 
 
-def is_date_of(runs: DataFrame, *columns: str) -> Column:
-    """Whether a feed row's pricing date is in one of the date ``columns`` of ``runs``.
-
-    The calendar bounds these dates. As constants they prune partitions and row groups at the scan.
-    """
-    days = sorted(runs.select(F.explode(F.array(*columns))).dropna().distinct().collect())
-    constants = ", ".join(f"date '{day}'" for (day,) in days)
-    return F.expr(f"pricing_dt in ({constants})") if days else F.lit(False)
-
-
 def security_snapshots(runs: DataFrame, bonds: DataFrame, prices: DataFrame) -> DataFrame:
     """What runs see of each security: one narrow row per ``pricing_dt``, ``as_of_ts`` and CUSIP.
 
@@ -97,8 +87,8 @@ def security_snapshots(runs: DataFrame, bonds: DataFrame, prices: DataFrame) ->
     )
     of_security = f"over (partition by {', '.join(_SNAPSHOT_SECURITY)})"
     return (
-        both_feeds.where(is_date_of(runs, "expected_dt", "holiday_dt"))
-        .join(broadcast_if_small(runs).selectExpr(_BOTH_DATES, "as_of_ts").distinct(), "pricing_dt")
+        on_dates(both_feeds, runs.selectExpr(_EACH_DAY))
+        .join(broadcast_if_small(runs).selectExpr(_EACH_DAY, "as_of_ts").distinct(), "pricing_dt")
         .where("load_ts <= as_of_ts")
         .groupBy(*_SNAPSHOT_SECURITY, "is_bond", "load_ts", "prices")
         .agg(F.count("*").alias("repeats"))
@@ -141,7 +131,7 @@ def run_verdicts(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
         .when(F.col("base_rows") == 0, "empty")
         .otherwise(EXPORTED),
     )
-    dates_delivered = F.when(F.col("verdict") != EXPORTED, 0).when(F.col("holiday_dt").isNull(), 1).otherwise(2)
+    dates_delivered = F.when(F.col("verdict") == EXPORTED, F.size("days")).otherwise(0)
     return (
         runs.join(gates, ["expected_dt", "as_of_ts"], "left")
         .fillna({"has_bond": False, "has_price": False, "base_rows": 0, "bad_price_rows": 0, "duplicate_cusips": 0})
@@ -162,35 +152,33 @@ def deliverable(snapshots: DataFrame) -> DataFrame:
 
 
 def run_prices(passed_runs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """One row per passed run and delivered CUSIP, with its ``base_price`` and its ``holiday_price``.
+    """One row per passed run, ``day`` and delivered CUSIP, with the ``prices`` to send under that day.
 
-    The holiday price is the highest current one on the holiday that differs from the base price, else
-    the base price. It passes no gate, so it may be zero.
+    On a holiday it is the highest current price of that day that differs from the ``base_price``, if
+    there is one. Holiday prices pass no gate, so it may be zero.
     """
-    passed_runs = broadcast_if_small(passed_runs)
+    run_days = broadcast_if_small(passed_runs).withColumn("day", F.explode("days"))
     on_holidays = (
-        snapshots.withColumnRenamed("pricing_dt", "holiday_dt")
-        .join(passed_runs, ["holiday_dt", "as_of_ts"], "left_semi")
-        .select("holiday_dt", "as_of_ts", "cusip_id", "top_price", "second_price")
+        snapshots.withColumnRenamed("pricing_dt", "day")
+        .join(run_days.where("day != expected_dt"), ["day", "as_of_ts"], "left_semi")
+        .select("day", "as_of_ts", "cusip_id", "top_price", "second_price")
     )
     return (
         deliverable(snapshots)
         .withColumnRenamed("pricing_dt", "expected_dt")
-        .join(passed_runs, ["expected_dt", "as_of_ts"])
-        .join(by_shuffle(on_holidays), ["holiday_dt", "as_of_ts", "cusip_id"], "left")
-        .withColumn("holiday_price", F.coalesce(F.nullif("top_price", "base_price"), "second_price", "base_price"))
+        .join(run_days, ["expected_dt", "as_of_ts"])
+        .join(by_shuffle(on_holidays), ["day", "as_of_ts", "cusip_id"], "left")
+        .withColumn("prices", F.coalesce(F.nullif("top_price", "base_price"), "second_price", "base_price"))
         .drop("top_price", "second_price")
     )
 
 
 def delivery_rows(passed_runs: DataFrame, snapshots: DataFrame, bonds: DataFrame) -> DataFrame:
-    """The columns of passed runs with the rows that they deliver, a holiday's repriced copies included."""
+    """The columns of passed runs with the rows that they deliver, the repriced copies for holidays included."""
     priced = run_prices(passed_runs, snapshots).withColumn("pricing_dt", F.col("expected_dt"))
     return (
-        bonds.where(is_date_of(passed_runs, "expected_dt"))
+        on_dates(bonds, passed_runs.select("expected_dt"))
         .join(by_shuffle(priced), [*SECURITY_DAY, "load_ts"])
-        .selectExpr("*", "stack(2, expected_dt, base_price, holiday_dt, holiday_price) as (day, prices)")
-        .where("day is not null")
         .withColumn("pricing_date", compact_date("day"))
         .selectExpr(*passed_runs.columns, "pricing_date", "cusip_id as cusip9", "prices", *ANALYTICS)
     )
@@ -202,11 +190,11 @@ def holiday_price_changes(runs: DataFrame, prices: DataFrame) -> DataFrame:
     ``changed_prices`` counts them per CUSIP, and the highest is ``chosen``.
     """
     run = ["run_dt", "expected_dt", "holiday_dt"]
-    runs = control_table(runs.where("holiday_dt is not null").select(run))
+    runs = control_table(runs.where("holiday_dt is not null"))
     of_cusip = Window.partitionBy("run_dt", "cusip9")
     return (
-        current_prices(prices.where(is_date_of(runs, "expected_dt", "holiday_dt")))
-        .join(broadcast_if_small(runs).selectExpr("*", _BOTH_DATES), "pricing_dt")
+        current_prices(on_dates(prices, runs.selectExpr(_EACH_DAY)))
+        .join(broadcast_if_small(runs).selectExpr("*", _EACH_DAY), "pricing_dt")
         .groupBy(*run, F.col("cusip_id").alias("cusip9"), "prices")
         .agg(F.bool_and(F.col("pricing_dt") == F.col("holiday_dt")).alias("only_on_holiday"))
         .where("only_on_holiday")

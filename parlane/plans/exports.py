@@ -14,7 +14,7 @@ from parlane.layouts import DELIVERY_COLUMNS
 from parlane.monitoring import deliveries as reports
 from parlane.operators import delivery, runs
 from parlane.operators.alerts import file_alerts, run_alerts
-from parlane.operators.calendar import calendar_span, scheduled_runs
+from parlane.operators.calendar import business_day_runs, calendar_span
 from parlane.session import broadcast_if_small, control_table
 from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries, deliveries_of
 from parlane.sinks.warehouse import Warehouse
@@ -89,8 +89,9 @@ def delivery_text_round_trip(spark: SparkSession, data_dir: str, output_dir: str
 def export_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every business day, whether its export would go out or which gate stops it. Nothing is written."""
     bonds, prices, calendar = Tables(spark, data_dir).feeds
-    schedule = control_table(runs.on_all_loads(scheduled_runs(calendar).select("run_dt", "expected_dt", "holiday_dt")))
-    return runs.run_verdicts(schedule, runs.security_snapshots(schedule, bonds, prices)).drop("as_of_ts", "row_count")
+    schedule = control_table(runs.on_all_loads(business_day_runs(calendar)))
+    verdicts = runs.run_verdicts(schedule, runs.security_snapshots(schedule, bonds, prices))
+    return verdicts.drop("days", "as_of_ts", "row_count")
 
 
 def check_results_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +109,7 @@ def delivery_gate_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that are new or changed on a run's holiday against its pricing date."""
     tables = Tables(spark, data_dir)
-    return runs.holiday_price_changes(scheduled_runs(tables.calendar), tables.prices)
+    return runs.holiday_price_changes(business_day_runs(tables.calendar), tables.prices)
 
 
 def holiday_copies_all_holidays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def control_table(df: DataFrame, max_rows: int = CONTROL_TABLE_MAX_ROWS) -> Data
 
 def broadcast_if_small(df: DataFrame, max_rows: int = CONTROL_TABLE_MAX_ROWS) -> DataFrame:
     """Mark a narrow, already computed table for broadcast if it has at most ``max_rows``; else it is shuffled."""
-    return F.broadcast(df) if len(df.select(F.lit(0)).take(max_rows + 1)) <= max_rows else df
+    return F.broadcast(df) if df.offset(max_rows).isEmpty() else df
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

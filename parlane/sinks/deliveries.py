@@ -69,10 +69,14 @@ def deliveries_of(passed_runs: DataFrame) -> list[Delivery]:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The outgoing folder, the archive and the audit log of a warehouse."""
+    """The outgoing folder, the archive and the audit log of a warehouse, and what their recipient wants.
+
+    With ``all_holidays`` the recipient gets a copy for every day of a longer closure, not only the first.
+    """
 
     warehouse: Warehouse
     rows_per_file: int = ROWS_PER_FILE
+    all_holidays: bool = False
 
     def write(self, deliveries: Sequence[Delivery], rows: DataFrame) -> None:
         """Archive deliveries, and put those that are their run date's latest in the outgoing folder.

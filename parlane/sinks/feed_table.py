@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from parlane.layouts import FILE_NAME, Feed
 from parlane.operators.skew import with_key_in
 from parlane.session import no_rows
-from parlane.sinks.warehouse import FINISHED, MARK_FINISHED, Warehouse, parquet_writer
+from parlane.sinks.warehouse import FINISHED, Warehouse, parquet_writer
 
 _FILES_SCHEMA = (
     "file_name string, file_id bigint, file_path string, arrived_ts timestamp_ntz, "
@@ -102,6 +102,7 @@ class FeedTable:
         new_loads = f"load_no={{{','.join(str(number) for number in finished if number > shown)}}}"
         warehouse.add_partitions(self._rows, f"{new_loads}/pricing_dt=*")
         warehouse.add_partitions(self._files, new_loads)
+        # The first load is the largest and can't have replaced anything, so its file list isn't read.
         spark.sql(f"""
             CREATE OR REPLACE VIEW {view} TBLPROPERTIES (last_load = {last}) AS
             SELECT {", ".join(self.feed.stored_columns)}
@@ -121,8 +122,7 @@ class FeedTable:
         self.publish()
 
     def _write_rows(self, rows: DataFrame, load: str) -> None:
-        writer = parquet_writer(rows, ["pricing_dt"]).options(**MARK_FINISHED)
-        writer.save(self.warehouse.files.url(f"{self._rows}/{load}"))
+        parquet_writer(rows, ["pricing_dt"]).save(self.warehouse.files.url(f"{self._rows}/{load}"))
 
     def _finished_loads(self) -> list[int]:
         return self._load_numbers(f"{self._rows}/load_no=*/{FINISHED}")

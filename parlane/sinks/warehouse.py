@@ -20,7 +20,7 @@ from parlane.session import new_work_folder, no_rows
 
 # Spark puts this file in a folder when it has written all of it, if this option is on.
 FINISHED = "_SUCCESS"
-MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -102,7 +102,7 @@ class Warehouse:
         """
         taken = [int(path.rpartition("-")[2]) for path in self.files.glob(f"{folder}/snapshot-*")]
         snapshot = self.files.claim(f"{folder}/snapshot-{max(taken, default=0) + 1:09d}")
-        writer.options(**MARK_FINISHED).save(self.files.url(snapshot))
+        writer.options(**_MARK_FINISHED).save(self.files.url(snapshot))
         own = self._own_snapshots[folder]
         own.append(snapshot)
         if len(own) > 2:
@@ -167,7 +167,7 @@ def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     """A snappy Parquet writer. Partitions get few, large files: small ones share a task, large ones are split."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    return rows.write.format("parquet").option("compression", "snappy").partitionBy(*partition_by)
+    return rows.write.format("parquet").options(compression="snappy", **_MARK_FINISHED).partitionBy(*partition_by)
 
 
 def schema_of(rows: DataFrame) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parlane.jobs.export import RUN_LOG, export_dates
 from parlane.jobs.ingest import ingest, stored_feeds
 from parlane.layouts import BOND, FEEDS, FILE_NAME, PRICE, Feed
-from parlane.operators.calendar import with_run_window
+from parlane.operators.calendar import run_schedule
 from parlane.operators.file_checks import ACCEPTED
 from parlane.operators.runs import EXPORTED
 from parlane.operators.skew import with_key_in, with_key_not_in
@@ -88,7 +88,8 @@ def ingest_batch(
     """
     verdicts = ingest(across_all_cores(files, "file_id"), calendar, warehouse)
     if deliveries:
-        affected = _affected_runs(verdicts.where(F.col("verdict") == ACCEPTED), calendar, warehouse)
+        schedule = run_schedule(calendar, deliveries.all_holidays)
+        affected = _affected_runs(verdicts.where(F.col("verdict") == ACCEPTED), schedule, warehouse)
         if not affected.isEmpty():
             export_dates(affected, stored_feeds(warehouse, calendar), deliveries)
 
@@ -121,7 +122,7 @@ def triggered_runs(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def _affected_runs(accepted: DataFrame, calendar: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _affected_runs(accepted: DataFrame, schedule: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Record the runs that accepted files set off, and give those set off so far whose inputs they touch.
 
     Files touch their own pricing dates and those of all stored versions of them, so a replay finds the
@@ -134,5 +135,5 @@ def _affected_runs(accepted: DataFrame, calendar: DataFrame, warehouse: Warehous
         for feed in FEEDS
     )
     dates = (files.selectExpr("explode(pricing_dates) as pricing_dt") for files in (*namesakes, accepted))
-    inputs = with_run_window(run_dates, calendar).selectExpr("*", "explode(array(expected_dt, holiday_dt)) pricing_dt")
+    inputs = schedule.join(run_dates, "run_dt").selectExpr("run_dt", "explode(days) as pricing_dt")
     return control_table(with_key_in(inputs, reduce(DataFrame.union, dates), "pricing_dt").select("run_dt").distinct())

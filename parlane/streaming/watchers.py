@@ -13,8 +13,7 @@ from parlane.functions.amounts import is_bad_price, positive, scaled_price
 from parlane.functions.dates import hour_start
 from parlane.functions.paths import feed_of
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
-from parlane.operators.latest import dated
-from parlane.operators.runs import is_date_of
+from parlane.operators.latest import dated, on_dates
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.messages import decode_notices
 from parlane.streaming.batches import start_stream
@@ -102,7 +101,7 @@ def raise_price_alerts(prices: DataFrame, warehouse: Warehouse, interval: str |
         tally = batch.groupBy(*load, "prices").agg(F.count("*").alias("rows"))
         tallies = warehouse.append_once("price_tallies", tally, batch_id)
         alerts = (
-            tallies.where(is_date_of(tallies.where(F.col("batch") == str(batch_id)), "pricing_dt"))
+            on_dates(tallies, tallies.where(F.col("batch") == str(batch_id)).select("pricing_dt"))
             .groupBy(load)
             .agg(
                 F.sum("rows").alias("row_count"),

@@ -44,6 +44,11 @@ def test_from_landed_files_to_deliveries(spark, tmp_path, capsys):
     assert "20240110,AAA111111,0.98000000," in delivered(11)
     assert "BBG-X" in run("sql", "SELECT inv_source_cd FROM current_price_rows", "--text")
 
+    for forgotten in ("export_runs", "delivery_audit"):
+        spark.sql(f"DROP TABLE desk.{forgotten}")
+    audited = "SELECT output_file_name FROM desk.export_runs JOIN desk.delivery_audit USING (run_dt, version)"
+    assert run("sql", audited).count("DailyFSAttr_20240111.csv") == 2
+
     write_text(landing / PRICE_PATH, price_text([price_line(price_close_amt="97")]))
     notice = builders.notice(1, builders.notice_payload(PRICE_PATH))
     builders.write_rows(tmp_path / "notices/1.parquet", "arrival_events", [notice])

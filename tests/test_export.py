@@ -63,6 +63,15 @@ def test_a_holiday_gets_a_repriced_copy(feeds_of, deliveries, output):
     assert deliveries.warehouse.table(ARCHIVE).count() == 10
 
 
+def test_a_recipient_can_have_a_copy_for_every_day_of_a_closure(feeds_of, warehouse):
+    before, first, second = (date(2023, 11, day) for day in (22, 23, 24))
+    feeds = feeds_of([bond(before, "A")], [price(before, "A"), price(first, "A", 200.0), price(second, "A", 300.0)])
+    deliveries = Deliveries(warehouse, all_holidays=True)
+    assert export.export_day(date(2023, 11, 27), feeds, deliveries).first().row_count == 3
+    sent = deliveries.outgoing().select("pricing_date", "prices").collect()
+    assert sorted(sent) == [("20231122", 1), ("20231123", 2), ("20231124", 3)]
+
+
 def test_stopped_runs_write_nothing_and_hold_up_no_other(feeds_of, deliveries, output):
     days = [date(2024, 1, day) for day in (2, 3, 4, 5, 8, 9, 10, 11)]
     zero, missing, two_prices, two_bonds, no_bonds, no_prices, no_match, corrected = days

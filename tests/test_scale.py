@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
 from parlane.operators import runs, skew
-from parlane.operators.calendar import with_run_window
+from parlane.operators.calendar import with_run_schedule
 from parlane.operators.latest import latest_load_rows
 from parlane.plans import landing
 from parlane.session import broadcast_if_small, control_table, shared_folder
@@ -46,7 +46,7 @@ def test_a_daily_export_reads_only_its_dates_and_columns(spark, awkward_dir, war
     bonds, prices, calendar = Tables(spark, awkward_dir).feeds
     table = FeedTable(warehouse, PRICE)
     table.start_from(prices)
-    run = runs.on_all_loads(with_run_window(spark.sql("SELECT date '2024-01-02' AS run_dt"), calendar))
+    run = runs.on_all_loads(with_run_schedule(spark.sql("SELECT date '2024-01-02' AS run_dt"), calendar))
     plan = physical_plan(runs.security_snapshots(run, bonds, table.read()))
     assert re.search(r"PartitionFilters: .*pricing_dt#\d+ IN \(2023-12-29,2024-01-01\)", plan)
     assert "In(pricing_dt, [2023-12-29,2024-01-01])" in plan
@@ -99,7 +99,7 @@ def test_requests_that_see_the_same_loads_share_one_snapshot(spark, calendar):
     every_minute = spark.range(1440).selectExpr(
         "date '2024-01-03' as run_dt", "timestamp_ntz '2024-01-03' + make_dt_interval(0, 0, int(id)) as as_of_ts"
     )
-    shared = runs.as_of_last_load(with_run_window(every_minute, calendar), bonds, prices)
+    shared = runs.as_of_last_load(with_run_schedule(every_minute, calendar), bonds, prices)
     assert sorted(shared.groupBy("as_of_ts").count().collect()) == [(datetime(2024, 1, 2, 20), 540), (reload_ts, 900)]
     assert runs.security_snapshots(shared, bonds, prices).count() == 2
 
