@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlane.functions.amounts import finite_sql
 from parlane.layouts import KEY_RATES
 from parlane.operators.latest import day_analytics, identified
 from parlane.session import checkpoint
@@ -20,7 +19,7 @@ SEED = 7
 _TYPE_FEATURES = (
     "effective_duration",
     "convexity",
-    "nullif(oas_bps, 0)",
+    "double(nullif(oas_bps, 0))",
     "spread_duration",
     "coupon_pct",
     "try_divide(spread_duration, effective_duration)",
@@ -37,7 +36,7 @@ def held_out() -> Column:
 def peer_groups(bonds: DataFrame, groups: int = 8) -> DataFrame:
     """Cluster bonds by their latest complete key rate profile, with each one's distance to its group's mean."""
     latest = (F.expr(f"max_by({name}, pricing_dt) as {name}") for name in ("pricing_dt", *KEY_RATES))
-    profiles = checkpoint(
+    profiles = _in_fixed_order(
         day_analytics(bonds, KEY_RATES)
         .dropna(subset=list(KEY_RATES))
         .groupBy("cusip_id")
@@ -72,9 +71,10 @@ def predict_security_types(bonds: DataFrame, prices: DataFrame, is_test: Column)
         .groupBy("cusip_id")
         .agg(F.min(F.struct("rarity", "security_typ"))["security_typ"].alias("actual_typ"))
     )
-    means = ", ".join(f"coalesce({finite_sql(f'avg({finite_sql(feature)})')}, 0)" for feature in _TYPE_FEATURES)
+    # Single precision hides the last digits of a mean, which depend on the order of adding.
+    means = ", ".join(f"coalesce(float(avg(if(abs({f}) < 1e30, {f}, null))), 0f)" for f in _TYPE_FEATURES)
     split = F.when(F.col("actual_typ").isNull(), "unlabelled").when(is_test, "test").otherwise("train")
-    cases = checkpoint(
+    cases = _in_fixed_order(
         identified(bonds)
         .groupBy("cusip_id")
         .agg(F.expr(f"array({means}) as features"))
@@ -84,6 +84,12 @@ def predict_security_types(bonds: DataFrame, prices: DataFrame, is_test: Column)
     return _with_predicted_type(cases).select("cusip_id", "split", "actual_typ", "predicted_typ")
 
 
+def _in_fixed_order(securities: DataFrame) -> DataFrame:
+    """MLlib samples by position, so the same securities must always stand in the same places to give one model."""
+    partitions = securities.sparkSession.sparkContext.defaultParallelism
+    return checkpoint(securities.repartition(partitions, "cusip_id").sortWithinPartitions("cusip_id"))
+
+
 def _with_predicted_type(cases: DataFrame) -> DataFrame:
     train = cases.where("split = 'train'")
     indexer = StringIndexer(inputCol="actual_typ", outputCol="label").fit(train)

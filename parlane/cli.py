@@ -17,7 +17,7 @@ from parlane.session import build_session
 from parlane.sinks.deliveries import ROWS_PER_FILE, Deliveries
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources import folders
-from parlane.sources.tables import Feeds, Tables, stream_table
+from parlane.sources.tables import StoredFeeds, Tables, stream_table
 from parlane.streaming.ingest import ingest_announced_files, ingest_arriving_files
 
 _RUN_SUMMARY = ("run_dt", "expected_dt", "holiday_dt", "verdict", "row_count")
@@ -93,7 +93,7 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.output, self.args.database)
 
-    def _feeds(self) -> Feeds:
+    def _feeds(self) -> StoredFeeds:
         return ingest.stored_feeds(self._warehouse(), self.tables.calendar)
 
     def _deliveries(self) -> Deliveries:

@@ -16,7 +16,7 @@ from parlane.operators.feed_rows import extract_text_rows
 from parlane.session import side_by_side
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.extracts import has_exact_header, open_extracts
-from parlane.sources.tables import Feeds
+from parlane.sources.tables import StoredFeeds
 
 FINAL_OUTPUT = "final_output"
 REJECTED_EXTRACTS = "rejected_extracts"
@@ -36,7 +36,7 @@ def load_extracts(extracts: DataFrame, feed: Feed, warehouse: Warehouse, run_ts:
     return warehouse.overwrite(f"processed_{feed.name}", extract_text_rows(opened, feed, run_ts))
 
 
-def write_final_output(run_dt: date, feeds: Feeds, warehouse: Warehouse, run_ts: datetime) -> DataFrame:
+def write_final_output(run_dt: date, feeds: StoredFeeds, warehouse: Warehouse, run_ts: datetime) -> DataFrame:
     """Replace the run date's partition of ``final_output`` with its whole, unchecked delivery base, and return it.
 
     Nothing is written unless both feeds hold the trading day before the run date.
@@ -52,7 +52,7 @@ def write_final_output(run_dt: date, feeds: Feeds, warehouse: Warehouse, run_ts:
     return warehouse.overwrite_partition(FINAL_OUTPUT, rows, "processing_date", run_dt.isoformat())
 
 
-def load_and_export(extracts: DataFrame, run_dt: date, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+def load_and_export(extracts: DataFrame, run_dt: date, feeds: StoredFeeds, warehouse: Warehouse) -> DataFrame:
     """Run both loads and the export, which reads the stored feeds, and return the exported rows."""
     run_ts = business_now().replace(microsecond=0)
     loads = (partial(load_extracts, extracts, feed, warehouse, run_ts) for feed in FEEDS)

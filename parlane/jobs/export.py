@@ -16,21 +16,22 @@ from parlane.operators.alerts import run_alerts
 from parlane.operators.calendar import runs_between, with_run_schedule
 from parlane.operators.runs import as_of_last_load, delivery_rows, judge_runs, on_all_loads
 from parlane.session import side_by_side
-from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries, deliveries_of
+from parlane.sinks.deliveries import Deliveries
+from parlane.sinks.delivery_files import DELIVERY_KEY, deliveries_of
 from parlane.sources.messages import decode_requests, requested_runs
-from parlane.sources.tables import Feeds
+from parlane.sources.tables import StoredFeeds
 
 RUN_LOG = "export_runs"
 UNSERVED_REQUESTS = "unserved_requests"
 
 
-def export_day(run_dt: date, feeds: Feeds, deliveries: Deliveries) -> DataFrame:
+def export_day(run_dt: date, feeds: StoredFeeds, deliveries: Deliveries) -> DataFrame:
     """The daily export: deliver the trading day before ``run_dt``, and return the run's verdict."""
     one_run = deliveries.warehouse.spark.range(1, numPartitions=1).select(F.lit(run_dt).alias("run_dt"))
     return export_dates(one_run, feeds, deliveries)
 
 
-def backfill(first: date, last: date, feeds: Feeds, deliveries: Deliveries, resume: bool = False) -> DataFrame:
+def backfill(first: date, last: date, feeds: StoredFeeds, deliveries: Deliveries, resume: bool = False) -> DataFrame:
     """Export every Monday to Friday of a range, all in one plan, and return the verdicts.
 
     With ``resume``, run dates that have an audit row are left untouched, which finishes a backfill that
@@ -42,7 +43,7 @@ def backfill(first: date, last: date, feeds: Feeds, deliveries: Deliveries, resu
     return export_dates(run_dates, feeds, deliveries)
 
 
-def export_dates(run_dates: DataFrame, feeds: Feeds, deliveries: Deliveries) -> DataFrame:
+def export_dates(run_dates: DataFrame, feeds: StoredFeeds, deliveries: Deliveries) -> DataFrame:
     """Export each ``run_dt`` from all that is stored now, and return the verdicts."""
     runs, run_ts = with_run_schedule(run_dates, feeds.calendar, deliveries.all_holidays), business_now()
     return _export(made_at(runs, run_ts), feeds, deliveries, run_ts)
@@ -56,7 +57,7 @@ def made_at(runs: DataFrame, run_ts: datetime) -> DataFrame:
     )
 
 
-def serve_requests(requests: DataFrame, feeds: Feeds, deliveries: Deliveries) -> DataFrame:
+def serve_requests(requests: DataFrame, feeds: StoredFeeds, deliveries: Deliveries) -> DataFrame:
     """Serve every request once, and return the verdicts of all requested runs, earlier ones too.
 
     A run sees what was loaded when it was asked for, and is versioned by that time. Requests that name
@@ -82,7 +83,7 @@ def serve_requests(requests: DataFrame, feeds: Feeds, deliveries: Deliveries) ->
     return warehouse.table(RUN_LOG).where("request_id is not null")
 
 
-def _export(runs: DataFrame, feeds: Feeds, deliveries: Deliveries, run_ts: datetime) -> DataFrame:
+def _export(runs: DataFrame, feeds: StoredFeeds, deliveries: Deliveries, run_ts: datetime) -> DataFrame:
     """Deliver, archive and audit the runs that pass, alert on those that bad data stops, and log all verdicts."""
     warehouse, judged = deliveries.warehouse, judge_runs(runs, feeds.bonds, feeds.prices)
 

@@ -16,15 +16,16 @@ from parlane.session import across_all_cores, checkpoint, side_by_side
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse, parquet_writer, schema_of
 from parlane.sources.folders import read_folder
-from parlane.sources.tables import Feeds, Tables
+from parlane.sources.tables import StoredFeeds, Tables
 from parlane.sources.vendor_files import open_files, route
 
 QUARANTINE = "rejected_files"
 SKIPPED = "skipped_files"
 CHECK_RESULTS = "check_results"
 
-_DROP = ["file_id", "file_path"]
-_VERSION = ["file_name", *_DROP, "arrived_ts", "pricing_dates"]
+# What tells one landed file from another, and what a feed table needs to know of a file.
+FILE_KEY = ["file_id", "file_path"]
+_CANDIDATE = ["file_name", *FILE_KEY, "arrived_ts", "pricing_dates"]
 
 
 def ingest(
@@ -39,13 +40,13 @@ def ingest(
     verdicts = checkpoint(file_verdicts(files, calendar, feeds))
 
     def store(feed: Feed) -> None:
-        accepted = verdicts.where((F.col("feed") == feed.name) & (F.col("verdict") == ACCEPTED)).select(_VERSION)
-        FeedTable(warehouse, feed).store(accepted, lambda chosen: cleaned_rows(_only(files, chosen), feed))
+        accepted = verdicts.where((F.col("feed") == feed.name) & (F.col("verdict") == ACCEPTED)).select(_CANDIDATE)
+        FeedTable(warehouse, feed).store(accepted, lambda chosen: cleaned_rows(_chosen_files(files, chosen), feed))
 
     def set_aside() -> None:
         rejected = verdicts.where(F.col("verdict") != ACCEPTED)
-        kept = rejected.select(*_DROP, "feed", "arrived_ts", F.col("verdict").alias("reason"), "content")
-        warehouse.append_new(QUARANTINE, kept, _DROP)
+        kept = rejected.select(*FILE_KEY, "feed", "arrived_ts", F.col("verdict").alias("reason"), "content")
+        warehouse.append_new(QUARANTINE, kept, FILE_KEY)
         log_alerts(file_alerts(verdicts), warehouse)
 
     side_by_side(warehouse.spark, set_aside, *(partial(store, feed) for feed in feeds))
@@ -55,13 +56,13 @@ def ingest(
 def file_verdicts(files: DataFrame, calendar: DataFrame | None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One narrow row per file of ``feeds`` with its ``verdict``; only a rejected file keeps its ``content``."""
     content = F.when(F.col("verdict") != ACCEPTED, F.make_valid_utf8("content")).alias("content")
-    columns = [*_VERSION, "feed", "file_dt", "data_lines", "verdict", content]
+    columns = [*_CANDIDATE, "feed", "file_dt", "data_lines", "verdict", content]
     return reduce(DataFrame.unionByName, (judge_files(files, feed, calendar).select(columns) for feed in feeds))
 
 
-def stored_feeds(warehouse: Warehouse, calendar: DataFrame) -> Feeds:
+def stored_feeds(warehouse: Warehouse, calendar: DataFrame) -> StoredFeeds:
     """The warehouse's two feed tables as they are now, ready for an export."""
-    return Feeds(FeedTable(warehouse, BOND).read(), FeedTable(warehouse, PRICE).read(), calendar)
+    return StoredFeeds(FeedTable(warehouse, BOND).read(), FeedTable(warehouse, PRICE).read(), calendar)
 
 
 def store_history(tables: Tables, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
@@ -89,16 +90,16 @@ def ingest_folder(
         parquet_writer(scan.hint("rebalance")).save(warehouse.files.url(staged))
         files = across_all_cores(warehouse.stored(staged, schema_of(scan)), "file_id")
         verdicts = ingest(files, calendar, warehouse)
-        ignored = checkpoint(route(files).where("feed is null").select(_DROP))
+        ignored = checkpoint(route(files).where("feed is null").select(FILE_KEY))
 
     stored = reduce(DataFrame.union, (FeedTable(warehouse, feed).current_files() for feed in FEEDS))
     is_rejected, is_stored = F.col("verdict") != ACCEPTED, F.col("load_no").isNotNull()
     outcome = F.when(F.col("feed").isNull(), "ignored").when(is_rejected, "rejected").when(is_stored, "stored")
     return (
-        verdicts.join(stored.select(*_DROP, "load_no"), _DROP, "left")
+        verdicts.join(stored.select(*FILE_KEY, "load_no"), FILE_KEY, "left")
         .unionByName(ignored, allowMissingColumns=True)
         .select(
-            *_DROP,
+            *FILE_KEY,
             "feed",
             outcome.otherwise("replaced").alias("outcome"),
             F.when(is_rejected, F.col("verdict")).alias("reason"),
@@ -119,19 +120,19 @@ def ingest_leniently(files: DataFrame, feed: Feed, calendar: DataFrame | None, w
     else:
         pricing_dt, failure = "file_dt", F.when(F.col("file_dt").isNull(), "no_file_date")
     findings = {"pricing_dates": F.array(pricing_dt), "reason": failure}
-    tested = checkpoint(opened.withColumns(findings).select(*_VERSION, "reason"))
+    tested = checkpoint(opened.withColumns(findings).select(*_CANDIDATE, "reason"))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
-        return lenient_rows(_only(files, chosen), feed)
+        return lenient_rows(_chosen_files(files, chosen), feed)
 
     table = FeedTable(warehouse, feed, f"{feed.table}_lenient", schema_of(rows_of(tested)))
     side_by_side(
         warehouse.spark,
-        lambda: table.store(tested.where("reason is null").select(_VERSION), rows_of),
-        lambda: warehouse.append_new(SKIPPED, tested.where("reason is not null").select(*_DROP, "reason"), _DROP),
+        lambda: table.store(tested.where("reason is null").select(_CANDIDATE), rows_of),
+        lambda: warehouse.append_new(SKIPPED, tested.where("reason is not null").select(*FILE_KEY, "reason"), FILE_KEY),
     )
     return table.read()
 
 
-def _only(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    return files.join(chosen.select(_DROP), _DROP, "left_semi")
+def _chosen_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    return files.join(chosen.select(FILE_KEY), FILE_KEY, "left_semi")

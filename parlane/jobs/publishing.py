@@ -14,10 +14,10 @@ from parlane.operators.latest import dated, latest_load_rows, newest_load_of_dat
 from parlane.sinks.csv_files import PLAIN_READING, as_text, csv_writer
 from parlane.sinks.deliveries import AUDIT, Deliveries
 from parlane.sinks.warehouse import FINISHED, Warehouse, parquet_writer, schema_of
-from parlane.sources.tables import Feeds
+from parlane.sources.tables import StoredFeeds
 
 
-def register_views(feeds: Feeds) -> list[str]:
+def register_views(feeds: StoredFeeds) -> list[str]:
     """Give the feeds, the calendar and the views on them names in the session, and return these names."""
     views = {
         BOND.table: feeds.bonds,

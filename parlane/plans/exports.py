@@ -16,10 +16,11 @@ from parlane.operators import delivery, runs
 from parlane.operators.alerts import file_alerts, run_alerts
 from parlane.operators.calendar import business_day_runs, calendar_span
 from parlane.session import broadcast_if_small, control_table
-from parlane.sinks.deliveries import DELIVERY_KEY, Deliveries, deliveries_of
+from parlane.sinks.deliveries import Deliveries
+from parlane.sinks.delivery_files import DELIVERY_KEY, deliveries_of
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.messages import decode_requests, requested_runs
-from parlane.sources.tables import Feeds, Tables
+from parlane.sources.tables import StoredFeeds, Tables
 
 
 def export_daily_delivery(
@@ -128,7 +129,9 @@ def deliveries_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.outdated_deliveries(requested_runs(decode_requests(tables.requests)), *tables.feeds)
 
 
-def _backfill(feeds: Feeds, deliveries: Deliveries, first: date | None = None, last: date | None = None) -> DataFrame:
+def _backfill(
+    feeds: StoredFeeds, deliveries: Deliveries, first: date | None = None, last: date | None = None
+) -> DataFrame:
     start, end = calendar_span(feeds.calendar)
     return export.backfill(first or start, last or end, feeds, deliveries)
 

@@ -1,42 +1,24 @@
-"""Delivery files, their archive and the audit log.
-
-    Outgoing/DailyFSAttr/DailyFSAttr_20240102.csv                         the latest version of each run date
-    delivery_archive/run_dt=2024-01-02/version=V/DailyFSAttr_20240102.csv  every version, never overwritten
-    delivery_audit/                                                       one row per version, as headed CSV
-
-A file can only be written by one task. So a delivery of more than ``rows_per_file`` rows continues in
-``DailyFSAttr_20240102.2.csv`` and so on, each headed and written in parallel.
-"""
+"""The deliveries of a warehouse: the outgoing folder, the archive and the audit log."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
-from functools import partial
-from itertools import count, islice
-from posixpath import basename, dirname
-from typing import NamedTuple
+from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlane.functions.dates import compact_date, wall_time
+from parlane.functions.dates import COMPACT_DATE, compact_date, wall_time
 from parlane.functions.expressions import text_array
-from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_FILE_SCHEMA, DELIVERY_HEADINGS
+from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_FILE_SCHEMA
 from parlane.operators.delivery import control_totals
-from parlane.session import broadcast_if_small, no_rows, side_by_side
-from parlane.sinks.csv_files import EXACT_READING, as_text, csv_writer, text_sql
+from parlane.sinks.csv_files import EXACT_READING, as_text, csv_writer
+from parlane.sinks.delivery_files import ARCHIVE, DELIVERY_KEY, FILE_STEM, OUTGOING, Delivery, write_deliveries
 from parlane.sinks.warehouse import Warehouse
 
 ROWS_PER_FILE = 5_000_000
-FILE_STEM = "DailyFSAttr"
-OUTGOING = f"Outgoing/{FILE_STEM}"
-ARCHIVE = "delivery_archive"
 AUDIT = "delivery_audit"
-DELIVERY_KEY = ("run_dt", "version")
 
 _AUDIT_SCHEMA = (
     "run_dt date, version string, output_process_ts timestamp_ntz, pricing_dt_count bigint, min_pricing_dt bigint, "
@@ -46,27 +28,6 @@ _AUDIT_SCHEMA = (
 _AUDIT_COLUMNS = [column.split()[0] for column in _AUDIT_SCHEMA.split(", ")]
 
 
-class Delivery(NamedTuple):
-    """One version of a run date's delivery. Versions sort by time."""
-
-    run_dt: date
-    version: str
-    row_count: int
-
-    @property
-    def folder(self) -> str:
-        return f"{ARCHIVE}/run_dt={self.run_dt}/version={self.version}"
-
-    def file_name(self, part: int | str = 1) -> str:
-        """The name of the delivery's file, or of one of its continuations."""
-        return f"{FILE_STEM}_{self.run_dt:%Y%m%d}{'' if part == 1 else f'.{part}'}.csv"
-
-
-def deliveries_of(passed_runs: DataFrame) -> list[Delivery]:
-    """The deliveries that runs make, in order. There is one per run, however many rows it has."""
-    return sorted(Delivery(*run) for run in passed_runs.select(*Delivery._fields).collect())
-
-
 @dataclass(frozen=True)
 class Deliveries:
     """The outgoing folder, the archive and the audit log of a warehouse, and what their recipient wants.
@@ -79,27 +40,9 @@ class Deliveries:
     all_holidays: bool = False
 
     def write(self, deliveries: Sequence[Delivery], rows: DataFrame) -> None:
-        """Archive deliveries, and put those that are their run date's latest in the outgoing folder.
-
-        Files are written aside and then renamed, so a recipient never sees half a file.
-        """
-        if not deliveries:
-            return
-        files, numbers = self.warehouse.files, count()
-        parts = {each: list(islice(numbers, math.ceil(each.row_count / self.rows_per_file))) for each in deliveries}
-        latest = self._latest_of(deliveries)
-        with files.staging() as staged:
-            written = self._write_parts(rows, parts, latest, staged)
-
-            def place(delivery: Delivery) -> None:
-                archived, outgoing = (
-                    [written[part, copy] for part in parts[delivery] if (part, copy) in written] for copy in (0, 1)
-                )
-                self._archive(delivery, archived)
-                if outgoing:
-                    self._send(delivery, outgoing, staged)
-
-            side_by_side(self.warehouse.spark, *(partial(place, delivery) for delivery in deliveries))
+        """Archive deliveries, and put those that are their run date's latest in the outgoing folder."""
+        if deliveries:
+            write_deliveries(self.warehouse, deliveries, rows, self.rows_per_file)
 
     def record_audit(self, deliveries: Sequence[Delivery], run_ts: datetime) -> None:
         """Count what the archived files really hold, and log each delivery that has no row yet."""
@@ -136,7 +79,7 @@ class Deliveries:
         """The rows that lie in the outgoing folder, with the ``run_dt`` in their file's name."""
         self.warehouse.files.make_folder(OUTGOING)
         reader = self.warehouse.spark.read.schema(DELIVERY_FILE_SCHEMA).options(**EXACT_READING)
-        run_dt = F.to_date(F.regexp_extract("_metadata.file_name", "[0-9]{8}", 0), "yyyyMMdd")
+        run_dt = F.to_date(F.regexp_extract("_metadata.file_name", "[0-9]{8}", 0), COMPACT_DATE)
         return reader.csv(self.warehouse.files.url(OUTGOING)).select(run_dt, "*").toDF("run_dt", *DELIVERY_COLUMNS)
 
     def outgoing_totals(self) -> DataFrame:
@@ -152,55 +95,3 @@ class Deliveries:
             .agg(F.count("*").alias("audit_rows"), F.max_by("row_count", "version").alias("audited_row_count"))
         )
         return self.outgoing_totals().join(audited, "run_dt", "left").fillna(0, ["audit_rows"])
-
-    def _latest_of(self, deliveries: Sequence[Delivery]) -> set[Delivery]:
-        """The deliveries that no other version of their run date, archived or new, comes after."""
-        run_dates = ",".join({str(delivery.run_dt) for delivery in deliveries})
-        folders = self.warehouse.files.glob(f"{ARCHIVE}/run_dt={{{run_dates}}}/version=*")
-        last = {dirname(folder): folder for folder in sorted([*folders, *(each.folder for each in deliveries)])}
-        return {delivery for delivery in deliveries if last[dirname(delivery.folder)] == delivery.folder}
-
-    def _write_parts(
-        self, rows: DataFrame, parts: dict[Delivery, list[int]], latest: set[Delivery], staged: str
-    ) -> dict[tuple[int, int], str]:
-        """Write each numbered part in a task of its own, as copy 0 to archive and copy 1 to send; give the paths."""
-        layout = pa.Table.from_pylist(
-            [each._asdict() | {"parts": parts[each], "copies": [0, 1] if each in latest else [0]} for each in parts]
-        )
-        as_written = (f"{text_sql(name)} as `{DELIVERY_HEADINGS.get(name, name)}`" for name in DELIVERY_COLUMNS)
-        copies = (
-            rows.join(broadcast_if_small(self.warehouse.spark.createDataFrame(layout)), list(DELIVERY_KEY))
-            .selectExpr("int(parts[pmod(hash(cusip9), size(parts))]) as part", "copies", *DELIVERY_COLUMNS)
-            .repartitionById(sum(map(len, parts.values())), "part")
-            .selectExpr("part", "copies", *as_written)
-            .withColumn("copy", F.explode("copies"))
-            .withColumn("file", F.expr("2 * part + copy"))
-            .drop("part", "copies", "copy")
-        )
-        files = self.warehouse.files
-        csv_writer(copies).option("maxRecordsPerFile", 0).partitionBy("file").save(files.url(staged))
-        paths = files.glob(f"{staged}/file=*/*.csv")
-        return {divmod(int(dirname(path).rpartition("=")[2]), 2): path for path in paths}
-
-    def _archive(self, delivery: Delivery, parts: list[str]) -> None:
-        """Gather a version's files in one folder and move that, so that the archive has all of them or none."""
-        files, gathered = self.warehouse.files, dirname(parts[0])
-        if not files.exists(delivery.folder):
-            for number, part in enumerate(parts, 1):
-                files.move(part, f"{gathered}/{delivery.file_name(number)}")
-            files.move(gathered, delivery.folder)
-
-    def _send(self, delivery: Delivery, parts: list[str], staged: str) -> None:
-        files = self.warehouse.files
-        targets = {f"{OUTGOING}/{delivery.file_name(number)}": part for number, part in enumerate(parts, 1)}
-        for continuation in files.glob(f"{OUTGOING}/{delivery.file_name('*')}"):
-            if continuation not in targets:
-                targets[continuation] = self._headings_only(f"{staged}/{basename(continuation)}")
-        # The first file comes last: a recipient who waits for it finds the continuations in place.
-        for target, part in reversed(targets.items()):
-            files.put(part, target)
-
-    def _headings_only(self, folder: str) -> str:
-        """A file without rows, to take the place of a continuation that a shorter version no longer needs."""
-        csv_writer(no_rows(self.warehouse.spark, DELIVERY_FILE_SCHEMA)).save(self.warehouse.files.url(folder))
-        return self.warehouse.files.glob(f"{folder}/*.csv")[0]

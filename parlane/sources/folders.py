@@ -8,13 +8,15 @@ be under 2 GB. Names that start with ``_`` or ``.`` are hidden, as everywhere in
 from __future__ import annotations
 
 import re
+from functools import partial
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlane.filesystem import FileSystem
-from parlane.session import no_rows
+from parlane.session import no_rows, side_by_side
 
 MANIFEST_SCHEMA = "location string, file_id bigint, file_path string, arrived_ts timestamp_ntz, size_bytes bigint"
 
@@ -52,7 +54,10 @@ def read_paths(folder: str, paths: DataFrame) -> DataFrame:
     spark = paths.sparkSession
     files = FileSystem(spark, folder)
     inside = paths.select("file_path").where(~F.col("file_path").rlike(r"(\A|/)\.{0,2}(/|\z)")).distinct()
-    found = [files.url(path) for (path,) in inside.toLocalIterator() if files.is_file(path)]
+    # A file scan is planned from a list of paths. The size of a batch bounds that list.
+    named = [path for (path,) in inside.collect()]
+    is_there = side_by_side(spark, *(partial(files.is_file, path) for path in named))
+    found = [files.url(path) for path in compress(named, is_there)]
     if not found:
         return _as_drops(no_rows(spark, _FILE_SCHEMA), files.folder)
     scan = spark.read.format("binaryFile").load([re.sub(r"[][{}*?\\]", r"\\\g<0>", url) for url in found])

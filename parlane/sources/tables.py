@@ -22,7 +22,7 @@ SCHEMAS = {
 }
 
 
-class Feeds(NamedTuple):
+class StoredFeeds(NamedTuple):
     """Both stored feeds and the trading calendar: all that an export reads."""
 
     bonds: DataFrame
@@ -65,8 +65,8 @@ class Tables:
         return self.read("trading_calendar")
 
     @property
-    def feeds(self) -> Feeds:
-        return Feeds(self.bonds, self.prices, self.calendar)
+    def feeds(self) -> StoredFeeds:
+        return StoredFeeds(self.bonds, self.prices, self.calendar)
 
     @property
     def closures(self) -> DataFrame:

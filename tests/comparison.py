@@ -42,7 +42,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert_same_rows(_rows(actual), _rows(expected))
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(_rows(actual), _rows(expected))
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

@@ -209,6 +209,16 @@ def test_security_types_are_predicted_far_better_than_by_the_commonest(spark, la
     assert accuracy >= max(0.85, np.mean([actual == commonest for actual, _ in by_split["test"]]) + 0.2)
 
 
+def test_other_test_labels_change_no_prediction(spark, sample_dir):
+    def predictions(labelled):
+        predicted = models.predict_security_types(bonds, labelled, models.held_out())
+        return dict(predicted.select("cusip_id", "predicted_typ").collect())
+
+    bonds, prices, _ = Tables(spark, sample_dir).feeds
+    relabelled = prices.withColumn("security_typ", F.when(models.held_out(), "OTHER").otherwise(F.col("security_typ")))
+    assert predictions(relabelled.repartition(3)) == predictions(prices)
+
+
 def test_security_types_come_only_from_training_labels(spark):
     def predict(*labels):
         prices = frame(spark, PRICE.table, [price(DAY, cusip, security_typ=kind) for cusip, kind in labels])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from parlane.cli import main
-from parlane.sinks.deliveries import OUTGOING
+from parlane.sinks.delivery_files import OUTGOING
 from tests import builders
 from tests.builders import BOND_HEADER, BOND_PATH, PRICE_PATH, bond_line, bond_text, price_line, price_text, write_text
 

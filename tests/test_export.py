@@ -16,8 +16,9 @@ from parlane.jobs.ingest import CHECK_RESULTS
 from parlane.layouts import ANALYTICS, BOND, PRICE
 from parlane.operators.calendar import build_calendar, runs_between
 from parlane.operators.delivery import control_totals
-from parlane.sinks.deliveries import ARCHIVE, OUTGOING, Deliveries
-from parlane.sources.tables import Feeds
+from parlane.sinks.deliveries import Deliveries
+from parlane.sinks.delivery_files import ARCHIVE, OUTGOING
+from parlane.sources.tables import StoredFeeds
 from tests.builders import HOLIDAYS, NOON, bond, frame, price, request
 
 FRIDAY, NEW_YEAR, TUESDAY, WEDNESDAY, THURSDAY = date(2023, 12, 29), *(date(2024, 1, day) for day in (1, 2, 3, 4))
@@ -25,7 +26,10 @@ FRIDAY, NEW_YEAR, TUESDAY, WEDNESDAY, THURSDAY = date(2023, 12, 29), *(date(2024
 
 @pytest.fixture
 def feeds_of(spark, calendar):
-    return lambda bonds, prices: Feeds(frame(spark, BOND.table, bonds), frame(spark, PRICE.table, prices), calendar)
+    def build(bonds, prices):
+        return StoredFeeds(frame(spark, BOND.table, bonds), frame(spark, PRICE.table, prices), calendar)
+
+    return build
 
 
 @pytest.fixture
@@ -53,7 +57,7 @@ def test_a_holiday_gets_a_repriced_copy(feeds_of, deliveries, output):
     assert name == "DailyFSAttr_20240102.csv"
     assert header == ["Pricing Date", "CUSIP9", "Prices", *ANALYTICS]
     copies = {"A": "1.01500000", "B": "0.98000000", "C": "0.00000000", "D": "1.00000000", "E": "1.00000000"}
-    assert sorted(row[:3] for row in rows) == [
+    assert [row[:3] for row in rows] == [
         *(["20231229", cusip, "1.00000000"] for cusip in copies),
         *(["20240101", *pair] for pair in copies.items()),
     ]
