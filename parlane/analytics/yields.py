@@ -16,6 +16,7 @@ PLAUSIBLE_YIELDS_PCT = (-50, 100)
 
 _NEWTON_STEPS = 12
 _SLOPE_STEP = 1e-8
+_SETTLED_STEP = 1e-9
 
 
 def implied_yields(bonds: DataFrame, prices: DataFrame) -> DataFrame:
@@ -38,11 +39,15 @@ def with_yield(terms: DataFrame) -> DataFrame:
     the log of the growth per period, so Newton's method converges from any start: in five steps for
     ordinary bonds, and in a dozen for terms of thousands of years.
     """
-    solving = terms.withColumn("log_growth", F.lit(0.0))
-    values = {"value": F.expr(_value_at("log_growth")), "nearby": F.expr(_value_at(f"(log_growth + {_SLOPE_STEP})"))}
-    improved = F.expr(f"log_growth + {_SLOPE_STEP} * try_divide(ln(value / price), ln(try_divide(value, nearby)))")
+    values = {
+        name: F.expr(f"if(abs(step) > {_SETTLED_STEP}, {_value_at(point)}, null)")
+        for name, point in (("value", "log_growth"), ("nearby", f"(log_growth + {_SLOPE_STEP})"))
+    }
+    step = F.expr(f"coalesce({_SLOPE_STEP} * try_divide(ln(value / price), ln(try_divide(value, nearby))), 0)")
+    solving = terms.selectExpr("*", "0d as log_growth", "1d as step")
     for _ in range(_NEWTON_STEPS):
-        solving = solving.withColumns(values).withColumn("log_growth", improved)
+        solving = solving.withColumns(values).withColumn("step", step)
+        solving = solving.withColumn("log_growth", F.expr("log_growth + step"))
     highest_value, lowest_value = (_value_at(f"{math.log1p(limit / 200)}d") for limit in PLAUSIBLE_YIELDS_PCT)
     is_plausible = F.expr(f"price between {lowest_value} and {highest_value}")
     return solving.select(*terms.columns, F.when(is_plausible, 200 * F.expm1("log_growth")).alias("yield_pct"))

@@ -77,9 +77,9 @@ def published_dates(warehouse: Warehouse, tables: dict[str, str]) -> DataFrame:
 def hand_out_as_text(base: DataFrame, warehouse: Warehouse, folder: str = "delivery_text") -> DataFrame:
     """Write a delivery base as headed CSV, a folder per pricing date, and return it read back as text."""
     rows = drop_internal_columns(base)
-    by_date = as_text(rows.hint("rebalance", "pricing_date")).withColumn("day", F.col("pricing_date"))
+    by_date = rows.hint("rebalance", "pricing_date").withColumn("day", F.col("pricing_date"))
     written = warehouse.write_snapshot(folder, csv_writer(by_date).partitionBy("day"))
-    reader = warehouse.spark.read.schema(schema_of(by_date)).options(**PLAIN_READING)
+    reader = warehouse.spark.read.schema(schema_of(as_text(by_date))).options(**PLAIN_READING)
     return reader.csv(warehouse.files.url(written)).drop("day")
 
 

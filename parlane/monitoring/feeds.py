@@ -87,13 +87,16 @@ def par_breaks(bonds: DataFrame, prices: DataFrame, tolerance: float = 0.5) -> D
 
 def key_rate_breaks(bonds: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """The current bond rows whose key rate durations are 'incomplete' or 'mismatch' their effective duration."""
-    duration, *key_rates = measures = [finite_sql(name) for name in ("effective_duration", *KEY_RATES)]
-    missing = " + ".join(f"int({measure} is null)" for measure in measures)
-    gap = f"round({' + '.join(key_rates)} - {duration}, 4)"
+    missing = " + ".join(f"int({finite_sql(name)} is null)" for name in ("effective_duration", *KEY_RATES))
+    raw_gap = F.expr(f"{' + '.join(KEY_RATES)} - effective_duration")
     finding = F.when(F.col("missing_values") > 0, "incomplete").when(F.abs("gap") > tolerance, "mismatch")
+    # One plain sum clears nearly all rows before values are counted and rounded.
+    is_suspect = F.coalesce(F.abs(raw_gap) > tolerance - 1e-4, F.lit(True))
     return (
         latest_load_rows(identified(bonds))
-        .selectExpr(*SECURITY_DAY, f"{missing} as missing_values", f"{gap} as gap")
+        .where(is_suspect)
+        .withColumn("missing_values", F.expr(missing))
+        .withColumn("gap", F.when(F.col("missing_values") == 0, F.round(raw_gap, 4)))
         .select(*SECURITY_DAY, finding.alias("finding"), "missing_values", "gap")
         .where("finding is not null")
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITING = _DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -15,17 +18,21 @@ EXACT_READING = PLAIN_READING | {"nullValue": "\uffff"}
 
 
 def as_text(rows: DataFrame) -> DataFrame:
-    """Every column as text, under its own name."""
+    """Every column as text; nulls stay null, and decimals keep all their places."""
     places = [f"c{place}" for place in range(len(rows.columns))]
-    return rows.toDF(*places).selectExpr(*map(text_sql, places)).toDF(*rows.columns)
+    return rows.toDF(*places).selectExpr(*map(_text_sql, places)).toDF(*rows.columns)
 
 
-def text_sql(name: str) -> str:
-    """SQL for a column as text; null stays null, and a decimal keeps all its places and has no exponent."""
-    # Unlike cast, try_cast spells decimals that way whether or not ANSI mode is on.
-    return f"try_cast({name} as string)"
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of headed CSV in which quotes are doubled and outer spaces are kept."""
+    return as_text(rows).write.format("csv").options(**_WRITING)
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of headed CSV in which quotes are doubled and outer spaces are kept. Give it decimals ``as_text``."""
-    return rows.write.format("csv").options(**_WRITING)
+def csv_line(columns: Sequence[str]) -> Column:
+    """The line that ``csv_writer`` would write for the named columns."""
+    return F.to_csv(F.expr(f"struct({', '.join(map(_text_sql, columns))})"), _WRITING | {"header": "false"})
+
+
+def _text_sql(name: str) -> str:
+    # Unlike cast, try_cast spells a decimal without an exponent whether or not ANSI mode is on.
+    return f"try_cast({name} as string)"

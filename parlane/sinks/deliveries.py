@@ -13,7 +13,7 @@ from parlane.functions.dates import COMPACT_DATE, compact_date, wall_time
 from parlane.functions.expressions import text_array
 from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_FILE_SCHEMA
 from parlane.operators.delivery import control_totals
-from parlane.sinks.csv_files import EXACT_READING, as_text, csv_writer
+from parlane.sinks.csv_files import EXACT_READING, csv_writer
 from parlane.sinks.delivery_files import ARCHIVE, DELIVERY_KEY, FILE_STEM, OUTGOING, Delivery, write_deliveries
 from parlane.sinks.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ class Deliveries:
     def write(self, deliveries: Sequence[Delivery], rows: DataFrame) -> None:
         """Archive deliveries, and put those that are their run date's latest in the outgoing folder."""
         if deliveries:
-            write_deliveries(self.warehouse, deliveries, rows, self.rows_per_file)
+            write_deliveries(self.warehouse.files, deliveries, rows, self.rows_per_file)
 
     def record_audit(self, deliveries: Sequence[Delivery], run_ts: datetime) -> None:
         """Count what the archived files really hold, and log each delivery that has no row yet."""
@@ -57,7 +57,7 @@ class Deliveries:
             }
         )
         new_rows = totals.join(self.audit_log(), list(DELIVERY_KEY), "left_anti").selectExpr(_AUDIT_COLUMNS)
-        csv_writer(as_text(new_rows)).mode("append").save(self.warehouse.files.url(AUDIT))
+        csv_writer(new_rows).mode("append").save(self.warehouse.files.url(AUDIT))
         self.warehouse.spark.catalog.refreshTable(self.warehouse.name(AUDIT))
 
     def audit_log(self) -> DataFrame:

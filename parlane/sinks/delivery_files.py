@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from itertools import count, islice
-from posixpath import basename, dirname
+from posixpath import dirname
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlane.filesystem import FileSystem
-from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_FILE_SCHEMA, DELIVERY_HEADINGS
-from parlane.session import broadcast_if_small, no_rows, side_by_side
-from parlane.sinks.csv_files import csv_writer, text_sql
-from parlane.sinks.warehouse import Warehouse
+from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_HEADINGS
+from parlane.session import broadcast_if_small, side_by_side
+from parlane.sinks.csv_files import csv_line
 
 FILE_STEM = "DailyFSAttr"
 OUTGOING = f"Outgoing/{FILE_STEM}"
@@ -53,35 +52,39 @@ class Delivery(NamedTuple):
         return f"{FILE_STEM}_{self.run_dt:%Y%m%d}{'' if part == 1 else f'.{part}'}.csv"
 
 
+class _Layout(NamedTuple):
+    """The job-wide numbers of a delivery's files, and the copies to write of each."""
+
+    parts: list[int]
+    copies: list[int]
+
+
 def deliveries_of(passed_runs: DataFrame) -> list[Delivery]:
     """The deliveries that runs make, in order. There is one per run, however many rows it has."""
     return sorted(Delivery(*run) for run in passed_runs.select(*Delivery._fields).collect())
 
 
-def write_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery], rows: DataFrame, rows_per_file: int) -> None:
+def write_deliveries(files: FileSystem, deliveries: Sequence[Delivery], rows: DataFrame, rows_per_file: int) -> None:
     """Archive the ``rows`` of deliveries, and put those that are their run date's latest in the outgoing folder."""
-    files, numbers = warehouse.files, count()
-    latest = _latest_of(files, deliveries)
-    layout = {
-        delivery: {
-            "parts": list(islice(numbers, math.ceil(delivery.row_count / rows_per_file))),
-            "copies": [_TO_ARCHIVE, _TO_SEND] if delivery in latest else [_TO_ARCHIVE],
-        }
-        for delivery in deliveries
-    }
-    with files.staging() as staged:
+    latest, numbers = _latest_of(files, deliveries), count()
+
+    def lay_out(delivery: Delivery) -> _Layout:
+        # No fewer files than were sent before, or a continuation of an earlier version would stay behind.
+        sent_before = 1 + len(files.glob(f"{OUTGOING}/{delivery.file_name('*')}"))
+        parts = islice(numbers, max(math.ceil(delivery.row_count / rows_per_file), sent_before))
+        return _Layout(list(parts), [_TO_ARCHIVE, _TO_SEND] if delivery in latest else [_TO_ARCHIVE])
 
-        def written(delivery: Delivery, copy: int) -> list[str]:
-            parts = ",".join(map(str, layout[delivery]["parts"]))
-            return files.glob(f"{staged}/copy={copy}/part={{{parts}}}/*.csv")
+    layouts = {delivery: lay_out(delivery) for delivery in deliveries}
+    with files.staging() as staged:
 
         def place(delivery: Delivery) -> None:
-            _archive(files, delivery, written(delivery, _TO_ARCHIVE))
-            if delivery in latest:
-                _send(warehouse, delivery, written(delivery, _TO_SEND), staged)
+            parts, copies = layouts[delivery]
+            for copy in copies:
+                written = [files.glob(f"{staged}/copy={copy}/part={part}/part-*")[0] for part in parts]
+                (_archive if copy == _TO_ARCHIVE else _send)(files, delivery, written)
 
-        _write_parts(rows, layout, files.url(staged))
-        side_by_side(warehouse.spark, *(partial(place, delivery) for delivery in deliveries))
+        _write_parts(rows, layouts, files.url(staged))
+        side_by_side(rows.sparkSession, *(partial(place, delivery) for delivery in deliveries))
 
 
 def _latest_of(files: FileSystem, deliveries: Sequence[Delivery]) -> set[Delivery]:
@@ -92,20 +95,26 @@ def _latest_of(files: FileSystem, deliveries: Sequence[Delivery]) -> set[Deliver
     return {delivery for delivery in deliveries if last[dirname(delivery.folder)] == delivery.folder}
 
 
-def _write_parts(rows: DataFrame, layout: dict[Delivery, dict[str, list[int]]], folder: str) -> None:
-    """Deal each delivery's rows to its numbered parts, and let one task per part write all copies of it."""
-    table = pa.Table.from_pylist([delivery._asdict() | files for delivery, files in layout.items()])
-    as_written = (f"{text_sql(name)} as `{DELIVERY_HEADINGS.get(name, name)}`" for name in DELIVERY_COLUMNS)
-    copies = (
-        rows.join(broadcast_if_small(rows.sparkSession.createDataFrame(table)), list(DELIVERY_KEY))
-        .selectExpr("int(parts[pmod(hash(cusip9), size(parts))]) as part", "copies", *DELIVERY_COLUMNS)
-        .repartitionById(sum(len(files["parts"]) for files in layout.values()), "part")
-        .selectExpr("part", "copies", *as_written)
+def _write_parts(rows: DataFrame, layouts: dict[Delivery, _Layout], folder: str) -> None:
+    """Deal each delivery's rows to its parts, and let one task per part write all copies of it.
+
+    Rows become lines before they are dealt, so all cores share that work even for a single file.
+    """
+    table = pa.Table.from_pylist([delivery._asdict() | layout._asdict() for delivery, layout in layouts.items()])
+    plan = rows.sparkSession.createDataFrame(table)
+    header = ",".join(DELIVERY_HEADINGS.get(name, name) for name in DELIVERY_COLUMNS)
+    headers = plan.select(F.explode("parts").alias("part"), "copies", F.lit(header).alias("line"))
+    row_order = ["pricing_date", "cusip9"]
+    lines = (
+        rows.join(broadcast_if_small(plan), list(DELIVERY_KEY))
+        .withColumns({"part": F.expr("parts[pmod(hash(cusip9), size(parts))]"), "line": csv_line(DELIVERY_COLUMNS)})
+        .select("part", "copies", *row_order, "line")
+        .unionByName(headers, allowMissingColumns=True)
+        .repartitionById(sum(len(layout.parts) for layout in layouts.values()), F.col("part").cast("int"))
         .withColumn("copy", F.explode("copies"))
-        .drop("copies")
-        .sortWithinPartitions("copy", "part", *DELIVERY_HEADINGS.values())
+        .sortWithinPartitions("copy", "part", *map(F.asc_nulls_first, row_order))
     )
-    csv_writer(copies).option("maxRecordsPerFile", 0).partitionBy("copy", "part").save(folder)
+    lines.select("copy", "part", "line").write.option("maxRecordsPerFile", 0).partitionBy("copy", "part").text(folder)
 
 
 def _archive(files: FileSystem, delivery: Delivery, parts: list[str]) -> None:
@@ -117,15 +126,7 @@ def _archive(files: FileSystem, delivery: Delivery, parts: list[str]) -> None:
         files.move(gathered, delivery.folder)
 
 
-def _send(warehouse: Warehouse, delivery: Delivery, parts: list[str], staged: str) -> None:
-    """Put a version's files in the outgoing folder. Continuations of a longer version keep only their header."""
-    files = warehouse.files
-    sources = {f"{OUTGOING}/{delivery.file_name(number)}": part for number, part in enumerate(parts, 1)}
-    for continuation in files.glob(f"{OUTGOING}/{delivery.file_name('*')}"):
-        if continuation not in sources:
-            emptied = f"{staged}/{basename(continuation)}"
-            csv_writer(no_rows(warehouse.spark, DELIVERY_FILE_SCHEMA)).save(files.url(emptied))
-            (sources[continuation],) = files.glob(f"{emptied}/*.csv")
-    # The first file comes last: a recipient who waits for it finds the continuations in place.
-    for target, source in reversed(sources.items()):
-        files.put(source, target)
+def _send(files: FileSystem, delivery: Delivery, parts: list[str]) -> None:
+    """The first file goes last, so a recipient who waits for it finds the continuations in place."""
+    for number, part in reversed(list(enumerate(parts, 1))):
+        files.put(part, f"{OUTGOING}/{delivery.file_name(number)}")
