@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlane.analytics.regression import fit_per_group
 from parlane.functions.amounts import finite_sql, positive
 from parlane.layouts import KEY_RATES, SECURITY_DAY
 from parlane.operators.calendar import trading_days
-from parlane.operators.latest import day_analytics, day_prices, identified, latest_load_totals, lot_totals
+from parlane.operators.latest import (
+    day_analytics,
+    day_prices,
+    identified,
+    latest_load_totals,
+    lot_totals,
+    security_history,
+)
 from parlane.operators.skew import by_shuffle, join_by_security, widely_held
 from parlane.session import checkpoint
 
@@ -31,7 +38,7 @@ _DAY_BEFORE = ["previous_dt", "cusip_id"]
 
 def price_moves(prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each day price of a trading day whose previous trading day has one too, and the ``change_bps``."""
-    history = Window.partitionBy("cusip_id").orderBy("pricing_dt")
+    history = security_history()
     is_adjacent = F.lag("pricing_dt").over(history) == F.col("previous_dt")
     return (
         day_prices(prices)
@@ -61,7 +68,7 @@ def estimate_prices(bonds: DataFrame, prices: DataFrame, calendar: DataFrame, he
     exposures = _with_curve_effects(latest_load_totals(identified(bonds), SECURITY_DAY, *averages))
     factors = _CURVE_FACTORS | {"spread_bps": "spread_effect"}
 
-    history = Window.partitionBy("cusip_id").orderBy("pricing_dt")
+    history = security_history()
     next_price = F.when(F.lead("pricing_dt").over(history) == F.col("next_dt"), F.lead("price").over(history))
     cases = checkpoint(
         day_prices(prices)
@@ -119,7 +126,7 @@ def return_attribution(bonds: DataFrame, prices: DataFrame, calendar: DataFrame)
 
 def _security_returns(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """The ``price_moves`` with the effects of ``return_attribution`` for each single security."""
-    history = Window.partitionBy("cusip_id").orderBy("pricing_dt")
+    history = security_history()
     spread = F.nullif("oas_bps", F.lit(0)).cast("double")
     next_spread = F.when(F.lead("pricing_dt").over(history) == F.col("next_dt"), F.lead(spread).over(history))
     exposures = (

@@ -1,27 +1,18 @@
-"""Finding values that pass the fixed checks and are still likely to be wrong."""
+"""Screening each day's spreads for outliers."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlane.layouts import SECURITY_DAY
-from parlane.operators.calendar import trading_days
-from parlane.operators.latest import day_analytics, day_prices
+from parlane.operators.latest import day_analytics
 from parlane.session import broadcast_if_small, checkpoint
 
-# Daily changes of up to this size are noise however quiet the history: a tenth of a percent of the price,
-# a basis point of spread, and a hundredth of a year of duration.
-NOISE_FLOORS = {"price": 0.001, "spread": 1.0, "duration": 0.01}
-
 _PASSES_PER_JOB = 6
 _FLOAT_SLACK = 1e-12
-_MIN_HISTORY = 5
-_MIN_PEERS = 5
-_IQR_PER_DEVIATION = 1.349
-_MEAN_SIZE_PER_DEVIATION = 0.798
 
 
 def clipped_spreads(bonds: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -62,66 +53,3 @@ def _clip_once(histogram: DataFrame, pass_no: int, deviations: float) -> DataFra
             f"if({is_out}, score, z_score) as z_score",
         )
     )
-
-
-def anomaly_scores(
-    bonds: DataFrame, prices: DataFrame, calendar: DataFrame, lookback: int = 20, threshold: float = 6.0
-) -> DataFrame:
-    """Score each security's daily change of price, spread and duration, in standard deviations.
-
-    A change is first taken net of the median change among its peers, the securities of like duration.
-    It is then sized against the peers' spread that day and against the security's own last ``lookback``
-    days, and the smaller of the two counts. So neither a market move nor a habitually jumpy bond scores
-    high. ``score`` is the highest of the three and ``measure`` names it.
-    """
-    changes = checkpoint(_daily_changes(bonds, prices, calendar))
-    few_rows_per_date = changes.groupBy("pricing_dt", "peer_group").agg(*map(_peer_quartiles, NOISE_FLOORS))
-    scores = {name: F.col(f"{name}_score") for name in NOISE_FLOORS}
-    worst_measure = F.coalesce(*(F.when(score == F.col("score"), name) for name, score in scores.items()))
-    return (
-        changes.join(F.broadcast(few_rows_per_date), ["pricing_dt", "peer_group"])
-        .select(*SECURITY_DAY, *(_score(name, lookback) for name in NOISE_FLOORS))
-        .withColumn("score", F.greatest(*scores.values()))
-        .where("score is not null")
-        .withColumns({"measure": worst_measure, "is_anomaly": F.col("score") > threshold})
-    )
-
-
-def _peer_quartiles(measure: str) -> Column:
-    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000)
-    return F.when(F.count(measure) >= _MIN_PEERS, quartiles).alias(f"{measure}_quartiles")
-
-
-def _score(measure: str, lookback: int) -> Column:
-    lower, median, upper = (F.col(f"{measure}_quartiles")[place] for place in range(3))
-    excess = F.abs(F.col(measure) - F.coalesce(median, F.lit(0.0)))
-    past = Window.partitionBy("cusip_id").orderBy("pricing_dt").rowsBetween(-lookback, -1)
-    own = F.when(F.count(excess).over(past) >= _MIN_HISTORY, F.avg(excess).over(past) / _MEAN_SIZE_PER_DEVIATION)
-    deviation = F.greatest((upper - lower) / _IQR_PER_DEVIATION, own)
-    floor = NOISE_FLOORS[measure]
-    return (excess / F.when(deviation < floor, floor).otherwise(deviation)).alias(f"{measure}_score")
-
-
-def _daily_changes(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per trading day and CUSIP: the change of log price, spread and duration since the trading day before."""
-    levels = (
-        day_prices(prices)
-        .join(day_analytics(bonds, ["oas_bps", "effective_duration"]), list(SECURITY_DAY), "full")
-        .join(F.broadcast(trading_days(calendar).select("pricing_dt", "previous_dt")), "pricing_dt")
-        .selectExpr(
-            *SECURITY_DAY,
-            "previous_dt",
-            "ln(price) as price",
-            "double(nullif(oas_bps, 0)) as spread",
-            "effective_duration as duration",
-        )
-    )
-    history = Window.partitionBy("cusip_id").orderBy("pricing_dt")
-    is_adjacent = F.lag("pricing_dt").over(history) == F.col("previous_dt")
-    known_duration = F.last("duration", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
-    peer_group = F.coalesce(F.width_bucket(known_duration, F.lit(0.0), F.lit(16.0), F.lit(8)), F.lit(-1))
-    return levels.select(
-        *SECURITY_DAY,
-        peer_group.alias("peer_group"),
-        *(F.when(is_adjacent, F.col(name) - F.lag(name).over(history)).alias(name) for name in NOISE_FLOORS),
-    )

@@ -10,7 +10,7 @@ from parlane.layouts import ANALYTICS, FILE_PATH, SECURITY_DAY
 from parlane.operators import runs
 from parlane.operators.calendar import business_day_runs, calendar_days, with_run_schedule
 from parlane.operators.delivery import current_prices
-from parlane.operators.latest import identified, latest_load_totals
+from parlane.operators.latest import identified, latest_load_totals, security_history
 from parlane.operators.skew import by_shuffle
 from parlane.session import control_table
 
@@ -79,7 +79,7 @@ def day_over_day(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> Da
         F.lag("expected_dt").over(by_date).alias("date_before"),
         F.lead("expected_dt").over(by_date).alias("date_after"),
     )
-    history = Window.partitionBy("cusip_id").orderBy("pricing_dt")
+    history = security_history()
     arriving = F.when(~F.lag("pricing_dt").over(history).eqNullSafe(F.col("date_before")), "added")
     leaving = F.when(~F.lead("pricing_dt").over(history).eqNullSafe(F.col("date_after")), "dropped")
     both_ends = "stack(2, arriving, pricing_dt, date_before, leaving, date_after, pricing_dt)"

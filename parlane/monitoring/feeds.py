@@ -10,7 +10,14 @@ from parlane.functions.text import to_number
 from parlane.layouts import BOND, KEY_RATES, PRICE, SECURITY_DAY
 from parlane.operators.calendar import trading_days
 from parlane.operators.delivery import absent_feed, feed_flags, with_feed_presence
-from parlane.operators.latest import dated, identified, latest_load_rows, latest_load_totals, lot_totals
+from parlane.operators.latest import (
+    dated,
+    identified,
+    latest_load_rows,
+    latest_load_totals,
+    lot_totals,
+    security_history,
+)
 from parlane.operators.skew import by_shuffle
 
 
@@ -41,7 +48,7 @@ def coverage_gaps(bonds: DataFrame, prices: DataFrame) -> DataFrame:
     """The securities that only one feed reports on a date that both cover, and when the other last had them."""
     flags = dated(feed_flags(bonds, prices, SECURITY_DAY))
     covered_dates = feed_flags(bonds, prices, ["pricing_dt"]).where("has_bond and has_price")
-    so_far = Window.partitionBy("cusip_id").orderBy("pricing_dt")
+    so_far = security_history()
     day, has_bond = F.col("pricing_dt"), F.col("has_bond")
     last_bond, last_price = (F.max(F.when(flag, day)).over(so_far) for flag in (has_bond, F.col("has_price")))
     return (

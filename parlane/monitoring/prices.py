@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlane.functions.amounts import finite
 from parlane.functions.paths import is_manual
 from parlane.layouts import SECURITY_DAY
 from parlane.operators.calendar import trading_days, with_trading_days_elapsed
-from parlane.operators.latest import dated, day_prices, identified
+from parlane.operators.latest import dated, day_prices, identified, security_history
 
 _ATTRIBUTES = ("security_nm", "security_typ", "currency_typ")
 
@@ -72,7 +72,7 @@ def stale_runs(prices: DataFrame, calendar: DataFrame, min_days: int = 5) -> Dat
 
 def jumps(prices: DataFrame, threshold: float = 0.05, reverted_within: float = 0.02) -> DataFrame:
     """The day prices that moved by more than ``threshold``, and whether the next one went back."""
-    history = _history()
+    history = security_history()
     previous = F.lag("price").over(history)
     return (
         day_prices(prices)
@@ -98,8 +98,8 @@ def carry_forward(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> D
         .select(
             *SECURITY_DAY,
             "wanted",
-            F.max_by("price", "price_dt").over(_history()).alias("price"),
-            F.max("price_dt").over(_history()).alias("price_dt"),
+            F.max_by("price", "price_dt").over(security_history()).alias("price"),
+            F.max("price_dt").over(security_history()).alias("price_dt"),
         )
         .where("wanted")
         .drop("wanted")
@@ -107,16 +107,12 @@ def carry_forward(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> D
     return with_trading_days_elapsed(carried, calendar, after="price_dt", through="pricing_dt", name="age_trading_days")
 
 
-def _history() -> WindowSpec:
-    return Window.partitionBy("cusip_id").orderBy("pricing_dt")
-
-
 def _unchanged_stretches(daily: DataFrame, values: Sequence[str]) -> DataFrame:
     """Collapse one row per CUSIP and date to one per longest stretch of equal ``values``."""
     current = F.struct(*values)
     return (
-        daily.withColumn("changed", ~current.eqNullSafe(F.lag(current).over(_history())))
-        .withColumn("stretch_no", F.count_if("changed").over(_history()))
+        daily.withColumn("changed", ~current.eqNullSafe(F.lag(current).over(security_history())))
+        .withColumn("stretch_no", F.count_if("changed").over(security_history()))
         .groupBy("cusip_id", "stretch_no", *values)
         .agg(F.min("pricing_dt").alias("first_dt"), F.max("pricing_dt").alias("last_dt"), F.count("*").alias("days"))
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parlane.functions.amounts import finite_sql, positive
@@ -97,3 +97,8 @@ def day_analytics(bonds: DataFrame, measures: Sequence[str]) -> DataFrame:
     values = [F.expr(f"max({finite_sql(name)}) as {name}") for name in measures]
     latest = latest_load_totals(identified(bonds), SECURITY_DAY, F.count("*").alias("listings"), *values)
     return latest.where("listings = 1").drop("load_ts", "listings")
+
+
+def security_history() -> WindowSpec:
+    """One security's rows by date. Use it on one row per day, so that the calendar bounds its length."""
+    return Window.partitionBy("cusip_id").orderBy("pricing_dt")

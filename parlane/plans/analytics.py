@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parlane.analytics import curve, models, outliers, portfolios, yields
+from parlane.analytics import anomalies, curve, models, outliers, portfolios, yields
 from parlane.sources.tables import Tables
 
 
@@ -63,7 +63,7 @@ def spread_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's price and analytics are, for the security and among its peers."""
-    return outliers.anomaly_scores(*Tables(spark, data_dir).feeds)
+    return anomalies.anomaly_scores(*Tables(spark, data_dir).feeds)
 
 
 def risk_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

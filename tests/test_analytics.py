@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parlane.analytics import curve, models, outliers
+from parlane.analytics import anomalies, curve, models, outliers
 from parlane.analytics.regression import fit_per_group
 from parlane.layouts import BOND, KEY_RATES, PRICE
 from parlane.monitoring import sketches
@@ -296,15 +296,25 @@ def test_planted_errors_are_anomalies_but_market_moves_and_jumpy_bonds_are_not(s
     errors = {"WIDE": {"oas_bps": 800}, "LONG": {"effective_duration": 45.0}}
     random, bonds, prices = Random(5), [], []
     for place, day in enumerate(days):
-        market = 90.0 if day == days[-1] else 100.0
+        market = 90.0 if day >= days[-2] else 100.0
         for cusip in ("SLIP", "WIDE", "LONG", "JUMPY", *(f"C{number}" for number in range(10))):
-            planted = cusip if day == days[-1] else None
+            planted = cusip if day == days[-2] else None
             amount = market * (1 + random.gauss(0, 0.0005) + (0.03 * (place % 2) if cusip == "JUMPY" else 0))
             prices.append(price(day, cusip, amount * (1.03 if planted == "SLIP" else 1)))
             bonds.append(bond(day, cusip) | errors.get(planted, {}))
-    scores = outliers.anomaly_scores(frame(spark, BOND.table, bonds), frame(spark, PRICE.table, prices), calendar)
-    flagged = scores.where(F.col("is_anomaly") & (F.col("pricing_dt") == days[-1])).select("cusip_id", "measure")
-    assert dict(flagged.collect()) == {"SLIP": "price", "WIDE": "spread", "LONG": "duration"}
+    scores = anomalies.anomaly_scores(frame(spark, BOND.table, bonds), frame(spark, PRICE.table, prices), calendar)
+    flagged = scores.where(F.col("is_anomaly") & (F.col("pricing_dt") > days[5])).collect()
+    assert {row.cusip_id: row.measure for row in flagged} == {"SLIP": "price", "WIDE": "spread", "LONG": "duration"}
+    assert {row.pricing_dt for row in flagged} == {days[-2]}
+
+
+def test_duration_anomalies_are_those_that_the_key_rates_contradict(spark, sample_dir):
+    def keys(rows):
+        return set(rows.select("pricing_dt", "cusip_id").collect())
+
+    flagged = keys(analytics.feed_anomaly_scores(spark, sample_dir).where("duration_score > 6"))
+    contradicted = keys(feed_health.key_rate_sum_breaks(spark, sample_dir).where("finding = 'mismatch'"))
+    assert len(flagged & contradicted) >= max(0.9 * len(contradicted), 0.75 * len(flagged))
 
 
 def test_anomaly_scores_are_finite_and_one_per_security_and_day(spark, data_dir):
