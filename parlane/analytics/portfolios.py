@@ -18,6 +18,7 @@ PORTFOLIO_DAY = ("pricing_dt", "portfolio_id", "currency_typ")
 RISK_MEASURES = ("effective_duration", "convexity", "spread_duration", "oas_bps")
 ISSUER_LENGTH = 6
 
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _ISSUER_LANES = 64
 _TIE_TOLERANCE = 1e-9
 
@@ -137,40 +138,44 @@ def issuer_concentration(prices: DataFrame, top: int = 5) -> DataFrame:
     Sums depend on the order of adding, so values within a billionth of each other tie, and the lesser
     issuer goes first. Issuers are shortlisted in lanes, so that no task holds a whole portfolio.
     """
-    lane = [*PORTFOLIO_DAY, "lane"]
-    value, whole = F.col("market_value"), (Window.unboundedPreceding, Window.unboundedFollowing)
-    in_lane, in_portfolio = (Window.partitionBy(*keys).orderBy(value.desc()) for keys in (lane, PORTFOLIO_DAY))
+    value = F.col("market_value")
+    by_value = Window.partitionBy(*PORTFOLIO_DAY).orderBy(value.desc())
+    share = F.try_divide(value, F.sum("lane_total").over(by_value.rowsBetween(*_ALL_ROWS)))
+    return (
+        _issuer_shortlist(prices, top)
+        .withColumns({"share": share, "opens_tier": _is_clearly_below(value, F.lag(value).over(by_value))})
+        .withColumn("tier", F.count_if("opens_tier").over(by_value))
+        .withColumn("issuer_rank", F.row_number().over(by_value.orderBy("tier", "issuer")))
+        .where(F.col("issuer_rank") <= top)
+        .select(*PORTFOLIO_DAY, "issuer_rank", "issuer", "market_value", "share")
+    )
+
 
-    def is_below(other: Column) -> Column:
-        return F.coalesce(value < other * (1 - _TIE_TOLERANCE), F.lit(False))
+def _issuer_shortlist(prices: DataFrame, top: int) -> DataFrame:
+    """Deal each portfolio's issuers to lanes, and keep those that can be among the ``top`` of their lane.
 
-    shortlist = (
+    The first of each lane also carries the ``lane_total``.
+    """
+    lane, value = [*PORTFOLIO_DAY, "lane"], F.col("market_value")
+    by_value = Window.partitionBy(*lane).orderBy(value.desc(), "issuer")
+    whole_lane = by_value.rowsBetween(*_ALL_ROWS)
+    is_too_small = _is_clearly_below(value, F.nth_value(value, top).over(whole_lane))
+    is_behind_equals = value.eqNullSafe(F.lag(value, top).over(by_value))
+    lane_total = F.when(F.row_number().over(by_value) == 1, F.sum(value).over(whole_lane))
+    return (
         _long_positions(prices.where("cusip_id != ''"))
         .withColumn("issuer", F.substring("cusip_id", 1, ISSUER_LENGTH))
         .withColumn("lane", F.pmod(F.xxhash64("issuer"), F.lit(_ISSUER_LANES)))
         .repartition(*lane)
         .groupBy(*lane, "issuer")
         .agg(F.sum("value").alias("market_value"))
-        .withColumns(
-            {
-                "lane_total": F.when(F.row_number().over(in_lane) == 1, F.sum(value).over(in_lane.rowsBetween(*whole))),
-                "is_out": is_below(F.nth_value(value, top).over(in_lane.rowsBetween(*whole))),
-            }
-        )
+        .withColumns({"lane_total": lane_total, "is_out": is_too_small | is_behind_equals})
         .where("not is_out")
     )
-    return (
-        shortlist.withColumns(
-            {
-                "share": F.try_divide(value, F.sum("lane_total").over(in_portfolio.rowsBetween(*whole))),
-                "opens_tier": is_below(F.lag(value).over(in_portfolio)),
-            }
-        )
-        .withColumn("tier", F.count_if("opens_tier").over(in_portfolio))
-        .withColumn("issuer_rank", F.row_number().over(in_portfolio.orderBy("tier", "issuer")))
-        .where(F.col("issuer_rank") <= top)
-        .select(*PORTFOLIO_DAY, "issuer_rank", "issuer", "market_value", "share")
-    )
+
+
+def _is_clearly_below(value: Column, other: Column) -> Column:
+    return F.coalesce(value < other * (1 - _TIE_TOLERANCE), F.lit(False))
 
 
 def _long_positions(prices: DataFrame) -> DataFrame:

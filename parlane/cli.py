@@ -64,8 +64,8 @@ class Commands:
 
     def combined(self) -> DataFrame:
         """Load a folder of headed extracts, then write one day's delivery base as Parquet."""
-        extracts = folders.read_extract_folder(self.spark, self.args.input, self.args.prefix)
-        return combined.load_and_export(extracts, self.args.run_date, self._feeds(), self._warehouse())
+        args = self.args
+        return combined.load_folder_and_export(args.input, args.run_date, self._feeds(), self._warehouse(), args.prefix)
 
     def watch(self) -> None:
         """Store files as they appear in a landing folder, and export the days that they complete."""

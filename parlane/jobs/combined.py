@@ -16,6 +16,7 @@ from parlane.operators.feed_rows import extract_text_rows
 from parlane.session import side_by_side
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.extracts import has_exact_header, open_extracts
+from parlane.sources.folders import read_extract_folder
 from parlane.sources.tables import StoredFeeds
 
 FINAL_OUTPUT = "final_output"
@@ -58,3 +59,10 @@ def load_and_export(extracts: DataFrame, run_dt: date, feeds: StoredFeeds, wareh
     loads = (partial(load_extracts, extracts, feed, warehouse, run_ts) for feed in FEEDS)
     side_by_side(warehouse.spark, *loads)
     return write_final_output(run_dt, feeds, warehouse, run_ts)
+
+
+def load_folder_and_export(
+    input_dir: str, run_dt: date, feeds: StoredFeeds, warehouse: Warehouse, prefix: str = ""
+) -> DataFrame:
+    """``load_and_export`` for the CSV files below a folder, or only below its subfolder ``prefix``."""
+    return load_and_export(read_extract_folder(warehouse.spark, input_dir, prefix), run_dt, feeds, warehouse)

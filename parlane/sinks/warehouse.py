@@ -88,12 +88,16 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(table)} {_partition_at(snapshot)} SET {self._location(snapshot)}")
         return self.table(table).where(F.col(column) == value).selectExpr(rows.columns)
 
-    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace the rows of a table that share a key with ``changes``, add the others, and return the table."""
+    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str], by_greatest: Sequence[str] = ()) -> DataFrame:
+        """Merge ``changes`` into a table of one row per key, and return it.
+
+        The row that is greatest in the columns ``by_greatest`` wins; on a tie, or without any, the new one.
+        """
         old = self.stored(max(self._current_snapshots(table), default=None), schema_of(changes))
         both = old.selectExpr("*", "false as is_new").union(changes.selectExpr("*", "true"))
-        newest = (F.expr(f"max_by({name}, is_new) as {name}") for name in changes.columns if name not in keys)
-        return self.overwrite(table, both.groupBy(*keys).agg(*newest).select(changes.columns))
+        values = F.struct(*(name for name in changes.columns if name not in keys))
+        winners = both.groupBy(*keys).agg(F.max_by(values, F.struct(*by_greatest, "is_new")).alias("winner"))
+        return self.overwrite(table, winners.select(*keys, "winner.*").select(changes.columns))
 
     def write_snapshot(self, folder: str, writer: DataFrameWriter) -> str:
         """Write the next snapshot below ``folder`` and give its path.

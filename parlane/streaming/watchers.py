@@ -28,13 +28,13 @@ _NOTICE_LANES = 64
 
 def track_last_known_prices(prices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each CUSIP's last usable price in ``last_known_prices``: by date, then load, then price."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        warehouse.upsert(LAST_KNOWN_PRICES, batch, ["cusip_id"], ["pricing_dt", "load_ts", "price_close_amt"])
+
     usable = dated(prices).where((F.col("cusip_id") != "") & positive("price_close_amt").isNotNull())
-    last_known = (
-        usable.groupBy("cusip_id")
-        .agg(F.max(F.struct("pricing_dt", "load_ts", "price_close_amt")).alias("last"))
-        .select("cusip_id", "last.pricing_dt", "last.price_close_amt", "last.load_ts")
-    )
-    return _keep_table(last_known, warehouse, LAST_KNOWN_PRICES, ["cusip_id"], interval)
+    quotes = usable.select("cusip_id", "pricing_dt", "price_close_amt", "load_ts")
+    return start_stream(quotes, handle, warehouse, LAST_KNOWN_PRICES, interval)
 
 
 def count_arrivals(notices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -52,7 +52,11 @@ def count_arrivals(notices: DataFrame, warehouse: Warehouse, interval: str | Non
         .groupBy("hour_start", "feed")
         .agg(F.count("*").alias("event_count"), F.sum(F.coalesce("size_bytes", F.lit(0))).alias("total_bytes"))
     )
-    return _keep_table(counts, warehouse, ARRIVAL_COUNTS, ["hour_start", "feed"], interval)
+
+    def handle(changed: DataFrame, _: int) -> None:
+        warehouse.upsert(ARRIVAL_COUNTS, changed, ["hour_start", "feed"])
+
+    return start_stream(counts, handle, warehouse, ARRIVAL_COUNTS, interval, output_mode="update")
 
 
 def track_feed_readiness(
@@ -114,12 +118,3 @@ def raise_price_alerts(prices: DataFrame, warehouse: Warehouse, interval: str |
 
     scaled = dated(prices).select(*load, scaled_price(F.col("price_close_amt")).alias("prices"))
     return start_stream(scaled, handle, warehouse, PRICE_ALERTS, interval)
-
-
-def _keep_table(
-    aggregate: DataFrame, warehouse: Warehouse, table: str, keys: list[str], interval: str | None
-) -> StreamingQuery:
-    def handle(changes: DataFrame, _: int) -> None:
-        warehouse.upsert(table, changes, keys)
-
-    return start_stream(aggregate, handle, warehouse, table, interval, output_mode="update")
