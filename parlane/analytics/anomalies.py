@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parlane.execution import checkpoint
 from parlane.layouts import SECURITY_DAY
 from parlane.operators.calendar import trading_days
 from parlane.operators.latest import day_analytics, day_prices, security_history
-from parlane.session import checkpoint
 
 # The scored measures, each with the daily change that is noise however quiet the history: a tenth of a
 # percent of the price, a basis point of spread, and a hundredth of a year of duration.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlane.analytics.regression import fit_per_group
+from parlane.execution import checkpoint
 from parlane.functions.amounts import finite_sql, positive
 from parlane.layouts import KEY_RATES, SECURITY_DAY
 from parlane.operators.calendar import trading_days
@@ -20,7 +21,6 @@ from parlane.operators.latest import (
     security_history,
 )
 from parlane.operators.skew import by_shuffle, join_by_security, widely_held
-from parlane.session import checkpoint
 
 # The three parts of the curve: up to 3 years, 4 to 10 years, and 15 years and more.
 SEGMENTS = {"short": KEY_RATES[:6], "mid": KEY_RATES[6:13], "long": KEY_RATES[13:]}

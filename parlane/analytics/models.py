@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parlane.execution import checkpoint
 from parlane.layouts import KEY_RATES
 from parlane.operators.latest import day_analytics, identified
-from parlane.session import checkpoint
 
 SEED = 7
 

@@ -7,9 +7,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlane.execution import broadcast_if_small, checkpoint
 from parlane.layouts import SECURITY_DAY
 from parlane.operators.latest import day_analytics
-from parlane.session import broadcast_if_small, checkpoint
 
 _PASSES_PER_JOB = 6
 _FLOAT_SLACK = 1e-12

@@ -15,6 +15,7 @@ from parlane.layouts import FEEDS
 from parlane.plans import analytics, exports, feed_health, landing, loads, views
 from parlane.session import build_session
 from parlane.sinks.deliveries import ROWS_PER_FILE, Deliveries
+from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources import folders
 from parlane.sources.tables import StoredFeeds, Tables, stream_table
@@ -48,6 +49,11 @@ class Commands:
         for feed in FEEDS:
             ingest.ingest_leniently(files, feed, self.tables.calendar, warehouse)
 
+    def compact(self) -> None:
+        """Rewrite both feed tables in few, large files, without the rows of replaced vendor files."""
+        for feed in FEEDS:
+            FeedTable(self._warehouse(), feed).compact()
+
     def export(self) -> DataFrame:
         """Deliver the trading day before a run date."""
         return export.export_day(self.args.run_date, self._feeds(), self._deliveries()).select(*_RUN_SUMMARY)
@@ -134,6 +140,7 @@ def build_parser() -> ArgumentParser:
     command(Commands.import_history)
     command(Commands.ingest, scans=True).add_argument("--manifest", help="Parquet list of the drops")
     command(Commands.ingest_lenient, scans=True)
+    command(Commands.compact)
     command(Commands.export, delivers=True).add_argument("--run-date", **day)
     backfill = command(Commands.backfill, delivers=True)
     backfill.add_argument("--start", **day)

@@ -1,4 +1,4 @@
-"""Strict date parsing and wall-clock times that don't depend on the session's time zone."""
+"""Strict date parsing, and wall-clock times that no change of the session's time zone can shift."""
 
 from __future__ import annotations
 
@@ -73,5 +73,5 @@ def wall_time(moment: datetime) -> Column:
 
 
 def business_now() -> datetime:
-    """The New York wall clock, which stamps every run."""
+    """The New York wall clock, which stamps every delivery."""
     return datetime.now(ZoneInfo(BUSINESS_ZONE)).replace(tzinfo=None)

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlane.functions.dates import business_now, wall_time
+from parlane.execution import side_by_side
+from parlane.functions.dates import wall_time
 from parlane.layouts import BOND, FEEDS, Feed
 from parlane.operators.calendar import run_windows
 from parlane.operators.delivery import delivery_base
 from parlane.operators.feed_rows import extract_text_rows
-from parlane.session import side_by_side
+from parlane.session import session_now
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.extracts import has_exact_header, open_extracts
 from parlane.sources.folders import read_extract_folder
@@ -55,7 +56,7 @@ def write_final_output(run_dt: date, feeds: StoredFeeds, warehouse: Warehouse, r
 
 def load_and_export(extracts: DataFrame, run_dt: date, feeds: StoredFeeds, warehouse: Warehouse) -> DataFrame:
     """Run both loads and the export, which reads the stored feeds, and return the exported rows."""
-    run_ts = business_now().replace(microsecond=0)
+    run_ts = session_now(warehouse.spark)
     loads = (partial(load_extracts, extracts, feed, warehouse, run_ts) for feed in FEEDS)
     side_by_side(warehouse.spark, *loads)
     return write_final_output(run_dt, feeds, warehouse, run_ts)

@@ -10,12 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parlane.execution import side_by_side
 from parlane.functions.dates import business_now, wall_time
 from parlane.jobs.ingest import log_alerts
 from parlane.operators.alerts import run_alerts
 from parlane.operators.calendar import runs_between, with_run_schedule
 from parlane.operators.runs import as_of_last_load, delivery_rows, judge_runs, on_all_loads
-from parlane.session import side_by_side
 from parlane.sinks.deliveries import Deliveries
 from parlane.sinks.delivery_files import DELIVERY_KEY, deliveries_of
 from parlane.sources.messages import decode_requests, requested_runs

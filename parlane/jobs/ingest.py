@@ -8,11 +8,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlane.execution import across_all_cores, checkpoint, side_by_side
 from parlane.layouts import BOND, FEEDS, PRICE, Feed
 from parlane.operators.alerts import ALERT_KEY, file_alerts
 from parlane.operators.feed_rows import cleaned_rows, lenient_rows
 from parlane.operators.file_checks import ACCEPTED, judge_files, pricing_date_failure, with_expected_date
-from parlane.session import across_all_cores, checkpoint, side_by_side
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse, parquet_writer, schema_of
 from parlane.sources.folders import read_folder

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parlane.execution import control_table
 from parlane.functions.dates import compact_date
 from parlane.layouts import ANALYTICS, FILE_PATH, SECURITY_DAY
 from parlane.operators import runs
@@ -12,7 +13,6 @@ from parlane.operators.calendar import business_day_runs, calendar_days, with_ru
 from parlane.operators.delivery import current_prices
 from parlane.operators.latest import identified, latest_load_totals, security_history
 from parlane.operators.skew import by_shuffle
-from parlane.session import control_table
 
 
 def gate_offenders(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:

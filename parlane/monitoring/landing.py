@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parlane.execution import checkpoint
 from parlane.functions.expressions import text_array
 from parlane.functions.text import is_broken, is_missing, split_cells, to_number
 from parlane.layouts import BOND, FEEDS, PRICE, Feed
 from parlane.operators.file_checks import ACCEPTED, judge_price_files, line_date
 from parlane.operators.skew import by_shuffle, with_row_number
-from parlane.session import checkpoint
 from parlane.sources.vendor_files import explode_lines, has_known_columns, open_files, route
 
 

@@ -13,13 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parlane.execution import broadcast_if_small, checkpoint, control_table
 from parlane.functions.amounts import is_bad_price, scaled_price
 from parlane.functions.dates import compact_date, wall_time
 from parlane.layouts import ANALYTICS, SECURITY_DAY
 from parlane.operators.delivery import absent_feed, current_prices
 from parlane.operators.latest import on_dates
 from parlane.operators.skew import by_shuffle
-from parlane.session import broadcast_if_small, checkpoint, control_table
 
 EXPORTED = "exported"
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parlane.session import checkpoint
+from parlane.execution import checkpoint
 
 ROWS_PER_SALT = 1_000_000
 MAX_SALTED_SECURITIES = 10_000

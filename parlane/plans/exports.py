@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parlane.execution import broadcast_if_small, control_table
 from parlane.jobs import export
 from parlane.jobs.combined import load_and_export
 from parlane.jobs.ingest import file_verdicts, ingest, log_alerts, store_history, stored_feeds
@@ -15,7 +16,6 @@ from parlane.monitoring import deliveries as reports
 from parlane.operators import delivery, runs
 from parlane.operators.alerts import file_alerts, run_alerts
 from parlane.operators.calendar import business_day_runs, calendar_span
-from parlane.session import broadcast_if_small, control_table
 from parlane.sinks.deliveries import Deliveries
 from parlane.sinks.delivery_files import DELIVERY_KEY, deliveries_of
 from parlane.sinks.warehouse import Warehouse

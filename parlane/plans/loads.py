@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlane.functions.dates import business_now, wall_time
+from parlane.execution import side_by_side
+from parlane.functions.dates import wall_time
 from parlane.jobs.combined import load_extracts
 from parlane.jobs.ingest import ingest, ingest_leniently, store_history
 from parlane.jobs.publishing import compact_prices, published_dates
 from parlane.layouts import BOND, FEEDS, PRICE, Feed
 from parlane.operators.feed_rows import conformed_rows
-from parlane.session import side_by_side
+from parlane.session import session_now
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.extracts import open_extracts
@@ -58,12 +59,12 @@ def lenient_price_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def headed_bond_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite the processed bond table with the extracts that have the exact header, as text."""
-    return load_extracts(Tables(spark, data_dir).extracts, BOND, Warehouse(spark, output_dir), business_now())
+    return load_extracts(Tables(spark, data_dir).extracts, BOND, Warehouse(spark, output_dir), session_now(spark))
 
 
 def headed_price_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite the processed price table with the price extracts, as text, finding columns by name."""
-    return load_extracts(Tables(spark, data_dir).extracts, PRICE, Warehouse(spark, output_dir), business_now())
+    return load_extracts(Tables(spark, data_dir).extracts, PRICE, Warehouse(spark, output_dir), session_now(spark))
 
 
 def conform_drifted_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlane.execution import broadcast_if_small, side_by_side
 from parlane.filesystem import FileSystem
 from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_HEADINGS
-from parlane.session import broadcast_if_small, side_by_side
 from parlane.sinks.csv_files import csv_line
 
 FILE_STEM = "DailyFSAttr"

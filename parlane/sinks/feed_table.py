@@ -8,7 +8,7 @@ would cost terabytes for one corrected file. So loads only append, to two Parque
 
 The view ``<table>`` shows the rows of finished loads that weren't replaced. A load is finished once
 Spark has marked its rows as written, so one that stops midway is never seen and can simply be rerun.
-One job writes to a table at a time.
+``compact`` keeps the loads, and the replaced rows to skip, from piling up. One job writes to a table at a time.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlane.execution import no_rows
 from parlane.layouts import FILE_NAME, Feed
 from parlane.operators.skew import with_key_in
-from parlane.session import no_rows
 from parlane.sinks.warehouse import FINISHED, Warehouse, parquet_writer
 
+# Marks a load that holds the whole table.
+_FULL_LOAD = "_FULL"
+
 _FILES_SCHEMA = (
     "file_name string, file_id bigint, file_path string, arrived_ts timestamp_ntz, "
     "pricing_dates array<date>, replaced_load_no int, load_no int"
@@ -46,11 +49,12 @@ class FeedTable:
         return self.warehouse.table(self.name)
 
     def versions(self) -> DataFrame:
-        """Every version of a file that was ever stored, with the ``pricing_dates`` of its rows."""
-        if not self._finished_loads():
+        """Every stored version of a file, current or replaced, with the ``pricing_dates`` of its rows."""
+        loads = self._finished_loads()
+        if not loads:
             return no_rows(self.warehouse.spark, _FILES_SCHEMA)
         self.publish()
-        return self.warehouse.table(self._files)
+        return self.warehouse.table(self._files).where(F.col("load_no").between(loads[0], loads[-1]))
 
     def current_files(self) -> DataFrame:
         """The version of each file name that the table shows."""
@@ -58,12 +62,15 @@ class FeedTable:
 
     def start_from(self, history: DataFrame) -> None:
         """Store existing rows as the first load, unless the table has one. Any file replaces its namesake there."""
-        names = history.groupBy(F.col(FILE_NAME).alias("file_name"))
-        self._first_load(names.agg(F.collect_set("pricing_dt").alias("pricing_dates")), history)
+        if not self._finished_loads():
+            names = history.groupBy(F.col(FILE_NAME).alias("file_name"))
+            self._write_full_load(names.agg(F.collect_set("pricing_dt").alias("pricing_dates")), history)
+        self.publish()
 
-    def compact_into(self, target: FeedTable) -> None:
-        """Copy the current rows into a new table as one load: few large files, and nothing replaced to skip."""
-        target._first_load(self.current_files().drop("load_no", "replaced_load_no"), self.read())
+    def compact(self) -> None:
+        """Copy the current rows into one load of few, large files. The loads before it are never read again."""
+        self._write_full_load(self.current_files().drop("load_no", "replaced_load_no"), self.read())
+        self.publish()
 
     def store(self, candidates: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
         """Store the latest candidate of each file name, if it is later than the version in the table.
@@ -90,48 +97,47 @@ class FeedTable:
 
     def publish(self) -> None:
         """Register the finished loads that the catalog lacks. SQL users see all of a load or none of it."""
-        warehouse, spark = self.warehouse, self.warehouse.spark
-        view, rows, files = map(warehouse.name, (self.name, self._rows, self._files))
-        finished = self._finished_loads()
-        last = max(finished, default=0)
-        shown = self._last_load_shown()
+        warehouse, loads = self.warehouse, self._finished_loads()
+        first, last, shown = min(loads, default=0), max(loads, default=0), self._last_load_shown()
         if shown == last:
             return
         warehouse.declare(self._rows, f"{self._schema}, load_no int", ["load_no", "pricing_dt"])
         warehouse.declare(self._files, _FILES_SCHEMA, ["load_no"])
-        new_loads = f"load_no={{{','.join(str(number) for number in finished if number > shown)}}}"
+        new_loads = f"load_no={{{','.join(str(number) for number in loads if number > shown)}}}"
         warehouse.add_partitions(self._rows, f"{new_loads}/pricing_dt=*")
         warehouse.add_partitions(self._files, new_loads)
-        # The first load is the largest and can't have replaced anything, so its file list isn't read.
-        spark.sql(f"""
-            CREATE OR REPLACE VIEW {view} TBLPROPERTIES (last_load = {last}) AS
+        warehouse.spark.sql(f"""
+            CREATE OR REPLACE VIEW {warehouse.name(self.name)} TBLPROPERTIES (last_load = {last}) AS
             SELECT {", ".join(self.feed.stored_columns)}
-            FROM {rows}
+            FROM {warehouse.name(self._rows)}
             LEFT ANTI JOIN (
-                SELECT file_name, replaced_load_no FROM {files}
-                WHERE load_no BETWEEN 2 AND {last} AND replaced_load_no IS NOT NULL
+                SELECT file_name, replaced_load_no
+                FROM {warehouse.name(self._files)}
+                WHERE load_no BETWEEN {first + 1} AND {last} AND replaced_load_no IS NOT NULL
             ) ON {FILE_NAME} = file_name AND load_no = replaced_load_no
-            WHERE load_no <= {last}
+            WHERE load_no BETWEEN {first} AND {last}
         """)
 
-    def _first_load(self, files: DataFrame, rows: DataFrame) -> None:
-        if not self._finished_loads():
-            load = self._next_load()
-            parquet_writer(files).save(self.warehouse.files.url(f"{self._files}/{load}"))
-            self._write_rows(rows, load)
-        self.publish()
+    def _write_full_load(self, files: DataFrame, rows: DataFrame) -> None:
+        load = self._next_load()
+        parquet_writer(files).save(self.warehouse.files.url(f"{self._files}/{load}"))
+        self.warehouse.files.make_folder(f"{self._files}/{load}/{_FULL_LOAD}")
+        self._write_rows(rows, load)
 
     def _write_rows(self, rows: DataFrame, load: str) -> None:
         parquet_writer(rows, ["pricing_dt"]).save(self.warehouse.files.url(f"{self._rows}/{load}"))
 
     def _finished_loads(self) -> list[int]:
-        return self._load_numbers(f"{self._rows}/load_no=*/{FINISHED}")
+        """The finished loads from the last full one on."""
+        finished = self._load_numbers(f"{self._rows}/load_no=*/{FINISHED}")
+        first = max(finished & self._load_numbers(f"{self._files}/load_no=*/{_FULL_LOAD}"), default=0)
+        return sorted(number for number in finished if number >= first)
 
     def _next_load(self) -> str:
         return f"load_no={max(self._load_numbers(f'{self._files}/load_no=*'), default=0) + 1}"
 
-    def _load_numbers(self, pattern: str) -> list[int]:
-        return [int(re.search(r"load_no=(\d+)", path)[1]) for path in self.warehouse.files.glob(pattern)]
+    def _load_numbers(self, pattern: str) -> set[int]:
+        return {int(re.search(r"load_no=(\d+)", path)[1]) for path in self.warehouse.files.glob(pattern)}
 
     def _last_load_shown(self) -> int:
         """The last load that the view covers; -1 if there is no view."""

@@ -15,8 +15,9 @@ from posixpath import dirname
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from parlane.execution import no_rows
 from parlane.filesystem import FileSystem
-from parlane.session import new_work_folder, no_rows
+from parlane.session import new_work_folder
 
 # Spark puts this file in a folder when it has written all of it, if this option is on.
 FINISHED = "_SUCCESS"

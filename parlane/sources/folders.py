@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parlane.execution import no_rows, side_by_side
 from parlane.filesystem import FileSystem
-from parlane.session import no_rows, side_by_side
 
 MANIFEST_SCHEMA = "location string, file_id bigint, file_path string, arrived_ts timestamp_ntz, size_bytes bigint"
 

@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parlane.execution import across_all_cores
 from parlane.layouts import BOND, PRICE
-from parlane.session import across_all_cores
 
 SCHEMAS = {
     "landing_files": "file_id bigint, file_path string, arrived_ts timestamp_ntz, content string",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parlane.execution import across_all_cores, checkpoint, control_table, side_by_side
 from parlane.jobs.export import RUN_LOG, export_dates
 from parlane.jobs.ingest import ingest, stored_feeds
 from parlane.layouts import BOND, FEEDS, FILE_NAME, PRICE, Feed
@@ -20,7 +21,6 @@ from parlane.operators.calendar import run_schedule
 from parlane.operators.file_checks import ACCEPTED
 from parlane.operators.runs import EXPORTED
 from parlane.operators.skew import with_key_in, with_key_not_in
-from parlane.session import across_all_cores, checkpoint, control_table, side_by_side
 from parlane.sinks.deliveries import Deliveries
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse

@@ -33,6 +33,7 @@ def test_from_landed_files_to_deliveries(spark, tmp_path, capsys):
 
     run("import-history")
     assert run("ingest", "--input", landing).count("|stored ") == 2
+    run("compact")
     assert "exported" in run("export", "--run-date", "2024-01-11")
     assert "20240110,AAA111111,0.99500000," in delivered(11)
     assert "2024-01-11" not in run("backfill", "--start", "2024-01-10", "--end", "2024-01-11", "--resume")

@@ -146,13 +146,16 @@ def test_a_folder_is_fully_accounted_for_and_a_second_run_changes_nothing(wareho
     assert sorted(rows.collect()) == [(cusip, "BBG-X", manual_path, datetime(2024, 1, 11, 7, 0, 1)) for cusip in "É森"]
 
 
-def test_a_compacted_table_keeps_its_rows_and_versions(spark, warehouse, tmp_path):
+def test_a_compacted_table_keeps_its_rows_and_versions_in_one_load(warehouse):
     load_prices(warehouse, price_file(1, "AB"))
     load_prices(warehouse, price_file(3, "C"))
-    compacted = Warehouse(spark, str(tmp_path / "compacted"))
-    FeedTable(warehouse, PRICE).compact_into(FeedTable(compacted, PRICE))
-    load_prices(compacted, price_file(2, "D"))
-    assert stored_cusips(compacted) == "C" and compacted.table("security_prices_rows").count() == 1
+    table = FeedTable(warehouse, PRICE)
+    table.compact()
+    load_prices(warehouse, price_file(2, "D"))
+    assert stored_cusips(warehouse) == "C"
+    assert table.versions().select("load_no", "file_id").collect() == [(3, 3)]
+    load_prices(warehouse, price_file(4, "E"))
+    assert stored_cusips(warehouse) == "E"
 
 
 def test_a_prefix_narrows_the_scan_and_other_encodings_are_rejected(warehouse, calendar, tmp_path):

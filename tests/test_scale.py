@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parlane.execution import broadcast_if_small, control_table
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
 from parlane.operators import runs, skew
 from parlane.operators.calendar import with_run_schedule
 from parlane.operators.latest import latest_load_rows
 from parlane.plans import landing
-from parlane.session import broadcast_if_small, control_table, shared_folder
+from parlane.session import shared_folder
 from parlane.sinks.feed_table import FeedTable
 from parlane.sources.tables import Tables
 from tests.builders import bond, frame, price
