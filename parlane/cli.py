@@ -19,6 +19,8 @@ from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources import folders
 from parlane.sources.tables import StoredFeeds, Tables, stream_table
+from parlane.streaming import watchers
+from parlane.streaming.batches import await_all
 from parlane.streaming.ingest import ingest_announced_files, ingest_arriving_files
 
 _RUN_SUMMARY = ("run_dt", "expected_dt", "holiday_dt", "verdict", "row_count")
@@ -78,17 +80,29 @@ class Commands:
         args, calendar, deliveries = self.args, self.tables.calendar, self._deliveries()
         options = {"deliveries": None if args.no_export else deliveries, "interval": args.interval}
         if args.notices:
-            notices = stream_table(self.spark, "arrival_events", args.notices, _NOTICE_FILES_PER_BATCH)
             fetch = partial(folders.read_paths, args.input)
-            stream = ingest_announced_files(notices, fetch, calendar, deliveries.warehouse, **options)
+            stream = ingest_announced_files(self._notices(), fetch, calendar, deliveries.warehouse, **options)
         else:
             files = folders.stream_folder(self.spark, args.input, args.prefix)
             stream = ingest_arriving_files(files, calendar, deliveries.warehouse, **options)
         stream.awaitTermination()
 
+    def track(self) -> None:
+        """Keep last known prices, feed readiness, price alerts and arrival counts up to date as loads are stored."""
+        args, warehouse = self.args, self._warehouse()
+        bonds, prices = (FeedTable(warehouse, feed).stream() for feed in FEEDS)
+        streams = [
+            watchers.track_last_known_prices(prices, warehouse, args.interval),
+            watchers.track_feed_readiness(bonds, prices, warehouse, args.interval),
+            watchers.raise_price_alerts(prices, warehouse, args.interval),
+        ]
+        if args.notices:
+            streams.append(watchers.count_arrivals(self._notices(), warehouse, args.interval))
+        await_all(streams)
+
     def sql(self) -> DataFrame:
         """Run a statement over the stored feeds and their views; logs and archive are in the database."""
-        publishing.publish_logs(self._warehouse())
+        publishing.republish_outputs(self._warehouse())
         publishing.register_views(self._feeds())
         return publishing.run_sql(self.spark, self.args.statement, self.args.text)
 
@@ -96,6 +110,9 @@ class Commands:
         """Run a named query on the input tables."""
         return named_queries()[self.args.name](self.spark, self.args.tables)
 
+    def _notices(self) -> DataFrame:
+        return stream_table(self.spark, "arrival_events", self.args.notices, _NOTICE_FILES_PER_BATCH)
+
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.output, self.args.database)
 
@@ -149,9 +166,10 @@ def build_parser() -> ArgumentParser:
     command(Commands.serve, delivers=True)
     command(Commands.combined, scans=True).add_argument("--run-date", **day)
     watch = command(Commands.watch, scans=True, delivers=True)
-    watch.add_argument("--interval", help="such as '1 minute'; without it, stop when all files are done")
-    watch.add_argument("--notices", help="follow the arrival notices in this Parquet folder instead of listing files")
     watch.add_argument("--no-export", action="store_true", help="only store the files")
+    for stream in (watch, command(Commands.track)):
+        stream.add_argument("--interval", help="such as '1 minute'; without it, stop when all that has come is done")
+        stream.add_argument("--notices", help="Parquet folder of arrival notices to follow")
     sql = command(Commands.sql)
     sql.add_argument("statement")
     sql.add_argument("--text", action="store_true", help="give every column as text")

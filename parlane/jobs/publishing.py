@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from posixpath import dirname
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from parlane.operators.calendar import run_windows
 from parlane.operators.delivery import delivery_base, drop_internal_columns
 from parlane.operators.latest import dated, latest_load_rows, newest_load_of_date, with_superseded_flag
 from parlane.sinks.csv_files import PLAIN_READING, as_text, csv_writer
-from parlane.sinks.deliveries import AUDIT, Deliveries
-from parlane.sinks.warehouse import FINISHED, Warehouse, parquet_writer, schema_of
+from parlane.sinks.deliveries import Deliveries
+from parlane.sinks.warehouse import Warehouse, parquet_writer, schema_of
 from parlane.sources.tables import StoredFeeds
 
 
@@ -35,11 +33,9 @@ def register_views(feeds: StoredFeeds) -> list[str]:
     return list(views)
 
 
-def publish_logs(warehouse: Warehouse) -> None:
-    """Name the logs, the archive and the audit log that earlier jobs wrote, for a catalog that has forgotten them."""
-    for log in map(dirname, warehouse.files.glob(f"*/{FINISHED}")):
-        if log != AUDIT:
-            warehouse.publish(log, schema_of(warehouse.spark.read.parquet(warehouse.files.url(log))))
+def republish_outputs(warehouse: Warehouse) -> None:
+    """Name the logs, side tables and archive that earlier jobs wrote, for a catalog that has forgotten them."""
+    warehouse.republish()
     Deliveries(warehouse).archive()
     Deliveries(warehouse).audit_log()
 

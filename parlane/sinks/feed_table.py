@@ -48,6 +48,13 @@ class FeedTable:
         self.publish()
         return self.warehouse.table(self.name)
 
+    def stream(self) -> DataFrame:
+        """The rows of every load as it is written, at least once: a rerun load or a compaction brings them again."""
+        self.publish()
+        # The table's schema has the partition columns last, which a stream needs if it starts on an empty folder.
+        reader = self.warehouse.spark.readStream.schema(self.warehouse.table(self._rows).schema)
+        return reader.parquet(self.warehouse.files.url(self._rows)).selectExpr(self.feed.stored_columns)
+
     def versions(self) -> DataFrame:
         """Every stored version of a file, current or replaced, with the ``pricing_dates`` of its rows."""
         loads = self._finished_loads()

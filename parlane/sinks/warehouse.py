@@ -76,9 +76,7 @@ class Warehouse:
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return it."""
-        snapshot = self.write_snapshot(table, parquet_writer(rows))
-        self.declare(table, schema_of(rows), path=snapshot)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET {self._location(snapshot)}")
+        self._point(table, schema_of(rows), self.write_snapshot(table, parquet_writer(rows)))
         return self.table(table)
 
     def overwrite_partition(self, table: str, rows: DataFrame, column: str, value: str) -> DataFrame:
@@ -154,6 +152,17 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name(table))
         return self.table(table)
 
+    def republish(self) -> None:
+        """Name the unpartitioned Parquet tables that earlier jobs wrote, for a catalog that has forgotten them."""
+        logs = map(dirname, self.files.glob(f"*/{FINISHED}"))
+        for path in (*logs, *self._current_snapshots("*")):
+            if self.files.glob(f"{path}/part-00000-*.parquet"):
+                self._point(path.split("/")[0], schema_of(self.spark.read.parquet(self.files.url(path))), path)
+
+    def _point(self, table: str, schema: str, path: str) -> None:
+        self.declare(table, schema, path=path)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET {self._location(path)}")
+
     def _current_snapshots(self, folders: str) -> list[str]:
         """The last finished snapshot of each folder that matches a glob pattern."""
         finished = map(dirname, self.files.glob(f"{folders}/snapshot-*/{FINISHED}"))

@@ -56,9 +56,14 @@ def test_from_landed_files_to_deliveries(spark, tmp_path, capsys):
     run("watch", "--input", landing, "--notices", tmp_path / "notices")
     assert "20240110,AAA111111,0.97000000," in delivered(11)
 
+    run("track", "--notices", tmp_path / "notices")
+    spark.sql("DROP TABLE desk.last_known_prices")
+    assert "|AAA111111|2024-01-10|97.0 " in run("sql", "SELECT * FROM desk.last_known_prices")
+
     run("ingest-lenient", "--input", landing)
     run("combined", "--input", tmp_path / "extracts", "--run-date", "2024-01-11")
     counts = {"bond_analytics_lenient": 1, "processed_bond": 1, "processed_price": 0, "final_output": 1}
+    counts |= {"feed_readiness": 2, "price_alerts": 0, "arrival_counts": 1}
     assert {name: spark.table(f"desk.{name}").count() for name in counts} == counts
 
     main(["query", "feed_presence", "--tables", str(tables), "--save", str(tmp_path / "presence")])

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from parlane.jobs.ingest import QUARANTINE
 from parlane.layouts import BOND, PRICE
 from parlane.operators.skew import with_key_in
+from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.tables import stream_table
 from parlane.streaming import ingest, watchers
@@ -118,6 +119,16 @@ def test_a_late_load_never_overwrites_a_newer_price(arrive, warehouse, monkeypat
     assert sorted(rows) == [("A", NEXT_DAY, 1.0), ("B", NEXT_DAY, 6.0), ("C", DAY, 3.0)]
 
 
+def test_a_feed_table_can_be_followed_from_before_its_first_load(spark, calendar, warehouse):
+    prices = FeedTable(warehouse, PRICE).stream()
+    stream = watchers.track_last_known_prices(prices, warehouse, interval="1 second")
+    files = frame(spark, "landing_files", [drop(1, PRICE_PATH, price_text([price_line("A")]))])
+    ingest.ingest_batch(files, calendar, warehouse)
+    stream.processAllAvailable()
+    stream.stop()
+    assert warehouse.table(watchers.LAST_KNOWN_PRICES).drop("load_ts").collect() == [("A", NEXT_DAY, 99.5)]
+
+
 def test_a_date_is_ready_once_both_feeds_have_it(arrive, warehouse):
     def track(bond_hours, price_hours):
         bonds = arrive(BOND.table, *(bond(DAY, "A", load_ts=NOON + hours * HOUR) for hours in bond_hours))
