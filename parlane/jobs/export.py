@@ -1,6 +1,6 @@
 """The export: judge runs, deliver those that pass, and record what happened to all of them.
 
-A run's steps end with its audit row and its entry in ``export_runs``, so a run that has these is complete.
+A delivery is archived, then sent, then audited, so what is stored tells how far a stopped job came.
 """
 
 from __future__ import annotations
@@ -34,12 +34,11 @@ def export_day(run_dt: date, feeds: StoredFeeds, deliveries: Deliveries) -> Data
 def backfill(first: date, last: date, feeds: StoredFeeds, deliveries: Deliveries, resume: bool = False) -> DataFrame:
     """Export every Monday to Friday of a range, all in one plan, and return the verdicts.
 
-    With ``resume``, run dates that have an audit row are left untouched, which finishes a backfill that
-    was stopped.
+    With ``resume``, nothing that was sent is sent again, which finishes a backfill that was stopped.
     """
     run_dates = runs_between(deliveries.warehouse.spark, first, last)
     if resume:
-        run_dates = run_dates.join(deliveries.audit_log(), "run_dt", "left_anti")
+        run_dates = deliveries.still_due(run_dates, business_now())
     return export_dates(run_dates, feeds, deliveries)
 
 

@@ -14,7 +14,15 @@ from parlane.functions.expressions import text_array
 from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_FILE_SCHEMA
 from parlane.operators.delivery import control_totals
 from parlane.sinks.csv_files import EXACT_READING, csv_writer
-from parlane.sinks.delivery_files import ARCHIVE, DELIVERY_KEY, FILE_STEM, OUTGOING, Delivery, write_deliveries
+from parlane.sinks.delivery_files import (
+    ARCHIVE,
+    DELIVERY_KEY,
+    FILE_STEM,
+    OUTGOING,
+    Delivery,
+    sent_once,
+    write_deliveries,
+)
 from parlane.sinks.warehouse import Warehouse
 
 ROWS_PER_FILE = 5_000_000
@@ -60,6 +68,12 @@ class Deliveries:
         csv_writer(new_rows).mode("append").save(self.warehouse.files.url(AUDIT))
         self.warehouse.spark.catalog.refreshTable(self.warehouse.name(AUDIT))
 
+    def still_due(self, run_dates: DataFrame, run_ts: datetime) -> DataFrame:
+        """The ``run_dt`` values that have no delivery yet. One that was sent but not audited gets its audit row."""
+        unaudited = run_dates.join(self.audit_log(), "run_dt", "left_anti").select("run_dt").collect()
+        self.record_audit(sent_once(self.warehouse.files, (run.run_dt for run in unaudited)), run_ts)
+        return run_dates.join(self.audit_log(), "run_dt", "left_anti")
+
     def audit_log(self) -> DataFrame:
         """All audit rows, published as ``delivery_audit``."""
         return self.warehouse.publish(AUDIT, _AUDIT_SCHEMA, csv_options=EXACT_READING)

@@ -11,10 +11,11 @@ A file can only be written by one task. A very long delivery therefore continues
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
-from itertools import count, islice
+from itertools import chain, count, islice
 from posixpath import dirname
 from typing import NamedTuple
 
@@ -40,7 +41,7 @@ class Delivery(NamedTuple):
 
     run_dt: date
     version: str
-    row_count: int
+    row_count: int | None = None
 
     @property
     def folder(self) -> str:
@@ -64,6 +65,12 @@ def deliveries_of(passed_runs: DataFrame) -> list[Delivery]:
     return sorted(Delivery(*run) for run in passed_runs.select(*Delivery._fields).collect())
 
 
+def sent_once(files: FileSystem, run_dates: Iterable[date]) -> list[Delivery]:
+    """The deliveries of those run dates that have one archived version and have it in the outgoing folder."""
+    sole = [versions[0] for versions in _archived_versions(files, run_dates).values() if len(versions) == 1]
+    return [delivery for delivery in sole if files.exists(f"{OUTGOING}/{delivery.file_name()}")]
+
+
 def write_deliveries(files: FileSystem, deliveries: Sequence[Delivery], rows: DataFrame, rows_per_file: int) -> None:
     """Archive the ``rows`` of deliveries, and put those that are their run date's latest in the outgoing folder."""
     latest, numbers = _latest_of(files, deliveries), count()
@@ -87,12 +94,20 @@ def write_deliveries(files: FileSystem, deliveries: Sequence[Delivery], rows: Da
         side_by_side(rows.sparkSession, *(partial(place, delivery) for delivery in deliveries))
 
 
+def _archived_versions(files: FileSystem, run_dates: Iterable[date]) -> dict[date, list[Delivery]]:
+    versions = defaultdict(list)
+    for folder in files.glob(f"{ARCHIVE}/run_dt={{{','.join(map(str, set(run_dates)))}}}/version=*"):
+        run_dt, version = (level.partition("=")[2] for level in folder.split("/")[1:])
+        delivery = Delivery(date.fromisoformat(run_dt), version)
+        versions[delivery.run_dt].append(delivery)
+    return versions
+
+
 def _latest_of(files: FileSystem, deliveries: Sequence[Delivery]) -> set[Delivery]:
     """The deliveries that no other version of their run date, archived or new, comes after."""
-    run_dates = ",".join({str(delivery.run_dt) for delivery in deliveries})
-    folders = files.glob(f"{ARCHIVE}/run_dt={{{run_dates}}}/version=*") + [delivery.folder for delivery in deliveries]
-    last = {dirname(folder): folder for folder in sorted(folders)}
-    return {delivery for delivery in deliveries if last[dirname(delivery.folder)] == delivery.folder}
+    archived = _archived_versions(files, (delivery.run_dt for delivery in deliveries))
+    last = dict(sorted((each.run_dt, each.version) for each in chain(deliveries, *archived.values())))
+    return {delivery for delivery in deliveries if delivery.version == last[delivery.run_dt]}
 
 
 def _write_parts(rows: DataFrame, layouts: dict[Delivery, _Layout], folder: str) -> None:

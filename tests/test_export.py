@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from parlane.filesystem import FileSystem
 from parlane.functions.dates import business_now
 from parlane.jobs import export
 from parlane.jobs.combined import FINAL_OUTPUT, write_final_output
@@ -120,17 +121,18 @@ def test_a_resumed_backfill_finishes_without_touching_what_is_done(feeds_of, del
     days = (FRIDAY, TUESDAY, WEDNESDAY)
     feeds = feeds_of([bond(day, "A") for day in days], [price(day, "A") for day in days])
     export.export_day(TUESDAY, feeds, deliveries)
-    finished = (output / OUTGOING / "DailyFSAttr_20240102.csv").stat()
 
     def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Deliveries, "record_audit", stop)
-        export.export_day(WEDNESDAY, feeds, deliveries)
+    for run_dt, owner, step in ((WEDNESDAY, Deliveries, "record_audit"), (THURSDAY, FileSystem, "put")):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(owner, step, stop)
+            export.export_day(run_dt, feeds, deliveries)
+    sent = {path: path.stat().st_mtime_ns for path in (output / OUTGOING).glob("*.csv")}
 
     export.backfill(TUESDAY, THURSDAY, feeds, deliveries, resume=True)
-    assert (output / OUTGOING / "DailyFSAttr_20240102.csv").stat().st_mtime_ns == finished.st_mtime_ns
+    assert len(sent) == 2 and sent == {path: path.stat().st_mtime_ns for path in sent}
     expected = [(TUESDAY, 2, 2, 1, 2), (WEDNESDAY, 1, 1, 1, 1), (THURSDAY, 1, 1, 1, 1)]
     assert sorted(deliveries.reconciliation().collect()) == expected
 
