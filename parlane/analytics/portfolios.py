@@ -65,7 +65,7 @@ def key_rate_exposure(bonds: DataFrame, prices: DataFrame) -> DataFrame:
 
     The tenors stay columns until they are summed, so the 18-fold rows are never shuffled.
     """
-    sums = [f"sum(value * {tenor}) / 10000 as {tenor}_dv01" for tenor in KEY_RATES]
+    sums = [f"sum(value * nullif({tenor}, 0)) / 10000 as {tenor}_dv01" for tenor in KEY_RATES]
     counts = [f"sum(if({tenor} != 0, lots, 0)) as {tenor}_lots" for tenor in KEY_RATES]
     tenors = ", ".join(f"'{tenor}', {tenor}_dv01, {tenor}_lots" for tenor in KEY_RATES)
     return (

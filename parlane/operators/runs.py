@@ -48,7 +48,7 @@ def judge_runs(runs: DataFrame, bonds: DataFrame, prices: DataFrame) -> JudgedRu
 
 def on_all_loads(runs: DataFrame) -> DataFrame:
     """Let runs see everything that is stored."""
-    return runs.withColumn("as_of_ts", wall_time(datetime(9999, 12, 31)))
+    return runs.withColumn("as_of_ts", wall_time(datetime.max))
 
 
 def as_of_last_load(runs: DataFrame, bonds: DataFrame, prices: DataFrame) -> DataFrame:
