@@ -14,7 +14,7 @@ from parlane.execution import side_by_side
 from parlane.functions.dates import business_now, wall_time
 from parlane.jobs.ingest import log_alerts
 from parlane.operators.alerts import run_alerts
-from parlane.operators.calendar import runs_between, with_run_schedule
+from parlane.operators.calendar import run_on, runs_between, with_run_schedule
 from parlane.operators.runs import as_of_last_load, delivery_rows, judge_runs, on_all_loads
 from parlane.sinks.deliveries import Deliveries
 from parlane.sinks.delivery_files import DELIVERY_KEY, deliveries_of
@@ -27,8 +27,7 @@ UNSERVED_REQUESTS = "unserved_requests"
 
 def export_day(run_dt: date, feeds: StoredFeeds, deliveries: Deliveries) -> DataFrame:
     """The daily export: deliver the trading day before ``run_dt``, and return the run's verdict."""
-    one_run = deliveries.warehouse.spark.range(1, numPartitions=1).select(F.lit(run_dt).alias("run_dt"))
-    return export_dates(one_run, feeds, deliveries)
+    return export_dates(run_on(deliveries.warehouse.spark, run_dt), feeds, deliveries)
 
 
 def backfill(first: date, last: date, feeds: StoredFeeds, deliveries: Deliveries, resume: bool = False) -> DataFrame:

@@ -87,8 +87,12 @@ def calendar_span(calendar: DataFrame) -> tuple[date | None, date | None]:
 
 def runs_between(spark: SparkSession, first: date | None, last: date | None) -> DataFrame:
     """Every Monday to Friday from ``first`` to ``last`` as ``run_dt``; none for an open or reversed range."""
-    days = business_days(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    return spark.range(1, numPartitions=1).select(F.explode(days).alias("run_dt"))
+    return _runs_of(spark, business_days(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
+def run_on(spark: SparkSession, day: date) -> DataFrame:
+    """One ``run_dt``, of any weekday."""
+    return _runs_of(spark, F.lit([day]))
 
 
 def with_trading_days_elapsed(rows: DataFrame, calendar: DataFrame, after: str, through: str, name: str) -> DataFrame:
@@ -137,5 +141,9 @@ def build_calendar(closures: DataFrame, asset_classes: Sequence[str], first: dat
     return extend_calendar(origin, closures, last)
 
 
+def _runs_of(spark: SparkSession, days: Column) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias("run_dt"))
+
+
 def _is_of_type(day_type: str) -> Column:
     return F.col("trading_date_typ") == day_type

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parlane.execution import broadcast_if_small, control_table
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
 from parlane.operators import runs, skew
-from parlane.operators.calendar import with_run_schedule
+from parlane.operators.calendar import run_on, with_run_schedule
 from parlane.operators.latest import latest_load_rows
 from parlane.plans import landing
 from parlane.session import shared_folder
@@ -47,11 +47,11 @@ def test_a_daily_export_reads_only_its_dates_and_columns(spark, awkward_dir, war
     bonds, prices, calendar = Tables(spark, awkward_dir).feeds
     table = FeedTable(warehouse, PRICE)
     table.start_from(prices)
-    run = runs.on_all_loads(with_run_schedule(spark.sql("SELECT date '2024-01-02' AS run_dt"), calendar))
+    run = runs.on_all_loads(with_run_schedule(run_on(spark, date(2024, 1, 2)), calendar))
     plan = physical_plan(runs.security_snapshots(run, bonds, table.read()))
     assert re.search(r"PartitionFilters: .*pricing_dt#\d+ IN \(2023-12-29,2024-01-01\)", plan)
     assert "In(pricing_dt, [2023-12-29,2024-01-01])" in plan
-    assert "security_nm" not in plan and "krd_01m" not in plan
+    assert "security_nm" not in plan and "krd_01m" not in plan and "NestedLoopJoin" not in plan
 
 
 def test_routing_reads_no_content_and_checks_need_no_shuffle(spark, awkward_dir, configure):
