@@ -13,7 +13,7 @@ from parlane.layouts import BOND, FEEDS, PRICE, Feed
 from parlane.operators.alerts import ALERT_KEY, file_alerts
 from parlane.operators.feed_rows import cleaned_rows, lenient_rows
 from parlane.operators.file_checks import ACCEPTED, judge_files, pricing_date_failure, with_expected_date
-from parlane.sinks.feed_table import FeedTable
+from parlane.sinks.feed_table import CANDIDATE_COLUMNS, FeedTable
 from parlane.sinks.warehouse import Warehouse, parquet_writer, schema_of
 from parlane.sources.folders import read_folder
 from parlane.sources.tables import StoredFeeds, Tables
@@ -23,9 +23,8 @@ QUARANTINE = "rejected_files"
 SKIPPED = "skipped_files"
 CHECK_RESULTS = "check_results"
 
-# What tells one landed file from another, and what a feed table needs to know of a file.
+# What tells one landed file from another.
 FILE_KEY = ["file_id", "file_path"]
-_CANDIDATE = ["file_name", *FILE_KEY, "arrived_ts", "pricing_dates"]
 
 
 def ingest(
@@ -40,7 +39,7 @@ def ingest(
     verdicts = checkpoint(file_verdicts(files, calendar, feeds))
 
     def store(feed: Feed) -> None:
-        accepted = verdicts.where((F.col("feed") == feed.name) & (F.col("verdict") == ACCEPTED)).select(_CANDIDATE)
+        accepted = verdicts.where((F.col("feed") == feed.name) & (F.col("verdict") == ACCEPTED))
         FeedTable(warehouse, feed).store(accepted, lambda chosen: cleaned_rows(_chosen_files(files, chosen), feed))
 
     def set_aside() -> None:
@@ -56,7 +55,7 @@ def ingest(
 def file_verdicts(files: DataFrame, calendar: DataFrame | None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One narrow row per file of ``feeds`` with its ``verdict``; only a rejected file keeps its ``content``."""
     content = F.when(F.col("verdict") != ACCEPTED, F.make_valid_utf8("content")).alias("content")
-    columns = [*_CANDIDATE, "feed", "file_dt", "data_lines", "verdict", content]
+    columns = [*CANDIDATE_COLUMNS, "feed", "data_lines", "verdict", content]
     return reduce(DataFrame.unionByName, (judge_files(files, feed, calendar).select(columns) for feed in feeds))
 
 
@@ -120,7 +119,7 @@ def ingest_leniently(files: DataFrame, feed: Feed, calendar: DataFrame | None, w
     else:
         pricing_dt, failure = "file_dt", F.when(F.col("file_dt").isNull(), "no_file_date")
     findings = {"pricing_dates": F.array(pricing_dt), "reason": failure}
-    tested = checkpoint(opened.withColumns(findings).select(*_CANDIDATE, "reason"))
+    tested = checkpoint(opened.withColumns(findings).select(*CANDIDATE_COLUMNS, "reason"))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
         return lenient_rows(_chosen_files(files, chosen), feed)
@@ -128,7 +127,7 @@ def ingest_leniently(files: DataFrame, feed: Feed, calendar: DataFrame | None, w
     table = FeedTable(warehouse, feed, f"{feed.table}_lenient", schema_of(rows_of(tested)))
     side_by_side(
         warehouse.spark,
-        lambda: table.store(tested.where("reason is null").select(_CANDIDATE), rows_of),
+        lambda: table.store(tested.where("reason is null"), rows_of),
         lambda: warehouse.append_new(SKIPPED, tested.where("reason is not null").select(*FILE_KEY, "reason"), FILE_KEY),
     )
     return table.read()

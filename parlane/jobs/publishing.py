@@ -84,22 +84,21 @@ def compact_prices(
 ) -> tuple[DataFrame, DataFrame]:
     """Rewrite the price history in few, large files as ``<name>_live`` and ``<name>_archive``, and return both.
 
-    A row is archived if a later load holds its date, portfolio and CUSIP. The tables must be new, and
-    they only appear once they are known to hold as many rows as the input.
+    A row is archived if a later load holds its date, portfolio and CUSIP. The names only point to the
+    new files once these are known to hold as many rows as the input.
     """
     superseded = F.col("superseded") & F.col("pricing_dt").isNotNull()
     split = with_superseded_flag(prices, HOLDING_DAY).select(
         *prices.columns, F.when(superseded, "archive").otherwise("live").alias("state")
     )
-    with warehouse.files.staging() as staged:
-        parquet_writer(split, ["state", "pricing_dt"]).save(warehouse.files.url(staged))
-        written, read = warehouse.stored(staged, schema_of(split)).count(), prices.count()
-        if written != read:
-            raise RuntimeError(f"Compaction wrote {written} rows for {read} in the price history.")
-        warehouse.files.move(staged, name)
+    snapshot = warehouse.write_snapshot(name, parquet_writer(split, ["state", "pricing_dt"]))
+    written, read = warehouse.stored(snapshot, schema_of(split)).count(), prices.count()
+    if written != read:
+        raise RuntimeError(f"Compaction wrote {written} rows for {read} in the price history.")
 
     def publish(state: str) -> DataFrame:
-        table = warehouse.publish(f"{name}_{state}", schema_of(prices), ["pricing_dt"], f"{name}/state={state}")
+        warehouse.unpublish(f"{name}_{state}")
+        table = warehouse.publish(f"{name}_{state}", schema_of(prices), ["pricing_dt"], f"{snapshot}/state={state}")
         return table.select(prices.columns)
 
     return publish("live"), publish("archive")

@@ -20,14 +20,14 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where("pricing_dt is not null")
 
 
-def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
-    """The rows whose pricing date is in the one column of ``dates``.
+def on_dates(rows: DataFrame, dates: DataFrame, column: str = "pricing_dt") -> DataFrame:
+    """The rows whose date ``column`` is in the one column of ``dates``.
 
     Distinct dates are few. Turned into constants, they prune partitions and row groups at the scan.
     """
     days = sorted(day for (day,) in dates.distinct().collect() if day)
     constants = ", ".join(f"date '{day}'" for day in days)
-    return rows.where(f"pricing_dt in ({constants})" if days else "false")
+    return rows.where(f"{column} in ({constants})" if days else "false")
 
 
 def identified(bonds: DataFrame) -> DataFrame:

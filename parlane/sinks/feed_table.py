@@ -20,15 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlane.execution import no_rows
+from parlane.functions.paths import file_date
 from parlane.layouts import FILE_NAME, Feed
+from parlane.operators.latest import on_dates
 from parlane.operators.skew import with_key_in
 from parlane.sinks.warehouse import FINISHED, Warehouse, parquet_writer
 
+CANDIDATE_COLUMNS = ["file_name", "file_dt", "file_id", "file_path", "arrived_ts", "pricing_dates"]
+
 # Marks a load that holds the whole table.
 _FULL_LOAD = "_FULL"
 
 _FILES_SCHEMA = (
-    "file_name string, file_id bigint, file_path string, arrived_ts timestamp_ntz, "
+    "file_name string, file_dt date, file_id bigint, file_path string, arrived_ts timestamp_ntz, "
     "pricing_dates array<date>, replaced_load_no int, load_no int"
 )
 
@@ -63,15 +67,26 @@ class FeedTable:
         self.publish()
         return self.warehouse.table(self._files).where(F.col("load_no").between(loads[0], loads[-1]))
 
+    def namesakes_of(self, files: DataFrame) -> DataFrame:
+        """The stored versions of files. A name fixes its ``file_dt``, so only those dates' entries are read."""
+        return with_key_in(on_dates(self.versions(), files.select("file_dt"), "file_dt"), files, "file_name")
+
     def current_files(self) -> DataFrame:
         """The version of each file name that the table shows."""
         return _best_per_name(self.versions(), "load_no")
 
     def start_from(self, history: DataFrame) -> None:
-        """Store existing rows as the first load, unless the table has one. Any file replaces its namesake there."""
-        if not self._finished_loads():
-            names = history.groupBy(F.col(FILE_NAME).alias("file_name"))
-            self._write_full_load(names.agg(F.collect_set("pricing_dt").alias("pricing_dates")), history)
+        """Store existing rows as the first load, unless that is done. Any file replaces its namesake there."""
+        loads = self._finished_loads()
+        if loads and loads[0] not in self._full_loads():
+            raise ValueError(f"{self.name} already holds ingested files; a history has to be stored before them.")
+        if not loads:
+            files = (
+                history.groupBy(F.col(FILE_NAME).alias("file_name"))
+                .agg(F.collect_set("pricing_dt").alias("pricing_dates"))
+                .withColumn("file_dt", file_date(F.lit(self.feed.name), F.col("file_name")))
+            )
+            self._write_full_load(files, history)
         self.publish()
 
     def compact(self) -> None:
@@ -82,14 +97,14 @@ class FeedTable:
     def store(self, candidates: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
         """Store the latest candidate of each file name, if it is later than the version in the table.
 
-        ``candidates`` has ``file_name``, ``file_id``, ``file_path``, ``arrived_ts`` and ``pricing_dates``.
-        Later means by arrival, then by id. ``rows_of`` gets the chosen ones and gives their rows.
+        ``candidates`` has the ``CANDIDATE_COLUMNS``. Later means by arrival, then by id. ``rows_of`` gets
+        the chosen ones and gives their rows.
         """
-        stored = _best_per_name(with_key_in(self.versions(), candidates, "file_name"), "load_no").selectExpr(
+        stored = _best_per_name(self.namesakes_of(candidates), "load_no").selectExpr(
             "file_name", "arrived_ts as stored_ts", "file_id as stored_id", "load_no as replaced_load_no"
         )
         later = (
-            _best_per_name(candidates, "arrived_ts", "file_id")
+            _best_per_name(candidates.select(CANDIDATE_COLUMNS), "arrived_ts", "file_id")
             .join(stored, "file_name", "left")
             .where("stored_ts is null or (arrived_ts, file_id) > (stored_ts, stored_id)")
             .drop("stored_ts", "stored_id")
@@ -127,7 +142,8 @@ class FeedTable:
 
     def _write_full_load(self, files: DataFrame, rows: DataFrame) -> None:
         load = self._next_load()
-        parquet_writer(files).save(self.warehouse.files.url(f"{self._files}/{load}"))
+        by_date = files.hint("rebalance", "file_dt").sortWithinPartitions("file_dt")
+        parquet_writer(by_date).save(self.warehouse.files.url(f"{self._files}/{load}"))
         self.warehouse.files.make_folder(f"{self._files}/{load}/{_FULL_LOAD}")
         self._write_rows(rows, load)
 
@@ -137,9 +153,12 @@ class FeedTable:
     def _finished_loads(self) -> list[int]:
         """The finished loads from the last full one on."""
         finished = self._load_numbers(f"{self._rows}/load_no=*/{FINISHED}")
-        first = max(finished & self._load_numbers(f"{self._files}/load_no=*/{_FULL_LOAD}"), default=0)
+        first = max(finished & self._full_loads(), default=0)
         return sorted(number for number in finished if number >= first)
 
+    def _full_loads(self) -> set[int]:
+        return self._load_numbers(f"{self._files}/load_no=*/{_FULL_LOAD}")
+
     def _next_load(self) -> str:
         return f"load_no={max(self._load_numbers(f'{self._files}/load_no=*'), default=0) + 1}"
 

@@ -152,6 +152,10 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name(table))
         return self.table(table)
 
+    def unpublish(self, table: str) -> None:
+        """Free a table's name. Its files stay, because every table here is declared with its own location."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+
     def republish(self) -> None:
         """Name the unpartitioned Parquet tables that earlier jobs wrote, for a catalog that has forgotten them."""
         logs = map(dirname, self.files.glob(f"*/{FINISHED}"))

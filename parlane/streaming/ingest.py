@@ -130,10 +130,7 @@ def _affected_runs(accepted: DataFrame, schedule: DataFrame, warehouse: Warehous
     """
     bond_files = accepted.where(F.col("feed") == BOND.name).selectExpr("file_id", "file_path", "file_dt as run_dt")
     run_dates = warehouse.append_new(RUN_TRIGGERS, bond_files, ["file_id", "file_path"]).select("run_dt").distinct()
-    namesakes = (
-        with_key_in(FeedTable(warehouse, feed).versions(), accepted.where(F.col("feed") == feed.name), "file_name")
-        for feed in FEEDS
-    )
+    namesakes = (FeedTable(warehouse, feed).namesakes_of(accepted.where(F.col("feed") == feed.name)) for feed in FEEDS)
     dates = (files.selectExpr("explode(pricing_dates) as pricing_dt") for files in (*namesakes, accepted))
     inputs = schedule.join(run_dates, "run_dt").selectExpr("run_dt", "explode(days) as pricing_dt")
     return control_table(with_key_in(inputs, reduce(DataFrame.union, dates), "pricing_dt").select("run_dt").distinct())

@@ -27,7 +27,10 @@ _NOTICE_LANES = 64
 
 
 def track_last_known_prices(prices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep each CUSIP's last usable price in ``last_known_prices``: by date, then load, then price."""
+    """Keep each CUSIP's last usable price in ``last_known_prices``: by date, then load, then price.
+
+    The table has one row per security, fewer than one day's load, so each batch simply writes it anew.
+    """
 
     def handle(batch: DataFrame, _: int) -> None:
         warehouse.upsert(LAST_KNOWN_PRICES, batch, ["cusip_id"], ["pricing_dt", "load_ts", "price_close_amt"])

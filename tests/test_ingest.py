@@ -86,6 +86,8 @@ def test_only_a_later_accepted_namesake_replaces_a_file(warehouse):
     assert stored_cusips(warehouse) == "DDZ"
     load_prices(warehouse, price_file(3, "E", LATER))
     assert stored_cusips(warehouse) == "EZ"
+    with pytest.raises(ValueError, match="before them"):
+        FeedTable(warehouse, PRICE).start_from(frame(warehouse.spark, PRICE.table, []))
 
 
 def test_a_merge_that_stops_midway_is_unseen_and_can_be_rerun(spark, warehouse, tmp_path):

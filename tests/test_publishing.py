@@ -7,12 +7,11 @@ import pytest
 from parlane.jobs.publishing import compact_prices, register_views, run_sql
 from parlane.layouts import DELIVERY_COLUMNS
 from parlane.operators.delivery import delivery_base, drop_internal_columns
-from parlane.plans import exports, loads
-from parlane.plans.loads_sql import PUBLISH_FEED_TABLES
+from parlane.plans import exports
 from parlane.plans.views_sql import DELIVERY_BASE
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.tables import Tables
-from tests.comparison import assert_matches_sql, assert_same_rows, assert_same_tables, sql_rows
+from tests.comparison import assert_same_rows, assert_same_tables, sql_rows
 
 
 def test_the_delivery_base_survives_being_handed_out_as_text(spark, data_dir):
@@ -49,17 +48,12 @@ def test_every_registered_view_can_be_queried(spark, awkward_dir):
         assert not run_sql(spark, f"SELECT * FROM {name}").isEmpty()
 
 
-def test_publishing_again_doubles_nothing(spark, awkward_dir, tmp_path):
-    loads.publish_feed_tables(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(loads.publish_feed_tables(spark, awkward_dir, str(tmp_path)), awkward_dir, PUBLISH_FEED_TABLES)
-
-
 def test_compaction_keeps_every_row_once_and_is_stable(spark, awkward_dir, warehouse):
     prices = Tables(spark, awkward_dir).prices
     live, archive = compact_prices(prices, warehouse)
     assert_same_tables(live.union(archive).toArrow(), prices.toArrow())
     assert len(live.inputFiles()) == live.select("pricing_dt").distinct().count()
-    assert compact_prices(live, warehouse, "again")[1].isEmpty()
+    assert compact_prices(live, warehouse)[1].isEmpty()
 
 
 def test_overwriting_removes_only_what_the_same_job_wrote(spark, warehouse):

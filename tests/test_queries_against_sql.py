@@ -33,3 +33,12 @@ def test_query_matches_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir).drop(*UNREPEATABLE.get(name, []))
     assert_matches_sql(result, data_dir, STATEMENTS[name])
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", physical_plan(result))
+
+
+@pytest.mark.parametrize(
+    "name", ["faulty_line_quarantine", "publish_feed_tables", "check_results_log", "landing_to_delivery"]
+)
+def test_a_second_run_into_the_same_folder_gives_the_same_rows(spark, awkward_dir, tmp_path, name):
+    QUERIES[name](spark, awkward_dir, str(tmp_path))
+    result = QUERIES[name](spark, awkward_dir, str(tmp_path)).drop(*UNREPEATABLE.get(name, []))
+    assert_matches_sql(result, awkward_dir, STATEMENTS[name])
