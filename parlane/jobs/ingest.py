@@ -23,6 +23,9 @@ QUARANTINE = "rejected_files"
 SKIPPED = "skipped_files"
 CHECK_RESULTS = "check_results"
 
+# A longer file is worth a shuffle of its lines, so that one task isn't left to convert them alone.
+LONG_FILE_LINES = 20_000
+
 # What tells one landed file from another.
 FILE_KEY = ["file_id", "file_path"]
 
@@ -40,7 +43,9 @@ def ingest(
 
     def store(feed: Feed) -> None:
         accepted = verdicts.where((F.col("feed") == feed.name) & (F.col("verdict") == ACCEPTED))
-        FeedTable(warehouse, feed).store(accepted, lambda chosen: cleaned_rows(_chosen_files(files, chosen), feed))
+        chunk = None if accepted.where(F.col("data_lines") > LONG_FILE_LINES).isEmpty() else LONG_FILE_LINES
+        table = FeedTable(warehouse, feed)
+        table.store(accepted, lambda chosen: cleaned_rows(_chosen_files(files, chosen), feed, chunk))
 
     def set_aside() -> None:
         rejected = verdicts.where(F.col("verdict") != ACCEPTED)

@@ -18,14 +18,17 @@ from parlane.sources.vendor_files import explode_lines, open_files
 CellReader = Callable[[Column], Column]
 
 
-def cleaned_rows(accepted_files: DataFrame, feed: Feed) -> DataFrame:
+def cleaned_rows(accepted_files: DataFrame, feed: Feed, lines_per_chunk: int | None = None) -> DataFrame:
     """One stored row per data line of files that passed their checks.
 
     Text is trimmed and upper-cased, whole numbers are cut toward zero and 0 if missing. Bond rows take
-    the banner date; price rows keep their own.
+    the banner date; price rows keep their own. With ``lines_per_chunk``, several tasks share a long file.
     """
-    lines = _lines_with_lineage(accepted_files, feed).withColumn("cells", _cells_of_line())
-    return _read_cells(lines, feed, _checked_readers).selectExpr(feed.stored_columns)
+    lines = _lines_with_lineage(accepted_files, feed)
+    if lines_per_chunk:
+        lines = lines.repartition(FILE_NAME, F.floor(F.col("position") / lines_per_chunk))
+    rows = _read_cells(lines.withColumn("cells", _cells_of_line()), feed, _checked_readers)
+    return rows.selectExpr(feed.stored_columns)
 
 
 def lenient_rows(files: DataFrame, feed: Feed) -> DataFrame:

@@ -11,7 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from parlane.jobs.combined import REJECTED_EXTRACTS, load_extracts
-from parlane.jobs.ingest import CHECK_RESULTS, QUARANTINE, file_verdicts, ingest, ingest_folder, ingest_leniently
+from parlane.jobs.ingest import (
+    CHECK_RESULTS,
+    LONG_FILE_LINES,
+    QUARANTINE,
+    file_verdicts,
+    ingest,
+    ingest_folder,
+    ingest_leniently,
+)
 from parlane.layouts import BOND, PRICE
 from parlane.operators.feed_rows import cleaned_rows
 from parlane.sinks.feed_table import FeedTable
@@ -148,6 +156,12 @@ def test_a_folder_is_fully_accounted_for_and_a_second_run_changes_nothing(wareho
     assert sorted(rows.collect()) == [(cusip, "BBG-X", manual_path, datetime(2024, 1, 11, 7, 0, 1)) for cusip in "É森"]
 
 
+def test_a_long_file_is_stored_whole(warehouse):
+    cusips = [f"C{number}" for number in range(2 * LONG_FILE_LINES + 1)]
+    load_prices(warehouse, price_file(1, cusips))
+    assert stored_cusips(warehouse) == "".join(sorted(cusips))
+
+
 def test_a_compacted_table_keeps_its_rows_and_versions_in_one_load(warehouse):
     load_prices(warehouse, price_file(1, "AB"))
     load_prices(warehouse, price_file(3, "C"))
