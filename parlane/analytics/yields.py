@@ -50,7 +50,10 @@ def with_yield(terms: DataFrame) -> DataFrame:
         solving = solving.withColumn("log_growth", F.expr("log_growth + step"))
     highest_value, lowest_value = (_value_at(f"{math.log1p(limit / 200)}d") for limit in PLAUSIBLE_YIELDS_PCT)
     is_plausible = F.expr(f"price between {lowest_value} and {highest_value}")
-    return solving.select(*terms.columns, F.when(is_plausible, 200 * F.expm1("log_growth")).alias("yield_pct"))
+    # Spark would push a later filter on the yield down through all steps, multiplying its size at each.
+    # It can't push one through a generator.
+    solved = F.explode(F.array(F.when(is_plausible, 200 * F.expm1("log_growth"))))
+    return solving.select(*terms.columns, solved.alias("yield_pct"))
 
 
 def _value_at(log_growth: str) -> str:

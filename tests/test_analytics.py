@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parlane.analytics import anomalies, curve, models, outliers
 from parlane.analytics.regression import fit_per_group
+from parlane.analytics.yields import with_yield
 from parlane.layouts import BOND, KEY_RATES, PRICE
 from parlane.monitoring import sketches
 from parlane.plans import analytics, feed_health
@@ -71,6 +72,12 @@ def test_yields_discount_the_payments_to_the_price(spark, data_dir):
         assert is_between == (row.yield_pct is not None), row
 
 
+def test_yields_of_known_bonds_can_be_filtered(spark):
+    at_par, no_gain, too_cheap = (100.0, 5.0, 60), (110.0, 2.0, 10), (1.0, 5.0, 2)
+    terms = spark.createDataFrame([at_par, no_gain, too_cheap], "price double, coupon double, periods int")
+    assert_same_rows(with_yield(terms).where("yield_pct is not null").collect(), [(*at_par, 5.0), (*no_gain, 0.0)])
+
+
 def test_curve_moves_are_the_least_squares_fit(spark, data_dir):
     observations = f"""
         SELECT pairs.pricing_dt, price / previous_price - 1 AS change, {PROFILE}
