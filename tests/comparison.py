@@ -33,14 +33,17 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Same columns, types and rows, in any order; doubles may differ by the order of summation."""
+def sql_table(data_dir: str, sql: str) -> pa.Table:
     with connect(data_dir) as connection:
-        expected = pa.table(connection.sql(sql))
-    assert_same_tables(result.toArrow(), expected)
+        return pa.table(connection.sql(sql))
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+    assert_same_tables(result.toArrow(), sql_table(data_dir, sql))
 
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
+    """Same columns, types and rows, in any order; doubles may differ by the order of summation."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     order = [(name, "ascending") for name in actual.column_names]
     if actual.sort_by(order).columns != expected.sort_by(order).columns:

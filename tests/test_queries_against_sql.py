@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
 import pytest
 
 from parlane.cli import named_queries
 from parlane.plans import analytics_sql, exports_sql, feed_health_sql, landing_sql, loads_sql, views_sql
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, assert_same_tables, physical_plan, sql_table
 
+QUERIES_AT_ONCE = 4
 QUERIES = named_queries()
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -28,10 +31,27 @@ UNREPEATABLE = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark):
+    """A query's DataFrame and rows. Small Spark jobs leave most cores idle, so the next queries start early."""
+
+    def compute(name, data_dir):
+        result = QUERIES[name](spark, data_dir).drop(*UNREPEATABLE.get(name, []))
+        return result, result.toArrow()
+
+    def get(name, data_dir):
+        names = list(STATEMENTS)
+        return [start(coming, data_dir) for coming in names[names.index(name) :][:QUERIES_AT_ONCE]][0].result()
+
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        start = cache(partial(pool.submit, compute))
+        yield get
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir).drop(*UNREPEATABLE.get(name, []))
-    assert_matches_sql(result, data_dir, STATEMENTS[name])
+def test_query_matches_sql(result_of, data_dir, name):
+    result, rows = result_of(name, data_dir)
+    assert_same_tables(rows, sql_table(data_dir, STATEMENTS[name]))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", physical_plan(result))
 
 
