@@ -156,7 +156,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 class Memo:
     """Applies a function of strings to each distinct one once, and remembers up to ``max_bytes`` of results."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType, max_bytes: int = 32 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType, max_bytes: int = 48 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._strings, self._results = pa.array([], pa.string()), pa.array([], result_type)
 
@@ -165,7 +165,10 @@ class Memo:
             # Frequent strings turn up early, so the older half is the one worth keeping.
             half = len(self._strings) // 2
             self._strings, self._results = self._strings[:half], self._results[:half]
-        position = pc.index_in(distinct, self._strings).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the batch, which is the smaller side.
+        asked_at = pc.index_in(self._strings, distinct).fill_null(-1).to_numpy()
+        position = np.full(len(distinct), -1)
+        position[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         new = np.flatnonzero(position < 0)
         if len(new):
             position[new] = len(self._strings) + np.arange(len(new))

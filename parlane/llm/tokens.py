@@ -24,9 +24,9 @@ BY_ID = ("doc_id", "ids_hash", "row_no")
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-# A text in which cutting before words changes the ids of any tokenizer that looks across spaces or marks the start.
-_PROBE = "One  of the\n words,\tit's in New York: 12 345 (a) é Σ end of the line . "
-_CHUNKS_AT_ONCE = 2048
+# A text in which cutting around words changes the ids of a tokenizer that looks beyond a word or marks the start.
+_PROBE = "One  of the\n words,\tit's in New York: 12 345 (a) é Σ end of the line . Mr. Lee, e.g. here."
+_CHUNKS_AT_ONCE = 512
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -58,10 +58,10 @@ class Vocabulary:
 
 
 class Encoder:
-    """Tokenizes batches of texts in one task. The strings of special tokens are ordinary text.
+    """Tokenizes batches of texts. The strings of special tokens are ordinary text.
 
-    Most tokenizers never let a token cross the space before a word. Texts are then cut there, and each distinct chunk
-    is tokenized only once, which gives the same ids several times faster.
+    Most tokenizers never let a token cross the space before a word or the punctuation after it. Texts are then cut
+    there, and each distinct chunk is tokenized only once, which gives the same ids faster.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -72,11 +72,11 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._known = arrays.Memo(self._tokenize, pa.list_(pa.from_numpy_dtype(vocabulary.dtype)))
         probe = pa.array([_PROBE])
-        self._by_word = self._tokenize(probe).flatten() == self._tokenize(_cut_before_words(probe)[0]).flatten()
+        self._by_word = self._tokenize(probe).flatten() == self._tokenize(_cut_around_words(probe)[0]).flatten()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by the end id, and their offsets."""
-        chunks, by_text = _cut_before_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        chunks, by_text = _cut_around_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
         coded = chunks.cast(pa.string()).dictionary_encode()
         known, starts = arrays.from_lists(self._known(coded.dictionary))
         chunk = coded.indices.to_numpy()
@@ -101,26 +101,34 @@ def tokenize_documents(
 
     Each of ``keys`` adds an integer column, computed from a batch's ids and offsets.
     """
+    # A Python worker loads a broadcast once for all its tasks, so words that one task has tokenized serve the next.
+    of_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(vocabulary)
+        encode = of_worker.value.pop("encoder", None) or Encoder(vocabulary)
         for batch in arrays.bounded(batches):
             ids, offsets = encode(batch["text"])
             columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": arrays.to_binary(ids, offsets)}
             yield pa.record_batch(columns | {name: key(ids, offsets) for name, key in keys.items()})
+        of_worker.value["encoder"] = encode
 
     schema = "doc_id bigint, n_tokens bigint, ids binary" + "".join(f", {name} bigint" for name in keys)
     tie_breaks = {"ids_hash": F.xxhash64("ids"), "row_no": F.monotonically_increasing_id()}
     return written(texts(docs).mapInArrow(tokenize, schema).withColumns(tie_breaks))
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before every space that no white space follows, and the offsets of their chunks."""
+def _cut_around_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of the texts, and their offsets.
+
+    A chunk starts at each space that no white space follows, and at each full stop or comma after a small letter.
+    """
     data, offsets = arrays.from_binary(texts)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     following = data[spaces + 1]
     cut = np.zeros(len(data) + 1, bool)
     cut[spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
     cut[offsets] = True
     bounds = np.flatnonzero(cut)
     chunks = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
