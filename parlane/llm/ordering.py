@@ -26,8 +26,9 @@ def with_running_total(
     the result is one range, in order.
     """
     spark = rows.sparkSession
-    total = rows.agg(F.sum(weight)).first()[0] or 0
-    wanted = min(MAX_RANGES, max(2 * spark.sparkContext.defaultParallelism, math.ceil(total / weight_per_range)))
+    count, total = rows.agg(F.count("*"), F.sum(weight)).first()
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + count // _SAMPLES_PER_RANGE)
+    wanted = min(MAX_RANGES, max(partitions, math.ceil((total or 0) / weight_per_range)))
     ranged = rows.withColumn("range_no", _range_number(rows.select(*order), wanted))
     weights = dict(ranged.groupBy("range_no").agg(F.sum(weight)).collect())
     starts = [0]
