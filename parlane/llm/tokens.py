@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -68,11 +69,13 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.encode_special_tokens = True
-        self._known = arrays.Memo(self._tokenize, pa.list_(pa.from_numpy_dtype(vocabulary.dtype)))
+        tokenizer = Tokenizer.from_str(vocabulary.definition)
+        tokenizer.encode_special_tokens = True
+        # A bound method would tie the memo and the encoder in a cycle, and keep both long after the job.
+        tokenize = partial(_tokenize, tokenizer, vocabulary.dtype)
+        self._known = arrays.Memo(tokenize, pa.list_(pa.from_numpy_dtype(vocabulary.dtype)))
         probe = pa.array([_PROBE])
-        self._by_word = self._tokenize(probe).flatten() == self._tokenize(_cut_around_words(probe)[0]).flatten()
+        self._by_word = tokenize(probe).flatten() == tokenize(_cut_around_words(probe)[0]).flatten()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by the end id, and their offsets."""
@@ -84,15 +87,6 @@ class Encoder:
         ids, offsets = known[arrays.ranges(starts[chunk], lengths)], arrays.offsets_of(lengths)[by_text]
         return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
 
-    def _tokenize(self, chunks: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            strings = chunks[start : start + _CHUNKS_AT_ONCE].to_pylist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), self._vocabulary.dtype)
-            parts.append(arrays.to_lists(flat, arrays.offsets_of(np.fromiter(map(len, ids), np.int64))))
-        return pa.concat_arrays(parts)
-
 
 def tokenize_documents(
     docs: DataFrame, vocabulary: Vocabulary, **keys: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -117,6 +111,16 @@ def tokenize_documents(
     return written(texts(docs).mapInArrow(tokenize, schema).withColumns(tie_breaks))
 
 
+def _tokenize(tokenizer: Tokenizer, dtype: np.dtype, chunks: pa.Array) -> pa.Array:
+    parts = []
+    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        strings = chunks[start : start + _CHUNKS_AT_ONCE].to_pylist()
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), dtype)
+        parts.append(arrays.to_lists(flat, arrays.offsets_of(np.fromiter(map(len, ids), np.int64))))
+    return pa.concat_arrays(parts)
+
+
 def _cut_around_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of the texts, and their offsets.
 
