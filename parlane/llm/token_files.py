@@ -80,7 +80,8 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, ids_
     in_order = with_running_total(tokenized, BY_ID, "n_tokens", "start", ids_per_file)
     rank_of_id = np.argsort(id_of_rank).astype("<u4")
     write = partial(_write_file, folder=files.folder, rank_of_id=rank_of_id, dtype=vocabulary.dtype)
-    in_order.mapInArrow(write, _MANIFEST).write.parquet(files.url("manifest"))
+    one_row_per_file = in_order.mapInArrow(write, _MANIFEST)
+    one_row_per_file.repartition(1).sortWithinPartitions("start").write.parquet(files.url("manifest"))
     return spark.read.schema(_MANIFEST).parquet(files.url("manifest"))
 
 
