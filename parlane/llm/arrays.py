@@ -101,8 +101,12 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def bounded(batches: Batches, column: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes in ``column``, which bounds a task's memory."""
     for batch in batches:
-        for run in slices(pc.binary_length(batch[column]).to_numpy(), limit):
+        # Spark ends a batch just past its limit, and that remainder isn't worth a batch of its own.
+        for run in slices(pc.binary_length(batch[column]).to_numpy(), limit + limit // 8):
             yield batch[run]
+    # A worker lives on after its task, and would hold its peak memory through the following stages.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

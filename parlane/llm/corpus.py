@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parlane.llm.arrays import BATCH_BYTES
 from parlane.session import new_work_folder
 
 SCHEMAS = {
@@ -16,6 +17,8 @@ SCHEMAS = {
 # Rows of a few numbers each that may be broadcast: some tens of megabytes.
 BROADCAST_KEYS = 1_000_000
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
@@ -34,7 +37,13 @@ def whole_text() -> Column:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and the whole ``text``, so that no other column can clash with an operator's."""
+    """Only ``doc_id`` and the whole ``text``, so that no other column can clash with an operator's.
+
+    Unless the session has its own limit, texts reach Python ``BATCH_BYTES`` at a time. Spark's default lets every task
+    hold several copies of 64 MB outside the heap.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
