@@ -21,6 +21,7 @@ ISSUER_LENGTH = 6
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _ISSUER_LANES = 64
 _TIE_TOLERANCE = 1e-9
+_LONGEST_CHAIN_DROP = (1 - _TIE_TOLERANCE) ** 10_000_000
 
 
 def valuation(prices: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
 def issuer_concentration(prices: DataFrame, top: int = 5) -> DataFrame:
     """Each portfolio's ``top`` issuers of each day by long market value, and their share of the whole.
 
-    Sums depend on the order of adding, so values within a billionth of each other tie, and the lesser
-    issuer goes first. Issuers are shortlisted in lanes, so that no task holds a whole portfolio.
+    Sums depend on the order of adding, so neighbours within a billionth of each other tie, also in a chain,
+    and the lesser issuer goes first. Issuers are shortlisted in lanes, so that no task holds a whole portfolio.
     """
     value = F.col("market_value")
     by_value = Window.partitionBy(*PORTFOLIO_DAY).orderBy(value.desc())
@@ -159,7 +160,8 @@ def _issuer_shortlist(prices: DataFrame, top: int) -> DataFrame:
     lane, value = [*PORTFOLIO_DAY, "lane"], F.col("market_value")
     by_value = Window.partitionBy(*lane).orderBy(value.desc(), "issuer")
     whole_lane = by_value.rowsBetween(*_ALL_ROWS)
-    is_too_small = _is_clearly_below(value, F.nth_value(value, top).over(whole_lane))
+    # A chain of ties may lead through other lanes. It would take ten million issuers to reach further down.
+    is_too_small = _is_clearly_below(value, F.nth_value(value, top).over(whole_lane) * _LONGEST_CHAIN_DROP)
     is_behind_equals = value.eqNullSafe(F.lag(value, top).over(by_value))
     lane_total = F.when(F.row_number().over(by_value) == 1, F.sum(value).over(whole_lane))
     return (

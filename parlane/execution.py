@@ -29,6 +29,8 @@ def control_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     Up to ``max_rows`` it becomes a local table, which later plans use without a job. A larger one is
     checkpointed.
     """
+    # Arrow refuses a null struct whose fields are declared not null. A cast to its own type lifts that.
+    df = df.withColumns({name: F.col(name).cast(kind) for name, kind in df.dtypes if kind.startswith("struct")})
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return checkpoint(df)
@@ -37,7 +39,11 @@ def control_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark a narrow, already computed table for broadcast if it has at most ``max_rows``; else it is shuffled."""
-    return F.broadcast(df) if df.offset(max_rows).isEmpty() else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    return df.offset(rows).isEmpty()
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -72,7 +72,7 @@ def copies_for_all_holidays(bonds: DataFrame, prices: DataFrame, calendar: DataF
 def day_over_day(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """The securities that are 'added' or 'dropped' from one delivered pricing date to the next."""
     pricing_dates = business_day_runs(calendar).selectExpr("expected_dt", "array(expected_dt) as days").distinct()
-    judged = runs.judge_runs(runs.on_all_loads(pricing_dates), bonds, prices)
+    judged = runs.judge_runs(runs.on_all_loads(pricing_dates), bonds, prices, carry=["par_value"])
     by_date = Window.partitionBy("as_of_ts").orderBy("expected_dt")
     one_row_per_date = judged.passed.select(
         F.col("expected_dt").alias("pricing_dt"),
@@ -84,13 +84,13 @@ def day_over_day(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> Da
     leaving = F.when(~F.lead("pricing_dt").over(history).eqNullSafe(F.col("date_after")), "dropped")
     both_ends = "stack(2, arriving, pricing_dt, date_before, leaving, date_after, pricing_dt)"
     changes = (
-        runs.deliverable(judged.snapshots)
+        runs.deliverable(judged.snapshots, carry=["par_value"])
         .join(F.broadcast(one_row_per_date), "pricing_dt")
         .withColumns({"arriving": arriving, "leaving": leaving})
-        .selectExpr(*SECURITY_DAY, "load_ts", "base_price", f"{both_ends} as (change, change_dt, previous_dt)")
+        .selectExpr("cusip_id", "base_price", "par_value", f"{both_ends} as (change, change_dt, previous_dt)")
         .where("change is not null")
     )
-    return changes.join(by_shuffle(bonds), [*SECURITY_DAY, "load_ts"]).selectExpr(
+    return changes.selectExpr(
         "change_dt as pricing_dt", "previous_dt", "cusip_id as cusip9", "change", "base_price as prices", "par_value"
     )
 

@@ -17,6 +17,9 @@ from parlane.layouts import SECURITY_DAY
 from parlane.operators.calendar import trading_days, with_trading_days_elapsed
 from parlane.operators.latest import dated, day_prices, identified, security_history
 
+JUMP = 0.05
+REVERTED_WITHIN = 0.02
+
 _ATTRIBUTES = ("security_nm", "security_typ", "currency_typ")
 
 
@@ -70,23 +73,15 @@ def stale_runs(prices: DataFrame, calendar: DataFrame, min_days: int = 5) -> Dat
     )
 
 
-def jumps(prices: DataFrame, threshold: float = 0.05, reverted_within: float = 0.02) -> DataFrame:
+def jumps(prices: DataFrame, threshold: float = JUMP, reverted_within: float = REVERTED_WITHIN) -> DataFrame:
     """The day prices that moved by more than ``threshold``, and whether the next one went back."""
-    history = security_history()
-    previous = F.lag("price").over(history)
-    return (
-        day_prices(prices)
-        .select(
-            "cusip_id",
-            "pricing_dt",
-            F.lag("pricing_dt").over(history).alias("previous_dt"),
-            previous.alias("previous_price"),
-            "price",
-            (F.col("price") / previous - 1).alias("change"),
-            (F.abs(F.lead("price").over(history) / previous - 1) <= reverted_within).alias("reverted"),
-        )
-        .where(F.abs("change") > threshold)
-    )
+    return _price_moves(prices, reverted_within).where(F.abs("change") > threshold)
+
+
+def without_spikes(prices: DataFrame) -> DataFrame:
+    """The day prices that aren't reverted ``jumps``."""
+    is_spike = F.coalesce((F.abs("change") > JUMP) & F.col("reverted"), F.lit(False))
+    return _price_moves(prices, REVERTED_WITHIN).where(~is_spike).select(*SECURITY_DAY, "price")
 
 
 def carry_forward(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -107,6 +102,20 @@ def carry_forward(bonds: DataFrame, prices: DataFrame, calendar: DataFrame) -> D
     return with_trading_days_elapsed(carried, calendar, after="price_dt", through="pricing_dt", name="age_trading_days")
 
 
+def _price_moves(prices: DataFrame, reverted_within: float) -> DataFrame:
+    history = security_history()
+    previous = F.lag("price").over(history)
+    return day_prices(prices).select(
+        "cusip_id",
+        "pricing_dt",
+        F.lag("pricing_dt").over(history).alias("previous_dt"),
+        previous.alias("previous_price"),
+        "price",
+        (F.col("price") / previous - 1).alias("change"),
+        (F.abs(F.lead("price").over(history) / previous - 1) <= reverted_within).alias("reverted"),
+    )
+
+
 def _unchanged_stretches(daily: DataFrame, values: Sequence[str]) -> DataFrame:
     """Collapse one row per CUSIP and date to one per longest stretch of equal ``values``."""
     current = F.struct(*values)

@@ -2,15 +2,17 @@
 
 Runs are a table, so one day, a backfill and a queue of requests are the same plan. A run has a
 ``run_dt``, the ``expected_dt`` whose rows it sends, the ``days`` under which it sends them (that date and
-perhaps holidays), and an ``as_of_ts``: it sees only the rows loaded by then.
+perhaps holidays), and an ``as_of_ts``: it sees only the rows loaded by then. If a feed has the column
+``replaced_ts``, a run also sees only the rows that hadn't been replaced by then.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlane.execution import broadcast_if_small, checkpoint, control_table
@@ -39,10 +41,10 @@ class JudgedRuns:
         return exported(self.verdicts)
 
 
-def judge_runs(runs: DataFrame, bonds: DataFrame, prices: DataFrame) -> JudgedRuns:
+def judge_runs(runs: DataFrame, bonds: DataFrame, prices: DataFrame, carry: Sequence[str] = ()) -> JudgedRuns:
     """Put runs through the gates now. The price feed is read once, and only for their dates."""
     runs = control_table(runs)
-    snapshots = checkpoint(security_snapshots(runs, bonds, prices))
+    snapshots = checkpoint(security_snapshots(runs, bonds, prices, carry))
     return JudgedRuns(control_table(run_verdicts(runs, snapshots)), snapshots)
 
 
@@ -58,7 +60,9 @@ def as_of_last_load(runs: DataFrame, bonds: DataFrame, prices: DataFrame) -> Dat
     """
     runs = control_table(runs)
     asked = F.struct("days", "as_of_ts")
-    loads = bonds.select("pricing_dt", "load_ts").union(prices.select("pricing_dt", "load_ts"))
+    bond_loads, price_loads = (feed.select("pricing_dt", "load_ts", _replaced_ts(feed)) for feed in (bonds, prices))
+    moments = "explode(array_compact(array(load_ts, replaced_ts))) as load_ts"
+    loads = bond_loads.union(price_loads).selectExpr("pricing_dt", moments)
     so_far = Window.partitionBy("pricing_dt").orderBy(F.coalesce("load_ts", "asked.as_of_ts"))
     last_loads = (
         runs.select(asked.alias("asked"), F.expr(_EACH_DAY))
@@ -74,24 +78,26 @@ def as_of_last_load(runs: DataFrame, bonds: DataFrame, prices: DataFrame) -> Dat
     )
 
 
-def security_snapshots(runs: DataFrame, bonds: DataFrame, prices: DataFrame) -> DataFrame:
+def security_snapshots(runs: DataFrame, bonds: DataFrame, prices: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """What runs see of each security: one narrow row per ``pricing_dt``, ``as_of_ts`` and CUSIP.
 
     The bond feed gives the current ``load_ts`` and its ``bond_rows``. The price feed gives the number of
     distinct current prices (``price_count``), of missing or zero ones (``bad_prices``), and the two
     highest. Gates and deliveries both follow from these, without pairing bond rows with prices.
+    The bond columns in ``carry`` come along, each as its greatest current value.
     """
     load = [*SECURITY_DAY, "load_ts"]
-    both_feeds = bonds.selectExpr(*load, "true as is_bond", "null as prices").union(
-        prices.select(*load, F.lit(False), scaled_price(F.col("price_close_amt")))
+    price = scaled_price(F.col("price_close_amt")).alias("prices")
+    both_feeds = bonds.select(*load, _replaced_ts(bonds), F.lit(True).alias("is_bond"), *carry).unionByName(
+        prices.select(*load, _replaced_ts(prices), F.lit(False).alias("is_bond"), price), allowMissingColumns=True
     )
     of_security = f"over (partition by {', '.join(_SNAPSHOT_SECURITY)})"
     return (
         on_dates(both_feeds, runs.selectExpr(_EACH_DAY))
         .join(broadcast_if_small(runs).selectExpr(_EACH_DAY, "as_of_ts").distinct(), "pricing_dt")
-        .where("load_ts <= as_of_ts")
+        .where("load_ts <= as_of_ts and (replaced_ts is null or replaced_ts > as_of_ts)")
         .groupBy(*_SNAPSHOT_SECURITY, "is_bond", "load_ts", "prices")
-        .agg(F.count("*").alias("repeats"))
+        .agg(F.count("*").alias("repeats"), *(F.max(name).alias(name) for name in carry))
         .selectExpr(
             "*",
             f"max(if(is_bond, load_ts, null)) {of_security} as bond_load_ts",
@@ -106,6 +112,7 @@ def security_snapshots(runs: DataFrame, bonds: DataFrame, prices: DataFrame) ->
             F.count_if(~F.col("is_bond") & is_bad_price(F.col("prices"))).alias("bad_prices"),
             F.expr("max(prices) as top_price"),
             F.expr("max(if(prices < top.prices, prices, null)) as second_price"),
+            *(F.max(name).alias(name) for name in carry),
         )
     )
 
@@ -145,10 +152,10 @@ def exported(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("verdict") == EXPORTED)
 
 
-def deliverable(snapshots: DataFrame) -> DataFrame:
+def deliverable(snapshots: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The securities with one current bond row and one current price, their ``base_price``."""
     unique = snapshots.where("bond_rows = 1 and price_count = 1")
-    return unique.selectExpr(*_SNAPSHOT_SECURITY, "load_ts", "top_price as base_price")
+    return unique.selectExpr(*_SNAPSHOT_SECURITY, "load_ts", "top_price as base_price", *carry)
 
 
 def run_prices(passed_runs: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -184,6 +191,14 @@ def delivery_rows(passed_runs: DataFrame, snapshots: DataFrame, bonds: DataFrame
     )
 
 
+def delivered_keys(passed_runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The columns of passed runs with the ``pricing_date`` and ``cusip9`` of each row that they deliver."""
+    securities = deliverable(snapshots).withColumnsRenamed({"pricing_dt": "expected_dt", "cusip_id": "cusip9"})
+    run_days = broadcast_if_small(passed_runs).withColumn("day", F.explode("days"))
+    rows = securities.join(run_days, ["expected_dt", "as_of_ts"])
+    return rows.select(*passed_runs.columns, compact_date("day").alias("pricing_date"), "cusip9")
+
+
 def holiday_price_changes(runs: DataFrame, prices: DataFrame) -> DataFrame:
     """The scaled prices that a run's holiday has and its pricing date hasn't; null equals null.
 
@@ -206,3 +221,8 @@ def holiday_price_changes(runs: DataFrame, prices: DataFrame) -> DataFrame:
             F.coalesce(F.col("prices") == F.max("prices").over(of_cusip), F.lit(False)).alias("chosen"),
         )
     )
+
+
+def _replaced_ts(feed: DataFrame) -> Column:
+    never = F.lit(None).cast("timestamp_ntz").alias("replaced_ts")
+    return F.col("replaced_ts") if "replaced_ts" in feed.columns else never

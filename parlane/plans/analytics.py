@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parlane.analytics import anomalies, curve, models, outliers, portfolios, yields
+from parlane.analytics import anomalies, curve, models, outliers, portfolios, value_at_risk, yields
 from parlane.sources.tables import Tables
 
 
@@ -35,6 +35,12 @@ def portfolio_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.monthly_returns(Tables(spark, data_dir).prices)
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's one-day 95% value at risk and expected shortfall under the price moves of all past days."""
+    tables = Tables(spark, data_dir)
+    return value_at_risk.historical_value_at_risk(tables.prices, tables.calendar)
+
+
 def issuer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's five largest issuers of each day."""
     return portfolios.issuer_concentration(Tables(spark, data_dir).prices)

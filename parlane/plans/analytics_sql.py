@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from parlane.layouts import KEY_RATES
-from parlane.plans.feed_health_sql import DAY_PRICES, LOTS, finite
-from parlane.plans.views_sql import CURRENT_BOND_ANALYTICS
+from parlane.plans.feed_health_sql import DAY_PRICES, LOTS, PRICE_JUMPS, finite
+from parlane.plans.views_sql import CURRENT_BOND_ANALYTICS, TRADING_DAYS
 
 
 def _weighted_mean(measure: str) -> str:
@@ -88,12 +88,43 @@ WITH issuers AS (
     FROM ({LONG_LOTS}) WHERE cusip_id <> '' GROUP BY ALL
 ),
 compared AS (
-    SELECT this.*, other.market_value AS other_value,
-           least(other_value, this.market_value) >= greatest(other_value, this.market_value) * (1 - 1e-9) AS is_tied,
-           if(is_tied, other.issuer < this.issuer, other_value > this.market_value) AS is_ahead
-    FROM issuers this JOIN issuers other USING (pricing_dt, portfolio_id, currency_typ)
+    SELECT *, lag(market_value) OVER by_value * (1 - 1e-9) > market_value AS opens_tier,
+           market_value / sum(market_value) OVER (PARTITION BY pricing_dt, portfolio_id, currency_typ) AS share
+    FROM issuers WINDOW by_value AS (PARTITION BY pricing_dt, portfolio_id, currency_typ ORDER BY market_value DESC)
+),
+tiers AS (
+    SELECT *, count(*) FILTER (opens_tier) OVER by_value AS tier
+    FROM compared WINDOW by_value AS (PARTITION BY pricing_dt, portfolio_id, currency_typ ORDER BY market_value DESC)
+)
+SELECT pricing_dt, portfolio_id, currency_typ,
+       row_number() OVER (PARTITION BY pricing_dt, portfolio_id, currency_typ ORDER BY tier, issuer)::INT
+           AS issuer_rank,
+       issuer, market_value, share
+FROM tiers QUALIFY issuer_rank <= 5
+"""
+
+PORTFOLIO_VALUE_AT_RISK = f"""
+WITH quotes AS (
+    FROM ({DAY_PRICES}) ANTI JOIN (FROM ({PRICE_JUMPS}) WHERE reverted) USING (pricing_dt, cusip_id)
+    JOIN ({TRADING_DAYS}) USING (pricing_dt)
+),
+moves AS (
+    SELECT today.pricing_dt AS scenario_dt, today.cusip_id, today.price / earlier.price - 1 AS move
+    FROM quotes today JOIN quotes earlier
+      ON earlier.cusip_id = today.cusip_id AND earlier.pricing_dt = today.previous_dt
+    WHERE today.price <= 2 * earlier.price AND earlier.price <= 2 * today.price
+),
+losses AS (
+    SELECT pricing_dt, portfolio_id, currency_typ, -sum(quantity * price / 100 * coalesce(move, 0)) AS loss
+    FROM ({LOTS}) JOIN quotes USING (pricing_dt, cusip_id)
+    JOIN (SELECT DISTINCT scenario_dt FROM moves) ON scenario_dt <= pricing_dt
+    LEFT JOIN moves USING (scenario_dt, cusip_id)
+    WHERE quantity IS NOT NULL GROUP BY pricing_dt, portfolio_id, currency_typ, scenario_dt
+),
+tails AS (
+    SELECT pricing_dt, portfolio_id, currency_typ, count(*) AS scenario_count,
+           list(loss ORDER BY loss DESC)[1:(count(*) + 19) // 20] AS worst
+    FROM losses GROUP BY ALL HAVING count(*) >= 20
 )
-SELECT pricing_dt, portfolio_id, currency_typ, (1 + count(*) FILTER (is_ahead))::INT AS issuer_rank,
-       issuer, market_value, market_value / sum(other_value) AS share
-FROM compared GROUP BY pricing_dt, portfolio_id, currency_typ, issuer, market_value HAVING issuer_rank <= 5
+SELECT * EXCLUDE (worst), worst[-1] AS value_at_risk, list_avg(worst) AS expected_shortfall FROM tails
 """
