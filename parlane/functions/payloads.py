@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from parlane.functions.expressions import bind
 
 _END_MARK = "end of payload"
-_REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def parse_payload(payload: Column) -> Column:
@@ -38,8 +37,5 @@ def _typed_at(document: Column, path: str, sql_type: str) -> Column:
 
 
 def form_decode(text: Column) -> Column:
-    """Form-encoded text decoded once; null if an escape is malformed or the bytes aren't UTF-8."""
-    # The decoder turns bad bytes into U+FFFD, so any that the text doesn't spell out betrays them.
-    probe = F.try_url_decode(F.regexp_replace(text, f"(?i)%EF%BF%BD|{_REPLACEMENT_CHARACTER}", "_"))
-    sound = ~text.rlike("%(?![0-9A-Fa-f]{2})") & ~probe.contains(_REPLACEMENT_CHARACTER)
-    return F.when(sound, F.try_url_decode(text))
+    """Form-encoded text decoded once. A '%' without two hex digits stays, and bytes that aren't UTF-8 become U+FFFD."""
+    return F.url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"))

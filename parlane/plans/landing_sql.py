@@ -251,8 +251,8 @@ fields AS (
     SELECT *,
            if(json_type(record, '$.bucket.name') = 'VARCHAR', record ->> '$.bucket.name', NULL) AS name,
            if(json_type(record, '$.object.key') = 'VARCHAR', record ->> '$.object.key', NULL) AS encoded,
-           if(regexp_full_match(encoded, '([^%]|%[0-9a-fA-F]{2})*'),
-              try(url_decode(replace(encoded, '+', ' '))), NULL) AS path,
+           regexp_extract_all(replace(encoded, '+', ' '), '(?s)(?:%[0-9a-fA-F]{2})+|.') AS pieces,
+           array_to_string([coalesce(try(url_decode(piece)), chr(65533)) FOR piece IN pieces], '') AS path,
            if(json_type(record, '$.object.size') LIKE '%BIGINT',
               try_cast(record ->> '$.object.size' AS BIGINT), NULL) AS size,
            coalesce(name <> '' AND path <> '', false) AS usable

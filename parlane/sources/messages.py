@@ -15,7 +15,7 @@ _FIRST_RECORD = "$.Records[0].s3"
 def decode_notices(notices: DataFrame) -> DataFrame:
     """Add ``status``, ``bucket``, ``file_path`` and ``size_bytes`` from each notice's first record.
 
-    A notice is 'ok' if it names a bucket and a key that decodes. Test events and damaged payloads are
+    A notice is 'ok' if it names a bucket and a key. Test events and damaged payloads are
     'unusable' and have nulls. Repeated notices stay, so this also works on a stream.
     """
 
