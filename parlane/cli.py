@@ -6,7 +6,6 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +13,14 @@ from parlane.jobs import combined, export, ingest, publishing
 from parlane.layouts import FEEDS
 from parlane.plans import analytics, exports, feed_health, landing, loads, views
 from parlane.session import build_session
-from parlane.sinks.deliveries import ROWS_PER_FILE, Deliveries
+from parlane.sinks.deliveries import Deliveries
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources import folders
-from parlane.sources.tables import StoredFeeds, Tables, stream_table
+from parlane.sources.tables import StoredFeeds, Tables, named_feeds, stream_table
 from parlane.streaming import watchers
 from parlane.streaming.batches import await_all
-from parlane.streaming.ingest import ingest_announced_files, ingest_arriving_files
+from parlane.streaming.ingest import ingest_announced_files, watch_folder
 
 _RUN_SUMMARY = ("run_dt", "expected_dt", "holiday_dt", "verdict", "row_count")
 _ROWS_SHOWN = 50
@@ -67,7 +66,8 @@ class Commands:
 
     def serve(self) -> DataFrame:
         """Serve the export requests that haven't been served yet."""
-        runs = export.serve_requests(self.tables.requests, self._feeds(), self._deliveries())
+        feeds = ingest.feeds_with_history(self._warehouse(), self.tables.calendar)
+        runs = export.serve_requests(self.tables.requests, feeds, self._deliveries())
         return runs.select("request_id", *_RUN_SUMMARY)
 
     def combined(self) -> DataFrame:
@@ -76,16 +76,14 @@ class Commands:
         return combined.load_folder_and_export(args.input, args.run_date, self._feeds(), self._warehouse(), args.prefix)
 
     def watch(self) -> None:
-        """Store files as they appear in a landing folder, and export the days that they complete."""
-        args, calendar, deliveries = self.args, self.tables.calendar, self._deliveries()
-        options = {"deliveries": None if args.no_export else deliveries, "interval": args.interval}
-        if args.notices:
-            fetch = partial(folders.read_paths, args.input)
-            stream = ingest_announced_files(self._notices(), fetch, calendar, deliveries.warehouse, **options)
-        else:
-            files = folders.stream_folder(self.spark, args.input, args.prefix)
-            stream = ingest_arriving_files(files, calendar, deliveries.warehouse, **options)
-        stream.awaitTermination()
+        """Store files as they appear or change in a landing folder, and export the days that they complete."""
+        if stream := watch_folder(self.args.input, *self._stream_settings(), self.args.prefix):
+            stream.awaitTermination()
+
+    def follow(self) -> None:
+        """Store the files that arrival notices announce, each from its own bucket, and export as watch does."""
+        store = folders.open_buckets(self.spark, dict(self.args.bucket))
+        ingest_announced_files(self._notices(), store, *self._stream_settings()).awaitTermination()
 
     def track(self) -> None:
         """Keep last known prices, feed readiness, price alerts and arrival counts up to date as loads are stored."""
@@ -103,6 +101,7 @@ class Commands:
     def sql(self) -> DataFrame:
         """Run a statement over the stored feeds and their views; logs and archive are in the database."""
         publishing.republish_outputs(self._warehouse())
+        watchers.republish_views(self._warehouse())
         publishing.register_views(self._feeds())
         return publishing.run_sql(self.spark, self.args.statement, self.args.text)
 
@@ -117,10 +116,16 @@ class Commands:
         return Warehouse(self.spark, self.args.output, self.args.database)
 
     def _feeds(self) -> StoredFeeds:
+        if self.args.named:
+            return named_feeds(self.spark, *self.args.named)
         return ingest.stored_feeds(self._warehouse(), self.tables.calendar)
 
+    def _stream_settings(self) -> tuple[DataFrame, Warehouse, Deliveries | None, str | None]:
+        args, deliveries = self.args, self._deliveries()
+        return self.tables.calendar, deliveries.warehouse, None if args.no_export else deliveries, args.interval
+
     def _deliveries(self) -> Deliveries:
-        return Deliveries(self._warehouse(), self.args.rows_per_file, self.args.all_holidays)
+        return Deliveries(self._warehouse(), self.args.all_holidays)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -139,8 +144,12 @@ def build_parser() -> ArgumentParser:
 
     def command(action: Callable, scans: bool = False, stores: bool = True, delivers: bool = False) -> ArgumentParser:
         sub = subcommands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
-        sub.add_argument("--tables", required=True, help="folder of input tables; most jobs need only the calendar")
+        sub.set_defaults(action=action, named=None)
+        inputs = sub.add_mutually_exclusive_group(required=True)
+        inputs.add_argument("--tables", help="folder of input tables; most jobs need only the calendar")
+        if action in (Commands.export, Commands.backfill):
+            names = ("BONDS", "PRICES", "CALENDAR")
+            inputs.add_argument("--named", nargs=3, metavar=names, help="read these catalog tables or views instead")
         sub.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
         if scans:
             sub.add_argument("--input", required=True, help="folder of files to read, at any depth")
@@ -149,7 +158,6 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--output", required=True, help="folder of the stored tables, deliveries and logs")
             sub.add_argument("--database", help="catalog database in which to publish the tables")
         if delivers:
-            sub.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="split longer deliveries")
             sub.add_argument("--all-holidays", action="store_true", help="deliver a copy for each day of a closure")
         return sub
 
@@ -162,14 +170,18 @@ def build_parser() -> ArgumentParser:
     backfill = command(Commands.backfill, delivers=True)
     backfill.add_argument("--start", **day)
     backfill.add_argument("--end", **day)
-    backfill.add_argument("--resume", action="store_true", help="leave audited run dates untouched")
+    backfill.add_argument("--resume", action="store_true", help="finish the last backfill of this range")
     command(Commands.serve, delivers=True)
     command(Commands.combined, scans=True).add_argument("--run-date", **day)
-    watch = command(Commands.watch, scans=True, delivers=True)
-    watch.add_argument("--no-export", action="store_true", help="only store the files")
-    for stream in (watch, command(Commands.track)):
+    watch, follow = command(Commands.watch, scans=True, delivers=True), command(Commands.follow, delivers=True)
+    follow.add_argument("--bucket", nargs=2, action="append", required=True, metavar=("NAME", "LOCATION"))
+    track = command(Commands.track)
+    for stream in (watch, follow, track):
         stream.add_argument("--interval", help="such as '1 minute'; without it, stop when all that has come is done")
-        stream.add_argument("--notices", help="Parquet folder of arrival notices to follow")
+    for stream in (watch, follow):
+        stream.add_argument("--no-export", action="store_true", help="only store the files")
+    for stream in (follow, track):
+        stream.add_argument("--notices", required=stream is follow, help="Parquet folder of arrival notices")
     sql = command(Commands.sql)
     sql.add_argument("statement")
     sql.add_argument("--text", action="store_true", help="give every column as text")

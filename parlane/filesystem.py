@@ -28,9 +28,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_file(self, path: str) -> bool:
-        return self._fs.isFile(self._path(path))
-
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -5,24 +5,29 @@ A delivery is archived, then sent, then audited, so what is stored tells how far
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from posixpath import basename
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlane.execution import side_by_side
-from parlane.functions.dates import business_now, wall_time
+from parlane.execution import control_table, side_by_side
+from parlane.functions.dates import BUSINESS_ZONE, business_now, wall_time
+from parlane.functions.expressions import text_array
 from parlane.jobs.ingest import log_alerts
 from parlane.operators.alerts import run_alerts
 from parlane.operators.calendar import run_on, runs_between, with_run_schedule
-from parlane.operators.runs import as_of_last_load, delivery_rows, judge_runs, on_all_loads
+from parlane.operators.runs import EXPORTED, as_of_last_load, delivered_keys, delivery_rows, judge_runs, on_all_loads
 from parlane.sinks.deliveries import Deliveries
-from parlane.sinks.delivery_files import DELIVERY_KEY, deliveries_of
+from parlane.sinks.delivery_files import DELIVERY_KEY, archived_versions, deliveries_of
+from parlane.sinks.warehouse import Warehouse
 from parlane.sources.messages import decode_requests, requested_runs
-from parlane.sources.tables import StoredFeeds
+from parlane.sources.tables import StoredFeeds, named_feeds
 
 RUN_LOG = "export_runs"
 UNSERVED_REQUESTS = "unserved_requests"
+BACKFILLS = "_backfills"
 
 
 def export_day(run_dt: date, feeds: StoredFeeds, deliveries: Deliveries) -> DataFrame:
@@ -33,28 +38,63 @@ def export_day(run_dt: date, feeds: StoredFeeds, deliveries: Deliveries) -> Data
 def backfill(first: date, last: date, feeds: StoredFeeds, deliveries: Deliveries, resume: bool = False) -> DataFrame:
     """Export every Monday to Friday of a range, all in one plan, and return the verdicts.
 
-    With ``resume``, nothing that was sent is sent again, which finishes a backfill that was stopped.
+    All runs of a backfill share one version, which is stored first. ``resume`` finishes the last backfill of the
+    same range under that version: what it has delivered stays untouched, and earlier deliveries count for nothing.
     """
-    run_dates = runs_between(deliveries.warehouse.spark, first, last)
-    if resume:
-        run_dates = deliveries.still_due(run_dates, business_now())
-    return export_dates(run_dates, feeds, deliveries)
+    files, run_dates = deliveries.warehouse.files, runs_between(deliveries.warehouse.spark, first, last)
+    started = files.glob(f"{BACKFILLS}/{first}_{last}/*") if resume else []
+    if not started:
+        return export_dates(run_dates, feeds, deliveries, start_backfill(first, last, deliveries))
+    version = basename(started[-1])
+    archived = archived_versions(files, (run.run_dt for run in run_dates.collect()))
+    deliveries.finish([delivery for delivery in archived if delivery.version == version], business_now())
+    return export_dates(run_dates, feeds, deliveries, version)
+
+
+def backfill_named_tables(
+    spark: SparkSession, bonds: str, prices: str, calendar: str, first: date, last: date, output_dir: str
+) -> DataFrame:
+    """``backfill`` from what the catalog's tables or views of these names hold now.
+
+    Returns each ``run_dt`` with its ``verdict``, and the ``row_count`` and ``price_sum`` of the file that it sent.
+    """
+    deliveries = Deliveries(Warehouse(spark, output_dir))
+    verdicts = backfill(first, last, named_feeds(spark, bonds, prices, calendar), deliveries)
+    return control_table(with_outgoing_totals(verdicts.select("run_dt", "verdict"), deliveries))
+
+
+def with_outgoing_totals(runs: DataFrame, deliveries: Deliveries) -> DataFrame:
+    """Add the ``row_count`` and ``price_sum`` of each exported run's outgoing file; 0 and null for other runs."""
+    totals = deliveries.outgoing_totals().withColumn("verdict", F.lit(EXPORTED))
+    joined = runs.join(totals, ["run_dt", "verdict"], "left")
+    return joined.selectExpr(*runs.columns, "coalesce(file_rows, 0) as row_count", "price_sum")
+
 
+def start_backfill(first: date, last: date, deliveries: Deliveries) -> str:
+    """Store and return the version of a backfill that starts now."""
+    version = version_at(business_now())
+    deliveries.warehouse.files.make_folder(f"{BACKFILLS}/{first}_{last}/{version}")
+    return version
 
-def export_dates(run_dates: DataFrame, feeds: StoredFeeds, deliveries: Deliveries) -> DataFrame:
-    """Export each ``run_dt`` from all that is stored now, and return the verdicts."""
+
+def export_dates(run_dates: DataFrame, feeds: StoredFeeds, deliveries: Deliveries, version: str = "") -> DataFrame:
+    """Export each ``run_dt`` from all that is stored now, by default as a new version, and return the verdicts."""
     runs, run_ts = with_run_schedule(run_dates, feeds.calendar, deliveries.all_holidays), business_now()
-    return _export(made_at(runs, run_ts), feeds, deliveries, run_ts)
+    return _export(unrequested(runs, version or version_at(run_ts), run_ts), feeds, deliveries, run_ts)
 
 
-def made_at(runs: DataFrame, run_ts: datetime) -> DataFrame:
-    """Runs that no request asked for: they see all loads and are versioned by the time of the job."""
-    now = wall_time(run_ts)
+def unrequested(runs: DataFrame, version: str, run_ts: datetime) -> DataFrame:
+    """Runs that no request asked for. They see all loads."""
     return on_all_loads(runs).withColumns(
-        {"version": _version(now), "request_id": F.lit(None).cast("bigint"), "requested_ts": now}
+        {"version": F.lit(version), "request_id": F.lit(None).cast("bigint"), "requested_ts": wall_time(run_ts)}
     )
 
 
+def version_at(run_ts: datetime) -> str:
+    """A New York time as a version: UTC, so that versions keep their order in the hour that repeats in autumn."""
+    return f"{run_ts.replace(tzinfo=ZoneInfo(BUSINESS_ZONE)).astimezone(UTC):%Y%m%dT%H%M%S%f}"
+
+
 def serve_requests(requests: DataFrame, feeds: StoredFeeds, deliveries: Deliveries) -> DataFrame:
     """Serve every request once, and return the verdicts of all requested runs, earlier ones too.
 
@@ -86,9 +126,14 @@ def _export(runs: DataFrame, feeds: StoredFeeds, deliveries: Deliveries, run_ts:
     warehouse, judged = deliveries.warehouse, judge_runs(runs, feeds.bonds, feeds.prices)
 
     def deliver() -> None:
-        if due := deliveries_of(judged.passed):
-            deliveries.write(due, delivery_rows(judged.passed, judged.snapshots, feeds.bonds))
-            deliveries.record_audit(due, run_ts)
+        due = deliveries_of(judged.passed)
+        begun = list(filter(deliveries.is_archived, due))
+        deliveries.finish(begun, run_ts)
+        if new := sorted(set(due) - set(begun)):
+            left_out = text_array(f"{delivery.run_dt} {delivery.version}" for delivery in begun)
+            runs = judged.passed.where(~F.array_contains(left_out, F.concat_ws(" ", *DELIVERY_KEY)))
+            deliveries.write(new, delivery_rows(runs, judged.snapshots, feeds.bonds))
+            deliveries.record_audit(delivered_keys(runs, judged.snapshots), run_ts)
 
     side_by_side(warehouse.spark, deliver, lambda: log_alerts(run_alerts(judged.verdicts), warehouse))
     warehouse.append_new(RUN_LOG, judged.verdicts, DELIVERY_KEY)
@@ -96,6 +141,7 @@ def _export(runs: DataFrame, feeds: StoredFeeds, deliveries: Deliveries, run_ts:
 
 
 def _version(moment: Column) -> Column:
-    """A time as text that sorts like it and is safe in a path: 20240102T060323000000."""
-    digits = F.regexp_replace(moment.cast("string"), "[-:.]", "")
+    """``version_at`` for a column: text that sorts like the time and is safe in a path, as 20240102T110323000000."""
+    in_utc = F.convert_timezone(F.lit(BUSINESS_ZONE), F.lit("UTC"), moment)
+    digits = F.regexp_replace(in_utc.cast("string"), "[-:.]", "")
     return F.rpad(F.translate(digits, " ", "T"), 21, "0")

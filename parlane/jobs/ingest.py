@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlane.execution import across_all_cores, checkpoint, side_by_side
-from parlane.layouts import BOND, FEEDS, PRICE, Feed
+from parlane.execution import checkpoint, has_at_most, side_by_side
+from parlane.layouts import BOND, FEEDS, FILE_PATH, PRICE, Feed
 from parlane.operators.alerts import ALERT_KEY, file_alerts
 from parlane.operators.feed_rows import cleaned_rows, lenient_rows
 from parlane.operators.file_checks import ACCEPTED, judge_files, pricing_date_failure, with_expected_date
 from parlane.sinks.feed_table import CANDIDATE_COLUMNS, FeedTable
-from parlane.sinks.warehouse import Warehouse, parquet_writer, schema_of
-from parlane.sources.folders import read_folder
+from parlane.sinks.warehouse import Warehouse, schema_of
+from parlane.sources.drops import BROADCAST_FILES, DROP_COLUMNS, DROP_SCHEMA
+from parlane.sources.folders import list_folder, read_drops
 from parlane.sources.tables import StoredFeeds, Tables
 from parlane.sources.vendor_files import open_files, route
 
+LANDED = "landed_files"
 QUARANTINE = "rejected_files"
 SKIPPED = "skipped_files"
 CHECK_RESULTS = "check_results"
@@ -28,6 +30,11 @@ LONG_FILE_LINES = 20_000
 
 # What tells one landed file from another.
 FILE_KEY = ["file_id", "file_path"]
+# What tells, before it is read, whether a drop has been seen.
+DROP_KEY = ["location", "arrived_ts", "size_bytes"]
+
+Step = Callable[[DataFrame], DataFrame]
+FollowUp = Callable[[DataFrame], None]
 
 
 def ingest(
@@ -40,23 +47,96 @@ def ingest(
     same files again, in any order or grouping, changes nothing.
     """
     verdicts = checkpoint(file_verdicts(files, calendar, feeds))
+    is_accepted = F.col("verdict") == ACCEPTED
+    longest = dict(verdicts.groupBy(F.when(is_accepted, F.col("feed"))).agg(F.max("data_lines")).collect())
 
     def store(feed: Feed) -> None:
-        accepted = verdicts.where((F.col("feed") == feed.name) & (F.col("verdict") == ACCEPTED))
-        chunk = None if accepted.where(F.col("data_lines") > LONG_FILE_LINES).isEmpty() else LONG_FILE_LINES
         table = FeedTable(warehouse, feed)
-        table.store(accepted, lambda chosen: cleaned_rows(_chosen_files(files, chosen), feed, chunk))
+        if feed.name not in longest:
+            table.publish()
+            return
+        chunk = LONG_FILE_LINES if longest[feed.name] > LONG_FILE_LINES else None
+        convert = partial(cleaned_rows, feed=feed, lines_per_chunk=chunk)
+
+        def sound(landed: DataFrame) -> DataFrame:
+            return judge_files(landed, feed, calendar).where(is_accepted).select(landed.columns)
+
+        accepted = verdicts.where((F.col("feed") == feed.name) & is_accepted)
+        table.store(accepted, lambda chosen: rows_of_chosen(files, chosen, convert, sound))
 
     def set_aside() -> None:
-        rejected = verdicts.where(F.col("verdict") != ACCEPTED)
-        kept = rejected.select(*FILE_KEY, "feed", "arrived_ts", F.col("verdict").alias("reason"), "content")
-        warehouse.append_new(QUARANTINE, kept, FILE_KEY)
-        log_alerts(file_alerts(verdicts), warehouse)
+        reason = F.col("verdict").alias("reason")
+        kept = verdicts.where(~is_accepted).select(*FILE_KEY, "feed", "arrived_ts", reason, "content")
+        if None in longest or not warehouse.files.exists(QUARANTINE):
+            alert = partial(log_alerts, file_alerts(verdicts), warehouse)
+            side_by_side(warehouse.spark, alert, partial(warehouse.append_new, QUARANTINE, kept, FILE_KEY))
 
     side_by_side(warehouse.spark, set_aside, *(partial(store, feed) for feed in feeds))
     return verdicts.drop("content")
 
 
+def rows_of_chosen(files: DataFrame, chosen: DataFrame, convert: Step, convertible: Step | None = None) -> DataFrame:
+    """The converted rows of the ``chosen`` files, without ever shuffling a file's text.
+
+    A list that is too long to broadcast picks from the rows of all ``convertible`` files instead.
+    """
+    keys = chosen.select(FILE_KEY)
+    if has_at_most(keys, BROADCAST_FILES):
+        return convert(files.join(F.broadcast(keys), FILE_KEY, "left_semi")).drop("file_id")
+    rows = convert(convertible(files) if convertible else files)
+    picked = rows.join(keys.toDF("file_id", FILE_PATH), ["file_id", FILE_PATH], "left_semi")
+    return picked.select(rows.columns).drop("file_id")
+
+
+def ingest_new(
+    drops: DataFrame, read: Step, calendar: DataFrame, warehouse: Warehouse, then: FollowUp | None = None
+) -> None:
+    """``ingest`` those drops that ``landed_files`` doesn't list yet, and list them there.
+
+    Only their content is read, and only if they belong to a feed. ``then`` gets their verdicts. They are listed last,
+    so whatever a stop leaves undone is done by the next call.
+    """
+    listed = landed_files(warehouse).select(F.struct(*DROP_KEY).alias("listed"))
+    new = checkpoint(route(drops.join(listed, F.struct(*DROP_KEY) == F.col("listed"), "left_anti")))
+    if new.isEmpty():
+        stored_feeds(warehouse, calendar)
+        return
+    # Each file is opened once, so what gets stored is what was checked even if its source changes.
+    verdicts = ingest(checkpoint(read(new.where("feed is not null"))), calendar, warehouse)
+    if then:
+        then(verdicts)
+    judged = new.join(verdicts.select(*FILE_KEY, "verdict", "data_lines"), FILE_KEY, "left")
+    seen = judged.where("feed is null or verdict is not null").select(*DROP_COLUMNS, "feed", "verdict", "data_lines")
+    warehouse.append(LANDED, seen)
+
+
+def landed_files(warehouse: Warehouse) -> DataFrame:
+    """Every drop that ``ingest_new`` has dealt with, with its ``feed``, ``verdict`` and ``data_lines``."""
+    return warehouse.stored(LANDED, f"{DROP_SCHEMA}, feed string, verdict string, data_lines bigint")
+
+
+def file_outcomes(warehouse: Warehouse) -> DataFrame:
+    """What has become of each of the ``landed_files``.
+
+    Its ``outcome`` is 'ignored' without a feed, 'rejected' with a ``reason``, 'stored' with its ``stored_rows``, or
+    'replaced' by a later namesake.
+    """
+    stored = reduce(DataFrame.union, (FeedTable(warehouse, feed).current_files() for feed in FEEDS))
+    is_rejected, is_stored = F.col("verdict") != ACCEPTED, F.col("load_no").isNotNull()
+    outcome = F.when(F.col("feed").isNull(), "ignored").when(is_rejected, "rejected").when(is_stored, "stored")
+    return (
+        landed_files(warehouse)
+        .join(stored.select(*FILE_KEY, "load_no"), FILE_KEY, "left")
+        .select(
+            *DROP_COLUMNS,
+            "feed",
+            outcome.otherwise("replaced").alias("outcome"),
+            F.when(is_rejected, F.col("verdict")).alias("reason"),
+            F.when(is_stored, F.col("data_lines")).otherwise(0).alias("stored_rows"),
+        )
+    )
+
+
 def file_verdicts(files: DataFrame, calendar: DataFrame | None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One narrow row per file of ``feeds`` with its ``verdict``; only a rejected file keeps its ``content``."""
     content = F.when(F.col("verdict") != ACCEPTED, F.make_valid_utf8("content")).alias("content")
@@ -69,6 +149,11 @@ def stored_feeds(warehouse: Warehouse, calendar: DataFrame) -> StoredFeeds:
     return StoredFeeds(FeedTable(warehouse, BOND).read(), FeedTable(warehouse, PRICE).read(), calendar)
 
 
+def feeds_with_history(warehouse: Warehouse, calendar: DataFrame) -> StoredFeeds:
+    """The two feed tables with the rows of replaced files too, for runs that look back to an earlier time."""
+    return StoredFeeds(FeedTable(warehouse, BOND).history(), FeedTable(warehouse, PRICE).history(), calendar)
+
+
 def store_history(tables: Tables, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
     """Start the warehouse's feed tables from the history among the input tables."""
     starts = (partial(FeedTable(warehouse, feed).start_from, tables.read(feed.table)) for feed in feeds)
@@ -81,35 +166,24 @@ def log_alerts(alerts: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_folder(
-    input_dir: str, calendar: DataFrame, warehouse: Warehouse, prefix: str = "", manifest: DataFrame | None = None
+    input_dir: str,
+    calendar: DataFrame,
+    warehouse: Warehouse,
+    prefix: str = "",
+    manifest: DataFrame | None = None,
+    then: FollowUp | None = None,
 ) -> DataFrame:
-    """Load a whole landing folder, or its subfolder ``prefix``, and account for every file in it.
+    """Load what is new in a landing folder, or in its subfolder ``prefix``, and give the outcome of each of its files.
 
-    A file's ``outcome`` is 'ignored' without a feed, 'rejected' with a ``reason``, 'stored' with its
-    ``stored_rows``, or 'replaced' by a later namesake.
+    A file is new if its path, its time of change or its size is. Unchanged files aren't opened again.
     """
-    scan = read_folder(warehouse.spark, input_dir, prefix, manifest)
-    with warehouse.files.staging() as staged:
-        # Each file is opened once, so what gets stored is what was checked even if the folder changes.
-        parquet_writer(scan.hint("rebalance")).save(warehouse.files.url(staged))
-        files = across_all_cores(warehouse.stored(staged, schema_of(scan)), "file_id")
-        verdicts = ingest(files, calendar, warehouse)
-        ignored = checkpoint(route(files).where("feed is null").select(FILE_KEY))
-
-    stored = reduce(DataFrame.union, (FeedTable(warehouse, feed).current_files() for feed in FEEDS))
-    is_rejected, is_stored = F.col("verdict") != ACCEPTED, F.col("load_no").isNotNull()
-    outcome = F.when(F.col("feed").isNull(), "ignored").when(is_rejected, "rejected").when(is_stored, "stored")
-    return (
-        verdicts.join(stored.select(*FILE_KEY, "load_no"), FILE_KEY, "left")
-        .unionByName(ignored, allowMissingColumns=True)
-        .select(
-            *FILE_KEY,
-            "feed",
-            outcome.otherwise("replaced").alias("outcome"),
-            F.when(is_rejected, F.col("verdict")).alias("reason"),
-            F.when(is_stored, F.col("data_lines")).otherwise(0).alias("stored_rows"),
-        )
-    )
+    drops = list_folder(warehouse.spark, input_dir, prefix, manifest)
+    # A file can be rewritten within one tick of the store's clock. Its id then counts on, so it is the later drop.
+    same_tick = landed_files(warehouse).groupBy("location", "arrived_ts").count()
+    numbered = drops.join(same_tick, ["location", "arrived_ts"], "left").fillna(0, "count")
+    ingest_new(numbered.withColumn("file_id", F.col("file_id") + F.col("count")), read_drops, calendar, warehouse, then)
+    present = file_outcomes(warehouse).join(drops.select(DROP_KEY), DROP_KEY, "left_semi")
+    return present.select(*FILE_KEY, "feed", "outcome", "reason", "stored_rows")
 
 
 def ingest_leniently(files: DataFrame, feed: Feed, calendar: DataFrame | None, warehouse: Warehouse) -> DataFrame:
@@ -127,16 +201,12 @@ def ingest_leniently(files: DataFrame, feed: Feed, calendar: DataFrame | None, w
     tested = checkpoint(opened.withColumns(findings).select(*CANDIDATE_COLUMNS, "reason"))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
-        return lenient_rows(_chosen_files(files, chosen), feed)
+        return rows_of_chosen(files, chosen, partial(lenient_rows, feed=feed))
 
-    table = FeedTable(warehouse, feed, f"{feed.table}_lenient", schema_of(rows_of(tested)))
+    table = FeedTable(warehouse, feed, f"{feed.table}_lenient", schema_of(lenient_rows(files, feed).drop("file_id")))
     side_by_side(
         warehouse.spark,
         lambda: table.store(tested.where("reason is null"), rows_of),
         lambda: warehouse.append_new(SKIPPED, tested.where("reason is not null").select(*FILE_KEY, "reason"), FILE_KEY),
     )
     return table.read()
-
-
-def _chosen_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    return files.join(chosen.select(FILE_KEY), FILE_KEY, "left_semi")

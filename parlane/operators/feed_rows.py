@@ -19,16 +19,21 @@ CellReader = Callable[[Column], Column]
 
 
 def cleaned_rows(accepted_files: DataFrame, feed: Feed, lines_per_chunk: int | None = None) -> DataFrame:
-    """One stored row per data line of files that passed their checks.
+    """One stored row, with its ``file_id``, per data line of files that passed their checks.
 
     Text is trimmed and upper-cased, whole numbers are cut toward zero and 0 if missing. Bond rows take
-    the banner date; price rows keep their own. With ``lines_per_chunk``, several tasks share a long file.
+    the banner date; price rows keep their own. Several tasks share a file of more than ``lines_per_chunk``.
     """
-    lines = _lines_with_lineage(accepted_files, feed)
+    opened = open_files(accepted_files, feed)
     if lines_per_chunk:
-        lines = lines.repartition(FILE_NAME, F.floor(F.col("position") / lines_per_chunk))
+        is_long = F.size("body") > lines_per_chunk
+        chunk = F.floor(F.col("position") / lines_per_chunk)
+        spread = _lines_with_lineage(opened.where(is_long), feed).repartition(FILE_NAME, chunk)
+        lines = _lines_with_lineage(opened.where(~is_long), feed).union(spread)
+    else:
+        lines = _lines_with_lineage(opened, feed)
     rows = _read_cells(lines.withColumn("cells", _cells_of_line()), feed, _checked_readers)
-    return rows.selectExpr(feed.stored_columns)
+    return rows.selectExpr(*feed.stored_columns, "file_id")
 
 
 def lenient_rows(files: DataFrame, feed: Feed) -> DataFrame:
@@ -37,11 +42,11 @@ def lenient_rows(files: DataFrame, feed: Feed) -> DataFrame:
     All bond analytics are doubles, price rows take the date in their file's name, and no load is manual.
     """
     lines = (
-        _lines_with_lineage(files, feed)
+        _lines_with_lineage(open_files(files, feed), feed)
         .where(~text.is_broken(F.col("line_text")))
         .withColumns({"cells": _cells_of_line(), "inv_source_cd": F.lit(feed.source_code)})
     )
-    return _read_cells(lines, feed, _lenient_readers).selectExpr(feed.stored_columns)
+    return _read_cells(lines, feed, _lenient_readers).selectExpr(*feed.stored_columns, "file_id")
 
 
 def extract_text_rows(opened_extracts: DataFrame, feed: Feed, run_ts: datetime) -> DataFrame:
@@ -90,8 +95,8 @@ def _text_readers(feed: Feed) -> dict[str, CellReader]:
     return {field.name: iso_date if field.type == "date" else text.raw_text for field in feed.fields}
 
 
-def _lines_with_lineage(files: DataFrame, feed: Feed) -> DataFrame:
-    return explode_lines(open_files(files, feed).select(*_lineage(feed), "body"), "body")
+def _lines_with_lineage(opened: DataFrame, feed: Feed) -> DataFrame:
+    return explode_lines(opened.select(*_lineage(feed), "file_id", "body"), "body")
 
 
 @built_once

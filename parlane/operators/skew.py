@@ -24,19 +24,10 @@ def by_shuffle(rows: DataFrame) -> DataFrame:
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``others``."""
-    return _match_key(rows, others, key, "left_semi")
-
-
-def with_key_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` doesn't occur in ``others``."""
-    return _match_key(rows, others, key, "left_anti")
-
-
-def _match_key(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     # Repeats in ``others`` combine on the map side. The null-safe comparison then gives both sides a
     # fresh shuffle, which Spark needs in order to split a hot key of ``rows``.
     keys = others.select(F.col(key).alias("other_key")).distinct()
-    return rows.join(keys, F.col(key).eqNullSafe(F.col("other_key")), how)
+    return rows.join(keys, F.col(key).eqNullSafe(F.col("other_key")), "left_semi")
 
 
 def widely_held(prices: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:

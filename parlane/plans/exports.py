@@ -43,6 +43,18 @@ def export_backfill(
     return _delivered(_backfill(Tables(spark, data_dir).feeds, deliveries, first, last), deliveries)
 
 
+def export_all_holidays(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """``export_backfill`` for a recipient who wants a repriced copy for every holiday of a longer closure."""
+    deliveries = Deliveries(Warehouse(spark, output_dir), all_holidays=True)
+    return _delivered(_backfill(Tables(spark, data_dir).feeds, deliveries, first, last), deliveries)
+
+
 def export_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the whole calendar and return the audit log, with a row of control totals per delivery."""
     deliveries = Deliveries(Warehouse(spark, output_dir))

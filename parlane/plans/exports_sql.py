@@ -178,6 +178,14 @@ LEFT JOIN ({SCALED_PRICES}) quotes
 GROUP BY run_dt, calendar_dt, passed.cusip_id, passed.prices
 """
 
+EXPORT_ALL_HOLIDAYS = f"""
+WITH originals AS (FROM ({EXPORT_BACKFILL}) QUALIFY pricing_date = min(pricing_date) OVER (PARTITION BY run_dt))
+FROM originals
+UNION ALL
+SELECT run_dt, strftime(holiday_dt, '%Y%m%d'), cusip9, copies.prices, {ANALYTICS_LIST}
+FROM originals JOIN ({HOLIDAY_COPIES_ALL_HOLIDAYS}) copies USING (run_dt, cusip9)
+"""
+
 DELIVERY_DAY_OVER_DAY = f"""
 WITH {SCHEDULED_EXPORTS},
 listed AS (SELECT DISTINCT expected_dt AS day, cusip_id, prices, par_value FROM passed),

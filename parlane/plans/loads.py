@@ -77,7 +77,7 @@ def publish_feed_tables(
 ) -> DataFrame:
     """Publish both feeds as plain named tables, and list from there what each date holds.
 
-    The history up to ``cut_over`` is published first, and the loads since then are added to it.
+    The history up to ``cut_over`` is published first, and every run then adds the rows that are still missing.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     names = {feed.name: f"published_{feed.table}" for feed in FEEDS}
@@ -85,8 +85,9 @@ def publish_feed_tables(
 
     def publish(feed: Feed) -> None:
         rows = tables.read(feed.table)
-        warehouse.append_once(names[feed.name], rows.where(is_history), "history", ["pricing_dt"])
-        warehouse.append_once(names[feed.name], rows.where(~is_history), "recent", ["pricing_dt"])
+        if not warehouse.files.exists(names[feed.name]):
+            warehouse.append_missing(names[feed.name], rows.where(is_history), "pricing_dt")
+        warehouse.append_missing(names[feed.name], rows, "pricing_dt")
 
     side_by_side(spark, *(partial(publish, feed) for feed in FEEDS))
     return published_dates(warehouse, names)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlane.execution import no_rows, side_by_side
 from parlane.functions.dates import COMPACT_DATE, compact_date, wall_time
-from parlane.functions.expressions import text_array
 from parlane.layouts import DELIVERY_COLUMNS, DELIVERY_FILE_SCHEMA
 from parlane.operators.delivery import control_totals
 from parlane.sinks.csv_files import EXACT_READING, csv_writer
@@ -20,14 +21,16 @@ from parlane.sinks.delivery_files import (
     FILE_STEM,
     OUTGOING,
     Delivery,
-    sent_once,
-    write_deliveries,
+    archive_files,
+    deliveries_of,
+    latest_of,
+    send_file,
 )
 from parlane.sinks.warehouse import Warehouse
 
-ROWS_PER_FILE = 5_000_000
 AUDIT = "delivery_audit"
 
+_ARCHIVE_SCHEMA = f"{DELIVERY_FILE_SCHEMA}, run_dt date, version string"
 _AUDIT_SCHEMA = (
     "run_dt date, version string, output_process_ts timestamp_ntz, pricing_dt_count bigint, min_pricing_dt bigint, "
     "max_pricing_dt bigint, row_count bigint, cusip_date_combo_count bigint, output_file_name string, "
@@ -44,35 +47,37 @@ class Deliveries:
     """
 
     warehouse: Warehouse
-    rows_per_file: int = ROWS_PER_FILE
     all_holidays: bool = False
 
+    def is_archived(self, delivery: Delivery) -> bool:
+        return self.warehouse.files.exists(delivery.folder)
+
     def write(self, deliveries: Sequence[Delivery], rows: DataFrame) -> None:
-        """Archive deliveries, and put those that are their run date's latest in the outgoing folder."""
-        if deliveries:
-            write_deliveries(self.warehouse.files, deliveries, rows, self.rows_per_file)
+        """Archive new deliveries, and put those that are their run date's latest in the outgoing folder."""
+        archive_files(self.warehouse.files, deliveries, rows)
+        self._release(deliveries)
 
-    def record_audit(self, deliveries: Sequence[Delivery], run_ts: datetime) -> None:
-        """Count what the archived files really hold, and log each delivery that has no row yet."""
-        if not deliveries:
-            return
+    def record_audit(self, rows: DataFrame, run_ts: datetime) -> None:
+        """Log the control totals of the deliveries whose keys, ``pricing_date`` and ``cusip9`` are in ``rows``."""
         name = F.format_string(f"{FILE_STEM}_%s.csv", compact_date("run_dt"))
-        totals = control_totals(self.archived(deliveries), DELIVERY_KEY).withColumns(
+        totals = control_totals(rows, DELIVERY_KEY).withColumns(
             {
                 "output_process_ts": wall_time(run_ts.replace(microsecond=0)),
                 "output_file_name": name,
                 "output_file_path": F.concat(F.lit(self.warehouse.files.url(f"{OUTGOING}/")), name),
             }
         )
-        new_rows = totals.join(self.audit_log(), list(DELIVERY_KEY), "left_anti").selectExpr(_AUDIT_COLUMNS)
-        csv_writer(new_rows).mode("append").save(self.warehouse.files.url(AUDIT))
-        self.warehouse.spark.catalog.refreshTable(self.warehouse.name(AUDIT))
+        csv_writer(totals.selectExpr(_AUDIT_COLUMNS)).mode("append").save(self.warehouse.files.url(AUDIT))
+        self.audit_log()
 
-    def still_due(self, run_dates: DataFrame, run_ts: datetime) -> DataFrame:
-        """The ``run_dt`` values that have no delivery yet. One that was sent but not audited gets its audit row."""
-        unaudited = run_dates.join(self.audit_log(), "run_dt", "left_anti").select("run_dt").collect()
-        self.record_audit(sent_once(self.warehouse.files, (run.run_dt for run in unaudited)), run_ts)
-        return run_dates.join(self.audit_log(), "run_dt", "left_anti")
+    def finish(self, deliveries: Sequence[Delivery], run_ts: datetime) -> None:
+        """Send and audit those archived deliveries that a stopped job left undone, counting from their files."""
+        if not deliveries:
+            return
+        audited = self.audit_log().where(F.col("version").isin(list({delivery.version for delivery in deliveries})))
+        if undone := sorted(set(deliveries) - set(deliveries_of(audited))):
+            self._release(undone)
+            self.record_audit(self.archived(undone), run_ts)
 
     def audit_log(self) -> DataFrame:
         """All audit rows, published as ``delivery_audit``."""
@@ -80,14 +85,15 @@ class Deliveries:
 
     def archive(self) -> DataFrame:
         """The rows of all archived versions, published as ``delivery_archive``."""
-        schema = f"{DELIVERY_FILE_SCHEMA}, run_dt date, version string"
-        table = self.warehouse.publish(ARCHIVE, schema, DELIVERY_KEY, csv_options=EXACT_READING)
-        return table.toDF(*DELIVERY_COLUMNS, *DELIVERY_KEY).selectExpr(*DELIVERY_KEY, *DELIVERY_COLUMNS)
+        return _keys_first(self.warehouse.publish(ARCHIVE, _ARCHIVE_SCHEMA, DELIVERY_KEY, csv_options=EXACT_READING))
 
     def archived(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        """The archived rows of the given deliveries. No other files are read."""
-        wanted = text_array(f"{delivery.run_dt} {delivery.version}" for delivery in deliveries)
-        return self.archive().where(F.array_contains(wanted, F.concat_ws(" ", *DELIVERY_KEY)))
+        """The archived rows of the given deliveries. No other folder is listed."""
+        spark, files = self.warehouse.spark, self.warehouse.files
+        if not deliveries:
+            return _keys_first(no_rows(spark, _ARCHIVE_SCHEMA))
+        reader = spark.read.schema(_ARCHIVE_SCHEMA).options(basePath=files.url(ARCHIVE), **EXACT_READING)
+        return _keys_first(reader.csv([files.url(delivery.folder) for delivery in deliveries]))
 
     def outgoing(self) -> DataFrame:
         """The rows that lie in the outgoing folder, with the ``run_dt`` in their file's name."""
@@ -109,3 +115,14 @@ class Deliveries:
             .agg(F.count("*").alias("audit_rows"), F.max_by("row_count", "version").alias("audited_row_count"))
         )
         return self.outgoing_totals().join(audited, "run_dt", "left").fillna(0, ["audit_rows"])
+
+    def _release(self, archived: Sequence[Delivery]) -> None:
+        """Show deliveries to SQL users, and send the latest of each run date."""
+        warehouse, files = self.warehouse, self.warehouse.files
+        warehouse.declare(ARCHIVE, _ARCHIVE_SCHEMA, DELIVERY_KEY, csv_options=EXACT_READING)
+        warehouse.add_folders(ARCHIVE, [delivery.folder for delivery in archived])
+        side_by_side(warehouse.spark, *(partial(send_file, files, delivery) for delivery in latest_of(files, archived)))
+
+
+def _keys_first(archived: DataFrame) -> DataFrame:
+    return archived.toDF(*DELIVERY_COLUMNS, *DELIVERY_KEY).selectExpr(*DELIVERY_KEY, *DELIVERY_COLUMNS)

@@ -1,21 +1,18 @@
-"""Writing deliveries as properly named CSV files.
+"""Writing deliveries as properly named CSV files, one per delivery at any size.
 
     Outgoing/DailyFSAttr/DailyFSAttr_20240102.csv                           the latest version of each run date
     delivery_archive/run_dt=2024-01-02/version=V/DailyFSAttr_20240102.csv   every version, never overwritten
 
 Spark writes all files aside in one job, and they are then renamed, so a recipient never sees half a file.
-A file can only be written by one task. A very long delivery therefore continues in
-``DailyFSAttr_20240102.2.csv`` and so on, each headed and written in parallel.
+The copy for the recipient enters the archive folder under a hidden name and leaves it by being sent. After
+a stop, that folder therefore tells exactly whether its version has gone out.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
-from itertools import chain, count, islice
 from posixpath import dirname
 from typing import NamedTuple
 
@@ -33,6 +30,7 @@ OUTGOING = f"Outgoing/{FILE_STEM}"
 ARCHIVE = "delivery_archive"
 DELIVERY_KEY = ("run_dt", "version")
 
+_UNSENT = "_unsent"
 _TO_ARCHIVE, _TO_SEND = 0, 1
 
 
@@ -41,107 +39,71 @@ class Delivery(NamedTuple):
 
     run_dt: date
     version: str
-    row_count: int | None = None
 
     @property
     def folder(self) -> str:
         """Where it is archived."""
         return f"{ARCHIVE}/run_dt={self.run_dt}/version={self.version}"
 
-    def file_name(self, part: int | str = 1) -> str:
-        """The name of its file, or of one of the continuations."""
-        return f"{FILE_STEM}_{self.run_dt:%Y%m%d}{'' if part == 1 else f'.{part}'}.csv"
-
-
-class _Layout(NamedTuple):
-    """The job-wide numbers of a delivery's files, and the copies to write of each."""
-
-    parts: list[int]
-    copies: list[int]
+    @property
+    def file_name(self) -> str:
+        return f"{FILE_STEM}_{self.run_dt:%Y%m%d}.csv"
 
 
-def deliveries_of(passed_runs: DataFrame) -> list[Delivery]:
+def deliveries_of(runs: DataFrame) -> list[Delivery]:
     """The deliveries that runs make, in order. There is one per run, however many rows it has."""
-    return sorted(Delivery(*run) for run in passed_runs.select(*Delivery._fields).collect())
+    return sorted(Delivery(*run) for run in runs.select(*DELIVERY_KEY).collect())
 
 
-def sent_once(files: FileSystem, run_dates: Iterable[date]) -> list[Delivery]:
-    """The deliveries of those run dates that have one archived version and have it in the outgoing folder."""
-    sole = [versions[0] for versions in _archived_versions(files, run_dates).values() if len(versions) == 1]
-    return [delivery for delivery in sole if files.exists(f"{OUTGOING}/{delivery.file_name()}")]
+def archived_versions(files: FileSystem, run_dates: Iterable[date]) -> list[Delivery]:
+    """The archived deliveries of these run dates, from the names of their folders."""
+    folders = files.glob(f"{ARCHIVE}/run_dt={{{','.join(map(str, set(run_dates)))}}}/version=*")
+    keys = ([level.partition("=")[2] for level in folder.split("/")[1:]] for folder in folders)
+    return [Delivery(date.fromisoformat(run_dt), version) for run_dt, version in keys]
 
 
-def write_deliveries(files: FileSystem, deliveries: Sequence[Delivery], rows: DataFrame, rows_per_file: int) -> None:
-    """Archive the ``rows`` of deliveries, and put those that are their run date's latest in the outgoing folder."""
-    latest, numbers = _latest_of(files, deliveries), count()
+def latest_of(files: FileSystem, deliveries: Sequence[Delivery]) -> set[Delivery]:
+    """The deliveries that no other version of their run date, archived or new, comes after."""
+    last = dict(sorted([*deliveries, *archived_versions(files, (delivery.run_dt for delivery in deliveries))]))
+    return {delivery for delivery in deliveries if delivery.version == last[delivery.run_dt]}
 
-    def lay_out(delivery: Delivery) -> _Layout:
-        # No fewer files than were sent before, or a continuation of an earlier version would stay behind.
-        sent_before = 1 + len(files.glob(f"{OUTGOING}/{delivery.file_name('*')}"))
-        parts = islice(numbers, max(math.ceil(delivery.row_count / rows_per_file), sent_before))
-        return _Layout(list(parts), [_TO_ARCHIVE, _TO_SEND] if delivery in latest else [_TO_ARCHIVE])
 
-    layouts = {delivery: lay_out(delivery) for delivery in deliveries}
+def archive_files(files: FileSystem, deliveries: Sequence[Delivery], rows: DataFrame) -> None:
+    """Archive the ``rows`` of new deliveries, with a copy to send for those that are their run date's latest."""
+    latest = latest_of(files, deliveries)
     with files.staging() as staged:
 
-        def place(delivery: Delivery) -> None:
-            parts, copies = layouts[delivery]
-            for copy in copies:
-                written = [files.glob(f"{staged}/copy={copy}/part={part}/part-*")[0] for part in parts]
-                (_archive if copy == _TO_ARCHIVE else _send)(files, delivery, written)
+        def place(number: int, delivery: Delivery) -> None:
+            archived, *to_send = files.glob(f"{staged}/copy=*/file={number}/part-*")
+            for written, name in zip([archived, *to_send], [delivery.file_name, _UNSENT], strict=False):
+                files.move(written, f"{dirname(archived)}/{name}")
+            files.move(dirname(archived), delivery.folder)
 
-        _write_parts(rows, layouts, files.url(staged))
-        side_by_side(rows.sparkSession, *(partial(place, delivery) for delivery in deliveries))
+        _write_copies(rows, deliveries, latest, files.url(staged))
+        side_by_side(rows.sparkSession, *(partial(place, *numbered) for numbered in enumerate(deliveries)))
 
 
-def _archived_versions(files: FileSystem, run_dates: Iterable[date]) -> dict[date, list[Delivery]]:
-    versions = defaultdict(list)
-    for folder in files.glob(f"{ARCHIVE}/run_dt={{{','.join(map(str, set(run_dates)))}}}/version=*"):
-        run_dt, version = (level.partition("=")[2] for level in folder.split("/")[1:])
-        delivery = Delivery(date.fromisoformat(run_dt), version)
-        versions[delivery.run_dt].append(delivery)
-    return versions
+def send_file(files: FileSystem, delivery: Delivery) -> None:
+    """Put an archived delivery in the outgoing folder, unless it has gone out already."""
+    if files.exists(unsent := f"{delivery.folder}/{_UNSENT}"):
+        files.put(unsent, f"{OUTGOING}/{delivery.file_name}")
 
 
-def _latest_of(files: FileSystem, deliveries: Sequence[Delivery]) -> set[Delivery]:
-    """The deliveries that no other version of their run date, archived or new, comes after."""
-    archived = _archived_versions(files, (delivery.run_dt for delivery in deliveries))
-    last = dict(sorted((each.run_dt, each.version) for each in chain(deliveries, *archived.values())))
-    return {delivery for delivery in deliveries if delivery.version == last[delivery.run_dt]}
-
-
-def _write_parts(rows: DataFrame, layouts: dict[Delivery, _Layout], folder: str) -> None:
-    """Deal each delivery's rows to its parts, and let one task per part write all copies of it.
-
-    Rows become lines before they are dealt, so all cores share that work even for a single file.
-    """
-    table = pa.Table.from_pylist([delivery._asdict() | layout._asdict() for delivery, layout in layouts.items()])
-    plan = rows.sparkSession.createDataFrame(table)
+def _write_copies(rows: DataFrame, deliveries: Sequence[Delivery], to_send: set[Delivery], folder: str) -> None:
+    """Let one task per delivery write its copies. Rows become lines before that, so all cores share the formatting."""
+    files = [
+        delivery._asdict() | {"file": number, "copies": [_TO_ARCHIVE, *[_TO_SEND] * (delivery in to_send)]}
+        for number, delivery in enumerate(deliveries)
+    ]
+    plan = rows.sparkSession.createDataFrame(pa.Table.from_pylist(files))
     header = ",".join(DELIVERY_HEADINGS.get(name, name) for name in DELIVERY_COLUMNS)
-    headers = plan.select(F.explode("parts").alias("part"), "copies", F.lit(header).alias("line"))
     row_order = ["pricing_date", "cusip9"]
     lines = (
         rows.join(broadcast_if_small(plan), list(DELIVERY_KEY))
-        .withColumns({"part": F.expr("parts[pmod(hash(cusip9), size(parts))]"), "line": csv_line(DELIVERY_COLUMNS)})
-        .select("part", "copies", *row_order, "line")
-        .unionByName(headers, allowMissingColumns=True)
-        .repartitionById(sum(len(layout.parts) for layout in layouts.values()), F.col("part").cast("int"))
+        .select("file", "copies", *row_order, csv_line(DELIVERY_COLUMNS).alias("line"))
+        .unionByName(plan.select("file", "copies", F.lit(header).alias("line")), allowMissingColumns=True)
+        .repartitionById(len(deliveries), F.col("file").cast("int"))
         .withColumn("copy", F.explode("copies"))
-        .sortWithinPartitions("copy", "part", *map(F.asc_nulls_first, row_order))
+        .sortWithinPartitions("copy", "file", *map(F.asc_nulls_first, row_order))
     )
-    lines.select("copy", "part", "line").write.option("maxRecordsPerFile", 0).partitionBy("copy", "part").text(folder)
-
-
-def _archive(files: FileSystem, delivery: Delivery, parts: list[str]) -> None:
-    """Gather a version's files in one folder and move that, so that the archive has all of them or none."""
-    if not files.exists(delivery.folder):
-        gathered = dirname(parts[0])
-        for number, part in enumerate(parts, 1):
-            files.move(part, f"{gathered}/{delivery.file_name(number)}")
-        files.move(gathered, delivery.folder)
-
-
-def _send(files: FileSystem, delivery: Delivery, parts: list[str]) -> None:
-    """The first file goes last, so a recipient who waits for it finds the continuations in place."""
-    for number, part in reversed(list(enumerate(parts, 1))):
-        files.put(part, f"{OUTGOING}/{delivery.file_name(number)}")
+    lines.select("copy", "file", "line").write.option("maxRecordsPerFile", 0).partitionBy("copy", "file").text(folder)

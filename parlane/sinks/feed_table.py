@@ -6,8 +6,8 @@ would cost terabytes for one corrected file. So loads only append, to two Parque
     <table>_files/load_no=N/                which files the load stores, and whose namesakes they replace
     <table>_rows/load_no=N/pricing_dt=D/    their rows
 
-The view ``<table>`` shows the rows of finished loads that weren't replaced. A load is finished once
-Spark has marked its rows as written, so one that stops midway is never seen and can simply be rerun.
+The view ``<table>`` shows the rows of finished loads that weren't replaced. A load's rows are moved in
+when all of them are written, so one that stops midway is never seen and can simply be rerun.
 ``compact`` keeps the loads, and the replaced rows to skip, from piling up. One job writes to a table at a time.
 """
 
@@ -20,16 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlane.execution import no_rows
+from parlane.functions.dates import load_time
 from parlane.functions.paths import file_date
 from parlane.layouts import FILE_NAME, Feed
 from parlane.operators.latest import on_dates
 from parlane.operators.skew import with_key_in
 from parlane.sinks.warehouse import FINISHED, Warehouse, parquet_writer
+from parlane.sources.tables import ANY_FILE_AGE
 
 CANDIDATE_COLUMNS = ["file_name", "file_dt", "file_id", "file_path", "arrived_ts", "pricing_dates"]
 
+_DROP_ORDER = ("arrived_ts", "file_id", "file_path")
+
 # Marks a load that holds the whole table.
 _FULL_LOAD = "_FULL"
+# Holds the rows of compactions. Streams pass over a folder of such a name, and so meet no row twice.
+_COMPACTED = "_compacted"
 
 _FILES_SCHEMA = (
     "file_name string, file_dt date, file_id bigint, file_path string, arrived_ts timestamp_ntz, "
@@ -52,11 +58,25 @@ class FeedTable:
         self.publish()
         return self.warehouse.table(self.name)
 
+    def history(self) -> DataFrame:
+        """All rows since the last compaction, with the ``replaced_ts`` at which a namesake of their file was loaded."""
+        self.publish()
+        loads = self._finished_loads() or [0]
+        successors = self.versions().where("replaced_load_no is not null")
+        replaced = successors.select("file_name", "replaced_load_no", load_time("arrived_ts"))
+        return (
+            self.warehouse.table(self._rows)
+            .where(F.col("load_no").between(loads[0], loads[-1]))
+            .join(replaced.toDF(FILE_NAME, "load_no", "replaced_ts"), [FILE_NAME, "load_no"], "left")
+            .select(*self.feed.stored_columns, "replaced_ts")
+        )
+
     def stream(self) -> DataFrame:
-        """The rows of every load as it is written, at least once: a rerun load or a compaction brings them again."""
+        """The rows of every finished load, each once. A compaction brings nothing."""
         self.publish()
         # The table's schema has the partition columns last, which a stream needs if it starts on an empty folder.
         reader = self.warehouse.spark.readStream.schema(self.warehouse.table(self._rows).schema)
+        reader = reader.option("maxFileAge", ANY_FILE_AGE)
         return reader.parquet(self.warehouse.files.url(self._rows)).selectExpr(self.feed.stored_columns)
 
     def versions(self) -> DataFrame:
@@ -86,35 +106,37 @@ class FeedTable:
                 .agg(F.collect_set("pricing_dt").alias("pricing_dates"))
                 .withColumn("file_dt", file_date(F.lit(self.feed.name), F.col("file_name")))
             )
-            self._write_full_load(files, history)
+            self._write_full_load(files, history, self._rows)
         self.publish()
 
     def compact(self) -> None:
-        """Copy the current rows into one load of few, large files. The loads before it are never read again."""
-        self._write_full_load(self.current_files().drop("load_no", "replaced_load_no"), self.read())
+        """Copy the current rows into one load of few, large files. Only streams still read the loads before it."""
+        files = self.current_files().drop("load_no", "replaced_load_no")
+        self._write_full_load(files, self.read(), f"{self._rows}/{_COMPACTED}")
         self.publish()
 
     def store(self, candidates: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
         """Store the latest candidate of each file name, if it is later than the version in the table.
 
-        ``candidates`` has the ``CANDIDATE_COLUMNS``. Later means by arrival, then by id. ``rows_of`` gets
-        the chosen ones and gives their rows.
+        ``candidates`` has the ``CANDIDATE_COLUMNS``. Later means by arrival, then by id, then by path.
+        ``rows_of`` gets the chosen ones and gives their rows.
         """
         stored = _best_per_name(self.namesakes_of(candidates), "load_no").selectExpr(
-            "file_name", "arrived_ts as stored_ts", "file_id as stored_id", "load_no as replaced_load_no"
+            "file_name", f"({', '.join(_DROP_ORDER)}) as stored", "load_no as replaced_load_no"
         )
         later = (
-            _best_per_name(candidates.select(CANDIDATE_COLUMNS), "arrived_ts", "file_id")
+            _best_per_name(candidates.select(CANDIDATE_COLUMNS), *_DROP_ORDER)
             .join(stored, "file_name", "left")
-            .where("stored_ts is null or (arrived_ts, file_id) > (stored_ts, stored_id)")
-            .drop("stored_ts", "stored_id")
+            .where(F.col("stored.arrived_ts").isNull() | (F.struct(*_DROP_ORDER) > F.col("stored")))
+            .drop("stored")
         )
         files, load = self.warehouse.files, self._next_load()
         with files.staging() as staged:
             parquet_writer(later).save(files.url(staged))
             if not self.warehouse.stored(staged, _FILES_SCHEMA).isEmpty():
                 files.move(staged, f"{self._files}/{load}")
-                self._write_rows(rows_of(self.warehouse.stored(f"{self._files}/{load}", _FILES_SCHEMA)), load)
+                chosen = self.warehouse.stored(f"{self._files}/{load}", _FILES_SCHEMA)
+                self._write_rows(rows_of(chosen), f"{self._rows}/{load}")
         self.publish()
 
     def publish(self) -> None:
@@ -127,6 +149,7 @@ class FeedTable:
         warehouse.declare(self._files, _FILES_SCHEMA, ["load_no"])
         new_loads = f"load_no={{{','.join(str(number) for number in loads if number > shown)}}}"
         warehouse.add_partitions(self._rows, f"{new_loads}/pricing_dt=*")
+        warehouse.add_partitions(self._rows, f"{_COMPACTED}/{new_loads}/pricing_dt=*")
         warehouse.add_partitions(self._files, new_loads)
         warehouse.spark.sql(f"""
             CREATE OR REPLACE VIEW {warehouse.name(self.name)} TBLPROPERTIES (last_load = {last}) AS
@@ -140,19 +163,22 @@ class FeedTable:
             WHERE load_no BETWEEN {first} AND {last}
         """)
 
-    def _write_full_load(self, files: DataFrame, rows: DataFrame) -> None:
+    def _write_full_load(self, files: DataFrame, rows: DataFrame, below: str) -> None:
         load = self._next_load()
         by_date = files.hint("rebalance", "file_dt").sortWithinPartitions("file_dt")
         parquet_writer(by_date).save(self.warehouse.files.url(f"{self._files}/{load}"))
         self.warehouse.files.make_folder(f"{self._files}/{load}/{_FULL_LOAD}")
-        self._write_rows(rows, load)
+        self._write_rows(rows, f"{below}/{load}")
 
-    def _write_rows(self, rows: DataFrame, load: str) -> None:
-        parquet_writer(rows, ["pricing_dt"]).save(self.warehouse.files.url(f"{self._rows}/{load}"))
+    def _write_rows(self, rows: DataFrame, folder: str) -> None:
+        with self.warehouse.files.staging() as staged:
+            parquet_writer(rows, ["pricing_dt"]).save(self.warehouse.files.url(staged))
+            self.warehouse.files.move(staged, folder)
 
     def _finished_loads(self) -> list[int]:
         """The finished loads from the last full one on."""
         finished = self._load_numbers(f"{self._rows}/load_no=*/{FINISHED}")
+        finished |= self._load_numbers(f"{self._rows}/{_COMPACTED}/load_no=*/{FINISHED}")
         first = max(finished & self._full_loads(), default=0)
         return sorted(number for number in finished if number >= first)
 

@@ -62,17 +62,47 @@ class Warehouse:
         """Add the rows whose key a log doesn't hold yet, so that a rerun adds nothing, and return the log."""
         logged = self.stored(table, schema_of(rows.select(*keys))).toDF(*(f"logged_{key}" for key in keys))
         new = rows.join(logged, F.expr(" and ".join(f"{key} <=> logged_{key}" for key in keys)), "left_anti")
-        parquet_writer(new.hint("rebalance")).mode("append").save(self.files.url(table))
+        return self.append(table, new.hint("rebalance"))
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a log, and return it."""
+        parquet_writer(rows).mode("append").save(self.files.url(table))
         return self.publish(table, schema_of(rows))
 
-    def append_once(self, table: str, rows: DataFrame, batch: str | int, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows as the table's partition ``batch``, unless that is there already, and return the table."""
-        folder = f"{table}/batch={batch}"
-        if not self.files.exists(folder):
-            with self.files.staging() as staged:
-                parquet_writer(rows, partition_by).save(self.files.url(staged))
-                self.files.move(staged, folder)
-        return self.publish(table, f"{schema_of(rows)}, batch string", ["batch", *partition_by])
+    def append_once(self, table: str, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> list[str]:
+        """Add rows as the partitions ``<partition_by>/batch=N``, unless they are there, and return those folders.
+
+        ``rows`` must be the same if the batch is repeated after a stop.
+        """
+        self.declare_partitioned(table, f"{schema_of(rows)}, batch bigint", [*partition_by, "batch"])
+        with self.files.staging() as staged:
+            parquet_writer(rows, partition_by).save(self.files.url(staged))
+            parts = self.files.glob("/".join([staged, *(f"{column}=*" for column in partition_by)]))
+            folders = [f"{table}{part.removeprefix(staged)}/batch={batch}" for part in parts]
+            for part, folder in zip(parts, folders, strict=True):
+                if not self.files.exists(folder):
+                    self.files.move(part, folder)
+        self.add_folders(table, folders)
+        return folders
+
+    def append_missing(self, table: str, rows: DataFrame, date_column: str) -> DataFrame:
+        """Add those of ``rows`` that a table lacks, repeats counted, and return it. Only grown dates are compared."""
+        self.declare_partitioned(table, f"{schema_of(rows)}, batch bigint", ["batch", date_column])
+        batch = len(self.files.glob(f"{table}/batch=*"))
+        if batch:
+            self.add_partitions(table, f"batch={batch - 1}/{date_column}=*")
+            held = self.table(table).select(rows.columns)
+            counts = rows.groupBy(date_column).count().subtract(held.groupBy(date_column).count())
+            grown = [str(day or "") for day, _ in counts.collect()]
+            has_grown = F.coalesce(F.col(date_column).cast("string"), F.lit("")).isin(grown)
+            rows, held = rows.where(has_grown), held.where(has_grown)
+            if not held.isEmpty():
+                rows = rows.exceptAll(held)
+        with self.files.staging() as staged:
+            parquet_writer(rows, [date_column]).save(self.files.url(staged))
+            self.files.move(staged, f"{table}/batch={batch}")
+        self.add_partitions(table, f"batch={batch}/{date_column}=*")
+        return self.table(table)
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return it."""
@@ -83,19 +113,16 @@ class Warehouse:
         """Make ``rows``, even none, the content of the partition whose ``column`` is ``value``, and return it."""
         snapshot = self.write_snapshot(f"{table}/{column}={value}", parquet_writer(rows.drop(column)))
         self.declare(table, schema_of(rows), [column])
-        self._add_partitions(table, self._current_snapshots(f"{table}/{column}=*"))
+        self.add_folders(table, self._current_snapshots(f"{table}/{column}=*"))
         self.spark.sql(f"ALTER TABLE {self.name(table)} {_partition_at(snapshot)} SET {self._location(snapshot)}")
         return self.table(table).where(F.col(column) == value).selectExpr(rows.columns)
 
-    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str], by_greatest: Sequence[str] = ()) -> DataFrame:
-        """Merge ``changes`` into a table of one row per key, and return it.
-
-        The row that is greatest in the columns ``by_greatest`` wins; on a tie, or without any, the new one.
-        """
+    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Merge ``changes`` into a small table of one row per key, and return it."""
         old = self.stored(max(self._current_snapshots(table), default=None), schema_of(changes))
         both = old.selectExpr("*", "false as is_new").union(changes.selectExpr("*", "true"))
         values = F.struct(*(name for name in changes.columns if name not in keys))
-        winners = both.groupBy(*keys).agg(F.max_by(values, F.struct(*by_greatest, "is_new")).alias("winner"))
+        winners = both.groupBy(*keys).agg(F.max_by(values, "is_new").alias("winner"))
         return self.overwrite(table, winners.select(*keys, "winner.*").select(changes.columns))
 
     def write_snapshot(self, folder: str, writer: DataFrameWriter) -> str:
@@ -132,9 +159,20 @@ class Warehouse:
         self.files.make_folder(path or table)
         self.spark.sql(" ".join([*clauses, self._location(path or table)]))
 
+    def declare_partitioned(self, table: str, schema: str, partition_by: Sequence[str]) -> None:
+        """``declare`` a Parquet table. Its folders are listed only if the catalog doesn't know it yet."""
+        if not self.spark.catalog.tableExists(self.name(table)):
+            self.publish(table, schema, partition_by)
+
+    def add_folders(self, table: str, folders: Sequence[str]) -> None:
+        """Register these partition folders."""
+        if folders:
+            partitions = " ".join(f"{_partition_at(folder)} {self._location(folder)}" for folder in folders)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partitions}")
+
     def add_partitions(self, table: str, pattern: str) -> None:
         """Register the partition folders that match a glob pattern, without listing the rest of the table."""
-        self._add_partitions(table, self.files.glob(f"{table}/{pattern}"))
+        self.add_folders(table, self.files.glob(f"{table}/{pattern}"))
 
     def publish(
         self,
@@ -172,11 +210,6 @@ class Warehouse:
         finished = map(dirname, self.files.glob(f"{folders}/snapshot-*/{FINISHED}"))
         return list({dirname(snapshot): snapshot for snapshot in finished}.values())
 
-    def _add_partitions(self, table: str, folders: Sequence[str]) -> None:
-        if folders:
-            partitions = " ".join(f"{_partition_at(folder)} {self._location(folder)}" for folder in folders)
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partitions}")
-
     def _location(self, path: str) -> str:
         return f"LOCATION {_quoted(self.files.url(path))}"
 

@@ -1,106 +1,122 @@
-"""Real files in nested folders, as one row per file: ``file_id``, ``file_path``, ``arrived_ts`` and ``content``.
+"""Real files in nested folders. Executors list them into narrow rows, and read only those that are then wanted.
 
-The path is relative to the landing folder, the arrival is the time of the last change, and the id is a
-hash of both. A file is read whole, because its header and footer give its lines their meaning, so it must
-be under 2 GB. Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark.
+A drop's path is relative to its landing folder and its arrival is the time of its last change, in UTC. Every file
+counts, whatever its name, age or size. A file is read whole, because its header and footer give its lines their
+meaning, so it must be under 2 GB.
 """
 
 from __future__ import annotations
 
-import re
-from functools import partial
-from itertools import compress
+from collections.abc import Mapping
+from functools import partial, reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlane.execution import no_rows, side_by_side
+from parlane.execution import checkpoint
 from parlane.filesystem import FileSystem
+from parlane.sources import folder_tasks
+from parlane.sources.drops import DROP_COLUMNS, DROP_SCHEMA, DropStore, DropTable
+from parlane.sources.tables import SCHEMAS
 
-MANIFEST_SCHEMA = "location string, file_id bigint, file_path string, arrived_ts timestamp_ntz, size_bytes bigint"
+MANIFEST_SCHEMA = DROP_SCHEMA
+FOLDERS_PER_TASK = 500
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 128 << 20
+# Stands between the landing folder and the path in a drop's location. No path has an empty level.
+_BELOW = "//"
 
 
-def read_folder(spark: SparkSession, folder: str, prefix: str = "", manifest: DataFrame | None = None) -> DataFrame:
-    """Every file below ``folder``, or only below its subfolder ``prefix``.
+def list_folder(spark: SparkSession, folder: str, prefix: str = "", manifest: DataFrame | None = None) -> DataFrame:
+    """The drops below ``folder``, or only below its subfolder ``prefix``. The id is the arrival in microseconds.
 
-    A store that keeps several drops of one path lists them in a ``manifest``, which gives the id, path
-    and arrival of the file at each ``location`` (see ``MANIFEST_SCHEMA``).
+    A store that keeps several drops of one path lists them in a ``manifest``, which gives the id, path and arrival
+    of the file at each ``location`` within the folder.
     """
     files = FileSystem(spark, folder)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.url(prefix))
-    drops = _as_drops(scan, files.folder)
-    # Spark's scans pass over files of no bytes, but an empty vendor file has to be reported too.
-    if manifest is None:
-        return drops.unionByName(_as_drops(_empty_files(scan), files.folder))
-    facts = ("file_id", "file_path", "arrived_ts")
-    is_scanned = F.col("location").startswith(f"{prefix.strip('/')}/".lstrip("/"))
-    empty = manifest.where(is_scanned & (F.col("size_bytes") == 0)).select(*facts, F.lit("").alias("content"))
-    listed = manifest.select("location", F.struct(*facts).alias("listed"))
-    return (
-        drops.join(listed, F.col("file_path") == F.col("location"), "left")
-        .select(*(F.coalesce(f"listed.{name}", name).alias(name) for name in facts), "content")
-        .unionByName(empty)
-    )
-
-
-def read_paths(folder: str, paths: DataFrame) -> DataFrame:
-    """The files that one batch of notices names by ``file_path``, without listing the rest of the folder.
-
-    Paths that name no file, or that lead out of the folder, give no row.
-    """
-    spark = paths.sparkSession
-    files = FileSystem(spark, folder)
-    inside = paths.select("file_path").where(~F.col("file_path").rlike(r"(\A|/)\.{0,2}(/|\z)")).distinct()
-    # A file scan is planned from a list of paths. The size of a batch bounds that list.
-    named = [path for (path,) in inside.collect()]
-    is_there = side_by_side(spark, *(partial(files.is_file, path) for path in named))
-    found = [files.url(path) for path in compress(named, is_there)]
-    if not found:
-        return _as_drops(no_rows(spark, _FILE_SCHEMA), files.folder)
-    scan = spark.read.format("binaryFile").load([re.sub(r"[][{}*?\\]", r"\\\g<0>", url) for url in found])
-    return _as_drops(scan, files.folder).unionByName(_as_drops(_empty_files(scan), files.folder))
+    if not files.exists(""):
+        raise FileNotFoundError(files.folder)
+    start = F.lit(f"{prefix.strip('/')}/".lstrip("/"))
+    drops = _search(spark.range(1, numPartitions=1).select(F.lit(files.folder).alias("root"), start.alias("key")))
+    if manifest is not None:
+        facts = ("file_id", "file_path", "arrived_ts")
+        listed = manifest.select(F.col("location").alias("path"), F.struct(*facts).alias("listed"))
+        as_listed = {name: F.coalesce(f"listed.{name}", name) for name in facts}
+        drops = drops.join(listed, "path", "left").withColumns(as_listed)
+    return drops.select(DROP_COLUMNS)
+
+
+def read_drops(drops: DataFrame) -> DataFrame:
+    """Listed drops with their ``content``. One that has changed since is left out; the next listing has it anew."""
+    total_bytes = drops.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(drops.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    path = F.substring_index("location", _BELOW, -1)
+    root = F.left("location", F.length("location") - F.length(path) - len(_BELOW))
+    located = drops.repartition(tasks, "location").select(*DROP_COLUMNS, root.alias("root"), path.alias("path"))
+    files = located.mapInArrow(folder_tasks.read, f"{DROP_SCHEMA}, root string, path string, content binary")
+    return files.where("content is not null").selectExpr("file_id", "file_path", "arrived_ts", "string(content)")
+
+
+def read_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Every drop of ``list_folder`` with its content."""
+    return read_drops(list_folder(spark, folder, prefix))
 
 
 def read_extract_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """The files of ``read_folder`` as headed extracts."""
-    return read_folder(spark, folder, prefix).selectExpr("file_id as extract_id", "file_path", "content")
+    files = read_folder(spark, folder, prefix)
+    return files.selectExpr("xxhash64(file_path, file_id) as extract_id", "file_path", "content")
 
 
-def stream_folder(spark: SparkSession, folder: str, prefix: str = "", files_per_batch: int = 100_000) -> DataFrame:
-    """The files that appear below ``folder``, as a stream.
+class BucketFolders:
+    """Buckets that are folders. A key announces the files of its own bucket whose path starts with it.
 
-    Spark reads each path once and passes over empty files. Where vendors overwrite files, follow the
-    arrival notices instead.
+    Keys that lead out of the folder, and buckets without a folder, announce nothing.
     """
-    files = FileSystem(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    scan = reader.load(files.url(prefix), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_drops(scan, files.folder)
-
-
-def _as_drops(scan: DataFrame, root: str) -> DataFrame:
-    path = F.substr("path", F.lit(len(root) + 2))
-    return scan.select(
-        F.xxhash64(path, "modificationTime").alias("file_id"),
-        path.alias("file_path"),
-        _in_utc(F.col("modificationTime")).alias("arrived_ts"),
-        F.col("content").cast("string"),
-    )
-
-
-def _in_utc(instant: Column) -> Column:
-    return F.timestamp_add("microsecond", F.unix_micros(instant), F.expr("timestamp_ntz '1970-01-01'"))
-
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """The files that a scan has listed but gives no row for. Their time of change isn't known."""
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    path = F.url_decode(F.replace(F.regexp_replace("uri", r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
-    return (
-        listed.select(path.alias("path"))
-        .join(scan.select("path"), "path", "left_anti")
-        .selectExpr("path", "timestamp_seconds(0) as modificationTime", "X'' as content")
+    def __init__(self, spark: SparkSession, folders: Mapping[str, str]):
+        self._roots = {bucket: FileSystem(spark, folder).folder for bucket, folder in folders.items()}
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        root_of = F.create_map(*(F.lit(text) for pair in self._roots.items() for text in pair))
+        rooted = keys.withColumn("root", root_of[F.col("bucket")]).where("root is not null")
+        inside = rooted.where(~F.col("key").rlike(r"(\A|/)\.{0,2}/|\x00|[^/]{256}/")).select("root", "key").distinct()
+        drops = _search(inside.sortWithinPartitions("root", "key"))
+        file_id = F.xxhash64("location", "arrived_ts", "size_bytes")
+        return drops.withColumn("file_id", file_id).join(rooted, ["root", "key"]).select("bucket", "key", *DROP_COLUMNS)
+
+    def read(self, drops: DataFrame) -> DataFrame:
+        return read_drops(drops)
+
+
+def open_buckets(spark: SparkSession, locations: Mapping[str, str]) -> DropStore:
+    """Buckets by name. Their locations are all folders of files, or all ``.parquet`` tables of landed files."""
+    are_tables = {location.rstrip("/").endswith(".parquet") for location in locations.values()}
+    if len(are_tables) != 1:
+        raise ValueError("Name at least one bucket, and either only folders or only Parquet tables.")
+    if are_tables == {False}:
+        return BucketFolders(spark, locations)
+    reader = spark.read.schema(SCHEMAS["landing_files"])
+    tables = (reader.parquet(location).withColumn("bucket", F.lit(name)) for name, location in locations.items())
+    return DropTable(reduce(DataFrame.union, tables), by_prefix=True)
+
+
+def _search(searches: DataFrame) -> DataFrame:
+    """The drops whose ``path`` below each ``root`` starts with the ``key``. A large tree fans out over the cluster."""
+    search = partial(folder_tasks.search, folders_per_task=FOLDERS_PER_TASK)
+    searches, found = searches.withColumn("path", F.col("key")), []
+    while True:
+        entries = checkpoint(searches.mapInArrow(search, folder_tasks.ENTRY_SCHEMA))
+        found.append(entries.where("size_bytes is not null"))
+        searches = entries.where("size_bytes is null")
+        if searches.isEmpty():
+            break
+        searches = searches.repartition(searches.sparkSession.sparkContext.defaultParallelism, "path")
+    return reduce(DataFrame.union, found).withColumns(
+        {
+            "location": F.concat_ws(_BELOW, "root", "path"),
+            "file_id": F.col("changed_us"),
+            "file_path": F.col("path"),
+            "arrived_ts": F.timestamp_add("microsecond", "changed_us", F.expr("timestamp_ntz '1970-01-01'")),
+        }
     )

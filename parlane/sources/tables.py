@@ -21,6 +21,9 @@ SCHEMAS = {
     "export_requests": "request_id bigint, requested_ts timestamp_ntz, payload string",
 }
 
+# A file stream otherwise ignores files that were last changed a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 class StoredFeeds(NamedTuple):
     """Both stored feeds and the trading calendar: all that an export reads."""
@@ -77,9 +80,16 @@ class Tables:
         return self.read("export_requests")
 
 
+def named_feeds(spark: SparkSession, bonds: str, prices: str, calendar: str) -> StoredFeeds:
+    """The feeds and the calendar as the catalog's tables or views of these names hold them now."""
+    for name in (bonds, prices, calendar):
+        spark.catalog.refreshTable(name)
+    return StoredFeeds(spark.table(bonds), spark.table(prices), spark.table(calendar))
+
+
 def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of an input table as a stream of the Parquet files that appear below ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -6,24 +6,26 @@ one, so neither the order of batches nor a replay changes the tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parlane.execution import across_all_cores, checkpoint, control_table, side_by_side
-from parlane.jobs.export import RUN_LOG, export_dates
-from parlane.jobs.ingest import ingest, stored_feeds
+from parlane.jobs.export import RUN_LOG, export_dates, with_outgoing_totals
+from parlane.jobs.ingest import FILE_KEY, file_outcomes, ingest, ingest_folder, ingest_new, stored_feeds
 from parlane.layouts import BOND, FEEDS, FILE_NAME, PRICE, Feed
 from parlane.operators.calendar import run_schedule
 from parlane.operators.file_checks import ACCEPTED
-from parlane.operators.runs import EXPORTED
-from parlane.operators.skew import with_key_in, with_key_not_in
+from parlane.operators.skew import with_key_in
+from parlane.session import new_work_folder
 from parlane.sinks.deliveries import Deliveries
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
+from parlane.sources.drops import DROP_COLUMNS, DropStore
+from parlane.sources.folders import open_buckets
 from parlane.sources.messages import decode_notices
 from parlane.streaming.batches import start_stream
 
@@ -48,50 +50,99 @@ def ingest_arriving_files(
     return start_stream(files, handle, warehouse, FILE_STREAM, interval)
 
 
+def watch_folder(
+    folder: str,
+    calendar: DataFrame,
+    warehouse: Warehouse,
+    deliveries: Deliveries | None = None,
+    interval: str | None = None,
+    prefix: str = "",
+) -> StreamingQuery | None:
+    """Load every new or overwritten file of a landing folder: once, or at each ``interval`` until stopped.
+
+    Progress is the table ``landed_files``, so a stopped watcher simply goes on, and a look that finds nothing new
+    changes nothing.
+    """
+
+    def catch_up(*_: object) -> None:
+        ingest_folder(folder, calendar, warehouse, prefix, then=partial(_update_deliveries, calendar, deliveries))
+
+    if not interval:
+        return catch_up()
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(catch_up).option("checkpointLocation", new_work_folder(warehouse.spark))
+    return writer.trigger(processingTime=interval).start()
+
+
 def ingest_announced_files(
     notices: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
+    store: DropStore,
     calendar: DataFrame,
     warehouse: Warehouse,
     deliveries: Deliveries | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Put every drop of each path that a stream of arrival notices names through ``ingest_batch``.
-
-    ``fetch`` gives the drops for a batch's ``file_path`` values: ``folders.read_paths`` for real files,
-    or ``skew.with_key_in`` on a table of drops. Notices that are damaged or name no file are set aside in
-    ``unused_notices``.
-    """
+    """Put a stream of arrival notices through ``serve_notices``."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        decoded = checkpoint(decode_notices(batch.distinct()))
-        usable = decoded.where("status = 'ok'")
-        announced = checkpoint(fetch(usable))
-        fruitless = with_key_not_in(usable, announced, "file_path").withColumn("status", F.lit("no_file"))
-        unused = decoded.where("status != 'ok'").union(fruitless)
-        side_by_side(
-            warehouse.spark,
-            lambda: ingest_batch(announced, calendar, warehouse, deliveries),
-            lambda: warehouse.append_new(UNUSED_NOTICES, unused, ["event_id"]),
-        )
+        serve_notices(batch, store, calendar, warehouse, deliveries)
 
     return start_stream(notices, handle, warehouse, NOTICE_STREAM, interval)
 
 
+def serve_notices(
+    notices: DataFrame,
+    store: DropStore,
+    calendar: DataFrame,
+    warehouse: Warehouse,
+    deliveries: Deliveries | None = None,
+) -> DataFrame:
+    """Load the drops that notices announce, and return each usable notice with each of them, or once with nulls.
+
+    Notices are resolved on names alone, and a drop that has been judged isn't read again. Those that are damaged or
+    announce nothing are set aside in ``unused_notices``.
+    """
+    decoded = checkpoint(decode_notices(notices.distinct()))
+    keys = decoded.where("status = 'ok'").selectExpr("bucket", "file_path as key").distinct()
+    found = checkpoint(store.find(keys))
+    answered = decoded.withColumnsRenamed({"file_path": "key", "size_bytes": "announced_bytes"}).join(
+        found, ["bucket", "key"], "left"
+    )
+    unused = answered.where("location is null").selectExpr(
+        *notices.columns,
+        "if(status = 'ok', 'no_file', status) as status",
+        "bucket",
+        "key as file_path",
+        "announced_bytes as size_bytes",
+    )
+    drops = found.groupBy(DROP_COLUMNS).agg(F.min("bucket").alias("bucket"))
+    side_by_side(
+        warehouse.spark,
+        lambda: ingest_new(drops, store.read, calendar, warehouse, partial(_update_deliveries, calendar, deliveries)),
+        lambda: warehouse.append_new(UNUSED_NOTICES, unused, ["event_id"]),
+    )
+    return answered.where("status = 'ok'").select("event_id", "bucket", *DROP_COLUMNS)
+
+
+def ingest_from_buckets(
+    notices: DataFrame, locations: Mapping[str, str], calendar: DataFrame, output_dir: str
+) -> DataFrame:
+    """Serve notices from the buckets that they name, and give the outcome of each drop that each one announces.
+
+    A usable notice that announces nothing has one row, with the outcome 'no_file'.
+    """
+    warehouse = Warehouse(notices.sparkSession, output_dir)
+    announced = serve_notices(notices, open_buckets(warehouse.spark, locations), calendar, warehouse)
+    outcomes = file_outcomes(warehouse).select(*FILE_KEY, "outcome", "stored_rows")
+    answered = announced.join(outcomes, FILE_KEY, "left").fillna({"outcome": "no_file", "stored_rows": 0})
+    return answered.select("event_id", "bucket", *FILE_KEY, "outcome", "stored_rows")
+
+
 def ingest_batch(
     files: DataFrame, calendar: DataFrame, warehouse: Warehouse, deliveries: Deliveries | None = None
 ) -> None:
-    """Check and store files, and bring the ``deliveries`` that they call for up to date.
-
-    Each accepted bond file sets off the run of its file date. A run is redone whenever a later batch
-    brings or replaces rows of its pricing date or its holiday.
-    """
-    verdicts = ingest(across_all_cores(files, "file_id"), calendar, warehouse)
-    if deliveries:
-        schedule = run_schedule(calendar, deliveries.all_holidays)
-        affected = _affected_runs(verdicts.where(F.col("verdict") == ACCEPTED), schedule, warehouse)
-        if not affected.isEmpty():
-            export_dates(affected, stored_feeds(warehouse, calendar), deliveries)
+    """Check and store files, and bring the ``deliveries`` that they call for up to date."""
+    _update_deliveries(calendar, deliveries, ingest(across_all_cores(files, "file_id"), calendar, warehouse))
 
 
 def stored_files(warehouse: Warehouse) -> DataFrame:
@@ -114,22 +165,31 @@ def triggered_runs(deliveries: Deliveries) -> DataFrame:
     triggers = warehouse.stored(RUN_TRIGGERS, "run_dt date").groupBy("run_dt").agg(F.count("*").alias("bond_files"))
     logged = warehouse.stored(RUN_LOG, "run_dt date, version string, verdict string")
     verdicts = logged.groupBy("run_dt").agg(F.max_by("verdict", "version").alias("verdict"))
-    totals = deliveries.outgoing_totals().withColumn("verdict", F.lit(EXPORTED))
-    return (
-        triggers.join(verdicts, "run_dt")
-        .join(totals, ["run_dt", "verdict"], "left")
-        .selectExpr("run_dt", "bond_files", "verdict", "coalesce(file_rows, 0) as row_count", "price_sum")
-    )
+    return with_outgoing_totals(triggers.join(verdicts, "run_dt"), deliveries)
+
+
+def _update_deliveries(calendar: DataFrame, deliveries: Deliveries | None, verdicts: DataFrame) -> None:
+    """Each accepted bond file sets off the run of its file date.
+
+    A run is redone whenever later files bring or replace rows of its pricing date or its holiday.
+    """
+    if deliveries:
+        warehouse, schedule = deliveries.warehouse, run_schedule(calendar, deliveries.all_holidays)
+        affected = _affected_runs(verdicts.where(F.col("verdict") == ACCEPTED), schedule, warehouse)
+        if not affected.isEmpty():
+            export_dates(affected, stored_feeds(warehouse, calendar), deliveries)
 
 
 def _affected_runs(accepted: DataFrame, schedule: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Record the runs that accepted files set off, and give those set off so far whose inputs they touch.
+    """Record the runs that accepted files set off, and give those of any ingested bond file whose inputs they touch.
 
     Files touch their own pricing dates and those of all stored versions of them, so a replay finds the
     same runs.
     """
     bond_files = accepted.where(F.col("feed") == BOND.name).selectExpr("file_id", "file_path", "file_dt as run_dt")
-    run_dates = warehouse.append_new(RUN_TRIGGERS, bond_files, ["file_id", "file_path"]).select("run_dt").distinct()
+    warehouse.append_new(RUN_TRIGGERS, bond_files, FILE_KEY)
+    ingested = FeedTable(warehouse, BOND).versions().where("file_id is not null")
+    run_dates = ingested.selectExpr("file_dt as run_dt").distinct()
     namesakes = (FeedTable(warehouse, feed).namesakes_of(accepted.where(F.col("feed") == feed.name)) for feed in FEEDS)
     dates = (files.selectExpr("explode(pricing_dates) as pricing_dt") for files in (*namesakes, accepted))
     inputs = schedule.join(run_dates, "run_dt").selectExpr("run_dt", "explode(days) as pricing_dt")

@@ -5,6 +5,8 @@ None of them has a watermark: a correction can come months late and must still c
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from parlane.functions.amounts import is_bad_price, positive, scaled_price
 from parlane.functions.dates import hour_start
 from parlane.functions.paths import feed_of
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
-from parlane.operators.latest import dated, on_dates
+from parlane.operators.latest import dated
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.messages import decode_notices
 from parlane.streaming.batches import start_stream
@@ -23,18 +25,35 @@ FEED_READINESS = "feed_readiness"
 PRICE_ALERTS = "price_alerts"
 ARRIVAL_COUNTS = "arrival_counts"
 
-_NOTICE_LANES = 64
+# A stream writes all last known prices anew after this many batches, and in between only the batch's own.
+BATCHES_PER_COMPACTION = 20
+
+_QUOTES = "last_known_price_changes"
+_QUOTES_SCHEMA = "cusip_id string, pricing_dt date, price_close_amt double, load_ts timestamp_ntz, batch bigint"
+_TALLIES = "price_tallies"
+_ALERT_CHANGES = "price_alert_changes"
+_ALERT_SCHEMA = (
+    "pricing_dt date, cusip_id string, load_ts timestamp_ntz, row_count bigint, bad_rows bigint, "
+    "distinct_prices bigint, batch bigint"
+)
+_LOAD = [*SECURITY_DAY, "load_ts"]
+_LAST_QUOTE = "max(struct(pricing_dt, load_ts, price_close_amt))"
+_LAST_QUOTE_COLUMNS = [f"{_LAST_QUOTE}.{name} AS {name}" for name in ("pricing_dt", "price_close_amt", "load_ts")]
 
 
 def track_last_known_prices(prices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each CUSIP's last usable price in ``last_known_prices``: by date, then load, then price.
 
-    The table has one row per security, fewer than one day's load, so each batch simply writes it anew.
+    Each batch appends its own last prices behind that view, so it costs only its own rows.
     """
 
-    def handle(batch: DataFrame, _: int) -> None:
-        warehouse.upsert(LAST_KNOWN_PRICES, batch, ["cusip_id"], ["pricing_dt", "load_ts", "price_close_amt"])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+            batch = batch.union(warehouse.table(LAST_KNOWN_PRICES))
+        warehouse.append_once(_QUOTES, batch.groupBy("cusip_id").agg(*map(F.expr, _LAST_QUOTE_COLUMNS)), batch_id)
+        _publish_last_known_prices(warehouse)
 
+    _publish_last_known_prices(warehouse)
     usable = dated(prices).where((F.col("cusip_id") != "") & positive("price_close_amt").isNotNull())
     quotes = usable.select("cusip_id", "pricing_dt", "price_close_amt", "load_ts")
     return start_stream(quotes, handle, warehouse, LAST_KNOWN_PRICES, interval)
@@ -43,14 +62,9 @@ def track_last_known_prices(prices: DataFrame, warehouse: Warehouse, interval: s
 def count_arrivals(notices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the notices and bytes per hour and feed in ``arrival_counts``; a repeated notice counts once."""
     feed = F.coalesce(F.when(F.col("status") != "ok", "unusable"), feed_of(F.col("file_path")), F.lit("other"))
-    # Dropping repeats doesn't combine on the map side. Doing it per lane first keeps a notice that is
-    # repeated without end from flooding one task.
-    lane = F.pmod(F.spark_partition_id(), F.lit(_NOTICE_LANES))
     counts = (
         decode_notices(notices)
-        .withColumns({"hour_start": hour_start(F.col("event_ts")), "feed": feed, "lane": lane})
-        .select("event_id", "lane", "hour_start", "feed", "size_bytes")
-        .dropDuplicates(["event_id", "lane"])
+        .select("event_id", hour_start(F.col("event_ts")).alias("hour_start"), feed.alias("feed"), "size_bytes")
         .dropDuplicates(["event_id"])
         .groupBy("hour_start", "feed")
         .agg(F.count("*").alias("event_count"), F.sum(F.coalesce("size_bytes", F.lit(0))).alias("total_bytes"))
@@ -100,24 +114,62 @@ def raise_price_alerts(prices: DataFrame, warehouse: Warehouse, interval: str |
     """Keep a row in ``price_alerts`` for each load of a security with a missing, zero or disagreeing price.
 
     Streaming state would have to hold every security of every load forever. Instead each batch stores
-    its row counts per price, and the alerts of the dates that it touches are worked out from those.
+    its row counts per price, by date, and appends the alerts of the groups that it touches behind that view.
     """
-    load = [*SECURITY_DAY, "load_ts"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tally = batch.groupBy(*load, "prices").agg(F.count("*").alias("rows"))
-        tallies = warehouse.append_once("price_tallies", tally, batch_id)
-        alerts = (
-            on_dates(tallies, tallies.where(F.col("batch") == str(batch_id)).select("pricing_dt"))
-            .groupBy(load)
-            .agg(
-                F.sum("rows").alias("row_count"),
-                F.sum(F.when(is_bad_price(F.col("prices")), F.col("rows")).otherwise(0)).alias("bad_rows"),
-                F.count_distinct("prices").alias("distinct_prices"),
-            )
-            .where("bad_rows > 0 or distinct_prices > 1")
+        tally = batch.groupBy(*_LOAD, "prices").agg(F.count("*").alias("rows"))
+        folders = warehouse.append_once(_TALLIES, tally, batch_id, ["pricing_dt"])
+        dates = [date.fromisoformat(folder.split("/")[1].partition("=")[2]) for folder in folders]
+        alerts = touched_alerts(warehouse.table(_TALLIES), batch_id, dates)
+        warehouse.append_once(_ALERT_CHANGES, alerts, batch_id, ["pricing_dt"])
+
+    _publish_price_alerts(warehouse)
+    scaled = dated(prices).select(*_LOAD, scaled_price(F.col("price_close_amt")).alias("prices"))
+    return start_stream(scaled, handle, warehouse, PRICE_ALERTS, interval)
+
+
+def touched_alerts(tallies: DataFrame, batch_id: int, dates: list[date]) -> DataFrame:
+    """The alerts of the groups that a batch has rows of. Only the tallies of its ``dates`` are read."""
+    return (
+        tallies.where(F.col("pricing_dt").isin(dates))
+        .groupBy(_LOAD)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(is_bad_price(F.col("prices")), F.col("rows")).otherwise(0)).alias("bad_rows"),
+            F.count_distinct("prices").alias("distinct_prices"),
+            F.bool_or(F.col("batch") == batch_id).alias("touched"),
         )
-        warehouse.upsert(PRICE_ALERTS, alerts, load)
+        .where("touched and (bad_rows > 0 or distinct_prices > 1)")
+        .drop("touched")
+    )
 
-    scaled = dated(prices).select(*load, scaled_price(F.col("price_close_amt")).alias("prices"))
-    return start_stream(scaled, handle, warehouse, PRICE_ALERTS, interval)
+
+def republish_views(warehouse: Warehouse) -> None:
+    """Name the views that earlier streams have kept up, for a catalog that has forgotten them."""
+    for changes, publish in ((_QUOTES, _publish_last_known_prices), (_ALERT_CHANGES, _publish_price_alerts)):
+        if warehouse.files.exists(changes):
+            publish(warehouse)
+
+
+def _publish_last_known_prices(warehouse: Warehouse) -> None:
+    warehouse.declare(_QUOTES, _QUOTES_SCHEMA, ["batch"])
+    batches = {int(folder.rpartition("=")[2]): folder for folder in warehouse.files.glob(f"{_QUOTES}/batch=*")}
+    compacted = max((batch for batch in batches if batch % BATCHES_PER_COMPACTION == 0), default=0)
+    warehouse.add_folders(_QUOTES, [folder for batch, folder in batches.items() if batch >= compacted])
+    warehouse.spark.sql(f"""
+        CREATE OR REPLACE VIEW {warehouse.name(LAST_KNOWN_PRICES)} AS
+        SELECT cusip_id, {", ".join(_LAST_QUOTE_COLUMNS)}
+        FROM {warehouse.name(_QUOTES)} WHERE batch >= {compacted} GROUP BY cusip_id
+    """)
+
+
+def _publish_price_alerts(warehouse: Warehouse) -> None:
+    """A group's counts only ever grow, so its latest are its greatest."""
+    warehouse.declare_partitioned(_ALERT_CHANGES, _ALERT_SCHEMA, ["pricing_dt", "batch"])
+    warehouse.spark.sql(f"""
+        CREATE OR REPLACE VIEW {warehouse.name(PRICE_ALERTS)} AS
+        SELECT {", ".join(_LOAD)},
+               max(row_count) AS row_count, max(bad_rows) AS bad_rows, max(distinct_prices) AS distinct_prices
+        FROM {warehouse.name(_ALERT_CHANGES)} GROUP BY ALL
+    """)

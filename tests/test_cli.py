@@ -36,7 +36,9 @@ def test_from_landed_files_to_deliveries(spark, tmp_path, capsys):
     run("compact")
     assert "exported" in run("export", "--run-date", "2024-01-11")
     assert "20240110,AAA111111,0.99500000," in delivered(11)
-    assert "2024-01-11" not in run("backfill", "--start", "2024-01-10", "--end", "2024-01-11", "--resume")
+    for _ in range(2):
+        run("backfill", "--start", "2024-01-09", "--end", "2024-01-10", "--resume")
+    assert spark.table("desk.delivery_audit").count() == 2
     assert "20240109,OLD,1.00000000," in delivered(10)
     assert "no_bond_data" in run("serve")
 
@@ -53,11 +55,11 @@ def test_from_landed_files_to_deliveries(spark, tmp_path, capsys):
     write_text(landing / PRICE_PATH, price_text([price_line(price_close_amt="97")]))
     notice = builders.notice(1, builders.notice_payload(PRICE_PATH))
     builders.write_rows(tmp_path / "notices/1.parquet", "arrival_events", [notice])
-    run("watch", "--input", landing, "--notices", tmp_path / "notices")
+    run("follow", "--notices", tmp_path / "notices", "--bucket", "example-bucket", landing)
     assert "20240110,AAA111111,0.97000000," in delivered(11)
 
     run("track", "--notices", tmp_path / "notices")
-    spark.sql("DROP TABLE desk.last_known_prices")
+    spark.sql("DROP VIEW desk.last_known_prices")
     assert "|AAA111111|2024-01-10|97.0 " in run("sql", "SELECT * FROM desk.last_known_prices")
 
     run("ingest-lenient", "--input", landing)
@@ -66,5 +68,9 @@ def test_from_landed_files_to_deliveries(spark, tmp_path, capsys):
     counts |= {"feed_readiness": 2, "price_alerts": 0, "arrival_counts": 1}
     assert {name: spark.table(f"desk.{name}").count() for name in counts} == counts
 
+    named = ["--named", "desk.bond_analytics", "desk.security_prices", "trading_calendar"]
+    main(["export", *named, "--output", str(tmp_path / "elsewhere"), "--run-date", "2024-01-11"])
+    assert (tmp_path / "elsewhere" / OUTGOING / "DailyFSAttr_20240111.csv").read_text() == delivered(11)
+
     main(["query", "feed_presence", "--tables", str(tables), "--save", str(tmp_path / "presence")])
     assert spark.read.parquet(str(tmp_path / "presence")).where("status = 'ready'").count() == 1

@@ -13,14 +13,29 @@ from parlane.filesystem import FileSystem
 from parlane.functions.dates import business_now
 from parlane.jobs import export
 from parlane.jobs.combined import FINAL_OUTPUT, write_final_output
-from parlane.jobs.ingest import CHECK_RESULTS
+from parlane.jobs.ingest import CHECK_RESULTS, feeds_with_history, ingest
 from parlane.layouts import ANALYTICS, BOND, PRICE
 from parlane.operators.calendar import build_calendar, runs_between
 from parlane.operators.delivery import control_totals
 from parlane.sinks.deliveries import Deliveries
-from parlane.sinks.delivery_files import ARCHIVE, OUTGOING
+from parlane.sinks.delivery_files import ARCHIVE, OUTGOING, deliveries_of
 from parlane.sources.tables import StoredFeeds
-from tests.builders import HOLIDAYS, NOON, bond, frame, price, request
+from tests.builders import (
+    BOND_PATH,
+    HOLIDAYS,
+    NOON,
+    PRICE_PATH,
+    bond,
+    bond_line,
+    bond_text,
+    drop,
+    frame,
+    price,
+    price_line,
+    price_text,
+    request,
+    write_text,
+)
 
 FRIDAY, NEW_YEAR, TUESDAY, WEDNESDAY, THURSDAY = date(2023, 12, 29), *(date(2024, 1, day) for day in (1, 2, 3, 4))
 
@@ -103,38 +118,75 @@ def test_stopped_runs_write_nothing_and_hold_up_no_other(feeds_of, deliveries, o
     assert deliveries.audit_log().count() == 1
 
 
-def test_a_long_delivery_is_split_and_a_shorter_one_leaves_none_of_its_rows(feeds_of, warehouse, output):
-    deliveries = Deliveries(warehouse, rows_per_file=20)
+def test_a_delivery_is_one_file_with_the_audited_rows(feeds_of, deliveries, output, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "20"})
     for size in (50, 5):
         cusips = [f"C{number}" for number in range(size)]
         feeds = feeds_of([bond(TUESDAY, cusip) for cusip in cusips], [price(TUESDAY, cusip) for cusip in cusips])
         export.export_day(WEDNESDAY, feeds, deliveries)
-        sent = read_files(output / OUTGOING)
-        assert set(sent) == {f"DailyFSAttr_20240103{part}.csv" for part in ("", ".2", ".3")}
-        assert {rows[0][1] for rows in sent.values()} == {"CUSIP9"}
-        assert sorted(row[1] for rows in sent.values() for row in rows[1:]) == sorted(cusips)
+        audit = deliveries.audit_log().orderBy(F.desc("version")).first()
+        ((name, (_, *rows)),) = read_files(output / OUTGOING).items()
+        assert (name, len(rows)) == (audit.output_file_name, audit.row_count)
+        assert [row[1] for row in rows] == sorted(cusips)
     assert deliveries.archive().count() == 55
-    assert deliveries.reconciliation().collect() == [(WEDNESDAY, 5, Decimal(5), 2, 5)]
 
 
-def test_a_resumed_backfill_finishes_without_touching_what_is_done(feeds_of, deliveries, output, monkeypatch):
-    days = (FRIDAY, TUESDAY, WEDNESDAY)
-    feeds = feeds_of([bond(day, "A") for day in days], [price(day, "A") for day in days])
-    export.export_day(TUESDAY, feeds, deliveries)
+def stop(*_):
+    raise InterruptedError
+
 
-    def stop(*_):
-        raise InterruptedError
+@pytest.mark.parametrize(("owner", "step"), [(Deliveries, "write"), (FileSystem, "put"), (Deliveries, "record_audit")])
+def test_a_stopped_backfill_of_sent_days_resumes_to_the_corrected_files(
+    feeds_of, deliveries, output, monkeypatch, owner, step
+):
+    def run(amount, resume=False):
+        days = (TUESDAY, WEDNESDAY)
+        feeds = feeds_of([bond(day, "A") for day in days], [price(day, "A", amount) for day in days])
+        export.backfill(WEDNESDAY, THURSDAY, feeds, deliveries, resume)
 
-    for run_dt, owner, step in ((WEDNESDAY, Deliveries, "record_audit"), (THURSDAY, FileSystem, "put")):
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(owner, step, stop)
-            export.export_day(run_dt, feeds, deliveries)
-    sent = {path: path.stat().st_mtime_ns for path in (output / OUTGOING).glob("*.csv")}
+    def outgoing():
+        return {path: path.stat().st_ino for path in (output / OUTGOING).glob("*.csv")}
 
-    export.backfill(TUESDAY, THURSDAY, feeds, deliveries, resume=True)
-    assert len(sent) == 2 and sent == {path: path.stat().st_mtime_ns for path in sent}
-    expected = [(TUESDAY, 2, 2, 1, 2), (WEDNESDAY, 1, 1, 1, 1), (THURSDAY, 1, 1, 1, 1)]
+    run(100.0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, stop)
+        run(50.0)
+    at_the_stop = outgoing()
+    run(50.0, resume=True)
+    assert (outgoing() == at_the_stop) == (step == "record_audit")
+    expected = [(day, 1, Decimal("0.5"), 2, 1) for day in (WEDNESDAY, THURSDAY)]
     assert sorted(deliveries.reconciliation().collect()) == expected
+    versions = (deliveries.archive(), deliveries.audit_log(), deliveries.warehouse.table(export.RUN_LOG))
+    archived, audited, logged = map(deliveries_of, versions)
+    assert archived == audited == logged
+
+
+def test_versions_keep_their_order_in_the_hour_that_repeats(feeds_of, deliveries, monkeypatch):
+    for moment, amount in ((datetime(2024, 11, 3, 1, 50), 100.0), (datetime(2024, 11, 3, 1, 10, fold=1), 50.0)):
+        monkeypatch.setattr(export, "business_now", moment.replace)
+        export.export_day(WEDNESDAY, feeds_of([bond(TUESDAY, "A")], [price(TUESDAY, "A", amount)]), deliveries)
+    assert deliveries.outgoing().first().prices == Decimal("0.5")
+
+
+def test_a_daily_export_neither_lists_nor_opens_older_deliveries(feeds_of, deliveries, output):
+    # An archive entry that is corrupted on purpose.
+    write_text(output / ARCHIVE / "run_dt=2023-12-01/version=1/DailyFSAttr_20231201.csv.gz", "not compressed")
+    runs = export.export_day(WEDNESDAY, feeds_of([bond(TUESDAY, "A")], [price(TUESDAY, "A")]), deliveries)
+    assert deliveries.archived(deliveries_of(runs)).count() == 1
+    assert deliveries.warehouse.spark.sql(f"SHOW PARTITIONS {deliveries.warehouse.name(ARCHIVE)}").count() == 1
+
+
+def test_a_later_redelivery_does_not_change_an_earlier_request(spark, calendar, deliveries):
+    def land(*drops):
+        ingest(frame(spark, "landing_files", drops), calendar, deliveries.warehouse)
+
+    land(drop(1, BOND_PATH, bond_text([bond_line()])), drop(2, PRICE_PATH, price_text([price_line()])))
+    land(drop(3, PRICE_PATH, price_text([price_line(price_close_amt="50")]), NOON + timedelta(days=1)))
+    queue = [request(days, NOON + timedelta(days), current_date=NOON.date()) for days in (0, 2)]
+    feeds = feeds_with_history(deliveries.warehouse, calendar)
+    runs = export.serve_requests(frame(spark, "export_requests", queue), feeds, deliveries)
+    archived = deliveries.archive().join(runs, ["run_dt", "version"]).select("request_id", "prices")
+    assert sorted(archived.collect()) == [(0, Decimal("0.995")), (2, Decimal("0.5"))]
 
 
 def test_requests_see_their_own_time_and_are_served_once(spark, feeds_of, deliveries, output):

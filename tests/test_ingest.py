@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,12 +21,13 @@ from parlane.jobs.ingest import (
     ingest,
     ingest_folder,
     ingest_leniently,
+    rows_of_chosen,
 )
 from parlane.layouts import BOND, PRICE
 from parlane.operators.feed_rows import cleaned_rows
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
-from parlane.sources.folders import read_paths
+from parlane.sources import folders
 from tests.builders import (
     BOND_HEADER,
     BOND_PATH,
@@ -39,6 +42,7 @@ from tests.builders import (
     price_text,
     write_text,
 )
+from tests.comparison import physical_plan
 
 LATER = NOON + timedelta(microseconds=1)
 
@@ -183,14 +187,40 @@ def test_a_prefix_narrows_the_scan_and_other_encodings_are_rejected(warehouse, c
     assert "\ufffd" in warehouse.table(QUARANTINE).first().content
 
 
-def test_named_paths_are_read_literally_and_only_inside_the_folder(spark, tmp_path):
-    landed = {"a/[x]*{1,2}.csv": "odd name", "a/é +%41.csv": "accents", "a/empty.csv": ""}
-    for path, content in (landed | {"a/x1.csv": "not named", "../outside.csv": "not ours"}).items():
+def test_keys_are_literal_prefixes_inside_their_own_bucket(spark, tmp_path):
+    landed = {"a/[x]*{1,2}.csv": "odd name", "a/é +%41.csv": "accents", "a/empty.csv": "", "b/c/_d.gz": "below"}
+    others = {"a/x1.csv": "not named", "../outside.csv": "not ours", "../other/a/empty.csv": "other bucket"}
+    for path, content in (landed | others).items():
         write_text(tmp_path / "landing" / path, content)
-    named = spark.createDataFrame([*landed, *landed, "../outside.csv", "a", "a/*.csv", "a/gone:.csv"], "string")
-    files = read_paths(str(tmp_path / "landing"), named.toDF("file_path"))
+    named = [*list(landed)[:3], "b", "../outside.csv", "a/*.csv", "a/gone:.csv", "a/x1.csv/", "no/such/folder"]
+    rows = [*(("ours", key) for key in named), ("unknown", "a/x1.csv")]
+    store = folders.open_buckets(spark, {"ours": str(tmp_path / "landing"), "other": str(tmp_path / "other")})
+    files = store.read(store.find(spark.createDataFrame(rows, "bucket string, key string")))
     assert sorted(files.select("file_path", "content").collect()) == sorted(landed.items())
-    assert read_paths(str(tmp_path / "landing"), named.toDF("file_path").limit(0)).isEmpty()
+
+
+def test_hidden_names_are_loaded_and_unchanged_files_are_not_read_again(warehouse, calendar, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "FOLDERS_PER_TASK", 1)
+    for cusip, name in zip("ABC", ("_manual/x", "_x", ".x"), strict=True):
+        write_text(tmp_path / f"landing/in/bloomberg/{name}.240110.1.txt", price_text([price_line(cusip)]))
+    for _ in range(2):
+        outcomes = ingest_folder(str(tmp_path / "landing"), calendar, warehouse).collect()
+        assert [row.outcome for row in outcomes] == ["stored"] * 3 and stored_cusips(warehouse) == "ABC"
+        monkeypatch.setattr("parlane.jobs.ingest.read_drops", pytest.fail)
+
+
+@pytest.mark.parametrize("broadcast_files", [0, 10])
+def test_no_shuffle_carries_the_text_of_a_file(spark, warehouse, configure, monkeypatch, broadcast_files):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("parlane.jobs.ingest.BROADCAST_FILES", broadcast_files)
+    unreadable = drop(3, PRICE_PATH, price_text([price_line(holdings_qty="many")]))
+    drops = [price_file(1, "AB"), price_file(2, "CD"), unreadable]
+    files = frame(spark, "landing_files", drops).checkpoint()
+    plan = physical_plan(rows_of_chosen(files, files.where("file_id = 2"), partial(cleaned_rows, feed=PRICE)))
+    shuffled = re.findall(r"Exchange\nInput \[\d+]: (.*)", plan)
+    assert shuffled and not re.search("content|body|line", str(shuffled))
+    load_prices(warehouse, *drops)
+    assert stored_cusips(warehouse) == "CD"
 
 
 def test_an_empty_file_empties_its_namesake_in_the_lenient_load(spark, warehouse):

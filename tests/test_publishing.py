@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import date
+
 import pytest
 
 from parlane.jobs.publishing import compact_prices, register_views, run_sql
 from parlane.layouts import DELIVERY_COLUMNS
 from parlane.operators.delivery import delivery_base, drop_internal_columns
-from parlane.plans import exports
+from parlane.plans import exports, loads
 from parlane.plans.views_sql import DELIVERY_BASE
 from parlane.sinks.warehouse import Warehouse
 from parlane.sources.tables import Tables
+from tests.builders import price, write_rows
 from tests.comparison import assert_same_rows, assert_same_tables, sql_rows
 
 
@@ -73,6 +77,15 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, warehouse):
     assert sorted(merged.collect()) == [(1, "a"), (2, None), (3, "c")]
 
 
+def test_a_second_publish_adds_exactly_the_new_rows(spark, tmp_path):
+    write_rows(tmp_path / "bond_analytics.parquet", "bond_analytics", [])
+    old, new = price(date(2023, 12, 1), "A"), price(date(2024, 1, 2), "A")
+    for rows in ([old], [old, old, new, price(None, "B")]):
+        write_rows(tmp_path / "security_prices.parquet", "security_prices", rows)
+        published = loads.publish_feed_tables(spark, str(tmp_path), str(tmp_path / "output"))
+        assert dict(published.select("pricing_dt", "row_count").collect()) == Counter(row["pricing_dt"] for row in rows)
+
+
 def test_a_database_cannot_be_shared_by_two_folders(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="belongs to"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)

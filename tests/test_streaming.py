@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+import time
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -10,11 +13,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from parlane.jobs.ingest import QUARANTINE
+from parlane.jobs.ingest import QUARANTINE, file_outcomes
 from parlane.layouts import BOND, PRICE
-from parlane.operators.skew import with_key_in
 from parlane.sinks.feed_table import FeedTable
 from parlane.sinks.warehouse import Warehouse
+from parlane.sources.drops import DropTable
 from parlane.sources.tables import stream_table
 from parlane.streaming import ingest, watchers
 from tests.builders import (
@@ -32,7 +35,9 @@ from tests.builders import (
     price_line,
     price_text,
     write_rows,
+    write_text,
 )
+from tests.comparison import physical_plan
 
 DAY, NEXT_DAY = date(2024, 1, 9), date(2024, 1, 10)
 HOUR = timedelta(hours=1)
@@ -74,14 +79,14 @@ def test_a_replayed_batch_of_files_is_stored_once(arrive, calendar, warehouse, m
     assert warehouse.table(QUARANTINE).select("file_id", "reason").collect() == [(3, "unreadable")]
 
 
-def test_only_announced_files_are_loaded(spark, arrive, calendar, warehouse):
+def test_only_announced_files_are_loaded_and_each_is_read_once(spark, arrive, calendar, warehouse, monkeypatch):
     drops = [drop(size, PRICE_PATH, price_text([price_line()] * size)) for size in (1, 2)]
     landed = frame(spark, "landing_files", [*drops, drop(3, BOND_PATH, bond_text([bond_line()]))])
-    fetch = partial(with_key_in, landed, key="file_path")
     events = [notice(1, notice_payload(PRICE_PATH)), notice(2, notice_payload("nothing.csv")), notice(3, None)]
     for _ in range(2):
         notices = arrive("arrival_events", *events, *events)
-        ingest.ingest_announced_files(notices, fetch, calendar, warehouse).awaitTermination()
+        ingest.ingest_announced_files(notices, DropTable(landed), calendar, warehouse).awaitTermination()
+        monkeypatch.setattr(DropTable, "read", None)
     assert ingest.stored_files(warehouse).select("feed", "file_id", "stored_rows").collect() == [("price", 2, 2)]
     unused = warehouse.table(ingest.UNUSED_NOTICES).select("event_id", "status")
     assert sorted(unused.collect()) == [(2, "no_file"), (3, "unusable")]
@@ -107,13 +112,70 @@ def test_a_run_is_redone_when_later_files_change_its_inputs(arrive, calendar, de
     assert deliveries.audit_log().count() == 3
 
 
+def test_the_folder_watcher_takes_corrections_and_old_and_empty_files(calendar, warehouse, tmp_path):
+    def land(path, content, changed):
+        write_text(tmp_path / "landing" / path, content)
+        os.utime(tmp_path / "landing" / path, (0, changed))
+
+    def look():
+        ingest.watch_folder(str(tmp_path / "landing"), calendar, warehouse)
+        return "".join(sorted(row.cusip_id for row in warehouse.table(PRICE.table).collect()))
+
+    land(PRICE_PATH, price_text([price_line("A"), price_line("B")]), 1_700_000_000)
+    land(BOND_PATH, "", 1_700_000_000)
+    assert look() == "AB"
+    land(PRICE_PATH, price_text([price_line("C")]), 1_700_000_000)
+    land(PRICE_PATH.replace("B1", "B2"), price_text([price_line("Z")]), 1_000_000_000)
+    assert look() == "CZ"
+
+    land(PRICE_PATH, price_text([price_line("D")]), 1_700_000_001)
+    stream = ingest.watch_folder(str(tmp_path / "landing"), calendar, warehouse, interval="1 hour")
+    while stream.isActive and not stream.lastProgress:
+        time.sleep(0.1)
+    stream.stop()
+    outcomes = sorted(row.outcome for row in file_outcomes(warehouse).collect())
+    assert outcomes == ["rejected", "replaced", "replaced", "stored", "stored"]
+    assert look() == "DZ" and warehouse.table(QUARANTINE).count() == 1
+
+
+def test_a_stream_takes_a_file_of_any_age(arrive, warehouse, tmp_path):
+    watchers.track_last_known_prices(arrive(PRICE.table, price(DAY, "A")), warehouse).awaitTermination()
+    prices = arrive(PRICE.table, price(DAY, "B"))
+    os.utime(tmp_path / PRICE.table / "1.parquet", (0, 1_000_000_000))
+    watchers.track_last_known_prices(prices, warehouse).awaitTermination()
+    assert warehouse.table(watchers.LAST_KNOWN_PRICES).count() == 2
+
+
+def test_a_stop_after_the_export_loses_and_doubles_no_row(arrive, calendar, deliveries, monkeypatch):
+    drops = drop(1, BOND_PATH, bond_text([bond_line()])), drop(2, PRICE_PATH, price_text([price_line()]))
+    files = arrive("landing_files", *drops)
+    start = partial(ingest.ingest_arriving_files, files, calendar, deliveries.warehouse, deliveries)
+    run_until_it_fails_after(monkeypatch, ingest, "export_dates", start)
+    start().awaitTermination()
+    assert ingest.triggered_runs(deliveries).collect() == [(NOON.date(), 1, "exported", 1, Decimal("0.995"))]
+    assert deliveries.audit_log().count() == deliveries.archive().count()
+
+
+def test_a_compaction_changes_no_alert(spark, calendar, warehouse):
+    files = frame(spark, "landing_files", [drop(1, PRICE_PATH, price_text([price_line("A", price_close_amt="0")]))])
+    ingest.ingest_batch(files, calendar, warehouse)
+    for _ in range(2):
+        watchers.raise_price_alerts(FeedTable(warehouse, PRICE).stream(), warehouse).awaitTermination()
+        assert warehouse.table(watchers.PRICE_ALERTS).drop("load_ts").collect() == [(NEXT_DAY, "A", 1, 1, 1)]
+        FeedTable(warehouse, PRICE).compact()
+    plan = physical_plan(watchers.touched_alerts(warehouse.table("price_tallies"), 0, [NEXT_DAY]))
+    assert re.search(r"PartitionFilters: .*pricing_dt#\d+ = 2024-01-10", plan)
+
+
 def test_a_late_load_never_overwrites_a_newer_price(arrive, warehouse, monkeypatch):
+    monkeypatch.setattr(watchers, "BATCHES_PER_COMPACTION", 2)
+
     def track(*rows):
         return watchers.track_last_known_prices(arrive(PRICE.table, *rows), warehouse)
 
     track(price(NEXT_DAY, "A", 1.0), price(DAY, "B", 2.0), price(DAY, "C", 3.0), price(DAY, "")).awaitTermination()
     late = [price(DAY, "A", 4.0, load_ts=datetime(2025, 1, 1)), price(NEXT_DAY, "B", 5.0), price(NEXT_DAY, "B", 6.0)]
-    run_until_it_fails_after(monkeypatch, Warehouse, "upsert", lambda: track(*late))
+    run_until_it_fails_after(monkeypatch, Warehouse, "append_once", lambda: track(*late))
     track(price(NEXT_DAY, "C", float("nan")), price(NEXT_DAY, "C", 0.0), price(None, "D")).awaitTermination()
     rows = warehouse.table(watchers.LAST_KNOWN_PRICES).drop("load_ts").collect()
     assert sorted(rows) == [("A", NEXT_DAY, 1.0), ("B", NEXT_DAY, 6.0), ("C", DAY, 3.0)]
