@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlane.execution import checkpoint, has_at_most, side_by_side
+from parlane.execution import checkpoint, side_by_side
 from parlane.layouts import BOND, FEEDS, FILE_PATH, PRICE, Feed
 from parlane.operators.alerts import ALERT_KEY, file_alerts
 from parlane.operators.feed_rows import cleaned_rows, lenient_rows
@@ -48,26 +48,29 @@ def ingest(
     """
     verdicts = checkpoint(file_verdicts(files, calendar, feeds))
     is_accepted = F.col("verdict") == ACCEPTED
-    longest = dict(verdicts.groupBy(F.when(is_accepted, F.col("feed"))).agg(F.max("data_lines")).collect())
+    summary = F.expr("struct(count(*) as files, max(data_lines) as longest, collect_set(file_dt) as dates)")
+    by_feed = dict(verdicts.groupBy(F.when(is_accepted, F.col("feed"))).agg(summary).collect())
+    has_rejections = None in by_feed
 
     def store(feed: Feed) -> None:
         table = FeedTable(warehouse, feed)
-        if feed.name not in longest:
+        if feed.name not in by_feed:
             table.publish()
             return
-        chunk = LONG_FILE_LINES if longest[feed.name] > LONG_FILE_LINES else None
+        count, longest, dates = by_feed[feed.name]
+        chunk = LONG_FILE_LINES if longest > LONG_FILE_LINES else None
         convert = partial(cleaned_rows, feed=feed, lines_per_chunk=chunk)
 
         def sound(landed: DataFrame) -> DataFrame:
             return judge_files(landed, feed, calendar).where(is_accepted).select(landed.columns)
 
         accepted = verdicts.where((F.col("feed") == feed.name) & is_accepted)
-        table.store(accepted, lambda chosen: rows_of_chosen(files, chosen, convert, sound))
+        table.store(accepted, lambda chosen: rows_of_chosen(files, chosen, convert, sound, count), dates)
 
     def set_aside() -> None:
         reason = F.col("verdict").alias("reason")
         kept = verdicts.where(~is_accepted).select(*FILE_KEY, "feed", "arrived_ts", reason, "content")
-        if None in longest or not warehouse.files.exists(QUARANTINE):
+        if has_rejections or not warehouse.files.exists(QUARANTINE):
             alert = partial(log_alerts, file_alerts(verdicts), warehouse)
             side_by_side(warehouse.spark, alert, partial(warehouse.append_new, QUARANTINE, kept, FILE_KEY))
 
@@ -75,13 +78,15 @@ def ingest(
     return verdicts.drop("content")
 
 
-def rows_of_chosen(files: DataFrame, chosen: DataFrame, convert: Step, convertible: Step | None = None) -> DataFrame:
-    """The converted rows of the ``chosen`` files, without ever shuffling a file's text.
+def rows_of_chosen(
+    files: DataFrame, chosen: DataFrame, convert: Step, convertible: Step | None = None, at_most: int | None = None
+) -> DataFrame:
+    """The converted rows of the ``chosen`` files, ``at_most`` so many, without ever shuffling a file's text.
 
     A list that is too long to broadcast picks from the rows of all ``convertible`` files instead.
     """
     keys = chosen.select(FILE_KEY)
-    if has_at_most(keys, BROADCAST_FILES):
+    if (at_most or keys.count()) <= BROADCAST_FILES:
         return convert(files.join(F.broadcast(keys), FILE_KEY, "left_semi")).drop("file_id")
     rows = convert(convertible(files) if convertible else files)
     picked = rows.join(keys.toDF("file_id", FILE_PATH), ["file_id", FILE_PATH], "left_semi")
@@ -105,7 +110,8 @@ def ingest_new(
     verdicts = ingest(checkpoint(read(new.where("feed is not null"))), calendar, warehouse)
     if then:
         then(verdicts)
-    judged = new.join(verdicts.select(*FILE_KEY, "verdict", "data_lines"), FILE_KEY, "left")
+    facts = (F.max(name).alias(name) for name in (*DROP_KEY, "feed", "verdict", "data_lines"))
+    judged = new.unionByName(verdicts, allowMissingColumns=True).groupBy(FILE_KEY).agg(*facts)
     seen = judged.where("feed is null or verdict is not null").select(*DROP_COLUMNS, "feed", "verdict", "data_lines")
     warehouse.append(LANDED, seen)
 

@@ -28,6 +28,7 @@ def trading_days(calendar: DataFrame) -> DataFrame:
     return (
         calendar_days(calendar)
         .where(_is_of_type("trading"))
+        .coalesce(1)
         .select(
             F.col("calendar_dt").alias("pricing_dt"),
             F.row_number().over(in_order).cast("bigint").alias("day_no"),
@@ -50,6 +51,7 @@ def run_windows(calendar: DataFrame) -> DataFrame:
     holidays = F.filter("all_holidays", lambda holiday: holiday.between(F.col("expected_dt"), F.col("run_dt")))
     return (
         calendar_days(calendar)
+        .coalesce(1)
         .select(
             day.alias("run_dt"),
             F.max(F.when(_is_of_type("trading"), day)).over(one_number_below).alias("expected_dt"),

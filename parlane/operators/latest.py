@@ -7,6 +7,7 @@ an aggregate that combines on the map side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where("pricing_dt is not null")
 
 
-def on_dates(rows: DataFrame, dates: DataFrame, column: str = "pricing_dt") -> DataFrame:
-    """The rows whose date ``column`` is in the one column of ``dates``.
+def on_dates(rows: DataFrame, dates: DataFrame | Sequence[date], column: str = "pricing_dt") -> DataFrame:
+    """The rows whose date ``column`` is among ``dates``, a list or a table of one column.
 
     Distinct dates are few. Turned into constants, they prune partitions and row groups at the scan.
     """
-    days = sorted(day for (day,) in dates.distinct().collect() if day)
+    if isinstance(dates, DataFrame):
+        dates = [day for (day,) in dates.distinct().collect()]
+    days = sorted(filter(None, dates))
     constants = ", ".join(f"date '{day}'" for day in days)
     return rows.where(f"{column} in ({constants})" if days else "false")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +94,9 @@ class FeedTable:
 
     def current_files(self) -> DataFrame:
         """The version of each file name that the table shows."""
-        return _best_per_name(self.versions(), "load_no")
+        versions = self.versions()
+        latest = F.max_by(F.struct(*versions.drop("file_name").columns), "load_no").alias("latest")
+        return versions.groupBy("file_name").agg(latest).select("file_name", "latest.*")
 
     def start_from(self, history: DataFrame) -> None:
         """Store existing rows as the first load, unless that is done. Any file replaces its namesake there."""
@@ -115,20 +118,24 @@ class FeedTable:
         self._write_full_load(files, self.read(), f"{self._rows}/{_COMPACTED}")
         self.publish()
 
-    def store(self, candidates: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
+    def store(
+        self, candidates: DataFrame, rows_of: Callable[[DataFrame], DataFrame], file_dates: list[date] | None = None
+    ) -> None:
         """Store the latest candidate of each file name, if it is later than the version in the table.
 
-        ``candidates`` has the ``CANDIDATE_COLUMNS``. Later means by arrival, then by id, then by path.
-        ``rows_of`` gets the chosen ones and gives their rows.
+        ``candidates`` has the ``CANDIDATE_COLUMNS``, and the ``file_dates`` if the caller knows them. Later means by
+        arrival, then by id, then by path. ``rows_of`` gets the chosen ones and gives their rows.
         """
-        stored = _best_per_name(self.namesakes_of(candidates), "load_no").selectExpr(
-            "file_name", f"({', '.join(_DROP_ORDER)}) as stored", "load_no as replaced_load_no"
-        )
+        stored = on_dates(self.versions(), file_dates or candidates.select("file_dt"), "file_dt")
+        # Candidates have no load yet, so one that is stored already loses against itself.
+        version = F.struct(*_DROP_ORDER, "load_no", "file_dt", "pricing_dates")
         later = (
-            _best_per_name(candidates.select(CANDIDATE_COLUMNS), *_DROP_ORDER)
-            .join(stored, "file_name", "left")
-            .where(F.col("stored.arrived_ts").isNull() | (F.struct(*_DROP_ORDER) > F.col("stored")))
-            .drop("stored")
+            stored.unionByName(candidates.select(CANDIDATE_COLUMNS), allowMissingColumns=True)
+            .groupBy("file_name")
+            .agg(F.max(version).alias("latest"), F.max("load_no").alias("replaced_load_no"))
+            .where("latest.load_no is null")
+            .select("file_name", "latest.*", "replaced_load_no")
+            .drop("load_no")
         )
         files, load = self.warehouse.files, self._next_load()
         with files.staging() as staged:
@@ -197,9 +204,3 @@ class FeedTable:
         if not spark.catalog.tableExists(view):
             return -1
         return int(spark.sql(f"SHOW TBLPROPERTIES {view} (last_load)").first().value)
-
-
-def _best_per_name(files: DataFrame, *order: str) -> DataFrame:
-    others = F.struct(*(name for name in files.columns if name != "file_name"))
-    best = F.max_by(others, F.struct(*order)).alias("best")
-    return files.groupBy("file_name").agg(best).select("file_name", "best.*")

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlane.execution import broadcast_if_small
+from parlane.execution import across_all_cores
 
 # A drop without its content. Its ``location`` is where it lies, and its ``file_path`` is what it is called.
 DROP_SCHEMA = "location string, file_id bigint, file_path string, arrived_ts timestamp_ntz, size_bytes bigint"
@@ -54,10 +54,11 @@ class DropTable:
 
     def read(self, drops: DataFrame) -> DataFrame:
         """The span of the drops' arrivals reaches the scan, which skips the table's older and newer parts."""
-        first, last = drops.selectExpr("string(min(arrived_ts))", "string(max(arrived_ts))").first()
+        count, first, last = drops.selectExpr("count(*)", "string(min(arrived_ts))", "string(max(arrived_ts))").first()
         in_span = F.col("arrived_ts").between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last)))
         on = self._within_bucket("file_id")
-        files = self.files.where(in_span).join(broadcast_if_small(drops.select(on), BROADCAST_FILES), on, "left_semi")
+        wanted = F.broadcast(drops.select(on)) if count <= BROADCAST_FILES else drops.select(on)
+        files = across_all_cores(self.files.where(in_span), "file_id").join(wanted, on, "left_semi")
         return files.select("file_id", "file_path", "arrived_ts", "content")
 
     def _within_bucket(self, column: str) -> list[str]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
@@ -28,16 +29,12 @@ _ENTRIES_AT_ONCE = 10_000
 _BYTES_AT_ONCE = 16 << 20
 
 
-class _Stores(dict):
-    """The file system and the path in it of each folder, given as Hadoop spells it."""
-
-    def __missing__(self, root: str) -> tuple[fs.FileSystem, str]:
-        scheme, _, path = root.partition(":")
-        if scheme == "file":
-            self[root] = fs.LocalFileSystem(), "/" + path.lstrip("/")
-        else:
-            self[root] = fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else root)
-        return self[root]
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder as Hadoop spells it, which doesn't escape local paths and calls S3 s3a."""
+    scheme, _, path = folder.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else folder)
 
 
 def search(batches: Iterable[pa.RecordBatch], folders_per_task: int) -> Iterator[pa.RecordBatch]:
@@ -49,11 +46,11 @@ def search(batches: Iterable[pa.RecordBatch], folders_per_task: int) -> Iterator
 
 def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the ``content`` of each ``path``. It is null if the file is gone or no longer has the listed size."""
-    stores = _Stores()
+    store_of = cache(open_store)
     for batch in batches:
         start, contents, held = 0, [], 0
         for end, file in enumerate(batch.select(["root", "path", "size_bytes"]).to_pylist(), 1):
-            store, base = stores[file["root"]]
+            store, base = store_of(file["root"])
             try:
                 with store.open_input_stream(f"{base}/{file['path']}", compression=None) as source:
                     content = source.read()
@@ -67,12 +64,13 @@ def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _entries(searches: deque[dict], folders_left: int) -> Iterator[dict]:
-    stores, listed_folder, listing = _Stores(), None, []
+    store_of, listed_folder, listing = cache(open_store), None, []
     while searches:
         wanted = searches.popleft()
-        store, base = stores[wanted["root"]]
+        store, base = store_of(wanted["root"])
         folder, slash, start = wanted["path"].rpartition("/")
-        if listed_folder != (listed_folder := (wanted["root"], folder)):
+        if listed_folder != (wanted["root"], folder):
+            listed_folder = wanted["root"], folder
             is_folder = store.get_file_info(f"{base}{slash}{folder}").type == fs.FileType.Directory
             listing = store.get_file_info(fs.FileSelector(f"{base}{slash}{folder}")) if is_folder else []
         for entry in (entry for entry in listing if entry.base_name.startswith(start)):
