@@ -74,7 +74,15 @@ _HARMLESS = (
     "//www.example.org/<word>/<d:2-6>/<word>-<word>",
     "INV-<d:4-4>-<d:3-6>",
 )
-_PLAIN_SETTINGS = (*[("", " ")] * 3, ("", ". "), ("", "\n"), ("(", ")"), ("id=", " "), ('"name": "', '",'))
+_PLAIN_SETTINGS = (
+    *[("", " ")] * 3,
+    ("", ". "),
+    ("", "\n"),
+    ("(", ")"),
+    ("id=", " "),
+    ('"name": "', '",'),
+    ("", "@example.org "),
+)
 
 
 def generated_examples(
