@@ -24,7 +24,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +32,7 @@ from parlane.llm import arrays
 from parlane.llm.arrays import Batches
 from parlane.llm.ordering import with_running_total
 from parlane.llm.tokens import BY_ID, Vocabulary, tokenize_documents
+from parlane.sources.folder_tasks import open_store
 
 _MAGIC = b"SVB1"
 # The magic, the corpus position of the first id, the number of documents, and the size and CRC-32 of the body.
@@ -108,7 +108,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_blocks(folder: str, name: str) -> Iterator[pa.RecordBatch]:
     """The documents of one file, a block at a time. A training job can call this without Spark."""
-    store, root = _open(folder)
+    store, root = open_store(folder)
     with store.open_input_stream(f"{root}/ranks.u32") as source:
         id_of_rank = np.frombuffer(source.read(), "<u4")
     with store.open_input_stream(f"{root}/{name}") as source:
@@ -168,18 +168,10 @@ def _write_file(batches: Batches, folder: str, rank_of_id: np.ndarray, dtype: np
 
 def _publish(folder: str, name: str, parts: Iterable[bytes]) -> None:
     """Write a file under a name of this attempt's own and then rename it, so a lost task leaves no half file."""
-    store, root = _open(folder)
+    store, root = open_store(folder)
     store.create_dir(root)
     unfinished = f"{root}/.{name}.{uuid.uuid4().hex}"
     with store.open_output_stream(unfinished) as target:
         for part in parts:
             target.write(part)
     store.move(unfinished, f"{root}/{name}")
-
-
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """The store and path of a folder as Hadoop writes it, which doesn't escape local paths and calls S3 s3a."""
-    scheme, _, path = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else folder)
