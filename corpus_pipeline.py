@@ -7,6 +7,8 @@ stays empty through every stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from parlane.llm.minhash import MinHash, drop_near_duplicates
 from parlane.llm.packing import pack_documents
 from parlane.llm.quality_rules import fit_likelihood_ratio, keep_quality
 from parlane.llm.queries import SOURCE_WEIGHTS, packing_vocabulary, trusted_documents
-from parlane.session import new_work_folder
+from parlane.session import build_session, new_work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
