@@ -110,9 +110,9 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
     wanted = sketches.select("doc_id", "text_hash", F.col("row_no").alias("node"))
     sets = _sets_of(checkpoint(wanted.join(members.select("node").distinct(), "node")), keyed, method)
-    star_links = checkpoint(_confirmed_stars(members, sets, method))
-    stars = connected_components(star_links)
-    missed = connected_components(_links_between_stars(members, stars, sets, method))
+    stars = connected_components(_confirmed_stars(members, sets, method))
+    # Without the checkpoint, tiles and components would share a stage and need two Python workers per task.
+    missed = connected_components(checkpoint(_links_between_stars(members, stars, sets, method)))
 
     placed = with_root(rows.join(firsts, "digest"), stars, "node", "clan")
     placed = checkpoint(with_root(placed, missed, "clan", "root").select("doc_id", "text_hash", "n_shingles", "root"))
