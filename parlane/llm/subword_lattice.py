@@ -3,10 +3,14 @@
 The pieces and their first weights come from an existing SentencePiece vocabulary. The pieces stay as they are, and
 their weights are adapted to the corpus by expectation maximisation over its word counts. No piece crosses a word
 boundary, so a document's lattice is the chain of its words' lattices and each distinct word is solved once.
+
+Ordinary words advance through their lattices together. A long one, such as an encoded file or text in a script without
+spaces, would go on alone for most of its bytes, so the same recursion runs over its own list of pieces instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -28,6 +32,8 @@ END = ""
 _SMOOTHING = 0.5
 _LATTICE_BYTES = 1 << 18
 _COMMON_WORD_BYTES = 32
+_LONG_WORD_BYTES = 1 << 12
+_STRETCH_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -68,19 +74,28 @@ class SubwordModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log of each word's probability, summed over its segmentations."""
-        runs = arrays.slices(pc.binary_length(words).to_numpy() + 1, _LATTICE_BYTES)
-        return np.concatenate([self._forward(words[run], None)[0] for run in runs])
+        sizes, result = pc.binary_length(words).to_numpy(), np.zeros(len(words))
+        ordinary = np.flatnonzero(sizes <= _LONG_WORD_BYTES)
+        for run in arrays.slices(sizes[ordinary] + 1, _LATTICE_BYTES):
+            result[ordinary[run]] = self._forward(words.take(ordinary[run]), None)[0]
+        for row in np.flatnonzero(sizes > _LONG_WORD_BYTES):
+            result[row] = self._forward_alone(_marked(words[row : row + 1])[0])[-1]
+        return result
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each node is used as a piece, on average over the segmentations of words with these counts."""
         steps: list[tuple[np.ndarray, ...]] = []
-        _, offsets = self._forward(words, steps)
+        ordinary = pc.binary_length(words).to_numpy() <= _LONG_WORD_BYTES
+        _, offsets = self._forward(words.filter(ordinary), steps)
         boundaries, uses = np.zeros(offsets[-1] + 1), np.zeros(len(self.log_probs))
-        boundaries[offsets[1:] - 1] = counts
+        boundaries[offsets[1:] - 1] = counts[ordinary]
         for end, origin, node, share in reversed(steps):
             flow = boundaries[end] * share
             boundaries[origin] += flow
             np.add.at(uses, node, flow)
+        for row in np.flatnonzero(~ordinary):
+            for node, flow in self._flows_alone(_marked(words[row : row + 1])[0]):
+                np.add.at(uses, node, counts[row] * flow)
         return uses
 
     def _forward(self, words: pa.Array, steps: list | None) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +104,7 @@ class SubwordModel:
         ``alpha`` holds the log probability of each word up to each byte, and a last cell for the empty beginning. The
         open matches are a word's ``slot``, a trie ``node`` and the ``origin`` in ``alpha`` that they continue.
         """
-        data, offsets = arrays.from_binary(pc.binary_replace_slice(words, 0, 0, " "))
+        data, offsets = _marked(words)
         lengths = np.diff(offsets)
         longest_first = offsets[:-1][np.argsort(-lengths, kind="stable")]
         alpha = np.zeros(len(data) + 1)
@@ -116,6 +131,39 @@ class SubwordModel:
                 steps.append((here[slot], origin, node, relative / total[slot]))
         return alpha[offsets[1:] - 1], offsets
 
+    def _forward_alone(self, word: np.ndarray) -> np.ndarray:
+        """The log probability of each beginning of one word, from the empty one to the whole."""
+        alpha = memoryview(np.append(0.0, np.full(len(word), -np.inf)))
+        for stretch in range(0, len(word), _STRETCH_BYTES):
+            starts, ends, nodes = self._pieces(word, stretch)
+            for start, end, weight in zip(starts.tolist(), ends.tolist(), self.log_probs[nodes].tolist()):
+                path, others = alpha[start] + weight, alpha[end]
+                alpha[end] = max(path, others) + math.log1p(math.exp(-abs(path - others)))
+        return np.asarray(alpha)
+
+    def _flows_alone(self, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nodes of one word's pieces and the probability that each is used, from the last stretch to the first."""
+        alpha, boundaries = self._forward_alone(word), memoryview(np.append(np.zeros(len(word)), 1.0))
+        for stretch in reversed(range(0, len(word), _STRETCH_BYTES)):
+            starts, ends, nodes = self._pieces(word, stretch)[:, ::-1]
+            shares = np.exp(alpha[starts] + self.log_probs[nodes] - alpha[ends])
+            for start, end, share in zip(starts.tolist(), ends.tolist(), shares.tolist()):
+                boundaries[start] += boundaries[end] * share
+            yield nodes, np.asarray(boundaries)[ends] * shares
+
+    def _pieces(self, word: np.ndarray, stretch: int) -> np.ndarray:
+        """The starts, ends and nodes of the pieces that start within ``_STRETCH_BYTES`` of ``stretch``, by start."""
+        start = np.arange(stretch, min(stretch + _STRETCH_BYTES, len(word)))
+        by_length = [np.array([start, start + 1, word[start]])]
+        while by_length[-1].size:
+            start, end, node = by_length[-1][:, by_length[-1][1] < len(word)]
+            wanted = node << 8 | word[end]
+            edge, beyond = np.searchsorted(self.edges, [wanted, wanted + 1])
+            by_length.append(np.array([start, end + 1, 256 + edge])[:, edge < beyond])
+        matches = np.hstack(by_length)
+        pieces = matches[:, np.isfinite(self.log_probs[matches[2]])]
+        return pieces[:, np.argsort(pieces[0], kind="stable")]
+
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all texts, with A-Z in lower case. Each row's end is counted as the word ``END``."""
@@ -175,6 +223,11 @@ def score_documents(docs: DataFrame, model: SubwordModel, counts: DataFrame, com
     )
 
 
+def _marked(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the words, each after the space that marks its start, and their offsets."""
+    return arrays.from_binary(pc.binary_replace_slice(words, 0, 0, " "))
+
+
 def _log_shares(mass: np.ndarray) -> np.ndarray:
     return np.log(mass / mass.sum(), out=np.full(len(mass), -np.inf), where=mass > 0)
 

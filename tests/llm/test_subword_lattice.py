@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from parlane.llm import subword_lattice
 from parlane.llm.subword_lattice import END, SubwordModel, adapt, count_words, score_documents
 from parlane.llm.tokens import tokenizer_path
 from tests.llm.corpora import ODD_ROWS, documents, lower_words_of, prose
@@ -31,11 +32,20 @@ def prior():
     return SubwordModel.load(tokenizer_path("piece_bpe_32k.model"))
 
 
+@pytest.fixture(params=[100, 3, 0], ids=["no_word_is_long", "some_are_long", "all_are_long"])
+def long_words(request, monkeypatch):
+    """Let short words count as long, in stretches that their pieces reach across."""
+    monkeypatch.setattr(subword_lattice, "_LONG_WORD_BYTES", request.param)
+    monkeypatch.setattr(subword_lattice, "_STRETCH_BYTES", 2)
+
+
+@pytest.mark.usefixtures("long_words")
 def test_the_forward_recursion_sums_all_segmentations():
     expected = [math.log(sum(chance for _, chance in segmentations(f" {word}".encode()))) for word in WORDS]
     assert SubwordModel.from_weights(PIECES).log_likelihoods(pa.array(WORDS)) == pytest.approx(expected)
 
 
+@pytest.mark.usefixtures("long_words")
 def test_expected_uses_weigh_all_segmentations():
     expected = Counter()
     for count, word in enumerate(WORDS, 1):
@@ -48,6 +58,13 @@ def test_expected_uses_weigh_all_segmentations():
     assert uses[ord("b")] == pytest.approx(expected[b"b"])
 
 
+def test_a_text_without_spaces_is_scored_whole():
+    model, word = SubwordModel.from_weights(PIECES), pa.array(["zab" * 100_000])
+    one_byte, both_ways = 1 / TOTAL, PIECES[b"ab"] / TOTAL + 1 / TOTAL**2
+    assert model.log_likelihoods(word) == pytest.approx([math.log(one_byte) + 100_000 * math.log(one_byte * both_ways)])
+    assert model.expected_uses(word, np.array([2]))[ord("z")] == pytest.approx(200_000, rel=1e-4)
+
+
 def test_adapting_makes_unseen_text_of_the_corpus_likelier(spark, prior):
     model = adapt(prior, count_words(documents(spark, [(number, prose(number)) for number in range(200)])))
     unseen = pa.array(prose(999).split())
