@@ -14,6 +14,8 @@ from parlane.llm.arrays import Batches, groups
 
 _TILE = ("bucket", "low_block", "high_block")
 _TILES_PER_BATCH = 256
+# A tile's work is the square of its members, while smaller blocks mean more copies of each member.
+_FEWEST_PER_BLOCK, _MOST_PER_BLOCK = 32, 4096
 
 
 def shared_buckets(items: DataFrame) -> DataFrame:
@@ -33,8 +35,13 @@ def tiles(members: DataFrame, block_weight: int) -> DataFrame:
     ``block_weight``, and a tile holds one block or two: ``low_block`` and ``high_block``. The heaviest clan of a large
     bucket gets blocks of its own, which never meet each other, so a group that is already joined costs nothing
     more. Buckets of one clan get no tile.
+
+    However light its members are, a bucket is also cut so that a tile holds about one task's even share of all members
+    at most. ``members`` should be computed already, since it is read three times.
     """
-    clans = members.groupBy("bucket", "clan").agg(F.sum("weight").alias("weight"))
+    half_share = members.count() // (2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    least_weight = block_weight // min(max(half_share, _FEWEST_PER_BLOCK), _MOST_PER_BLOCK)
+    clans = members.groupBy("bucket", "clan").agg(F.sum(F.greatest("weight", F.lit(least_weight))).alias("weight"))
     main_weight = F.when(F.sum("weight") > block_weight, F.max("weight")).otherwise(0)
     layout = clans.groupBy("bucket").agg(
         F.count("*").alias("clans"),

@@ -81,3 +81,11 @@ def test_members_of_different_clans_meet_in_exactly_one_small_tile(spark):
     )
     assert met == Counter((one, other) for one, other in combinations(clan, 2) if clan[one] != clan[other])
     assert max(map(len, dealt.values())) < 70 and len(dealt) == 3 + 2 * 15
+
+
+def test_a_hot_bucket_of_light_members_is_cut_too(spark):
+    rows = [(0, node, max(node, 1590), 1) for node in range(1600)] + [(1, node, node, 1) for node in range(8)]
+    members = spark.createDataFrame(rows, "bucket bigint, node bigint, clan bigint, weight bigint")
+    sizes = Counter((row.bucket, row.low_block, row.high_block) for row in tiles(members, 1 << 20).collect())
+    assert max(sizes.values()) <= len(rows) / 8 and sizes.total() < 1.2 * len(rows)
+    assert sizes[1, 0, 0] == 8
