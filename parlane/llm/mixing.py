@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parlane.execution import broadcast_if_small, checkpoint
+from parlane.execution import broadcast_if_small, control_table
 from parlane.llm.corpus import whole_text, with_row, words, written
 from parlane.llm.ordering import with_running_total
 
@@ -29,7 +29,7 @@ def measure_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``, dealt from ``cycle`` to the sources in code point order, null last."""
-    sources = checkpoint(docs.select("source").distinct().select("source", _source_key(), F.lit(1).alias("one")))
+    sources = control_table(docs.select("source").distinct().select("source", _source_key(), F.lit(1).alias("one")))
     numbered = with_running_total(sources, ["source_key"], "one", "number")
     return numbered.select("source", F.lit(list(map(float, cycle)))[F.col("number") % len(cycle)].alias("weight"))
 
@@ -47,7 +47,7 @@ def plan_mix(
     rows = measured.select(_source_key(), "size", "draw")
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size")).select("*", _source_key())
     positive = weights.where("weight > 0").groupBy(_source_key()).agg(F.max("weight").alias("weight"))
-    sources = checkpoint(sizes.join(positive, "source_key", "left").fillna(0, "weight"))
+    sources = control_table(sizes.join(positive, "source_key", "left").fillna(0, "weight"))
     size, cap = F.col("source_size"), max_repeats * F.col("source_size")
     total = sources.agg(F.sum(size)).first()[0] or 0
 
@@ -57,7 +57,7 @@ def plan_mix(
     targets = targets.withColumn("passes", F.floor(F.col("target") / F.greatest(size, F.lit(1))))
     rests = targets.select("source_key", "budget", (F.col("target") - F.col("passes") * size).alias("wanted"))
     planned = targets.join(_thresholds(rows, rests), ["source_key", "budget"], "left").fillna(0, "threshold")
-    return checkpoint(planned.select("source", "budget", "source_size", "target", "passes", "threshold"))
+    return control_table(planned.select("source", "budget", "source_size", "target", "passes", "threshold"))
 
 
 def mix_report(measured: DataFrame, plan: DataFrame, budget: float = 1.0) -> DataFrame:
@@ -96,7 +96,7 @@ def _words_per_weight(sources: DataFrame, cap: Column, budget: float) -> float:
 def _thresholds(rows: DataFrame, rests: DataFrame) -> DataFrame:
     """The draw below which each source's sizes add up most nearly to ``wanted``."""
     key = ["source_key", "budget"]
-    boundaries = checkpoint(rests.where("wanted > 0").withColumn("prefix", F.lit(0).cast("bigint")))
+    boundaries = control_table(rests.where("wanted > 0").withColumn("prefix", F.lit(0).cast("bigint")))
     for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         inside = rows.withColumn("prefix", F.shiftright("draw", shift + _BUCKET_BITS))
         inside = inside.join(broadcast_if_small(boundaries.select(*key, "prefix", "wanted")), ["source_key", "prefix"])
@@ -105,7 +105,7 @@ def _thresholds(rows: DataFrame, rests: DataFrame) -> DataFrame:
         )
         before = F.sum("words").over(Window.partitionBy(*key).orderBy("prefix")) - F.col("words")
         left = histogram.withColumn("wanted", F.col("wanted") - before)
-        boundaries = checkpoint(left.where("0 <= wanted AND wanted < words"))
+        boundaries = control_table(left.where("0 <= wanted AND wanted < words"))
         if not boundaries.where("first < last").count():
             break
     nearer_with_it = (2 * F.col("wanted") >= F.col("words")).cast("bigint")
