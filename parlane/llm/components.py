@@ -37,15 +37,22 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 1 << 20) -> Da
     """
     contract = partial(_contract, limit=edges_in_memory)
     links = checkpoint(edges.toDF("node", "root").withColumn("changed", F.lit(True)).mapInArrow(contract, _LINKS))
-    while links.where("changed").count():
-        above = links.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
-        moved = links.join(above, "root", "left").select(
-            "node", F.coalesce("above", "root").alias("root"), F.col("above").isNotNull().alias("changed")
-        )
-        links = checkpoint(moved.repartition("node").sortWithinPartitions("node").mapInArrow(contract, _LINKS))
+    while not links.where("changed").isEmpty():
+        moved = shortcut(links).repartition("node").sortWithinPartitions("node")
+        links = checkpoint(moved.mapInArrow(contract, _LINKS))
     return links.drop("changed")
 
 
+def shortcut(links: DataFrame) -> DataFrame:
+    """Each link from ``node`` to ``root`` moved to the smallest root of that root, and whether that ``changed`` it."""
+    # Spark splits a hot root only if both sides come straight from a shuffle. Joined on the grouping column itself,
+    # the aggregate would share the join's stage, and all links of a huge component would meet in one task.
+    above = links.groupBy("node").agg(F.min("node").alias("root"), F.min("root").alias("above")).drop("node")
+    return links.join(above, "root", "left").select(
+        "node", F.coalesce("above", "root").alias("root"), F.col("above").isNotNull().alias("changed")
+    )
+
+
 def with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
     """Add ``name``: the root of the node in column ``node``."""
     roots = components.toDF(node, "found_root")
