@@ -31,6 +31,16 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest ``draw``, a 64-bit hash that tells them apart. ``rows`` is read twice.
+
+    A sort and limit alone would send ``size`` rows of every partition to one task. A threshold on the hash first
+    leaves about twice ``size`` in all, and too few with a chance below 1e-13.
+    """
+    share = (2 * size + 64) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def whole_text() -> Column:
     """The ``text`` column, empty where it is null, with bytes that aren't UTF-8 replaced."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))

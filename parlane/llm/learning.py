@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parlane.execution import broadcast_if_small, checkpoint
 from parlane.llm import arrays
 from parlane.llm.arrays import Batches
-from parlane.llm.corpus import BROADCAST_KEYS, texts, written
+from parlane.llm.corpus import BROADCAST_KEYS, hash_sample, texts, written
 
 FOLDS = 4
 
@@ -35,7 +35,7 @@ def labelled_texts(docs: DataFrame, settled: DataFrame) -> DataFrame:
 def training_sample(docs: DataFrame, settled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The ``labelled_texts`` with the lowest hashes of their ids: one per id, whole, and within both bounds."""
     draw = F.xxhash64("doc_id")
-    chosen = checkpoint(settled.join(docs.select("doc_id").distinct(), "doc_id").orderBy(draw).limit(max_rows))
+    chosen = checkpoint(hash_sample(settled.join(docs.select("doc_id").distinct(), "doc_id"), draw, max_rows))
     rows = labelled_texts(docs, chosen).where(F.octet_length("text") <= max_bytes)
     one_each = rows.groupBy("doc_id", "label").agg(F.min(F.struct("text", "fold")).alias("first"))
     sample = written(one_each.select(draw.alias("draw"), "label", "first.*").withColumn("size", F.octet_length("text")))

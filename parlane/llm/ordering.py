@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from parlane.llm.corpus import hash_sample
+
 MAX_RANGES = 100_000
 
 _SAMPLES_PER_RANGE = 32
@@ -43,7 +45,7 @@ def with_running_total(
 def _range_number(keys: DataFrame, ranges: int) -> Column:
     """A binary search for a row's key among the quantiles of a hash sample."""
     key = F.struct(*keys.columns)
-    sample = keys.orderBy(F.xxhash64(key)).limit(ranges * _SAMPLES_PER_RANGE)
+    sample = hash_sample(keys, F.xxhash64(key), ranges * _SAMPLES_PER_RANGE)
     in_order = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list(key)))).first()[0])
     quantiles = in_order[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
     bounds = F.from_json(F.lit(json.dumps(quantiles)), ArrayType(keys.schema))

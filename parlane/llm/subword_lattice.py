@@ -32,6 +32,7 @@ END = ""
 _SMOOTHING = 0.5
 _LATTICE_BYTES = 1 << 18
 _COMMON_WORD_BYTES = 32
+_LEVELS_PER_DOUBLING = 16
 _LONG_WORD_BYTES = 1 << 12
 _STRETCH_BYTES = 1 << 14
 
@@ -177,6 +178,19 @@ def count_words(docs: DataFrame) -> DataFrame:
     return written(texts(docs).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def frequent_words(counts: DataFrame, limit: int) -> DataFrame:
+    """The short words of ``count_words`` above the lowest level of frequency that leaves at most ``limit``.
+
+    The level comes from a histogram of about a thousand rows at most, so the vocabulary is never sorted or gathered.
+    """
+    short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("n"))
+    for own, n_words in sorted(short.groupBy(level).count().collect(), reverse=True):
+        if (limit := limit - n_words) < 0:
+            return short.where(level > own)
+    return short
+
+
 def adapt(prior: SubwordModel, counts: DataFrame, passes: int = 2, prior_uses: float = 10_000) -> SubwordModel:
     """Fit the weights to all of ``count_words``. The vocabulary's own scores count as ``prior_uses`` pieces of text."""
     model = prior
@@ -194,7 +208,7 @@ def score_documents(docs: DataFrame, model: SubwordModel, counts: DataFrame, com
 
     ``base_score`` is the log10 probability under ``counts`` with a half added to each, and to one unseen word.
     ``n_tokens`` counts the words and the end, ``n_known`` those in ``counts``, and ``train_tokens`` is their total.
-    The counts of the ``common_words`` most frequent words travel with the tasks, and all others are joined.
+    The counts of up to ``common_words`` frequent words travel with the tasks, and all others are joined.
 
     A null or wordless text is its end alone. Each row is scored on its own, whatever its id. With empty counts the
     baseline is zero.
@@ -202,8 +216,8 @@ def score_documents(docs: DataFrame, model: SubwordModel, counts: DataFrame, com
     is_end = F.col("word") == END
     totals = counts.agg(F.sum("n"), F.count("*"), F.max(F.when(is_end, F.col("n")))).first()
     n_train, n_distinct, n_ends = (value or 0 for value in totals)
-    common = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES).orderBy(F.desc("n"), "word").limit(common_words)
-    score = partial(_score, model=model, common=common.toArrow().combine_chunks(), n_ends=n_ends)
+    common = frequent_words(counts, common_words).toArrow().combine_chunks()
+    score = partial(_score, model=model, common=common, n_ends=n_ends)
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, rare array<string>"
     scored = written(texts(docs).mapInArrow(score, schema).withColumn("row_no", F.monotonically_increasing_id()))
 
