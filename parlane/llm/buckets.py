@@ -36,23 +36,29 @@ def tiles(members: DataFrame, block_weight: int) -> DataFrame:
     bucket gets blocks of its own, which never meet each other, so a group that is already joined costs nothing
     more. Buckets of one clan get no tile.
 
-    However light its members are, a bucket is also cut so that a tile holds about one task's even share of all members
-    at most. ``members`` should be computed already, since it is read three times.
+    However light its members are, a bucket is also cut so that a tile holds at most about one task's even share of the
+    members that get a tile. ``members`` should be computed already, since it is read twice.
     """
-    half_share = members.count() // (2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    least_weight = block_weight // min(max(half_share, _FEWEST_PER_BLOCK), _MOST_PER_BLOCK)
-    clans = members.groupBy("bucket", "clan").agg(F.sum(F.greatest("weight", F.lit(least_weight))).alias("weight"))
-    main_weight = F.when(F.sum("weight") > block_weight, F.max("weight")).otherwise(0)
-    layout = clans.groupBy("bucket").agg(
-        F.count("*").alias("clans"),
-        F.max_by("clan", "weight").alias("main_clan"),
-        F.ceil(main_weight / block_weight).alias("main_blocks"),
-        F.ceil((F.sum("weight") - main_weight) / block_weight).alias("other_blocks"),
+    clans = members.groupBy("bucket", "clan").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+    totals = clans.groupBy("bucket").agg(
+        *(F.max_by(name, "weight").alias(f"main_{name}") for name in ("clan", "weight", "size")),
+        *(F.sum(name).alias(f"bucket_{name}") for name in ("weight", "size")),
     )
-    main, others = F.col("main_blocks"), F.col("other_blocks")
+    divided = checkpoint(totals.where("main_size < bucket_size"))
+    n_tiled = divided.agg(F.sum("bucket_size")).first()[0] or 0
+    half_share = n_tiled // (2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    block_size = min(max(half_share, _FEWEST_PER_BLOCK), _MOST_PER_BLOCK)
+
+    def n_blocks(weight: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(weight / block_weight, size / block_size))
+
+    weight, size, main_weight, main_size = map(F.col, ("bucket_weight", "bucket_size", "main_weight", "main_size"))
+    is_large = n_blocks(weight, size) > 1
+    main = F.when(is_large, n_blocks(main_weight, main_size)).otherwise(0)
+    others = F.when(is_large, n_blocks(weight - main_weight, size - main_size)).otherwise(1)
     in_main = (main > 0) & (F.col("clan") == F.col("main_clan"))
     spread = F.xxhash64("node")
-    dealt = members.join(checkpoint(layout.where("clans > 1")), "bucket").select(
+    dealt = members.join(divided, "bucket").select(
         "bucket",
         "node",
         "clan",

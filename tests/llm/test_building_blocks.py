@@ -89,3 +89,11 @@ def test_a_hot_bucket_of_light_members_is_cut_too(spark):
     sizes = Counter((row.bucket, row.low_block, row.high_block) for row in tiles(members, 1 << 20).collect())
     assert max(sizes.values()) <= len(rows) / 8 and sizes.total() < 1.2 * len(rows)
     assert sizes[1, 0, 0] == 8
+
+
+def test_buckets_of_one_clan_do_not_enlarge_the_tiles_of_others(spark):
+    divided = [(0, node, max(node, 795), 1) for node in range(800)]
+    settled = [(1 + node % 5, node, 0, 1) for node in range(20_000)]
+    members = spark.createDataFrame(divided + settled, "bucket bigint, node bigint, clan bigint, weight bigint")
+    sizes = Counter((row.bucket, row.low_block, row.high_block) for row in tiles(members, 1 << 20).collect())
+    assert {bucket for bucket, *_ in sizes} == {0} and max(sizes.values()) <= len(divided) / 8
