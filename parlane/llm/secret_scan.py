@@ -43,17 +43,23 @@ _CANDIDATE = re.compile(
 # Numbers, dates and addresses of machines and mailboxes.
 _PLAINLY_HARMLESS = re.compile(r"[0-9+./-]+|[a-z0-9.-]+\.[a-z]{2,6}|[a-z]+\.[0-9]+")
 _BATCH_BYTES = 1 << 20
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64(), "lead": pa.int64()}
+)
 _FINDING = pa.schema({"before": pa.string(), "value": pa.string(), "after": pa.string(), "label": pa.int32()})
 
 
 class Span(NamedTuple):
-    """A secret's code points, from ``start`` up to but without ``end``."""
+    """A secret's code points, from ``start`` up to but without ``end``.
+
+    Its match begins ``lead`` code points earlier, with the name that it is assigned to.
+    """
 
     kind: str
     start: int
     end: int
     probability: float = 1.0
+    lead: int = 0
 
 
 @dataclass(frozen=True)
@@ -80,8 +86,8 @@ def rule_spans(column: pa.Array) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(column))]
     for kind, (pattern, least) in RULES.items():
         for row, text in _matching(column, pattern):
-            hits = re.finditer(pattern, text, re.ASCII)
-            found[row] += [Span(kind, *hit.span(1)) for hit in hits if len(hit[1]) >= least]
+            hits = (hit for hit in re.finditer(pattern, text, re.ASCII) if len(hit[1]) >= least)
+            found[row] += [Span(kind, *hit.span(1), lead=hit.start(1) - hit.start()) for hit in hits]
     return found
 
 
@@ -134,7 +140,7 @@ def recall_threshold(secrets: np.ndarray, recall: float) -> float:
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``, ``probability``) of every row.
+    """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``, ``probability``, ``lead``) of every row.
 
     A span covers the secret itself, not the name that it is assigned to. Spans of different kinds may overlap. A null
     or empty text has none, and a row's spans depend on its whole text alone.
@@ -145,9 +151,8 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
             spans = pa.array(model.spans(batch["text"]), pa.list_(_SPAN))
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
-    return texts(docs).mapInArrow(
-        scan, "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
-    )
+    span = "struct<kind: string, start: bigint, end: bigint, probability: double, lead: bigint>"
+    return texts(docs).mapInArrow(scan, f"doc_id bigint, spans array<{span}>")
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mark: str = "[REDACTED]") -> DataFrame:

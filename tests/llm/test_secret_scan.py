@@ -88,8 +88,16 @@ def test_redaction_changes_only_the_secrets(spark, model):
 
 def test_the_report_digests_the_rule_matches(spark, tmp_path):
     found = secret_findings(spark, write_tables(tmp_path, [(1, f"{UNRULED} secret:{HEX}"), (2, None)])).collect()
-    by_rules = "assign:40:64,hex:40:64"
+    by_rules = "assign:33:64,hex:40:64"
     assert sorted(map(tuple, found)) == [
         (1, 1, 0, 1, hashlib.sha256(by_rules.encode()).hexdigest(), f"learned:0:32,{by_rules}"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
+
+
+def test_the_report_lists_assignments_from_their_name_on(spark, tmp_path):
+    text = f"é🙂 API_Key = '{HEX}' {HEX}apikey:abcdef"
+    (found,) = secret_findings(spark, write_tables(tmp_path, [(1, text)])).collect()
+    matches = "assign:3:38,hex:14:38,hex:40:65,assign:64:77"
+    assert found[:5] == (1, 2, 0, 2, hashlib.sha256(matches.encode()).hexdigest())
+    assert [span for span in found.spans.split(",") if not span.startswith("learned")] == matches.split(",")
