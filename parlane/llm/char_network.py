@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +21,18 @@ _POSITIONS_AT_ONCE = 1 << 15
 _BATCH, _LEARNING_RATE = 32, 0.01
 
 
+class _Stretch(NamedTuple):
+    """Consecutive positions after the convolution. The snippets ``present`` in them begin at ``firsts``."""
+
+    symbols: np.ndarray
+    shares: np.ndarray
+    owner: np.ndarray
+    present: np.ndarray
+    firsts: np.ndarray
+    inputs: np.ndarray
+    active: np.ndarray
+
+
 @dataclass(frozen=True)
 class CharNetwork:
     """Embedding, one convolution with ReLU, each filter's maximum and mean over the string, and a read-out."""
@@ -43,15 +56,13 @@ class CharNetwork:
         parts = embedding, kernel, np.zeros(_FILTERS), random.normal(0, 0.1, 2 * _FILTERS), np.zeros(1)
         return cls(*(part.astype(np.float32) for part in parts))
 
-    @classmethod
-    def fit(cls, snippets: Sequence[Snippet], labels: np.ndarray, epochs: int = 5, seed: int = 0) -> CharNetwork:
-        """Minimise the logistic loss with Adam, at a rate that falls to zero."""
-        random = np.random.default_rng(seed)
-        network = cls.untrained(random)
+    def after_epoch(self, snippets: Sequence[Snippet], labels: np.ndarray, epoch: int, epochs: int) -> CharNetwork:
+        """A copy after one pass of Adam on the logistic loss, at a rate that falls to zero over all ``epochs``."""
+        network = self.with_weights(self.weights)
         moments = [(np.zeros_like(part), np.zeros_like(part)) for part in network.parameters]
-        order = np.concatenate([random.permutation(len(snippets)) for _ in range(epochs)])
+        order = np.random.default_rng(epoch).permutation(len(snippets))
         for step, start in enumerate(range(0, len(order), _BATCH), 1):
-            batch, rate = order[start : start + _BATCH], _LEARNING_RATE * (1 - start / len(order))
+            batch, rate = order[start : start + _BATCH], _LEARNING_RATE * (1 - (epoch + start / len(order)) / epochs)
             gradients = network.gradients([snippets[row] for row in batch], labels[batch])
             for part, gradient, (mean, square) in zip(network.parameters, gradients, moments):
                 mean += 0.1 * (gradient - mean)
@@ -63,42 +74,66 @@ class CharNetwork:
     def parameters(self) -> tuple[np.ndarray, ...]:
         return self.embedding, self.kernel, self.filter_bias, self.read_out, self.bias
 
+    @property
+    def weights(self) -> np.ndarray:
+        """All ``parameters`` as one vector."""
+        return np.concatenate([part.ravel() for part in self.parameters])
+
+    def with_weights(self, weights: np.ndarray) -> CharNetwork:
+        pieces = np.split(weights.astype(np.float32), np.cumsum([part.size for part in self.parameters]))
+        return CharNetwork(*(piece.reshape(part.shape) for piece, part in zip(pieces, self.parameters)))
+
     def margins(self, snippets: Sequence[Snippet]) -> np.ndarray:
         """The log odds of each snippet. Strings of any length are read whole, a bounded stretch at a time."""
-        windows, offsets, shares = _windows(snippets)
-        owner = arrays.owners(offsets)
-        highest, mean = np.zeros((2, len(snippets), _FILTERS))
-        for start in range(0, len(windows), _POSITIONS_AT_ONCE):
-            stretch = slice(start, start + _POSITIONS_AT_ONCE)
-            _, active = self._convolve(windows[stretch])
-            present, firsts = np.unique(owner[stretch], return_index=True)
-            highest[present] = np.maximum(highest[present], np.maximum.reduceat(active, firsts))
-            mean[present] += np.add.reduceat(active * shares[stretch], firsts)
-        return np.hstack([highest, mean]) @ self.read_out + self.bias
+        return _pooled(self._stretches(*_windows(snippets)), len(snippets)) @ self.read_out + self.bias
 
     def gradients(self, snippets: Sequence[Snippet], labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The gradient of the mean loss for each of ``parameters``."""
+        """The gradient of the mean loss for each of ``parameters``. Long strings are convolved again, not kept."""
         windows, offsets, shares = _windows(snippets)
-        owner, firsts = arrays.owners(offsets), offsets[:-1]
-        inputs, active = self._convolve(windows)
-        highest = np.maximum.reduceat(active, firsts)
-        pooled = np.hstack([highest, np.add.reduceat(active * shares, firsts)])
-        error = ((sigmoid(pooled @ self.read_out + self.bias) - labels) / len(labels)).astype(active.dtype)
-
-        at_top = (active == highest[owner]).astype(active.dtype)
-        at_top /= np.add.reduceat(at_top, firsts)[owner]
+        kept = list(self._stretches(windows, offsets, shares)) if len(windows) <= _POSITIONS_AT_ONCE else None
+
+        def stretches() -> Iterable[_Stretch]:
+            return kept or self._stretches(windows, offsets, shares)
+
+        pooled = _pooled(stretches(), len(snippets)).astype(self.kernel.dtype)
+        error = ((sigmoid(pooled @ self.read_out + self.bias) - labels) / len(labels)).astype(pooled.dtype)
+        highest = pooled[:, :_FILTERS]
+        ties = np.zeros_like(highest)
+        for part in stretches():
+            ties[part.present] += np.add.reduceat((part.active == highest[part.owner]).astype(ties.dtype), part.firsts)
+
         of_highest, of_mean = np.split(self.read_out, 2)
-        at_filters = (at_top * of_highest + shares * of_mean) * error[owner, None] * (active > 0)
-        at_inputs = (at_filters @ self.kernel.T).reshape(-1, _EMBEDDING)
-        symbols = windows.ravel()
-        at_embedding = np.column_stack([np.bincount(symbols, column, len(self.embedding)) for column in at_inputs.T])
-        return at_embedding, inputs.T @ at_filters, at_filters.sum(axis=0), error @ pooled, error.sum(keepdims=True)
+        at_embedding, at_kernel, at_filter_bias = map(np.zeros_like, self.parameters[:3])
+        for part in stretches():
+            at_top = (part.active == highest[part.owner]) / ties[part.owner]
+            at_filters = (at_top * of_highest + part.shares * of_mean) * error[part.owner, None] * (part.active > 0)
+            at_inputs = (at_filters @ self.kernel.T).reshape(-1, _EMBEDDING)
+            at_embedding += np.column_stack([np.bincount(part.symbols, at, len(at_embedding)) for at in at_inputs.T])
+            at_kernel += part.inputs.T @ at_filters
+            at_filter_bias += at_filters.sum(axis=0)
+        return at_embedding, at_kernel, at_filter_bias, error @ pooled, error.sum(keepdims=True)
+
+    def _stretches(self, windows: np.ndarray, offsets: np.ndarray, shares: np.ndarray) -> Iterator[_Stretch]:
+        owner = arrays.owners(offsets)
+        for start in range(0, len(windows), _POSITIONS_AT_ONCE):
+            at = slice(start, start + _POSITIONS_AT_ONCE)
+            present, firsts = np.unique(owner[at], return_index=True)
+            yield _Stretch(windows[at].ravel(), shares[at], owner[at], present, firsts, *self._convolve(windows[at]))
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.embedding.take(windows, axis=0).reshape(len(windows), -1)
         return inputs, np.maximum(inputs @ self.kernel + self.filter_bias, 0)
 
 
+def _pooled(stretches: Iterable[_Stretch], count: int) -> np.ndarray:
+    """Each filter's maximum, and then each filter's mean, for each of ``count`` snippets."""
+    highest, mean = np.zeros((2, count, _FILTERS))
+    for part in stretches:
+        highest[part.present] = np.maximum(highest[part.present], np.maximum.reduceat(part.active, part.firsts))
+        mean[part.present] += np.add.reduceat(part.active * part.shares, part.firsts)
+    return np.hstack([highest, mean])
+
+
 def _windows(snippets: Sequence[Snippet]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The symbols around every position, the snippets' offsets, and each position's share in the mean of its string."""
     margin = "\0" * (_WIDTH // 2)

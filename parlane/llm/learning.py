@@ -58,10 +58,10 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _softened(labels: np.ndarray) -> np.ndarray:
+def _softened(labels: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
     """Platt's targets, which keep a probability as far from 0 and 1 as the number of examples warrants."""
-    positives = labels.sum()
-    return np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+    positives, negatives = (counts * labels).sum(), (counts * (1 - labels)).sum()
+    return np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
 
 
 @dataclass(frozen=True)
@@ -72,17 +72,18 @@ class Logistic:
     intercept: float
 
     @classmethod
-    def fit(cls, margins: np.ndarray, labels: np.ndarray) -> Logistic:
-        inputs, targets = np.column_stack([margins, np.ones(len(margins))]), _softened(labels)
+    def fit(cls, margins: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1) -> Logistic:
+        """Each margin and label stands for ``counts`` examples."""
+        inputs, targets = np.column_stack([margins, np.ones(len(margins))]), _softened(labels, counts)
 
         def loss(line: np.ndarray) -> float:
-            return (np.logaddexp(0, inputs @ line) - targets * (inputs @ line)).sum()
+            return (counts * (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))).sum()
 
         line = np.zeros(2)
         for _ in range(50):
             fitted = sigmoid(inputs @ line)
-            curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(2)
-            step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
+            curvature = (inputs.T * fitted * (1 - fitted) * counts) @ inputs + 1e-9 * np.eye(2)
+            step = np.linalg.solve(curvature, inputs.T @ (counts * (targets - fitted)))
             while loss(line + step) > loss(line):
                 step /= 2
             line += step

@@ -6,8 +6,8 @@ candidate, which a character network judges together with the text around it. Ru
 
 from __future__ import annotations
 
+import math
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from parlane.llm import arrays
 from parlane.llm.arrays import Batches
 from parlane.llm.char_network import CharNetwork, Snippet
-from parlane.llm.corpus import hash_sample, texts, whole_text, written
+from parlane.llm.corpus import texts, whole_text, written
 from parlane.llm.learning import FOLDS, Logistic
 from parlane.llm.secret_examples import generated_examples
 
@@ -43,10 +43,15 @@ _CANDIDATE = re.compile(
 # Numbers, dates and addresses of machines and mailboxes.
 _PLAINLY_HARMLESS = re.compile(r"[0-9+./-]+|[a-z0-9.-]+\.[a-z]{2,6}|[a-z]+\.[0-9]+")
 _BATCH_BYTES = 1 << 20
+_EPOCHS = 5
+# Weights are added as whole multiples of this, so that their mean doesn't depend on the order of adding.
+_WEIGHT_STEP = 2.0**-30
+_MARGIN_STEP = 2.0**-8
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64(), "lead": pa.int64()}
 )
 _FINDING = pa.schema({"before": pa.string(), "value": pa.string(), "after": pa.string(), "label": pa.int32()})
+_FINDING_COLUMNS = "before string, value string, after string, label int"
 
 
 class Span(NamedTuple):
@@ -107,36 +112,42 @@ def label_findings(docs: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(rows, _FINDING)
 
-    return texts(docs).mapInArrow(label, "before string, value string, after string, label int")
+    return texts(docs).mapInArrow(label, _FINDING_COLUMNS)
 
 
 def fit_secret_model(
-    findings: DataFrame, recall: float = 0.99, max_findings: int = 2000, max_chars: int = 512, generated: int = 4000
+    findings: DataFrame, recall: float = 0.99, shard_findings: int = 4000, generated: int = 4000
 ) -> SecretModel:
-    """Train on ``generated`` examples and a hash sample of ``max_findings`` distinct findings of up to ``max_chars``.
+    """Learn from all distinct findings, whatever their number and length. Those with a null field are ignored.
+
+    They are dealt to shards of about ``shard_findings``, each with ``generated`` examples of its own. In every epoch
+    tasks train the network on each shard, and Spark averages the results.
 
     A quarter of the values is set aside to calibrate the network. The threshold is one half, or as much lower as it
-    must be for the expected recall of new secrets to reach ``recall``. Findings with a null field are ignored.
+    must be for the expected recall of new secrets to reach ``recall``.
     """
-    usable = findings.select(*_FINDING.names).where(F.length(F.concat("before", "value", "after")) <= max_chars)
-    sample = hash_sample(written(usable.where("label IN (0, 1)").distinct()), F.xxhash64(*_FINDING.names), max_findings)
-    examples = [((before, value, after), label) for before, value, after, label in sample.collect()]
-    surroundings = [(before, after) for (before, _, after), label in examples if not label]
-    snippets, labels = zip(*examples, *generated_examples(generated, surroundings, CONTEXT_CHARS))
-
-    labels = np.array(labels)
-    aside = np.array([zlib.crc32(value.encode()) % FOLDS == 0 for _, value, _ in snippets])
-    network = CharNetwork.fit([snippets[row] for row in np.flatnonzero(~aside)], labels[~aside])
-    margins = network.margins([snippets[row] for row in np.flatnonzero(aside)])
-    calibration = Logistic.fit(margins, labels[aside])
-    threshold = recall_threshold(calibration(margins[labels[aside] == 1]), recall)
+    distinct = written(findings.select(*_FINDING.names).dropna().where("label IN (0, 1)").distinct())
+    shards = max(1, math.ceil(distinct.count() / shard_findings))
+    examples = written(_sharded_examples(distinct, shards, generated))
+    is_aside = F.crc32(F.col("value").cast("binary")) % FOLDS == 0
+
+    network = CharNetwork.untrained(np.random.default_rng(0))
+    for epoch in range(_EPOCHS):
+        network = _averaged_epoch(network, examples.where(~is_aside).repartition(shards, "shard"), epoch)
+    margins, labels, counts = _margin_counts(network, examples.where(is_aside))
+    calibration = Logistic.fit(margins, labels, counts)
+    threshold = recall_threshold(calibration(margins[labels == 1]), recall, counts[labels == 1])
     return SecretModel(network, calibration, min(0.5, threshold))
 
 
-def recall_threshold(secrets: np.ndarray, recall: float) -> float:
-    """The highest of these scores that a new secret's reaches with the chance ``recall``; zero if they are too few."""
-    may_miss = int((1 - recall) * (len(secrets) + 1))
-    return float(np.sort(secrets)[may_miss - 1]) if may_miss else 0.0
+def recall_threshold(secrets: np.ndarray, recall: float, counts: np.ndarray | int = 1) -> float:
+    """The highest of these scores that a new secret's reaches with the chance ``recall``; zero if they are too few.
+
+    Each score stands for ``counts`` secrets.
+    """
+    order, counts = np.argsort(secrets), np.broadcast_to(counts, secrets.shape)
+    may_miss = int((1 - recall) * (counts.sum() + 1))
+    return float(secrets[order[np.searchsorted(np.cumsum(counts[order]), may_miss)]]) if may_miss else 0.0
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -168,6 +179,56 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mark: str = "[REDACTED]"
     return docs.withColumn("text", F.coalesce(F.arrow_udf(redacted, "string")(whole_text()), "text"))
 
 
+def _sharded_examples(findings: DataFrame, shards: int, generated: int) -> DataFrame:
+    """Every finding with its ``shard``, and per shard ``generated`` examples in the surroundings of harmless ones."""
+
+    def complete(key: tuple[pa.Scalar], _: pa.Table, shard: pa.Table) -> pa.Table:
+        number, shard = key[0].as_py(), _in_order(shard)
+        examples = list(zip(_snippets(shard), map(int, shard["label"].to_pylist())))
+        surroundings = [(before, after) for (before, _, after), label in examples if not label]
+        examples += generated_examples(generated, surroundings, CONTEXT_CHARS, seed=number)
+        rows = [dict(zip(_FINDING.names, (*snippet, label)), shard=number) for snippet, label in examples]
+        return pa.Table.from_pylist(rows, _FINDING.append(pa.field("shard", pa.int64())))
+
+    numbers = findings.sparkSession.range(shards, numPartitions=1).toDF("shard")
+    dealt = findings.withColumn("shard", F.pmod(F.xxhash64(*_FINDING.names), shards))
+    every_shard, own_findings = (rows.repartition(shards, "shard").groupBy("shard") for rows in (numbers, dealt))
+    return every_shard.cogroup(own_findings).applyInArrow(complete, f"{_FINDING_COLUMNS}, shard bigint")
+
+
+def _averaged_epoch(network: CharNetwork, examples: DataFrame, epoch: int) -> CharNetwork:
+    """The mean of the networks that one pass over each shard makes of ``network``."""
+
+    def train(shard: pa.Table) -> pa.Table:
+        shard = _in_order(shard)
+        weights = network.after_epoch(_snippets(shard), shard["label"].to_numpy(), epoch, _EPOCHS).weights
+        return pa.table({"place": np.arange(len(weights)), "steps": np.rint(weights / _WEIGHT_STEP).astype(np.int64)})
+
+    trained = examples.groupBy("shard").applyInArrow(train, "place bigint, steps bigint")
+    means = trained.groupBy("place").agg((F.sum("steps") / F.count("*") * _WEIGHT_STEP).alias("weight"))
+    return network.with_weights(means.toArrow().sort_by("place")["weight"].to_numpy())
+
+
+def _margin_counts(network: CharNetwork, examples: DataFrame) -> list[np.ndarray]:
+    """Margins, labels and how many examples have them. Margins are rounded down, which errs on the side of recall."""
+
+    def judge(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.bounded(batches, "value", _BATCH_BYTES):
+            margins = np.floor(network.margins(_snippets(batch)) / _MARGIN_STEP) * _MARGIN_STEP
+            yield pa.record_batch({"margin": margins, "label": batch["label"]})
+
+    counts = examples.mapInArrow(judge, "margin double, label int").groupBy("margin", "label").count()
+    return [column.to_numpy() for column in _in_order(counts.toArrow()).columns]
+
+
+def _in_order(rows: pa.Table) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in rows.column_names])
+
+
+def _snippets(rows: pa.Table | pa.RecordBatch) -> list[Snippet]:
+    return list(zip(*(rows[name].to_pylist() for name in ("before", "value", "after"))))
+
+
 def _matching(column: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
         yield row, column[row].as_py()
