@@ -1,24 +1,29 @@
 """Value at risk by historical simulation: today's holdings under the price moves of every past trading day.
 
-A security's moves travel as one array, whose length the calendar bounds. Holdings are multiplied out by scenario only
-after their last shuffle, where the sums per portfolio combine at once.
+A security's quotes and a holding's quantities travel as arrays, whose length the calendar bounds. A portfolio's losses
+are one product of matrices, days by securities times securities by scenarios, so no row is ever made per scenario.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlane.analytics.portfolios import PORTFOLIO_DAY
-from parlane.execution import checkpoint
+from parlane.execution import checkpoint, task_count
 from parlane.functions.amounts import finite
-from parlane.layouts import SECURITY_DAY
 from parlane.monitoring.prices import without_spikes
 from parlane.operators.calendar import trading_days
-from parlane.operators.latest import lot_totals, security_history
+from parlane.operators.latest import lot_totals, on_dates, security_history
 from parlane.operators.skew import join_by_security, widely_held
 
-_LANES = 16
+_ROWS_PER_LANE = 200_000
 
 
 def historical_value_at_risk(prices: DataFrame, calendar: DataFrame, one_in: int = 20) -> DataFrame:
@@ -28,32 +33,29 @@ def historical_value_at_risk(prices: DataFrame, calendar: DataFrame, one_in: int
     revert count as missing, and a price that more than doubles or halves gives no move. Short lots gain from a fall.
     """
     days, hot = trading_days(calendar).select("pricing_dt", "day_no"), checkpoint(widely_held(prices))
-    quotes = checkpoint(_with_moves(without_spikes(prices).join(F.broadcast(days), "pricing_dt")))
-    moved = quotes.where("move is not null")
-    moves = moved.groupBy("cusip_id").agg(F.collect_list(F.struct("pricing_dt", "move")).alias("moves"))
-
-    lots = lot_totals(prices, F.sum(finite("holdings_qty")).alias("quantity"), by=["currency_typ"])
-    holdings = (
-        join_by_security(lots.where("quantity is not null"), quotes.select(*SECURITY_DAY, "price"), SECURITY_DAY, hot)
-        .groupBy("portfolio_id", "currency_typ", "cusip_id")
-        .agg(F.expr("collect_list(struct(pricing_dt, quantity * price / 100 as value)) as days"))
-    )
-    losses = (
-        join_by_security(holdings, moves, ["cusip_id"], hot, "left")
-        .repartition("portfolio_id", F.pmod(F.xxhash64("cusip_id"), _LANES))
-        .select("portfolio_id", "currency_typ", "moves", F.inline("days"))
-        .selectExpr("*", "inline_outer(filter(moves, past -> past.pricing_dt <= pricing_dt)) as (scenario_dt, move)")
-        .groupBy(*PORTFOLIO_DAY, "scenario_dt")
-        .agg(F.expr("0 - sum(value * move) as loss"))
-        .groupBy(*PORTFOLIO_DAY)
-        .agg(F.collect_list("loss").alias("losses"))
-    )
-    count = F.col("scenario_count")
-    unmoved = F.array_repeat(F.lit(0.0), (count - F.size("losses")).cast("int"))
-    worst = F.slice(F.sort_array(F.concat("losses", unmoved), asc=False), 1, F.ceil(count / one_in).cast("int"))
+    quotes = _with_moves(without_spikes(prices).join(F.broadcast(days), "pricing_dt"))
+    histories = checkpoint(_as_arrays(quotes, ["cusip_id"], "quoted_on", "price", "move"))
+    quoted = histories.selectExpr("inline(arrays_zip(quoted_on, move))").groupBy("quoted_on")
+    is_scenario = dict(sorted(quoted.agg(F.count("move") > 0).collect()))
+    reported = [day for day, count in zip(is_scenario, accumulate(is_scenario.values())) if count >= one_in]
+
+    tasks = task_count(prices.sparkSession, prices.count())
+    by_holding = on_dates(prices, reported).repartition(tasks, "portfolio_id", "cusip_id")
+    lots = lot_totals(by_holding, F.sum(finite("holdings_qty")).alias("quantity"), by=["currency_typ"])
+    holding = ["portfolio_id", "currency_typ", "cusip_id"]
+    holdings = _as_arrays(lots.where("quantity is not null"), holding, "held_on", "quantity")
+    partial = _lane_losses(_in_lanes(join_by_security(holdings, histories, ["cusip_id"], hot), prices), is_scenario)
+
+    def worst(losses: Column | str) -> Column:
+        return F.slice(F.sort_array(losses, asc=False), 1, F.ceil(F.col("scenario_count") / one_in).cast("int"))
+
+    total = "aggregate(slice(parts, 2, size(parts)), parts[0], (total, part) -> zip_with(total, part, (a, b) -> a + b))"
+    # The losses of a portfolio's only lane are final, so all but the worst can stay behind.
     return (
-        losses.join(F.broadcast(_scenario_counts(days, moved).where(count >= one_in)), "pricing_dt")
-        .withColumn("worst", worst)
+        partial.withColumn("losses", F.when(F.col("lanes") == 1, worst("losses")).otherwise(F.col("losses")))
+        .groupBy(*PORTFOLIO_DAY, "scenario_count")
+        .agg(F.collect_list("losses").alias("parts"))
+        .withColumn("worst", worst(F.expr(total)))
         .selectExpr(
             *PORTFOLIO_DAY,
             "scenario_count",
@@ -70,8 +72,46 @@ def _with_moves(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("move", F.when(follows & is_plausible, price / before - 1))
 
 
-def _scenario_counts(days: DataFrame, moved: DataFrame) -> DataFrame:
-    """One row per trading day, with the number of days up to it on which any price moved."""
-    scenarios = moved.selectExpr("pricing_dt", "true as is_scenario").distinct()
-    so_far = F.count("is_scenario").over(Window.orderBy("pricing_dt")).alias("scenario_count")
-    return days.join(scenarios, "pricing_dt", "left").select("pricing_dt", so_far)
+def _as_arrays(daily: DataFrame, keys: Sequence[str], dates: str, *values: str) -> DataFrame:
+    """One row per key, with its pricing dates in the array ``dates`` and each of ``values`` in the same order."""
+    days = daily.groupBy(*keys).agg(F.collect_list(F.struct(F.col("pricing_dt").alias(dates), *values)).alias("days"))
+    return days.select(*keys, *(f"days.{name}" for name in (dates, *values)))
+
+
+def _in_lanes(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add each holding's ``lane``, one of as many ``lanes`` as its portfolio needs for each to fit in a task."""
+    sizes = prices.groupBy(F.col("portfolio_id").alias("large_id")).count().where(F.col("count") > _ROWS_PER_LANE)
+    lanes = F.coalesce(F.ceil(F.col("count") / _ROWS_PER_LANE), F.lit(1))
+    return holdings.join(F.broadcast(sizes), F.expr("portfolio_id <=> large_id"), "left").select(
+        *holdings.columns, lanes.alias("lanes"), F.pmod(F.xxhash64("cusip_id"), lanes).alias("lane")
+    )
+
+
+def _lane_losses(holdings: DataFrame, is_scenario: dict[date, bool]) -> DataFrame:
+    """Per lane and day with a priced lot, the ``losses`` under all scenarios up to that day, by date.
+
+    ``is_scenario`` has every day with a quote, in order.
+    """
+    dates, scenarios = np.array(list(is_scenario), "datetime64[D]"), np.array(list(is_scenario.values()), bool)
+    scenario_counts, lane = np.cumsum(scenarios), ["portfolio_id", "currency_typ", "lanes"]
+
+    def revalue(rows: pa.Table) -> pa.Table:
+        def by_day(on: str, name: str) -> np.ndarray:
+            days, values = rows[on].combine_chunks(), rows[name].combine_chunks().flatten()
+            grid = np.full((len(rows), len(dates)), np.nan)
+            places = np.searchsorted(dates, days.flatten().to_numpy(zero_copy_only=False))
+            grid[days.value_parent_indices().to_numpy(), places] = values.to_numpy(zero_copy_only=False)
+            return grid
+
+        values = by_day("held_on", "quantity") * by_day("quoted_on", "price") / 100
+        moves, is_absent = by_day("quoted_on", "move")[:, scenarios], np.isnan(values)
+        held = ~is_absent.all(axis=0)
+        losses = 0 - np.where(is_absent, 0, values)[:, held].T @ np.where(np.isnan(moves), 0, moves)
+        counts = scenario_counts[held]
+        past = losses[np.arange(losses.shape[1]) < counts[:, None]]
+        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), past)
+        keys = {name: pa.repeat(rows[name][0], len(counts)) for name in lane}
+        return pa.table(keys | {"pricing_dt": dates[held], "scenario_count": counts, "losses": lists})
+
+    schema = "portfolio_id string, currency_typ string, lanes bigint, pricing_dt date, scenario_count bigint"
+    return holdings.groupBy(*lane, "lane").applyInArrow(revalue, f"{schema}, losses array<double>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from parlane.session import shared_folder
 
 SMALL_TABLE_ROWS = 100_000
+ROWS_PER_TASK = 500_000
 
 _MAX_CONCURRENT_ACTIONS = 8
 
@@ -53,6 +55,14 @@ def across_all_cores(texts: DataFrame, key: str) -> DataFrame:
     return texts if texts.rdd.getNumPartitions() >= cores else texts.repartition(cores, key)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The partitions that keep all cores busy and give each about ``ROWS_PER_TASK`` of so many rows at most.
+
+    Spark sizes a shuffle's partitions by compressed bytes, and the feeds take many times as much in a task's memory.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, wait for all of them and return their results."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

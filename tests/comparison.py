@@ -58,6 +58,22 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, {len(expected)} expected"
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute ``df``, and count the rows that the shuffles of its plan wrote."""
+
+    def below(plan) -> int:
+        name, children = plan.nodeName(), plan.children()
+        if name == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

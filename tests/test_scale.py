@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parlane.analytics import value_at_risk
 from parlane.execution import broadcast_if_small, control_table
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
 from parlane.operators import runs, skew
@@ -20,7 +21,7 @@ from parlane.session import shared_folder
 from parlane.sinks.feed_table import FeedTable
 from parlane.sources.tables import Tables
 from tests.builders import bond, frame, price
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_rows, physical_plan, shuffled_rows
 
 # Makes a few megabytes behave like terabytes: nothing is small enough to broadcast, and hot partitions get split.
 AS_IF_HUGE = {
@@ -43,6 +44,18 @@ def holdings(spark) -> DataFrame:
     )
 
 
+@pytest.fixture
+def december(spark) -> DataFrame:
+    """A month of moving prices for two portfolios, one without a name, that hold the same six issuers."""
+    lots = [
+        price(date(2023, 12, day), f"I{issuer}", 100 + day * issuer % 7 / 4, portfolio_id=owner)
+        for day in range(1, 32)
+        for issuer in range(1, 7)
+        for owner in ("P1", None)
+    ]
+    return frame(spark, PRICE.table, lots)
+
+
 def test_a_daily_export_reads_only_its_dates_and_columns(spark, awkward_dir, warehouse):
     bonds, prices, calendar = Tables(spark, awkward_dir).feeds
     table = FeedTable(warehouse, PRICE)
@@ -122,3 +135,14 @@ def test_a_cluster_must_name_its_shared_folder(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_value_at_risk_shuffles_no_row_per_scenario(december, calendar):
+    assert shuffled_rows(value_at_risk.historical_value_at_risk(december, calendar, one_in=4)) < 2 * december.count()
+
+
+def test_value_at_risk_is_the_same_for_portfolios_in_several_lanes(december, calendar, monkeypatch):
+    whole = value_at_risk.historical_value_at_risk(december, calendar, one_in=4).collect()
+    monkeypatch.setattr(value_at_risk, "_ROWS_PER_LANE", 50)
+    assert len(whole) == 32
+    assert_same_rows(value_at_risk.historical_value_at_risk(december, calendar, one_in=4).collect(), whole)
