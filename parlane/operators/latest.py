@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parlane.functions.amounts import finite_sql, positive
 from parlane.layouts import HOLDING_DAY, SECURITY_DAY
+from parlane.operators.skew import by_shuffle
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -40,28 +41,39 @@ def identified(bonds: DataFrame) -> DataFrame:
 
 def latest_load_rows(rows: DataFrame, keys: Sequence[str] = SECURITY_DAY) -> DataFrame:
     """All rows with the greatest ``load_ts`` of their key, unchanged. Null is a key like any other."""
-    return _join_later_loads(rows, keys, "left_anti")
+    last, earlier = _join_later_loads(rows, keys, "left_anti")
+    return last.union(earlier)
 
 
 def with_superseded_flag(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``superseded``: whether a later load holds the row's key."""
-    joined = _join_later_loads(rows, keys, "left")
-    return joined.select(*rows.columns, F.col("latest_ts").isNotNull().alias("superseded"))
+    last, earlier = _join_later_loads(rows, keys, "left")
+    flagged = earlier.select(*rows.columns, F.col("latest_ts").isNotNull())
+    return last.select(*rows.columns, F.lit(False).alias("superseded")).union(flagged)
 
 
-def _join_later_loads(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join each row to its key's latest load, if that is a later one.
+def _join_later_loads(rows: DataFrame, keys: Sequence[str], how: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of each date's last load, and the others joined to their key's latest load if that is a later one.
 
-    Only keys that were loaded more than once take part, and these are few. Spark broadcasts them if
-    their size allows; otherwise both sides get a fresh shuffle, in which it can split a hot key.
+    Nothing supersedes a date's last load and its first supersedes nothing, so a date that was loaded once is never
+    shuffled. For the others both sides get a fresh shuffle, in which Spark can split a hot key.
     """
+    day = "pricing_dt" if "pricing_dt" in keys else "true"
+    one_row_per_date = F.broadcast(
+        rows.groupBy(F.expr(f"{day} as reloaded_dt"))
+        .agg(F.min("load_ts").alias("first_ts"), F.max("load_ts").alias("last_ts"))
+        .where("first_ts < last_ts")
+    )
+    before_last = F.expr(f"{day} <=> reloaded_dt and load_ts < last_ts")
+    after_first = F.expr(f"{day} <=> reloaded_dt and load_ts > first_ts")
     reloaded = (
-        rows.groupBy(*(F.col(key).alias(f"reloaded_{key}") for key in keys))
-        .agg(F.min("load_ts").alias("first_ts"), F.max("load_ts").alias("latest_ts"))
-        .where("first_ts < latest_ts")
+        rows.join(one_row_per_date, after_first, "left_semi")
+        .groupBy(*(F.col(key).alias(f"reloaded_{key}") for key in keys))
+        .agg(F.max("load_ts").alias("latest_ts"))
     )
+    last, earlier = (rows.join(one_row_per_date, before_last, side) for side in ("left_anti", "left_semi"))
     same_key = " and ".join(f"{key} <=> reloaded_{key}" for key in keys)
-    return rows.join(reloaded, F.expr(f"{same_key} and load_ts < latest_ts"), how)
+    return last, earlier.join(by_shuffle(reloaded), F.expr(f"{same_key} and load_ts < latest_ts"), how)
 
 
 def newest_load_of_date(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from parlane.execution import broadcast_if_small, control_table
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
 from parlane.operators import runs, skew
 from parlane.operators.calendar import run_on, with_run_schedule
-from parlane.operators.latest import latest_load_rows
+from parlane.operators.latest import latest_load_rows, with_superseded_flag
 from parlane.plans import landing
 from parlane.session import shared_folder
 from parlane.sinks.feed_table import FeedTable
@@ -146,3 +146,25 @@ def test_value_at_risk_is_the_same_for_portfolios_in_several_lanes(december, cal
     monkeypatch.setattr(value_at_risk, "_ROWS_PER_LANE", 50)
     assert len(whole) == 32
     assert_same_rows(value_at_risk.historical_value_at_risk(december, calendar, one_in=4).collect(), whole)
+
+
+def test_only_reloaded_dates_are_shuffled_for_the_latest_load(spark, december, configure):
+    configure(AS_IF_HUGE)
+    reload = frame(spark, PRICE.table, [price(date(2023, 12, 4), "I1", load_ts=datetime(2024, 1, 3))])
+    current = latest_load_rows(december.union(reload))
+    assert shuffled_rows(current) < december.count() / 2
+    assert current.count() == december.count() - 1
+
+
+@pytest.mark.parametrize("keys", [SECURITY_DAY, ["cusip_id"]])
+def test_null_keys_are_superseded_like_others_and_null_load_times_never(spark, keys):
+    rows = spark.range(60).selectExpr(
+        "id",
+        "date '2024-01-02' + int(nullif(id % 3, 0)) as pricing_dt",
+        "string(nullif(id % 7, 0)) as cusip_id",
+        "timestamp_ntz '2024-01-03' + make_dt_interval(int(nullif(id % 5, 0))) as load_ts",
+    )
+    is_old = F.coalesce(F.col("load_ts") < F.max("load_ts").over(Window.partitionBy(*keys)), F.lit(False))
+    expected = sorted(rows.withColumn("superseded", is_old).collect())
+    assert sorted(with_superseded_flag(rows, keys).collect()) == expected
+    assert sorted(latest_load_rows(rows, keys).collect()) == [row[:-1] for row in expected if not row.superseded]
