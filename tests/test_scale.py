@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parlane.analytics import value_at_risk
+from parlane import execution
+from parlane.analytics import portfolios, value_at_risk
 from parlane.execution import broadcast_if_small, control_table
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
 from parlane.operators import runs, skew
@@ -168,3 +169,9 @@ def test_null_keys_are_superseded_like_others_and_null_load_times_never(spark, k
     expected = sorted(rows.withColumn("superseded", is_old).collect())
     assert sorted(with_superseded_flag(rows, keys).collect()) == expected
     assert sorted(latest_load_rows(rows, keys).collect()) == [row[:-1] for row in expected if not row.superseded]
+
+
+def test_issuers_are_ranked_in_more_tasks_as_the_lots_grow(december, monkeypatch):
+    assert shuffled_rows(portfolios.issuer_concentration(december)) <= 2 * december.count()
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 12)
+    assert portfolios.issuer_concentration(december).rdd.getNumPartitions() >= 31
