@@ -164,20 +164,7 @@ def run_prices(passed_runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     On a holiday it is the highest current price of that day that differs from the ``base_price``, if
     there is one. Holiday prices pass no gate, so it may be zero.
     """
-    run_days = broadcast_if_small(passed_runs).withColumn("day", F.explode("days"))
-    on_holidays = (
-        snapshots.withColumnRenamed("pricing_dt", "day")
-        .join(run_days.where("day != expected_dt"), ["day", "as_of_ts"], "left_semi")
-        .select("day", "as_of_ts", "cusip_id", "top_price", "second_price")
-    )
-    return (
-        deliverable(snapshots)
-        .withColumnRenamed("pricing_dt", "expected_dt")
-        .join(run_days, ["expected_dt", "as_of_ts"])
-        .join(by_shuffle(on_holidays), ["day", "as_of_ts", "cusip_id"], "left")
-        .withColumn("prices", F.coalesce(F.nullif("top_price", "base_price"), "second_price", "base_price"))
-        .drop("top_price", "second_price")
-    )
+    return _prices_to_send(_run_days(passed_runs), snapshots)
 
 
 def delivery_rows(passed_runs: DataFrame, snapshots: DataFrame, bonds: DataFrame) -> DataFrame:
@@ -194,8 +181,7 @@ def delivery_rows(passed_runs: DataFrame, snapshots: DataFrame, bonds: DataFrame
 def delivered_keys(passed_runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The columns of passed runs with the ``pricing_date`` and ``cusip9`` of each row that they deliver."""
     securities = deliverable(snapshots).withColumnsRenamed({"pricing_dt": "expected_dt", "cusip_id": "cusip9"})
-    run_days = broadcast_if_small(passed_runs).withColumn("day", F.explode("days"))
-    rows = securities.join(run_days, ["expected_dt", "as_of_ts"])
+    rows = securities.join(_run_days(passed_runs), ["expected_dt", "as_of_ts"])
     return rows.select(*passed_runs.columns, compact_date("day").alias("pricing_date"), "cusip9")
 
 
@@ -223,6 +209,29 @@ def holiday_price_changes(runs: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def _run_days(runs: DataFrame) -> DataFrame:
+    return broadcast_if_small(runs).withColumn("day", F.explode("days"))
+
+
+def _prices_to_send(run_days: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Only the copies for holidays need a second price, so only they are shuffled to find it."""
+    securities = deliverable(snapshots).withColumnRenamed("pricing_dt", "expected_dt")
+    own_days, holidays = run_days.where("day = expected_dt"), run_days.where("day != expected_dt")
+    on_holidays = (
+        snapshots.withColumnRenamed("pricing_dt", "day")
+        .join(holidays, ["day", "as_of_ts"], "left_semi")
+        .select("day", "as_of_ts", "cusip_id", "top_price", "second_price")
+    )
+    repriced = (
+        securities.join(holidays, ["expected_dt", "as_of_ts"])
+        .join(by_shuffle(on_holidays), ["day", "as_of_ts", "cusip_id"], "left")
+        .withColumn("prices", F.coalesce(F.nullif("top_price", "base_price"), "second_price", "base_price"))
+        .drop("top_price", "second_price")
+    )
+    as_stored = securities.join(own_days, ["expected_dt", "as_of_ts"]).withColumn("prices", F.col("base_price"))
+    return repriced.unionByName(as_stored)
+
+
 def _replaced_ts(feed: DataFrame) -> Column:
     never = F.lit(None).cast("timestamp_ntz").alias("replaced_ts")
     return F.col("replaced_ts") if "replaced_ts" in feed.columns else never

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime
+from itertools import starmap
 from types import SimpleNamespace
 
 import pytest
@@ -57,6 +58,18 @@ def december(spark) -> DataFrame:
     return frame(spark, PRICE.table, lots)
 
 
+@pytest.fixture
+def one_day(spark) -> tuple[DataFrame, DataFrame]:
+    """The bond and price rows of 600 securities on 2 January."""
+    keys = [(date(2024, 1, 2), f"C{number}") for number in range(600)]
+    return frame(spark, BOND.table, starmap(bond, keys)), frame(spark, PRICE.table, starmap(price, keys))
+
+
+@pytest.fixture
+def next_run(spark, calendar) -> DataFrame:
+    return runs.on_all_loads(with_run_schedule(run_on(spark, date(2024, 1, 3)), calendar))
+
+
 def test_a_daily_export_reads_only_its_dates_and_columns(spark, awkward_dir, warehouse):
     bonds, prices, calendar = Tables(spark, awkward_dir).feeds
     table = FeedTable(warehouse, PRICE)
@@ -175,3 +188,9 @@ def test_issuers_are_ranked_in_more_tasks_as_the_lots_grow(december, monkeypatch
     assert shuffled_rows(portfolios.issuer_concentration(december)) <= 2 * december.count()
     monkeypatch.setattr(execution, "ROWS_PER_TASK", 12)
     assert portfolios.issuer_concentration(december).rdd.getNumPartitions() >= 31
+
+
+def test_a_run_without_a_holiday_is_priced_without_a_shuffle(one_day, next_run):
+    judged = runs.judge_runs(next_run, *one_day)
+    priced = runs.run_prices(judged.passed, judged.snapshots)
+    assert shuffled_rows(priced) == 0 and priced.count() == 600
