@@ -168,11 +168,18 @@ def run_prices(passed_runs: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def delivery_rows(passed_runs: DataFrame, snapshots: DataFrame, bonds: DataFrame) -> DataFrame:
-    """The columns of passed runs with the rows that they deliver, the repriced copies for holidays included."""
-    priced = run_prices(passed_runs, snapshots).withColumn("pricing_dt", F.col("expected_dt"))
+    """The columns of passed runs with the rows that they deliver, the repriced copies for holidays included.
+
+    Runs are joined last, so their columns aren't shuffled, and those that send the same rows share the join.
+    """
+    run_days, sent = _run_days(passed_runs), ["expected_dt", "as_of_ts", "day"]
+    load = [*SECURITY_DAY, "load_ts"]
+    priced = _prices_to_send(run_days.select(sent).distinct(), snapshots).withColumnRenamed("expected_dt", "pricing_dt")
     return (
         on_dates(bonds, passed_runs.select("expected_dt"))
-        .join(by_shuffle(priced), [*SECURITY_DAY, "load_ts"])
+        .join(by_shuffle(priced), load)
+        .withColumnRenamed("pricing_dt", "expected_dt")
+        .join(run_days, sent)
         .withColumn("pricing_date", compact_date("day"))
         .selectExpr(*passed_runs.columns, "pricing_date", "cusip_id as cusip9", "prices", *ANALYTICS)
     )

@@ -194,3 +194,10 @@ def test_a_run_without_a_holiday_is_priced_without_a_shuffle(one_day, next_run):
     judged = runs.judge_runs(next_run, *one_day)
     priced = runs.run_prices(judged.passed, judged.snapshots)
     assert shuffled_rows(priced) == 0 and priced.count() == 600
+
+
+def test_runs_that_send_the_same_rows_share_their_shuffle(one_day, next_run):
+    judged = runs.judge_runs(next_run.withColumn("version", F.expr("explode(sequence(1, 5))")), *one_day)
+    rows = runs.delivery_rows(judged.passed, judged.snapshots, one_day[0])
+    assert shuffled_rows(rows) < 3 * 600
+    assert len({(row.version, row.cusip9) for row in rows.collect()}) == len(rows.collect()) == 5 * 600
