@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parlane.execution import broadcast_if_small, checkpoint, control_table
+from parlane.execution import broadcast_if_small, checkpoint, control_table, task_count
 from parlane.functions.amounts import is_bad_price, scaled_price
 from parlane.functions.dates import compact_date, wall_time
 from parlane.layouts import ANALYTICS, SECURITY_DAY
@@ -42,7 +42,7 @@ class JudgedRuns:
 
 
 def judge_runs(runs: DataFrame, bonds: DataFrame, prices: DataFrame, carry: Sequence[str] = ()) -> JudgedRuns:
-    """Put runs through the gates now. The price feed is read once, and only for their dates."""
+    """Put runs through the gates now. The prices are read once, and only for their dates."""
     runs = control_table(runs)
     snapshots = checkpoint(security_snapshots(runs, bonds, prices, carry))
     return JudgedRuns(control_table(run_verdicts(runs, snapshots)), snapshots)
@@ -92,12 +92,15 @@ def security_snapshots(runs: DataFrame, bonds: DataFrame, prices: DataFrame, car
         prices.select(*load, _replaced_ts(prices), F.lit(False).alias("is_bond"), price), allowMissingColumns=True
     )
     of_security = f"over (partition by {', '.join(_SNAPSHOT_SECURITY)})"
-    return (
+    seen = (
         on_dates(both_feeds, runs.selectExpr(_EACH_DAY))
         .join(broadcast_if_small(runs).selectExpr(_EACH_DAY, "as_of_ts").distinct(), "pricing_dt")
         .where("load_ts <= as_of_ts and (replaced_ts is null or replaced_ts > as_of_ts)")
-        .groupBy(*_SNAPSHOT_SECURITY, "is_bond", "load_ts", "prices")
+    )
+    return (
+        seen.groupBy(*_SNAPSHOT_SECURITY, "is_bond", "load_ts", "prices")
         .agg(F.count("*").alias("repeats"), *(F.max(name).alias(name) for name in carry))
+        .repartition(task_count(runs.sparkSession, seen.count()), *SECURITY_DAY)
         .selectExpr(
             "*",
             f"max(if(is_bond, load_ts, null)) {of_security} as bond_load_ts",

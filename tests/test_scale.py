@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import date, datetime
 from itertools import starmap
 from types import SimpleNamespace
@@ -201,3 +202,9 @@ def test_runs_that_send_the_same_rows_share_their_shuffle(one_day, next_run):
     rows = runs.delivery_rows(judged.passed, judged.snapshots, one_day[0])
     assert shuffled_rows(rows) < 3 * 600
     assert len({(row.version, row.cusip9) for row in rows.collect()}) == len(rows.collect()) == 5 * 600
+
+
+def test_snapshots_take_more_tasks_as_the_feeds_grow(one_day, next_run, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 50)
+    snapshots = runs.security_snapshots(next_run, *one_day)
+    assert max(Counter(snapshots.select(F.spark_partition_id()).collect()).values()) <= 50
