@@ -176,11 +176,14 @@ def delivery_rows(passed_runs: DataFrame, snapshots: DataFrame, bonds: DataFrame
     Runs are joined last, so their columns aren't shuffled, and those that send the same rows share the join.
     """
     run_days, sent = _run_days(passed_runs), ["expected_dt", "as_of_ts", "day"]
-    load = [*SECURITY_DAY, "load_ts"]
-    priced = _prices_to_send(run_days.select(sent).distinct(), snapshots).withColumnRenamed("expected_dt", "pricing_dt")
+    priced = (
+        _prices_to_send(run_days.select(sent).distinct(), snapshots)
+        .repartition(task_count(bonds.sparkSession, snapshots.count()), "expected_dt", "cusip_id", "load_ts")
+        .withColumnRenamed("expected_dt", "pricing_dt")
+    )
     return (
         on_dates(bonds, passed_runs.select("expected_dt"))
-        .join(by_shuffle(priced), load)
+        .join(by_shuffle(priced), [*SECURITY_DAY, "load_ts"])
         .withColumnRenamed("pricing_dt", "expected_dt")
         .join(run_days, sent)
         .withColumn("pricing_date", compact_date("day"))

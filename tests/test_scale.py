@@ -208,3 +208,10 @@ def test_snapshots_take_more_tasks_as_the_feeds_grow(one_day, next_run, monkeypa
     monkeypatch.setattr(execution, "ROWS_PER_TASK", 50)
     snapshots = runs.security_snapshots(next_run, *one_day)
     assert max(Counter(snapshots.select(F.spark_partition_id()).collect()).values()) <= 50
+
+
+def test_delivery_rows_take_more_tasks_as_the_feeds_grow(one_day, next_run, monkeypatch):
+    judged = runs.judge_runs(next_run, *one_day)
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 25)
+    rows = runs.delivery_rows(judged.passed, judged.snapshots, one_day[0])
+    assert max(Counter(rows.select(F.spark_partition_id()).collect()).values()) <= 50
