@@ -14,7 +14,7 @@ from parlane.operators.alerts import ALERT_KEY, file_alerts
 from parlane.operators.feed_rows import cleaned_rows, lenient_rows
 from parlane.operators.file_checks import ACCEPTED, judge_files, pricing_date_failure, with_expected_date
 from parlane.sinks.feed_table import CANDIDATE_COLUMNS, FeedTable
-from parlane.sinks.warehouse import Warehouse, schema_of
+from parlane.sinks.warehouse import Warehouse, schema_of, several_open_files
 from parlane.sources.drops import BROADCAST_FILES, DROP_COLUMNS, DROP_SCHEMA
 from parlane.sources.folders import list_folder, read_drops
 from parlane.sources.tables import StoredFeeds, Tables
@@ -161,9 +161,13 @@ def feeds_with_history(warehouse: Warehouse, calendar: DataFrame) -> StoredFeeds
 
 
 def store_history(tables: Tables, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Start the warehouse's feed tables from the history among the input tables."""
+    """Start the warehouse's feed tables from the history among the input tables.
+
+    A history whose rows lie together by date, as daily loads leave them, is neither shuffled nor sorted.
+    """
     starts = (partial(FeedTable(warehouse, feed).start_from, tables.read(feed.table)) for feed in feeds)
-    side_by_side(warehouse.spark, *starts)
+    with several_open_files(warehouse.spark):
+        side_by_side(warehouse.spark, *starts)
 
 
 def log_alerts(alerts: DataFrame, warehouse: Warehouse) -> DataFrame:

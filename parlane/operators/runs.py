@@ -91,7 +91,8 @@ def security_snapshots(runs: DataFrame, bonds: DataFrame, prices: DataFrame, car
     both_feeds = bonds.select(*load, _replaced_ts(bonds), F.lit(True).alias("is_bond"), *carry).unionByName(
         prices.select(*load, _replaced_ts(prices), F.lit(False).alias("is_bond"), price), allowMissingColumns=True
     )
-    of_security = f"over (partition by {', '.join(_SNAPSHOT_SECURITY)})"
+    # A sort is fast where its first key decides, so the CUSIP comes before the few dates.
+    of_security = "over (partition by cusip_id, pricing_dt, as_of_ts)"
     seen = (
         on_dates(both_feeds, runs.selectExpr(_EACH_DAY))
         .join(broadcast_if_small(runs).selectExpr(_EACH_DAY, "as_of_ts").distinct(), "pricing_dt")
@@ -178,12 +179,12 @@ def delivery_rows(passed_runs: DataFrame, snapshots: DataFrame, bonds: DataFrame
     run_days, sent = _run_days(passed_runs), ["expected_dt", "as_of_ts", "day"]
     priced = (
         _prices_to_send(run_days.select(sent).distinct(), snapshots)
-        .repartition(task_count(bonds.sparkSession, snapshots.count()), "expected_dt", "cusip_id", "load_ts")
+        .repartition(task_count(bonds.sparkSession, snapshots.count()), "cusip_id", "expected_dt", "load_ts")
         .withColumnRenamed("expected_dt", "pricing_dt")
     )
     return (
         on_dates(bonds, passed_runs.select("expected_dt"))
-        .join(by_shuffle(priced), [*SECURITY_DAY, "load_ts"])
+        .join(by_shuffle(priced), ["cusip_id", "pricing_dt", "load_ts"])
         .withColumnRenamed("pricing_dt", "expected_dt")
         .join(run_days, sent)
         .withColumn("pricing_date", compact_date("day"))

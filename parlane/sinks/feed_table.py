@@ -26,7 +26,8 @@ from parlane.functions.paths import file_date
 from parlane.layouts import FILE_NAME, Feed
 from parlane.operators.latest import on_dates
 from parlane.operators.skew import with_key_in
-from parlane.sinks.warehouse import FINISHED, Warehouse, parquet_writer
+from parlane.sinks.warehouse import FINISHED, Warehouse, is_clustered, parquet_writer
+from parlane.sources.drops import BROADCAST_FILES
 from parlane.sources.tables import ANY_FILE_AGE
 
 CANDIDATE_COLUMNS = ["file_name", "file_dt", "file_id", "file_path", "arrived_ts", "pricing_dates"]
@@ -104,12 +105,15 @@ class FeedTable:
         if loads and loads[0] not in self._full_loads():
             raise ValueError(f"{self.name} already holds ingested files; a history has to be stored before them.")
         if not loads:
+            # Spark sorts the input of collect_set if there are many groups, so that gets one row per file and date.
             files = (
-                history.groupBy(F.col(FILE_NAME).alias("file_name"))
+                history.select(F.col(FILE_NAME).alias("file_name"), "pricing_dt")
+                .distinct()
+                .groupBy("file_name")
                 .agg(F.collect_set("pricing_dt").alias("pricing_dates"))
                 .withColumn("file_dt", file_date(F.lit(self.feed.name), F.col("file_name")))
             )
-            self._write_full_load(files, history, self._rows)
+            self._write_full_load(files, history, self._rows, is_clustered(history, "pricing_dt"))
         self.publish()
 
     def compact(self) -> None:
@@ -158,28 +162,32 @@ class FeedTable:
         warehouse.add_partitions(self._rows, f"{new_loads}/pricing_dt=*")
         warehouse.add_partitions(self._rows, f"{_COMPACTED}/{new_loads}/pricing_dt=*")
         warehouse.add_partitions(self._files, new_loads)
+        replaced = f"""
+            SELECT file_name, replaced_load_no
+            FROM {warehouse.name(self._files)}
+            WHERE load_no BETWEEN {first + 1} AND {last} AND replaced_load_no IS NOT NULL
+        """
+        # Spark would size this list by all loaded files, and then shuffle the table's rows by file name on every read.
+        is_short = first == last or warehouse.spark.sql(replaced).count() <= BROADCAST_FILES
+        hint = "/*+ BROADCAST(replaced) */" if is_short else ""
         warehouse.spark.sql(f"""
             CREATE OR REPLACE VIEW {warehouse.name(self.name)} TBLPROPERTIES (last_load = {last}) AS
-            SELECT {", ".join(self.feed.stored_columns)}
+            SELECT {hint} {", ".join(self.feed.stored_columns)}
             FROM {warehouse.name(self._rows)}
-            LEFT ANTI JOIN (
-                SELECT file_name, replaced_load_no
-                FROM {warehouse.name(self._files)}
-                WHERE load_no BETWEEN {first + 1} AND {last} AND replaced_load_no IS NOT NULL
-            ) ON {FILE_NAME} = file_name AND load_no = replaced_load_no
+            LEFT ANTI JOIN ({replaced}) AS replaced ON {FILE_NAME} = file_name AND load_no = replaced_load_no
             WHERE load_no BETWEEN {first} AND {last}
         """)
 
-    def _write_full_load(self, files: DataFrame, rows: DataFrame, below: str) -> None:
+    def _write_full_load(self, files: DataFrame, rows: DataFrame, below: str, clustered: bool = False) -> None:
         load = self._next_load()
         by_date = files.hint("rebalance", "file_dt").sortWithinPartitions("file_dt")
         parquet_writer(by_date).save(self.warehouse.files.url(f"{self._files}/{load}"))
         self.warehouse.files.make_folder(f"{self._files}/{load}/{_FULL_LOAD}")
-        self._write_rows(rows, f"{below}/{load}")
+        self._write_rows(rows, f"{below}/{load}", clustered)
 
-    def _write_rows(self, rows: DataFrame, folder: str) -> None:
+    def _write_rows(self, rows: DataFrame, folder: str, clustered: bool = False) -> None:
         with self.warehouse.files.staging() as staged:
-            parquet_writer(rows, ["pricing_dt"]).save(self.warehouse.files.url(staged))
+            parquet_writer(rows, ["pricing_dt"], clustered).save(self.warehouse.files.url(staged))
             self.warehouse.files.move(staged, folder)
 
     def _finished_loads(self) -> list[int]:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -25,6 +26,13 @@ _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Each open file holds its buffers in the task's memory.
+_MAX_OPEN_FILES = 32
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# So many rows are worth one more file if that saves their shuffle.
+_ROWS_PER_EXTRA_FILE = 50_000
+
 
 class Warehouse:
     """Writes each table below ``<folder>/<table>`` and makes it queryable as ``<database>.<table>``.
@@ -214,13 +222,41 @@ class Warehouse:
         return f"LOCATION {_quoted(self.files.url(path))}"
 
 
-def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A snappy Parquet writer. Partitions get few, large files: small ones share a task, large ones are split."""
-    if partition_by:
+def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = (), clustered: bool = False) -> DataFrameWriter:
+    """A snappy Parquet writer. Partitions get few, large files: small ones share a task, large ones are split.
+
+    Rows that are ``clustered`` already are written by the tasks that read them.
+    """
+    if partition_by and not clustered:
         rows = rows.hint("rebalance", *partition_by)
     return rows.write.format("parquet").options(compression="snappy", **_MARK_FINISHED).partitionBy(*partition_by)
 
 
+@contextmanager
+def several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile let each task of the session write to several partitions at once, instead of sorting its rows."""
+    earlier = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(earlier) or _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, earlier)
+
+
+def is_clustered(rows: DataFrame, column: str) -> bool:
+    """Whether ``rows``, as they lie, can be written partitioned by ``column`` without a sort and into few files."""
+    open_files = int(rows.sparkSession.conf.get(_OPEN_FILES_SETTING))
+    if not open_files:
+        return False
+    files = rows.groupBy(F.spark_partition_id().alias("task"), column).count()
+    widest, file_count, partitions, row_count = (
+        files.selectExpr("*", "count(*) over (partition by task) as files_of_task")
+        .agg(F.max("files_of_task"), F.count("*"), F.count_distinct(F.struct(column)), F.sum("count"))
+        .first()
+    )
+    return file_count > 0 and widest <= open_files and file_count <= 2 * partitions + row_count / _ROWS_PER_EXTRA_FILE
+
+
 def schema_of(rows: DataFrame) -> str:
     """The columns of a DataFrame as DDL."""
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)

@@ -9,12 +9,13 @@ from itertools import starmap
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from parlane import execution
 from parlane.analytics import portfolios, value_at_risk
 from parlane.execution import broadcast_if_small, control_table
+from parlane.jobs.ingest import ingest, store_history
 from parlane.layouts import BOND, PRICE, SECURITY_DAY
 from parlane.operators import runs, skew
 from parlane.operators.calendar import run_on, with_run_schedule
@@ -22,8 +23,9 @@ from parlane.operators.latest import latest_load_rows, with_superseded_flag
 from parlane.plans import landing
 from parlane.session import shared_folder
 from parlane.sinks.feed_table import FeedTable
+from parlane.sinks.warehouse import is_clustered, several_open_files
 from parlane.sources.tables import Tables
-from tests.builders import bond, frame, price
+from tests.builders import bond, drop, frame, price, price_line, price_text, write_rows
 from tests.comparison import assert_same_rows, physical_plan, shuffled_rows
 
 # Makes a few megabytes behave like terabytes: nothing is small enough to broadcast, and hot partitions get split.
@@ -215,3 +217,57 @@ def test_delivery_rows_take_more_tasks_as_the_feeds_grow(one_day, next_run, monk
     monkeypatch.setattr(execution, "ROWS_PER_TASK", 25)
     rows = runs.delivery_rows(judged.passed, judged.snapshots, one_day[0])
     assert max(Counter(rows.select(F.spark_partition_id()).collect()).values()) <= 50
+
+
+@pytest.mark.parametrize("broadcast_files", [0, 1])
+def test_a_feed_is_read_without_a_shuffle_while_its_replaced_files_are_few(
+    spark, december, warehouse, configure, monkeypatch, broadcast_files
+):
+    configure(AS_IF_HUGE)
+    if not broadcast_files:
+        monkeypatch.setattr("parlane.sinks.feed_table.BROADCAST_FILES", 0)
+    table = FeedTable(warehouse, PRICE)
+    table.start_from(december.where("day(pricing_dt) <= 3"))
+    correction = drop(1, "bloomberg/holdings_H.231201.1.txt", price_text([price_line(pricing_dt="20231201")]))
+    ingest(frame(spark, "landing_files", [correction]), None, warehouse, [PRICE])
+    assert (shuffled_rows(table.read()) == 0) == bool(broadcast_files)
+    assert Counter(row.pricing_dt.day for row in table.read().collect()) == {1: 1, 2: 12, 3: 12}
+
+
+@pytest.mark.parametrize("by_date", [True, False])
+def test_a_history_is_shuffled_only_if_its_dates_are_scattered(
+    spark, tmp_path, warehouse, configure, monkeypatch, by_date
+):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    days = [None, *(date(2024, 1, day) for day in range(1, 8))]
+    rows = [price(day, f"C{number}") for day in days for number in range(4)]
+    for part in range(4):
+        share = rows[8 * part : 8 * part + 8] if by_date else rows[part::4]
+        write_rows(tmp_path / f"{PRICE.table}.parquet/{part}.parquet", PRICE.table, share)
+    plans, save = [], DataFrameWriter.save
+
+    def note_plan_and_save(writer, path):
+        plans.append(physical_plan(writer._df))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_plan_and_save)
+    tables = Tables(spark, str(tmp_path))
+    store_history(tables, warehouse, [PRICE])
+    assert ("Exchange" in plans[-1]) != by_date
+    assert len(warehouse.files.glob(f"{PRICE.table}_rows/*/*/*.parquet")) == len(days)
+    assert_same_rows(FeedTable(warehouse, PRICE).read().collect(), tables.prices.collect())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_rows_are_not_clustered_if_a_task_would_have_to_sort_them(spark):
+    with several_open_files(spark):
+        assert [is_clustered(spark.range(size, numPartitions=1), "id") for size in (0, 32, 33)] == [False, True, False]
+    assert not is_clustered(spark.range(32, numPartitions=1), "id")
+
+
+def test_an_export_sorts_its_securities_by_cusip_first(one_day, next_run):
+    judged = runs.judge_runs(next_run, *one_day)
+    delivered = runs.delivery_rows(judged.passed, judged.snapshots, one_day[0])
+    snapshots = runs.security_snapshots(control_table(next_run), *one_day)
+    for rows, last_key in ((snapshots, "as_of_ts"), (delivered, "load_ts")):
+        assert re.search(rf"\[cusip_id#\d+ ASC.*, pricing_dt#\d+ ASC.*, {last_key}#\d+ ASC", physical_plan(rows))
